@@ -1,0 +1,22 @@
+"""What a stream has delivered so far, for sinks that match new rows with old ones."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from regulars.sources.stored import StoredTable
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A table with a partition for each batch, which a repeated batch simply replaces."""
+
+    path: str
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch. Returns the rows of all batches, with their `batch_id`."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        table = StoredTable(rows.sparkSession, self.path, numbered.schema, "batch_id")
+        table.replace(numbered, [batch_id])
+        return table.read()
