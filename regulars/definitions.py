@@ -15,6 +15,9 @@ def defining_sql(job: Callable) -> str | None:
     """One statement over views named after the input tables; None if SQL cannot state the job."""
     module = Path(inspect.getfile(job))
     statement = module.parent / "sql" / module.stem / f"{job.__name__}.sql"
-    if not statement.exists():
-        return None
-    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_shared_terms(statement.read_text("utf-8")) if statement.exists() else None
+
+
+def with_shared_terms(statement: str) -> str:
+    """`statement` preceded by the terms, such as `completed` or `cuisines`, that it may use."""
+    return f"{_SHARED.read_text('utf-8')}SELECT * FROM (\n{statement})"

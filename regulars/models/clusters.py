@@ -47,7 +47,7 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
 def _centres(customers: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
     """Fit on distinct points with weights; they are far fewer than the customers."""
     points = materialize(customers.groupBy(F.array(*point).alias("point")).count())
-    if points.isEmpty():
+    if points.count() < 2:
         return [[0.0] * len(point)]
     means = KMeans(k=clusters, seed=SEED, weightCol="count", maxIter=100, tol=0.01)
     model = means.fit(points.withColumn("features", array_to_vector("point")))

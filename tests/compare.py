@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from regulars.definitions import with_shared_terms
 from tests.samples import SCHEMAS
 
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -26,6 +27,11 @@ def query(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).execute(sql).fetchall()
 
 
+def terms(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement that uses the shared SQL terms."""
+    return query(data_dir, with_shared_terms(sql))
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The same rows, equally often, with doubles equal up to the order of summation."""
     actual, expected = _sorted(actual), _sorted(expected)

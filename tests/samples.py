@@ -115,8 +115,8 @@ def awkward_tables(seed: int = 1, bookings: int = 3000) -> dict[str, list]:
 
 
 class _Awkward:
-    BRANDS = ["Ash", "ash", " Ash ", "Café", "Café", "", "Ａsh", "😀 Elm", "a,'b\""]
-    PIECES = ["Thai", " Thai", "thai\t", "Pizza", "\r\nSoup ", "", " ", "Ice Tea", "Ice Tea"]
+    BRANDS = ["Ash", "ash", " Ash ", "Caf\xe9", "Cafe\u0301", "", "\uff21sh", "\U0001f600", "a,'\""]
+    PIECES = ["Thai", " Thai", "thai\t", "Pizza", "\r\nSoup ", "", " ", "Ice Tea", "Ice\xa0Tea"]
     ODD_NUMBERS = [None, None, None, 0.0, 0.0, -7.5, math.nan, math.inf, 1e18]
     ODD_DAYS = [None, date(1970, 1, 1), date(2023, 12, 27), date(2024, 7, 9), date(2099, 1, 1)]
 
