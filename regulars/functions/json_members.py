@@ -1,32 +1,36 @@
 """Strict reading of JSON text, which tells a missing member from one of the wrong type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DAY = r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})"
-_STARTS_AS_OBJECT = r"^[ \t\r\n]*\{"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
-def sealed(text: str) -> Column:
-    """The variant of `[text, checksum]`, for `sole_object` to open.
+def sealed(text: str, names: Sequence[str]) -> Column:
+    """`text` parsed inside an envelope that ends with its checksum, for `sole_object` to open.
 
-    Spark's parser ignores whatever follows the first value. The checksum becomes the second
-    element only if nothing does.
+    Spark's parser ignores whatever follows the first value. It gets to the checksum only if nothing
+    does.
     """
     checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
-
-
-def sole_object(text: str, seal: str) -> Column:
-    """The object that `text` consists of, as a variant; null if it is anything else."""
-    intact = F.try_variant_get(seal, "$[1]", "bigint") == F.xxhash64(text)
-    is_object = F.col(text).rlike(_STARTS_AS_OBJECT)
-    return F.when(intact & is_object, F.variant_get(seal, "$[0]", "variant"))
+    envelope = F.concat(F.lit('{"content":'), text, F.lit(',"checksum":'), checksum, F.lit("}"))
+    content = ", ".join(f"{name}: variant" for name in names)
+    schema = f"content struct<{content}>, checksum bigint, corrupt string"
+    return F.from_json(envelope, schema, _STRICT)
 
 
-def member(document: str, name: str) -> Column:
-    """A top-level member as a variant; null if it is missing."""
-    return F.variant_get(document, f"$.{name}", "variant")
+def sole_object(text: str, envelope: str) -> Column:
+    """The named members as variants, null where missing; null unless `text` is just one object."""
+    parsed = F.col(envelope)
+    intact = parsed["corrupt"].isNull() & (parsed["checksum"] == F.xxhash64(text))
+    return F.when(intact, parsed["content"])
 
 
 def is_given(value: Column) -> Column:

@@ -77,6 +77,13 @@ def one_listing_each(first_orders: DataFrame) -> DataFrame:
     return first_orders.groupBy("customer_id").agg(F.min("booking_code").alias("booking_code"))
 
 
+def complete_listings(supplied: DataFrame, derived: DataFrame) -> DataFrame:
+    """Each customer of either list with their supplied code, or else their derived one."""
+    fallback = derived.select("customer_id", F.col("booking_code").alias("derived_code"))
+    code = F.coalesce("booking_code", "derived_code").alias("booking_code")
+    return supplied.join(fallback, "customer_id", "full").select("customer_id", code)
+
+
 def listing_outcomes(completed: DataFrame, supplied: DataFrame) -> DataFrame:
     """Add whether a customer's code was 'kept', 'inserted' or 'filled', or is still 'empty'."""
     had_code = supplied.select("customer_id", F.col("booking_code").isNotNull().alias("had_code"))

@@ -9,7 +9,7 @@ from regulars.functions.weeks import Weeks, week_of
 from regulars.operators.joins import lookup
 from regulars.operators.labels import lapse_label
 from regulars.operators.ordering import latest
-from regulars.operators.orders import PAIR, branded, identified, select_orders
+from regulars.operators.orders import PAIR, branded, identified
 from regulars.operators.timelines import carry_forward
 from regulars.settings import RULES, Rules, Scope
 from regulars.sources.schemas import BOOKINGS
@@ -62,12 +62,10 @@ def replacements(changes: DataFrame) -> DataFrame:
     )
 
 
-def corrected_orders(
-    bookings: DataFrame, changes: DataFrame, scope: Scope, weeks: Weeks | None = None
-) -> DataFrame:
-    """The orders after each code's latest change has replaced, added or deleted its booking."""
-    kept = unchanged(select_orders(bookings.select(BOOKINGS.names), scope, weeks), changes)
-    return kept.unionByName(select_orders(replacements(changes).drop("loaded_at"), scope, weeks))
+def corrected_bookings(bookings: DataFrame, changes: DataFrame, wanted: Column) -> DataFrame:
+    """The `wanted` bookings after each code's latest change has replaced, added or deleted it."""
+    kept = unchanged(bookings.select(BOOKINGS.names).where(wanted), changes)
+    return kept.unionByName(replacements(changes).select(BOOKINGS.names).where(wanted))
 
 
 def touched_weeks(bookings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -108,9 +106,9 @@ def restated_labels(
 ) -> DataFrame:
     """The pairs whose label at the close of `week` differs from the one all later data gives."""
     weeks = Weeks.only(week).extended(before=rules.lookback_weeks)
-    in_time = bookings.where(F.col("loaded_at").cast("date") < weeks.next_monday)
-    published = select_orders(in_time.select(BOOKINGS.names), scope, weeks)
-    final = corrected_orders(bookings, changes, scope, weeks)
+    is_order = scope.admits() & weeks.hold("booked_on")
+    published = bookings.where(is_order & (F.col("loaded_at").cast("date") < weeks.next_monday))
+    final = corrected_bookings(bookings, changes, is_order)
     both = published.withColumnRenamed("booked_on", "published").unionByName(
         final.withColumnRenamed("booked_on", "final"), allowMissingColumns=True
     )

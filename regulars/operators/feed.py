@@ -23,10 +23,10 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     The outcome is the first fault found, of 'malformed', 'no_code', 'bad_date' and 'bad_number', or
     else 'accepted'.
     """
-    raw = {field.name: members.member("document", field.name) for field in BOOKINGS}
+    raw = {name: F.col("document")[name] for name in BOOKINGS.names}
     typed = {field.name: _READERS[field.dataType](raw[field.name]) for field in BOOKINGS}
     unreadable = [
-        members.is_given(raw[field.name]) & F.col(field.name).isNull()
+        F.col(field.name).isNull() & members.is_given(raw[field.name])
         for field in BOOKINGS
         if field.dataType in (WHOLE, AMOUNT)
     ]
@@ -38,8 +38,8 @@ def parse_messages(feed: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        feed.withColumn("seal", members.sealed("payload"))
-        .withColumn("document", members.sole_object("payload", "seal"))
+        feed.withColumn("envelope", members.sealed("payload", BOOKINGS.names))
+        .withColumn("document", members.sole_object("payload", "envelope"))
         .withColumns(typed)
         .select(*feed.columns, outcome.alias("outcome"), *BOOKINGS.names)
     )

@@ -33,19 +33,21 @@ def join_totals(
     """Join `rows` to `totals` that were just aggregated by `keys`.
 
     Adaptive execution broadcasts the totals if they measure small, and otherwise splits hot
-    partitions, but only if both sides come straight from a shuffle. Rebalancing the totals makes
-    them do so, where the join would else reuse their aggregation's partitions.
+    partitions, but only if both sides come straight from a shuffle. Scattering the totals makes
+    them do so, where the join would else reuse their aggregation's partitions. They are scattered
+    by a hash of the key, so that a retried task sends each row the same way.
     """
     if not _fits_broadcast(rows):
-        totals = totals.hint("rebalance")
+        scattered = totals.withColumn("scatter", F.xxhash64(*keys)).hint("rebalance", "scatter")
+        totals = scattered.drop("scatter")
     return rows.join(totals, list(keys), how)
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for every key, null included, with over HOT_KEY_SHARE of the rows, and a few others."""
-    key = F.xxhash64(*keys)
-    frequent = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return key.isin(frequent)
+    key = f"xxhash64({', '.join(keys)})"
+    frequent = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return F.expr(f"{key} IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

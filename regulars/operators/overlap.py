@@ -8,11 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.functions.weeks import each_step
 from regulars.operators.graphs import connected_components
 from regulars.operators.joins import join_totals, lookup
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
+ALWAYS_ASIDE = 8
+BRANDS_PER_BLOCK = 256
+
 
 def similar_brands(
     orders: DataFrame, min_similarity: float, min_shared: int = 1, min_customers: int = 1
@@ -35,15 +39,13 @@ def similar_brands(
     brands, members = _memberships(orders, smallest)
     members = _with_cut(members, float(threshold), min_shared, smallest)
     aside = F.col("breadth") > F.col("cut")
-    common = members.where(~aside & (F.col("breadth") > 1)).drop("breadth")
-    others = common.toDF(*[c if c == "customer_id" else f"other_{c}" for c in common.columns])
 
     # A pair is led by the brand with the lower cut: only its customers can be still uncounted.
     leads = (F.col("cut") < F.col("other_cut")) | (
         (F.col("cut") == F.col("other_cut")) & (F.col("id") < F.col("other_id"))
     )
     candidates = materialize(
-        common.join(others, "customer_id")
+        _meetings(members.where(~aside & (F.col("breadth") > 1)))
         .where(leads & similar(F.least("size", "other_size")))
         .groupBy("id", "other_id", "size", "other_size", "set_aside")
         .agg(F.count("*").alias("seen"))
@@ -85,8 +87,9 @@ def _with_cut(members: DataFrame, threshold: float, min_shared: int, smallest: i
     """Add the brand's `cut`, above which breadth customers are set aside, and their number."""
     size = F.col("size")
     needed = F.greatest(size * threshold, (size + smallest) * (threshold / (1 + threshold)))
-    # Using only half of the allowance keeps the later look-ups below the work already done.
-    allowance = F.greatest(F.floor(needed / 2), F.lit(min_shared - 1))
+    fewer_than_needed = F.greatest(F.ceil(needed * (1 - 1e-9)), F.lit(min_shared)) - 1
+    # Beyond a few, half of what a match needs: look-ups then cost less than the matching did.
+    allowance = F.least(fewer_than_needed, F.greatest(F.floor(needed / 2), F.lit(ALWAYS_ASIDE)))
     at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("breadth")))
     cuts = materialize(
         members.groupBy("id", "size", "breadth")
@@ -99,6 +102,19 @@ def _with_cut(members: DataFrame, threshold: float, min_shared: int, smallest: i
     return lookup(members, cuts, ["id"], "inner")
 
 
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each membership beside the customer's others; a broad customer is spread over many tasks."""
+    blocks = F.ceil(F.col("breadth") / BRANDS_PER_BLOCK)
+    details = ["id", "size", "cut", "set_aside"]
+    left = members.select("customer_id", F.pmod(F.xxhash64("id"), blocks).alias("block"), *details)
+    right = members.select(
+        "customer_id",
+        each_step(0, blocks - 1).alias("block"),
+        *[F.col(column).alias(f"other_{column}") for column in details],
+    )
+    return left.join(right, ["customer_id", "block"])
+
+
 def _named(matches: DataFrame, brands: DataFrame) -> DataFrame:
     names = brands.select("id", F.struct("brand", "size").alias("one"))
     first, second = F.least("one", "other"), F.greatest("one", "other")

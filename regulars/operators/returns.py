@@ -79,6 +79,7 @@ def returns_by_state(bookings: DataFrame, through: date, within_days: int) -> Da
         .agg(F.count("*").alias("attempts"))
         .withColumn("day", F.unix_date("booked_on"))
     )
+    # However often a customer books, their window holds one row per day, city and state.
     # Going back in time makes "all later days" a growing frame, which takes one pass.
     later = Window.partitionBy("customer_id").orderBy(F.desc("day"))
     completed_day = F.when(F.col("state") == COMPLETED, F.col("day"))

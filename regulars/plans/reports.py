@@ -5,7 +5,6 @@ another job has already done so.
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from regulars.functions.weeks import Weeks
 from regulars.operators import acquisition, scorecards
 from regulars.operators.activity import roll_up
-from regulars.operators.corrections import corrected_orders
+from regulars.operators.corrections import stale_weeks
 from regulars.operators.orders import identified, select_orders, with_outlet
 from regulars.plans.warehouse import FACT, Warehouse
 from regulars.settings import (
@@ -28,7 +27,7 @@ from regulars.settings import (
 )
 from regulars.sources.inputs import Inputs
 from regulars.sources.progress import remaining_steps
-from regulars.sources.stored import output_folder, store_by_week
+from regulars.sources.stored import StoredTable, output_folder, store_by_week
 
 WEEKLY_TABLES = (FACT, "brand_lifecycle", "tag_lifecycle", "brand_lapse")
 ROLLUP_WEEKS = SEASON.extended(after=-1)
@@ -53,13 +52,11 @@ def weekly_activity(
     weeks = Weeks.covering(start, end)
     warehouse = Warehouse(spark, data_dir, out_dir, scope)
     fact = warehouse.table(FACT)
-    last_day = weeks.last_day
-    if include_next_monday:
-        beyond = fact.read([weeks.next_monday]).where(F.col("last_seen") > weeks.next_monday)
-        last_day = weeks.next_monday if beyond.isEmpty() else last_day
+    look_ahead = include_next_monday and not _stored_beyond(fact, weeks.next_monday)
+    last_day = weeks.next_monday if look_ahead else weeks.last_day
     weeks = Weeks.covering(start, last_day)
-    orders = select_orders(warehouse.inputs.bookings, scope, weeks)
-    fact.replace(warehouse.fact_of(orders.where(F.col("booked_on") <= last_day)), weeks)
+    bookings = warehouse.inputs.bookings.where(F.col("booked_on").between(weeks.first, last_day))
+    fact.replace(warehouse.fact_of(bookings), weeks)
     return fact.read(weeks)
 
 
@@ -198,22 +195,13 @@ def weekly_report_run(
     recomputes them all, and so takes in rows that have arrived since.
     """
     report_week = Weeks.only(week)
-    fact_weeks = report_week.extended(before=rules.lookback_weeks)
     warehouse = Warehouse(spark, data_dir, out_dir, scope, rules)
     warehouse.inputs.require("bookings", "merchants", "first_orders")
 
     progress = f"{warehouse.folder}/_runs/{week}"
     for name in remaining_steps(spark, progress, WEEKLY_TABLES, f"{data_dir} {scope} {rules}"):
-        if name == FACT:
-            warehouse.refresh_fact(fact_weeks)
-        else:
-            warehouse.publish(name, report_week)
-
-    def totals(name: str) -> DataFrame:
-        stored = warehouse.table(name).read(fact_weeks if name == FACT else report_week)
-        return scorecards.control_totals(stored, name)
-
-    return reduce(DataFrame.unionByName, map(totals, WEEKLY_TABLES))
+        warehouse.recompute(name, report_week)
+    return warehouse.control_totals(WEEKLY_TABLES, report_week)
 
 
 def refresh_partitions(
@@ -229,14 +217,48 @@ def refresh_partitions(
     Other weeks stay as they are. If there is no fact yet, that of the uncorrected bookings is
     stored first.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir, scope)
-    bookings, changes = warehouse.inputs.bookings, warehouse.inputs.booking_changes
+    warehouse = Warehouse(spark, data_dir, out_dir, scope, corrected=True)
+    warehouse.inputs.require("bookings", "merchants", "booking_changes")
     fact = warehouse.table(FACT)
-    fact.seed(lambda: warehouse.fact_of(select_orders(bookings, scope)))
-    fact.replace(warehouse.fact_of(corrected_orders(bookings, changes, scope, weeks)), weeks)
+    fact.seed(lambda: warehouse.fact_of(warehouse.inputs.bookings))
+    warehouse.refresh_fact(weeks)
     return fact.read()
 
 
+def restate_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    changed_since: date = SEASON.next_monday,
+    weeks: Weeks = REPORT_WEEKS,
+    scope: Scope = HOME_CITY,
+    rules: Rules = RULES,
+) -> DataFrame:
+    """Publish again, from corrected bookings, those of `weeks` that recent changes made stale.
+
+    A changed booking alters its own week and all that look back on it. The span from the first to
+    the last such week is recomputed, with the fact that it reads. Returns its control totals.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir, scope, rules, corrected=True)
+    inputs = warehouse.inputs
+    inputs.require("bookings", "merchants", "first_orders", "booking_changes")
+    recent = inputs.booking_changes.where(F.col("changed_at").cast("date") >= changed_since)
+    # An earlier change may have moved a booking into the week that a recent one takes it from.
+    versions = inputs.bookings.unionByName(inputs.booking_changes.select(inputs.bookings.columns))
+    first, last = (
+        stale_weeks(versions, recent, rules)
+        .where(weeks.hold("report_week"))
+        .agg(F.min("report_week"), F.max("report_week"))
+        .first()
+    )
+    if first is None:
+        return warehouse.control_totals(WEEKLY_TABLES, weeks).where(F.lit(False))
+    for name in WEEKLY_TABLES:
+        warehouse.recompute(name, Weeks(first, last))
+    return warehouse.control_totals(WEEKLY_TABLES, Weeks(first, last))
+
+
 def brand_lifecycle_by_city(
     spark: SparkSession,
     data_dir: str,
@@ -272,3 +294,10 @@ def city_label_scorecard(
 def _located_orders(inputs: Inputs, weeks: Weeks, rules: Rules) -> DataFrame:
     orders = select_orders(inputs.bookings, ALL_CITIES, weeks.extended(before=rules.lookback_weeks))
     return orders.where(F.col("city_id").isNotNull())
+
+
+def _stored_beyond(fact: StoredTable, monday: date) -> bool:
+    """Whether the fact holds a later day of that Monday's week."""
+    if str(monday) not in fact.partitions():
+        return False
+    return not fact.read([monday]).where(F.col("last_seen") > monday).isEmpty()

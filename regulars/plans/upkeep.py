@@ -115,7 +115,8 @@ def first_orders_upsert(
 
     def rewrite() -> tuple[DataFrame, Partitions]:
         known = table.read().where(F.col("booking_code").isNotNull())
-        missing = derived.select(*acquisition.LISTING).join(known, "customer_id", "left_anti")
+        offered = acquisition.complete_listings(supplied, derived)
+        missing = offered.join(known, "customer_id", "left_anti")
         missing = materialize(with_bucket(missing, "customer_id"))
         buckets = partitions_of(missing, "bucket")
         merged = acquisition.one_listing_each(table.read(buckets).unionByName(missing))
@@ -152,18 +153,25 @@ def merchant_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def weekly_activity_late_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope: Scope = ALL_CITIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = ALL_CITIES,
+    today: date = date.max,
 ) -> DataFrame:
     """Fold monthly loads of bookings, however late their rows, into a stored weekly fact.
 
-    A load is a calendar month of `loaded_at` and is merged once, so it must be complete. It
-    rewrites only the weeks that it has orders in. `loads` counts the loads that fed a row.
+    A load is a calendar month of `loaded_at`. It is merged only once, so give `today` to hold back
+    the month that is still filling. A load rewrites only the weeks that it has orders in, and
+    `loads` counts the loads that fed a row.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     month = F.trunc(F.col("loaded_at").cast("date"), "month")
     orders = select_orders(inputs.loaded_bookings, scope).withColumn("load", month)
     fact = StoredTable(spark, f"{out}/loaded_activity", LOADED_ACTIVITY)
-    unmerged = orders.where(~in_partitions("load", fact.applied_changes()))
+    is_closed = F.col("load") < today.replace(day=1)
+    unmerged = orders.where(is_closed & ~in_partitions("load", fact.applied_changes()))
 
     # One pass rolls up all waiting loads; each merge then reads only its own.
     keys = [*activity.FACT_KEYS, "load"]

@@ -1,13 +1,17 @@
 """The stored weekly fact and the scorecards that are published from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from regulars.functions.weeks import Weeks
 from regulars.operators.acquisition import first_order_markers
 from regulars.operators.activity import weekly_fact
+from regulars.operators.corrections import corrected_bookings
 from regulars.operators.labels import BUYER_LABELS, LAPSE_LABELS
 from regulars.operators.orders import select_orders
-from regulars.operators.scorecards import lapse_scorecard, lifecycle_scorecard
+from regulars.operators.scorecards import control_totals, lapse_scorecard, lifecycle_scorecard
 from regulars.settings import RULES, Rules, Scope
 from regulars.sources import schemas
 from regulars.sources.inputs import Inputs
@@ -25,7 +29,10 @@ SCORECARDS = {
 
 
 class Warehouse:
-    """The tables of one scope, in one output folder, all partitioned by week."""
+    """The tables of one scope, in one output folder, all partitioned by week.
+
+    If `corrected`, they are computed from the bookings as `booking_changes` leave them.
+    """
 
     def __init__(
         self,
@@ -34,25 +41,27 @@ class Warehouse:
         out_dir: str | None,
         scope: Scope,
         rules: Rules = RULES,
+        corrected: bool = False,
     ):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.folder = output_folder(spark, out_dir)
         self.scope = scope
         self.rules = rules
+        self.corrected = corrected
 
     def table(self, name: str) -> StoredTable:
         """The fact or one of the SCORECARDS."""
         schema = schemas.WEEKLY_ACTIVITY if name == FACT else schemas.scorecard(*SCORECARDS[name])
         return StoredTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def fact_of(self, orders: DataFrame) -> DataFrame:
-        return weekly_fact(orders, self.inputs.merchants)
+    def fact_of(self, bookings: DataFrame) -> DataFrame:
+        return weekly_fact(select_orders(bookings, self.scope), self.inputs.merchants)
 
     def refresh_fact(self, weeks: Weeks) -> None:
         """Recompute whole `weeks` of the fact from the bookings."""
-        orders = select_orders(self.inputs.bookings, self.scope, weeks)
-        self.table(FACT).replace(self.fact_of(orders), weeks)
+        bookings = self._bookings(self.scope.admits() & weeks.hold("booked_on"))
+        self.table(FACT).replace(self.fact_of(bookings), weeks)
 
     def publish(self, name: str, weeks: Weeks) -> None:
         """Recompute `weeks` of a scorecard from the stored fact."""
@@ -61,19 +70,43 @@ class Warehouse:
         if labels == LAPSE_LABELS:
             rows = lapse_scorecard(activity, weeks, segment, self.rules)
         else:
+            bookings = self._bookings(weeks.hold("booked_on"))
             markers = first_order_markers(
-                inputs.bookings, inputs.first_orders, inputs.merchants, weeks, segment
+                bookings, inputs.first_orders, inputs.merchants, segment=segment
             )
             rows = lifecycle_scorecard(activity, markers, weeks, segment, self.rules)
         self.table(name).replace(with_week_partition(rows), weeks)
 
+    def recompute(self, name: str, report_weeks: Weeks) -> None:
+        """Recompute the weeks of any table that the reports of `report_weeks` need or make."""
+        if name == FACT:
+            self.refresh_fact(self._weeks_of(FACT, report_weeks))
+        else:
+            self.publish(name, report_weeks)
+
     def report(self, name: str, weeks: Weeks, reuse_fact: bool) -> DataFrame:
         """Publish a scorecard and return it as stored, refreshing the fact unless told to reuse."""
         if SCORECARDS[name][1] == BUYER_LABELS:
             self.inputs.require("bookings", "merchants", "first_orders")
         if not reuse_fact:
-            self.refresh_fact(weeks.extended(before=self.rules.lookback_weeks))
+            self.recompute(FACT, weeks)
         elif not self.table(FACT).partitions():
             raise FileNotFoundError(f"there is no stored weekly fact to reuse in {self.folder}")
         self.publish(name, weeks)
         return self.table(name).read(weeks)
+
+    def control_totals(self, names: Sequence[str], report_weeks: Weeks) -> DataFrame:
+        """Stored rows and measures per table and week, for checking a run."""
+        totals = [
+            control_totals(self.table(name).read(self._weeks_of(name, report_weeks)), name)
+            for name in names
+        ]
+        return reduce(DataFrame.unionByName, totals)
+
+    def _weeks_of(self, name: str, report_weeks: Weeks) -> Weeks:
+        return report_weeks.extended(before=self.rules.lookback_weeks if name == FACT else 0)
+
+    def _bookings(self, wanted: Column) -> DataFrame:
+        if self.corrected:
+            return corrected_bookings(self.inputs.bookings, self.inputs.booking_changes, wanted)
+        return self.inputs.bookings.where(wanted)

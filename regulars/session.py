@@ -11,12 +11,25 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Scorecards are built from hundreds of expressions, and loops repeat the same generated code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("regulars").config(map={**SETTINGS, **(conf or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on the cluster that spark-submit names."""
+    settings = {**SETTINGS, **(conf or {})}
+    return SparkSession.builder.appName("regulars").config(map=settings).getOrCreate()
+
+
+def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with pieces small enough to keep its cores busy on small data."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(conf or {})})

@@ -7,10 +7,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves `path`, and the path as it names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,7 +32,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+
+def any_child(spark: SparkSession, folder: str) -> str | None:
+    """One visible name in a folder, without going through the thousands that it may hold."""
+    system, location = resolve(spark, folder)
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(_HIDDEN):
+            return name
+    return None
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -66,15 +66,6 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during the block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table that outlives lost executors.
 

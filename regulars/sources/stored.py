@@ -42,7 +42,7 @@ def partition_names(values: Iterable) -> Partitions:
 
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
     """The partitions that `rows` fall in: at most one per week or bucket."""
-    return partition_names(row[0] for row in rows.select(_name(column)).distinct().collect())
+    return {name for (name,) in rows.select(column).distinct().select(_name(column)).collect()}
 
 
 def in_partitions(column: str, partitions: Iterable) -> Column:
@@ -56,12 +56,17 @@ def _name(column: str) -> Column:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet folder partitioned by one date or integer column of `schema`."""
+    """A Parquet folder partitioned by one date or integer column of `schema`.
+
+    With `rebalance`, rows are shuffled before they are written, so that a small partition gets few
+    files and a large one many tasks.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str = "partition_date"
+    rebalance: bool = True
 
     def partitions(self) -> Partitions:
         """The partitions that have a folder, which may hold no rows."""
@@ -144,8 +149,7 @@ class StoredTable:
             touched = partitions_of(rows, self.partition_by)
             return combine(self.read(touched).unionByName(rows)), touched
 
-        with scratch.cached(rows):
-            return self.merge(rewrite, change)
+        return self.merge(rewrite, change)
 
     def _publish(self, change: str) -> None:
         pending = f"{self.path}/_pending/{change}"
@@ -156,17 +160,17 @@ class StoredTable:
 
     def _overwrite(self, rows: DataFrame, stale: Partitions) -> None:
         folders = [f"{self.path}/{self.partition_by}={name}" for name in stale]
-        before = {folder: files.children(self.spark, folder) for folder in folders}
+        old_files = {folder: files.any_child(self.spark, folder) for folder in folders}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path, mode="overwrite")
-        # Spark leaves a partition alone if it gets no rows. Files have new names after any write.
-        for folder, names in before.items():
-            if files.children(self.spark, folder) == names:
+        # Spark leaves a partition alone if it gets no rows, which its old files then give away.
+        for folder, name in old_files.items():
+            if name and files.exists(self.spark, f"{folder}/{name}"):
                 rows.drop(self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Few files for a small partition, and many tasks for a large one."""
-        return rows.select(self.schema.names).hint("rebalance", self.partition_by)
+        rows = rows.select(self.schema.names)
+        return rows.hint("rebalance", self.partition_by) if self.rebalance else rows
 
     def _open(self, path: str) -> DataFrame:
         if not files.exists(self.spark, path):

@@ -17,6 +17,7 @@ class BatchLog:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch. Returns the rows of all batches, with their `batch_id`."""
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        table = StoredTable(rows.sparkSession, self.path, numbered.schema, "batch_id")
+        spark = rows.sparkSession
+        table = StoredTable(spark, self.path, numbered.schema, "batch_id", rebalance=False)
         table.replace(numbered, [batch_id])
         return table.read()

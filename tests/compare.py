@@ -15,7 +15,7 @@ DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTA
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a copy of every input table."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"threads": 2})
     for table in SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
         source = path / "*.parquet" if path.is_dir() else path

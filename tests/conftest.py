@@ -1,20 +1,25 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from regulars.session import build_session
+from regulars.session import local_session
 from tests import samples
 
+# Nothing is broadcast for its size, and partitions are not merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
+    session = local_session(
+        8,
         {
-            "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -65,10 +70,37 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plans as for large tables: nothing is broadcast by size, and partitions are not merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A second session that plans as for large tables."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def workers():
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, workers):
+    """Calls a check on this test's `job`, and starts it on the test's other selected jobs too.
+
+    Small jobs leave most cores idle, so this shortens tests that go through all of them.
+    """
+    pool, started = workers
+
+    def result_of(check):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in started:
+                started[item.nodeid] = pool.submit(check, item.callspec.params["job"])
+        return started[request.node.nodeid].result()
+
+    return result_of

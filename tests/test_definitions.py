@@ -9,11 +9,15 @@ from tests.compare import assert_matches_sql
 DEFINED = [pytest.param(job, id=name) for name, job in JOBS.items() if defining_sql(job)]
 
 
+def check_on(spark, folder):
+    return lambda job: assert_matches_sql(job(spark, folder), folder, defining_sql(job))
+
+
 @pytest.mark.parametrize("job", DEFINED)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), sample_dir, defining_sql(job)) > 0
+def test_on_sample_tables(spark, sample_dir, concurrently, job):
+    assert concurrently(check_on(spark, sample_dir)) > 0
 
 
 @pytest.mark.parametrize("job", DEFINED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, job):
-    assert assert_matches_sql(job(spark, awkward_dir), awkward_dir, defining_sql(job)) > 0
+def test_on_awkward_tables_without_broadcasts(large_spark, awkward_dir, concurrently, job):
+    assert concurrently(check_on(large_spark, awkward_dir)) > 0

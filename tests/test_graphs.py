@@ -60,8 +60,9 @@ def test_components_of_long_chains_and_a_hub(spark):
     "percent, min_shared, min_customers", [(10, 5, 1), (15, 1, 20), (50, 1, 1)]
 )
 def test_similar_brands_are_exact_despite_customers_who_order_everywhere(
-    spark, percent, min_shared, min_customers
+    spark, monkeypatch, percent, min_shared, min_customers
 ):
+    monkeypatch.setattr("regulars.operators.overlap.BRANDS_PER_BLOCK", 7)
     chance = random.Random(percent)
     customers = {
         f"brand {n}": {*chance.sample(range(400), chance.choice([1, 4, 12, 25, 60, 200]))}

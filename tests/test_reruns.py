@@ -5,12 +5,13 @@ from datetime import datetime
 import pytest
 
 from regulars import Weeks
+from regulars.definitions import defining_sql
 from regulars.plans import reports, upkeep
 from regulars.plans.warehouse import Warehouse
 from regulars.sources.inputs import Inputs
 from regulars.sources.schemas import SchemaError
 from regulars.sources.stored import StoredTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, query, terms
 from tests.faults import files_by_partition, rewritten, stopped_at
 from tests.samples import WEEK, booking, change, day, worked_example, write_file, write_tables
 
@@ -104,6 +105,34 @@ def test_a_refresh_clears_emptied_weeks_and_keeps_all_others(run, tables, out):
     assert_same_rows(run(reports.refresh_partitions, weeks=weeks), fact)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_restated_reports_equal_those_of_corrected_bookings(spark, request, folder, tmp_path, out):
+    folder = request.getfixturevalue(folder)
+    corrected = write_tables(
+        tmp_path / "corrected",
+        bookings=terms(folder, "FROM corrected_bookings"),
+        merchants=terms(folder, "FROM merchants"),
+        first_orders=terms(folder, "FROM first_orders"),
+    )
+    totals = reports.restate_reports(spark, folder, out, changed_since=WEEK).collect()
+    for name in reports.WEEKLY_TABLES[1:]:
+        expected = query(corrected, defining_sql(getattr(reports, f"{name}_backfill")))
+        stored = spark.read.parquet(str(out / name)).collect()
+        assert_same_rows([row[: len(expected[0])] for row in stored], expected)
+        assert sum(row.row_count for row in totals if row.table_name == name) == len(stored)
+
+
+def test_only_stale_weeks_are_restated(run, tables):
+    assert run(reports.restate_reports) == []
+    tables["booking_changes"] = [
+        change(1, "02-01", booking("b08", 4, 3, "01-08")),
+        change(2, "07-01", "b08"),
+        change(3, "06-30", "b19"),
+    ]
+    restated = {row.week for row in run(reports.restate_reports) if row[0] == "brand_lapse"}
+    assert restated == {day("02-26"), WEEK}
+
+
 def test_an_old_change_in_a_later_run_undoes_nothing(run, tables, out):
     tables["booking_changes"] = [
         change(1, "04-02", booking("b01", 1, 1, "01-02")),
@@ -128,6 +157,7 @@ def test_a_stopped_merge_of_changes_can_be_run_again(run, tables):
 
 
 def test_a_late_load_rewrites_only_its_weeks_and_counts_once(run, tables, out):
+    assert max(row.last_seen for row in run(upkeep.weekly_activity_late_merge, today=WEEK)) < WEEK
     run(upkeep.weekly_activity_late_merge)
     before = files_by_partition(out / "loaded_activity")
     tables["bookings"].append(booking("late", 7, 3, "01-09", loaded_at=datetime(2024, 5, 1)))
@@ -156,7 +186,8 @@ def test_a_stored_first_order_is_never_overwritten(run, tables):
     first = run(upkeep.first_orders_upsert)
     assert (9, "b18", "inserted") in first
     tables["bookings"].append(booking("earlier", 9, 1, "01-01"))
-    assert_same_rows(run(upkeep.first_orders_upsert), first)
+    tables["first_orders"].append((50, "upstream"))
+    assert_same_rows(run(upkeep.first_orders_upsert), first + [(50, "upstream", "kept")])
 
 
 def test_derived_first_orders_can_be_read_as_an_input(spark, run, tables, out):

@@ -4,19 +4,19 @@ import math
 
 import pytest
 
-from regulars.catalog import JOBS
-from regulars.definitions import defining_sql
+from regulars.catalog import JOBS, jobs_of
+from regulars.plans import estimates, forecasts
 from tests.samples import booking, write_tables
 
+LEARNED = [*jobs_of(forecasts), *jobs_of(estimates), "brand_flow_rank"]
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
 
+@pytest.mark.parametrize("job", JOBS.values())
+def test_empty_tables_give_no_rows(spark, empty_dir, concurrently, job):
+    assert concurrently(lambda job: job(spark, empty_dir).collect()) == []
 
-@pytest.mark.parametrize(
-    "name", [name for name, job in JOBS.items() if not defining_sql(job) and "feed" not in name]
-)
+
+@pytest.mark.parametrize("name", LEARNED)
 def test_a_single_order_gives_a_result(spark, tmp_path, name):
     order = booking("only", 1, 1, "05-28", promo=1.0)
     folder = write_tables(tmp_path, bookings=[order], merchants=[(1, "Alpha", "Thai")])
