@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any, get_type_hints
@@ -61,6 +62,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("regulars").setLevel(logging.INFO)
     try:
         run(build_session(), options)
     except (ValueError, FileNotFoundError) as error:

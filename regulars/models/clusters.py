@@ -9,7 +9,7 @@ from regulars.functions.money import is_finite
 from regulars.functions.weeks import Weeks
 from regulars.sources.scratch import materialize
 
-SEED = 7
+SEEDS = (7, 8, 9)
 
 
 def customer_types(orders: DataFrame, weeks: Weeks, clusters: int) -> DataFrame:
@@ -45,10 +45,12 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
 
 
 def _centres(customers: DataFrame, point: list[Column], clusters: int) -> list[list[float]]:
-    """Fit on distinct points with weights; they are far fewer than the customers."""
+    """The best of a few fits on distinct, weighted points, which are far fewer than customers."""
     points = materialize(customers.groupBy(F.array(*point).alias("point")).count())
     if points.count() < 2:
         return [[0.0] * len(point)]
-    means = KMeans(k=clusters, seed=SEED, weightCol="count", maxIter=100, tol=0.01)
-    model = means.fit(points.withColumn("features", array_to_vector("point")))
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    points = points.withColumn("features", array_to_vector("point"))
+    means = KMeans(k=clusters, weightCol="count", maxIter=100, tol=0.02)
+    fits = [means.setSeed(seed).fit(points) for seed in SEEDS]
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.weeks import each_step
 from regulars.operators.joins import join_totals, lookup
-from regulars.operators.ordering import with_previous, with_weight_before
+from regulars.operators.ordering import ranked, with_previous
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
@@ -18,67 +18,50 @@ def recommend(orders: DataFrame, places: int) -> DataFrame:
     """Each customer's best `places` untried brands, or all of them if there are fewer.
 
     A nearest-neighbour model scores the brands close to the customer's own. Popularity ranks all
-    the rest, and breaks ties.
+    the rest and breaks ties; a brand's `rank` by popularity also stands in for its name throughout.
     """
     pairs = materialize(orders.groupBy(*PAIR).agg(F.min("booked_on").alias("found_on")))
-    near = lookup(pairs, _neighbours(pairs), ["brand"], "inner").select(
-        "customer_id", F.col("neighbour").alias("brand"), "closeness"
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(
-        F.desc_nulls_last("closeness"), F.asc_nulls_last("popularity"), "brand"
+    buyers = pairs.groupBy("brand").agg((-F.count("*")).alias("rarity"))
+    chart = materialize(ranked(buyers, ["rarity", "brand"]).drop("rarity"))
+    tried = lookup(pairs, chart, ["brand"], "inner").drop("brand")
+
+    near = lookup(tried, _neighbours(tried), ["rank"], "inner").select(
+        "customer_id", F.col("neighbour").alias("rank"), "closeness"
     )
-    return (
-        near.unionByName(_popular(pairs, places), allowMissingColumns=True)
-        .unionByName(pairs, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("closeness").alias("closeness"),
-            F.min("popularity").alias("popularity"),
-            F.min("found_on").alias("found_on"),
-        )
+    # This many of the most popular brands are sure to include enough untried ones.
+    enough = each_step(1, F.col("count") + places).alias("rank")
+    popular = pairs.groupBy("customer_id").count().select("customer_id", enough)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("closeness"), "rank")
+    chosen = materialize(
+        near.unionByName(popular, allowMissingColumns=True)
+        .unionByName(tried, allowMissingColumns=True)
+        .groupBy("customer_id", "rank")
+        .agg(F.sum("closeness").alias("closeness"), F.min("found_on").alias("found_on"))
         .where(F.col("found_on").isNull())
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "brand")
+        .select("customer_id", F.row_number().over(best_first).alias("place"), "rank")
         .where(F.col("place") <= places)
     )
+    return lookup(chosen, chart, ["rank"], "inner").select("customer_id", "place", "brand")
 
 
-def _neighbours(pairs: DataFrame) -> DataFrame:
+def _neighbours(tried: DataFrame) -> DataFrame:
     """The brands that customers most often discover just before or after each brand.
 
     Linking successive discoveries gives one link per pair, where linking all of a customer's brands
     would give their square. Closeness is in whole millionths, which add up alike in any order.
     """
-    ends = (F.col("brand"), F.col("previous.brand"))
-    both_ways = [F.struct(a.alias("brand"), b.alias("neighbour")) for a, b in (ends, ends[::-1])]
+    ends = (F.col("rank"), F.col("previous.rank"))
+    both_ways = [F.struct(a.alias("rank"), b.alias("neighbour")) for a, b in (ends, ends[::-1])]
     links = materialize(
-        with_previous(pairs, "customer_id", ["found_on", "brand"])
+        with_previous(tried, "customer_id", ["found_on", "rank"])
         .where(F.col("previous").isNotNull())
         .select(F.inline(F.array(*both_ways)))
-        .groupBy("brand", "neighbour")
+        .groupBy("rank", "neighbour")
         .count()
     )
-    strongest_first = Window.partitionBy("brand").orderBy(F.desc("count"), "neighbour")
-    nearest = links.withColumn("rank", F.row_number().over(strongest_first)).where(
-        F.col("rank") <= NEIGHBOURS
-    )
-    totals = links.groupBy("brand").agg(F.sum("count").alias("links"))
+    strength = F.row_number().over(Window.partitionBy("rank").orderBy(F.desc("count"), "neighbour"))
+    nearest = links.withColumn("strength", strength).where(F.col("strength") <= NEIGHBOURS)
+    totals = links.groupBy("rank").agg(F.sum("count").alias("links"))
     closeness = F.ceil(1e6 * F.col("count") / (F.col("links") + PRIOR_LINKS)).alias("closeness")
-    return materialize(
-        join_totals(nearest, totals, ["brand"]).select("brand", "neighbour", closeness)
-    )
-
-
-def _popular(pairs: DataFrame, places: int) -> DataFrame:
-    """For each customer, enough of the most popular brands to include `places` untried ones."""
-    brands = pairs.groupBy("brand").agg((-F.count("*")).alias("rarity"), F.lit(1).alias("one"))
-    chart = materialize(
-        with_weight_before(brands, "one", ["rarity", "brand"], "one").select(
-            "brand", (F.col("before") + 1).alias("popularity")
-        )
-    )
-    wanted = (
-        pairs.groupBy("customer_id")
-        .count()
-        .select("customer_id", each_step(1, F.col("count") + places).alias("popularity"))
-    )
-    return lookup(wanted, chart, ["popularity"], "inner")
+    weighed = join_totals(nearest, totals, ["rank"])
+    return materialize(weighed.select("rank", "neighbour", closeness))

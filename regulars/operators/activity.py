@@ -14,7 +14,7 @@ from regulars.settings import RULES, Rules
 FACT_KEYS = ("customer_id", "city_name", "brand", "tags", "week")
 
 
-def roll_up(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
+def roll_up(orders: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Orders, dollars and the first and last day for each value of `keys`, which include `week`."""
     return (
         orders.groupBy(*keys)
@@ -22,6 +22,7 @@ def roll_up(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
             *order_totals(),
             F.min("booked_on").alias("first_seen"),
             F.max("booked_on").alias("last_seen"),
+            *more,
         )
         .withColumn("partition_date", F.col("week"))
     )
@@ -47,6 +48,24 @@ def merge_facts(activity: DataFrame, *more: Column) -> DataFrame:
     return regroup(activity, FACT_KEYS, *more).withColumn("partition_date", F.col("week"))
 
 
+def facts_per_load(orders: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The weekly fact of each calendar month of `loaded_at`, named by its first day, `load`."""
+    monthly = with_outlet(orders, merchants).withColumn("load", _load_of("loaded_at"))
+    facts = roll_up(monthly, [*FACT_KEYS, "load"], F.max("loaded_at").alias("last_loaded_at"))
+    return facts.withColumn("loads", F.lit(1))
+
+
+def merge_load(stored_and_new: DataFrame) -> DataFrame:
+    """A stored fact merged with that of one load. More rows of its last load are no new load."""
+    load = _load_of("last_loaded_at")
+    continued = (F.count("*") > 1) & (F.min(load) == F.max(load))
+    return merge_facts(
+        stored_and_new,
+        (F.sum("loads") - continued.cast("int")).alias("loads"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
 def in_weeks(activity: DataFrame, weeks: Weeks) -> DataFrame:
     """The fact rows of `weeks`. Of a stored fact, only those partitions are read."""
     return activity.where(weeks.hold("partition_date"))
@@ -69,3 +88,7 @@ def trailing_history(
     """Recency, frequency and value per customer and segment over the lookback before `week`."""
     history = in_weeks(activity, Weeks.before(week, rules.lookback_weeks))
     return regroup(by_segment(history, segment), ["customer_id", segment])
+
+
+def _load_of(moment: str) -> Column:
+    return F.trunc(F.col(moment).cast("date"), "month")

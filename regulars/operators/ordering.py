@@ -65,6 +65,12 @@ def with_weight_before(rows: DataFrame, key: str, order: Sequence[str], weight:
     )
 
 
+def ranked(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `rank`, each row's place among all rows, from 1. `order` must have no ties."""
+    counted = with_weight_before(rows.withColumn("one", F.lit(1)), "one", order, weight="one")
+    return counted.select(*rows.columns, (F.col("before") + 1).alias("rank"))
+
+
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the slices. The cuts depend on a sample, so they are made only once."""
     return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from regulars.operators import acquisition, activity, corrections, feed, fx, merchants
 from regulars.operators.ordering import latest
-from regulars.operators.orders import select_orders, summed, with_outlet
+from regulars.operators.orders import select_orders
 from regulars.settings import ALL_CITIES, HOME_CITY, REPORT_WEEK, RULES, Rules, Scope
 from regulars.sources.inputs import Inputs
 from regulars.sources.schemas import BOOKINGS, LOADED_ACTIVITY
@@ -19,7 +19,6 @@ from regulars.sources.stored import (
     Partitions,
     StoredTable,
     add_by_week,
-    in_partitions,
     output_folder,
     partitions_of,
     store_by_key,
@@ -153,35 +152,28 @@ def merchant_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def weekly_activity_late_merge(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    scope: Scope = ALL_CITIES,
-    today: date = date.max,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope: Scope = ALL_CITIES
 ) -> DataFrame:
     """Fold monthly loads of bookings, however late their rows, into a stored weekly fact.
 
-    A load is a calendar month of `loaded_at`. It is merged only once, so give `today` to hold back
-    the month that is still filling. A load rewrites only the weeks that it has orders in, and
-    `loads` counts the loads that fed a row.
+    A run takes the rows loaded after the last one in the fact, and merges them by calendar month of
+    `loaded_at`, oldest first. A load rewrites only the weeks that it has orders in, and `loads`
+    counts the loads that fed a row.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    month = F.trunc(F.col("loaded_at").cast("date"), "month")
-    orders = select_orders(inputs.loaded_bookings, scope).withColumn("load", month)
+    orders = select_orders(inputs.loaded_bookings, scope)
     fact = StoredTable(spark, f"{out}/loaded_activity", LOADED_ACTIVITY)
-    is_closed = F.col("load") < today.replace(day=1)
-    unmerged = orders.where(is_closed & ~in_partitions("load", fact.applied_changes()))
+    fact.finish_pending()
+    if merged_through := fact.read().agg(F.max("last_loaded_at").cast("string")).first()[0]:
+        orders = orders.where(F.col("loaded_at") > F.lit(merged_through).cast("timestamp_ntz"))
 
     # One pass rolls up all waiting loads; each merge then reads only its own.
-    keys = [*activity.FACT_KEYS, "load"]
-    rolled = activity.roll_up(with_outlet(unmerged, inputs.merchants), keys)
-    waiting = StoredTable(spark, new_folder(spark), rolled.schema, "load")
-    waiting.replace(rolled)
+    rolled_up = activity.facts_per_load(orders, inputs.merchants)
+    waiting = StoredTable(spark, new_folder(spark), rolled_up.schema, "load", rebalance=False)
+    waiting.replace(rolled_up)
     for load in sorted(waiting.partitions()):
-        rows = waiting.read([load]).drop("load").withColumn("loads", F.lit(1))
-        fact.fold(rows, lambda both: activity.merge_facts(both, *summed("loads")), change=load)
-    return fact.read()
+        fact.fold(waiting.read([load]).drop("load"), activity.merge_load)
+    return fact.read().drop("last_loaded_at")
 
 
 def stale_report_weeks(spark: SparkSession, data_dir: str, *, rules: Rules = RULES) -> DataFrame:

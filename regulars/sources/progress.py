@@ -1,11 +1,14 @@
 """Lets a job of several steps go on where it was stopped."""
 
+import logging
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
 from regulars.sources import files
 
+log = logging.getLogger(__name__)
+
 
 def remaining_steps(
     spark: SparkSession, folder: str, steps: Sequence[str], settings: str
@@ -20,6 +23,8 @@ def remaining_steps(
     if set(done) == set(steps) or files.read_note(spark, f"{folder}/{run}/_started") != note:
         run, done = run + 1, []
         files.write_note(spark, f"{folder}/{run}/_started", note)
+    elif done:
+        log.info("%s: going on after %s", folder, ", ".join(done))
     for step in steps:
         if step not in done:
             yield step

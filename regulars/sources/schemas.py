@@ -68,7 +68,9 @@ WEEKLY_ACTIVITY = T.StructType(
         partition_date=DAY,
     )
 )
-LOADED_ACTIVITY = T.StructType(WEEKLY_ACTIVITY.fields + _columns(loads=WHOLE))
+LOADED_ACTIVITY = T.StructType(
+    WEEKLY_ACTIVITY.fields + _columns(loads=WHOLE, last_loaded_at=MOMENT)
+)
 
 
 def scorecard(segment: str, labels: Sequence[str]) -> T.StructType:

@@ -3,6 +3,7 @@
 Any Parquet reader can open them. Each table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from regulars.functions.weeks import week_of
 from regulars.sources import files, scratch
 
+log = logging.getLogger(__name__)
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 BUCKETS = 8
 
@@ -35,25 +38,11 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
 
 
-def partition_names(values: Iterable) -> Partitions:
-    """Dates or integers as they appear in the names of partition folders."""
-    return {NULL_PARTITION if value is None else str(value) for value in values}
-
-
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
     """The partitions that `rows` fall in: at most one per week or bucket."""
     return {name for (name,) in rows.select(column).distinct().select(_name(column)).collect()}
 
 
-def in_partitions(column: str, partitions: Iterable) -> Column:
-    """True for the rows of the given partitions."""
-    return _name(column).isin(sorted(partition_names(partitions)))
-
-
-def _name(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder partitioned by one date or integer column of `schema`.
@@ -74,16 +63,12 @@ class StoredTable:
         names = files.children(self.spark, self.path)
         return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
-    def applied_changes(self) -> list[str]:
-        """The names of the changes that have been merged."""
-        return files.children(self.spark, f"{self.path}/_applied")
-
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows stored now, of all or of some partitions. An unwritten table is empty."""
         rows = self._open(self.path)
         if partitions is None:
             return rows
-        return rows.where(in_partitions(self.partition_by, partitions))
+        return rows.where(_in_partitions(self.partition_by, partitions))
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
         """Make `rows` the whole content of the given partitions, by default of all.
@@ -91,12 +76,12 @@ class StoredTable:
         Other partitions stay as they are, whatever `rows` holds; a given partition without rows is
         emptied. If this stops midway, running it again completes it.
         """
-        wanted = self.partitions()
+        stale = self.partitions()
         if partitions is not None:
-            partitions = partition_names(partitions)
-            rows = rows.where(in_partitions(self.partition_by, partitions))
-            wanted &= partitions
-        self._overwrite(self._balanced(rows), wanted)
+            partitions = _partition_names(partitions)
+            rows = rows.where(_in_partitions(self.partition_by, partitions))
+            stale &= partitions
+        self._overwrite(self._balanced(rows), stale)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys their partition lacks, so that a rerun adds nothing twice."""
@@ -126,9 +111,9 @@ class StoredTable:
         however often it is merged. Returns the partitions that the change replaced.
         """
         change = change or uuid.uuid4().hex
-        for unfinished in files.children(self.spark, f"{self.path}/_pending"):
-            self._publish(unfinished)
+        self.finish_pending()
         if applied := files.read_note(self.spark, f"{self.path}/_applied/{change}"):
+            log.info("%s: skipping %s, which is already applied", self.path, change)
             return set(applied["partitions"])
 
         rows, partitions = rewrite()
@@ -151,6 +136,12 @@ class StoredTable:
 
         return self.merge(rewrite, change)
 
+    def finish_pending(self) -> None:
+        """Complete a merge that was stopped while it overwrote the table, if there is one."""
+        for change in files.children(self.spark, f"{self.path}/_pending"):
+            log.warning("%s: finishing the interrupted merge %s", self.path, change)
+            self._publish(change)
+
     def _publish(self, change: str) -> None:
         pending = f"{self.path}/_pending/{change}"
         note = files.read_note(self.spark, pending)
@@ -159,6 +150,7 @@ class StoredTable:
         files.move(self.spark, pending, f"{self.path}/_applied/{change}")
 
     def _overwrite(self, rows: DataFrame, stale: Partitions) -> None:
+        log.info("%s: writing, in place of %d stored partitions", self.path, len(stale))
         folders = [f"{self.path}/{self.partition_by}={name}" for name in stale]
         old_files = {folder: files.any_child(self.spark, folder) for folder in folders}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
@@ -166,6 +158,7 @@ class StoredTable:
         # Spark leaves a partition alone if it gets no rows, which its old files then give away.
         for folder, name in old_files.items():
             if name and files.exists(self.spark, f"{folder}/{name}"):
+                log.info("%s has no rows left", folder)
                 rows.drop(self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
@@ -208,3 +201,17 @@ def store_by_key(rows: DataFrame, path: str, key: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, path, bucketed.schema, "bucket")
     table.replace(bucketed)
     return table.read().select(rows.columns)
+
+
+def _partition_names(values: Iterable) -> Partitions:
+    """Dates or integers as they appear in the names of partition folders."""
+    return {NULL_PARTITION if value is None else str(value) for value in values}
+
+
+def _in_partitions(column: str, partitions: Iterable) -> Column:
+    """True for the rows of the given partitions."""
+    return _name(column).isin(sorted(_partition_names(partitions)))
+
+
+def _name(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))

@@ -4,12 +4,15 @@ No booking is ever too late, so there is no watermark to bound a state store. Si
 in stored tables instead, where a batch rewrites only the weeks that it touches.
 """
 
+import logging
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from regulars.sources import scratch
 
+log = logging.getLogger(__name__)
+
 
 class Sink(Protocol):
     """Stored tables that follow a stream."""
@@ -25,6 +28,7 @@ def drain(stream: DataFrame, sink: Sink, checkpoint_dir: str) -> DataFrame:
     """Feed `sink` all that has arrived since the last run, and return its result."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        log.info("%s: batch %d", type(sink).__name__, batch_id)
         with scratch.scope():
             sink.add(batch, batch_id)
 

@@ -156,18 +156,27 @@ def test_a_stopped_merge_of_changes_can_be_run_again(run, tables):
     assert_same_rows(run(upkeep.bookings_merge_changes), run(upkeep.bookings_merge_changes, None))
 
 
-def test_a_late_load_rewrites_only_its_weeks_and_counts_once(run, tables, out):
-    assert max(row.last_seen for row in run(upkeep.weekly_activity_late_merge, today=WEEK)) < WEEK
+@pytest.mark.parametrize("after", [False, True])
+def test_a_late_load_rewrites_only_its_weeks_and_counts_once(run, tables, out, after):
     run(upkeep.weekly_activity_late_merge)
     before = files_by_partition(out / "loaded_activity")
     tables["bookings"].append(booking("late", 7, 3, "01-09", loaded_at=datetime(2024, 5, 1)))
-    with stopped_at(StoredTable, "_publish", after=True):
+    with stopped_at(StoredTable, "_publish", after=after):
         run(upkeep.weekly_activity_late_merge)
     fact = run(upkeep.weekly_activity_late_merge)
     assert [(row.customer_id, row.orders) for row in fact if row.loads == 2] == [(7, 2)]
     assert rewritten(out / "loaded_activity", before) == {"2024-01-08"}
 
 
+def test_the_rest_of_a_month_is_merged_later_as_the_same_load(run, tables):
+    run(upkeep.weekly_activity_late_merge)
+    for month in (3, 4):
+        tables["bookings"].append(booking("x", 1, 1, "03-06", loaded_at=datetime(2024, month, 20)))
+    fact = run(upkeep.weekly_activity_late_merge)
+    assert [(row.orders, row.loads) for row in fact if row.loads > 1] == [(3, 2)]
+    assert_same_rows(fact, run(upkeep.weekly_activity_late_merge, None))
+
+
 def test_a_backdated_edit_in_a_later_run_does_not_win(run, tables):
     tables["merchant_edits"] = [(1, 3, day("05-01"), "Newer", None)]
     run(upkeep.merchants_upsert)
