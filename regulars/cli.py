@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from regulars.catalog import JOBS, Job
@@ -66,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("regulars").setLevel(logging.INFO)
     try:
         run(build_session(), options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog} {options.job}: {error}\n")
 
 

@@ -29,7 +29,8 @@ from regulars.sources.inputs import Inputs
 from regulars.sources.progress import remaining_steps
 from regulars.sources.stored import StoredTable, output_folder, store_by_week
 
-WEEKLY_TABLES = (FACT, "brand_lifecycle", "tag_lifecycle", "brand_lapse")
+WEEKLY_SCORECARDS = ("brand_lifecycle", "tag_lifecycle", "brand_lapse")
+WEEKLY_TABLES = (FACT, *WEEKLY_SCORECARDS)
 ROLLUP_WEEKS = SEASON.extended(after=-1)
 CORRECTED_WEEKS = Weeks(date(2023, 12, 25), REPORT_WEEK)
 
@@ -188,11 +189,13 @@ def weekly_report_run(
     week: date = REPORT_WEEK,
     scope: Scope = HOME_CITY,
     rules: Rules = RULES,
+    late_weeks: int | None = None,
 ) -> DataFrame:
     """Close a week: store the fact, publish three scorecards from it and return control totals.
 
     A run that was stopped goes on with the tables it lacks. After a finished run, the next one
-    recomputes them all, and so takes in rows that have arrived since.
+    recomputes them all, and so takes in rows that have arrived since. When run every week, it need
+    not rebuild the whole lookback: `late_weeks` says how many earlier weeks can still get rows.
     """
     report_week = Weeks.only(week)
     warehouse = Warehouse(spark, data_dir, out_dir, scope, rules)
@@ -200,7 +203,10 @@ def weekly_report_run(
 
     progress = f"{warehouse.folder}/_runs/{week}"
     for name in remaining_steps(spark, progress, WEEKLY_TABLES, f"{data_dir} {scope} {rules}"):
-        warehouse.recompute(name, report_week)
+        if name == FACT:
+            warehouse.prepare_fact(report_week, late_weeks)
+        else:
+            warehouse.publish(name, report_week)
     return warehouse.control_totals(WEEKLY_TABLES, report_week)
 
 
@@ -254,9 +260,11 @@ def restate_reports(
     )
     if first is None:
         return warehouse.control_totals(WEEKLY_TABLES, weeks).where(F.lit(False))
-    for name in WEEKLY_TABLES:
-        warehouse.recompute(name, Weeks(first, last))
-    return warehouse.control_totals(WEEKLY_TABLES, Weeks(first, last))
+    stale = Weeks(first, last)
+    warehouse.prepare_fact(stale)
+    for name in WEEKLY_SCORECARDS:
+        warehouse.publish(name, stale)
+    return warehouse.control_totals(WEEKLY_TABLES, stale)
 
 
 def brand_lifecycle_by_city(

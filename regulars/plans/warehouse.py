@@ -1,6 +1,8 @@
 """The stored weekly fact and the scorecards that are published from it."""
 
+import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,8 @@ from regulars.sources import schemas
 from regulars.sources.inputs import Inputs
 from regulars.sources.stored import StoredTable, output_folder, with_week_partition
 
+log = logging.getLogger(__name__)
+
 FACT = "weekly_activity"
 
 # Each scorecard's segment and labels.
@@ -77,21 +81,27 @@ class Warehouse:
             rows = lifecycle_scorecard(activity, markers, weeks, segment, self.rules)
         self.table(name).replace(with_week_partition(rows), weeks)
 
-    def recompute(self, name: str, report_weeks: Weeks) -> None:
-        """Recompute the weeks of any table that the reports of `report_weeks` need or make."""
-        if name == FACT:
-            self.refresh_fact(self._weeks_of(FACT, report_weeks))
-        else:
-            self.publish(name, report_weeks)
+    def prepare_fact(self, report_weeks: Weeks, late_weeks: int | None = None) -> None:
+        """Refresh the fact for `report_weeks` and all of their lookback.
+
+        With `late_weeks`, stored weeks are taken as settled if they lie further back than that.
+        """
+        first = self._weeks_of(FACT, report_weeks).first
+        if late_weeks is not None:
+            unsettled = report_weeks.extended(before=late_weeks).first
+            first = min([unsettled, *self._missing_weeks(report_weeks)])
+        self.refresh_fact(Weeks(first, report_weeks.last))
 
     def report(self, name: str, weeks: Weeks, reuse_fact: bool) -> DataFrame:
         """Publish a scorecard and return it as stored, refreshing the fact unless told to reuse."""
         if SCORECARDS[name][1] == BUYER_LABELS:
             self.inputs.require("bookings", "merchants", "first_orders")
         if not reuse_fact:
-            self.recompute(FACT, weeks)
+            self.prepare_fact(weeks)
         elif not self.table(FACT).partitions():
             raise FileNotFoundError(f"there is no stored weekly fact to reuse in {self.folder}")
+        elif missing := self._missing_weeks(weeks):
+            log.warning("the stored fact has no orders for %s", ", ".join(map(str, missing)))
         self.publish(name, weeks)
         return self.table(name).read(weeks)
 
@@ -106,6 +116,10 @@ class Warehouse:
     def _weeks_of(self, name: str, report_weeks: Weeks) -> Weeks:
         return report_weeks.extended(before=self.rules.lookback_weeks if name == FACT else 0)
 
+    def _missing_weeks(self, report_weeks: Weeks) -> list[date]:
+        stored = self.table(FACT).partitions()
+        return [week for week in self._weeks_of(FACT, report_weeks) if str(week) not in stored]
+
     def _bookings(self, wanted: Column) -> DataFrame:
         if self.corrected:
             return corrected_bookings(self.inputs.bookings, self.inputs.booking_changes, wanted)

@@ -88,7 +88,10 @@ class StoredTable:
         if self.partitions():
             stored = self.read(partitions_of(rows, self.partition_by))
             rows = rows.join(stored, [rows[k].eqNullSafe(stored[k]) for k in keys], "left_anti")
-        self._balanced(rows).write.partitionBy(self.partition_by).parquet(self.path, mode="append")
+        # Under the default attempt number, files left by a killed append would be committed too.
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        writer = self._balanced(rows).write.options(**attempt)
+        writer.partitionBy(self.partition_by).parquet(self.path, mode="append")
 
     def seed(self, rows: Callable[[], DataFrame]) -> None:
         """Give a table that does not exist yet its starting rows, or finish doing so."""

@@ -82,6 +82,15 @@ def test_a_finished_weekly_run_is_repeated_with_late_rows(run, tables):
         assert counted["weekly_activity"] == counted["brand_lifecycle"] == orders
 
 
+def test_a_weekly_run_can_leave_settled_weeks_alone(run, tables, out):
+    tables["bookings"] += [booking("x", 10, 3, f"{week:%m-%d}") for week in Weeks.before(WEEK, 8)]
+    run(reports.weekly_report_run, late_weeks=1)
+    before = files_by_partition(out / "weekly_activity")
+    totals = run(reports.weekly_report_run, week=NEXT_WEEK, late_weeks=1)
+    assert rewritten(out / "weekly_activity", before) == {str(WEEK), str(NEXT_WEEK)}
+    assert_same_rows(totals, run(reports.weekly_report_run, None, week=NEXT_WEEK))
+
+
 @pytest.mark.parametrize("job", [reports.weekly_report_run, reports.tag_lifecycle])
 def test_a_missing_column_stops_a_job_before_it_writes(spark, tables, tmp_path, out, job):
     folder = write_tables(tmp_path, **tables)

@@ -137,6 +137,14 @@ def test_missing_rows_are_added_once_even_with_null_keys(table):
     assert totals(table) == {"a": 1, "b": 2, "c": 3, "d": 4, None: 8}
 
 
+def test_files_that_a_killed_append_left_behind_are_not_added(table):
+    rows = rows_of(table, ("e", 5, FIRST))
+    # Where Hadoop keeps the output of finished tasks until their whole job is committed.
+    rows.write.partitionBy("partition_date").parquet(f"{table.path}/_temporary/0/task_1")
+    table.add_missing(rows, ["key"])
+    assert totals(table)["e"] == 5
+
+
 def test_seeding_never_touches_an_existing_table(table):
     table.seed(lambda: rows_of(table, ("z", 9, FIRST)))
     assert "z" not in totals(table)
