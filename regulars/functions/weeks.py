@@ -30,12 +30,6 @@ def weeks_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.datediff(later, earlier) / 7).cast("int")
 
 
-def each_step(first: Column | int, last: Column | int) -> Column:
-    """A row for each integer from `first` through `last`, and none if `last` is smaller."""
-    first, last = F.lit(first), F.lit(last)
-    return F.explode(F.when(first <= last, F.sequence(first, last)))
-
-
 @dataclass(frozen=True)
 class Weeks:
     """The whole weeks from Monday `first` through the week of Monday `last`."""

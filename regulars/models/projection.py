@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import sum_or_zero
-from regulars.functions.weeks import Weeks, each_step, weeks_between
+from regulars.functions.series import each_step
+from regulars.functions.weeks import Weeks, weeks_between
 from regulars.operators.timelines import order_weeks
 from regulars.settings import Rules
 

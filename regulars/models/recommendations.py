@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.weeks import each_step
+from regulars.functions.series import each_step
 from regulars.operators.joins import join_totals, lookup
 from regulars.operators.ordering import ranked, with_previous
 from regulars.operators.orders import PAIR

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.functions.series import each_step
 from regulars.functions.tags import tag_set
-from regulars.functions.weeks import each_step
 from regulars.operators.joins import lookup
 from regulars.sources.scratch import materialize
 

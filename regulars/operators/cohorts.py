@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.money import sum_or_zero
-from regulars.functions.weeks import Weeks, each_step, week_of, weeks_between
+from regulars.functions.series import each_step
+from regulars.functions.weeks import Weeks, week_of, weeks_between
 from regulars.operators.joins import lookup
 from regulars.operators.orders import identified, summed, with_outlet
 from regulars.sources.scratch import materialize

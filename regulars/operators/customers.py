@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import cents, sum_or_zero
-from regulars.functions.weeks import Weeks, each_step
+from regulars.functions.series import each_step
+from regulars.functions.weeks import Weeks
 from regulars.operators.joins import join_totals
 from regulars.operators.ordering import with_weight_before
 from regulars.operators.orders import PAIR, identified

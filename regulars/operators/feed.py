@@ -1,6 +1,6 @@
 """Bookings that arrive as JSON messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions import json_members as members
@@ -57,7 +57,7 @@ def as_records(messages: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(records: DataFrame) -> DataFrame:
+def merge_records(records: DataFrame, *more: Column) -> DataFrame:
     """One record per booking: its latest message, how many there were and when the first came."""
     return (
         records.groupBy("booking_code")
@@ -65,13 +65,8 @@ def merge_records(records: DataFrame) -> DataFrame:
             F.max(F.struct("received_at", "message_id", "state")).alias("last"),
             F.sum("messages").alias("messages"),
             F.min("first_received_at").alias("first_received_at"),
+            *more,
         )
-        .select(
-            "booking_code",
-            "last.message_id",
-            "last.received_at",
-            "last.state",
-            "messages",
-            "first_received_at",
-        )
+        .select("*", "last.*")
+        .drop("last")
     )

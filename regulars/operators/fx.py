@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import is_finite, usd
-from regulars.functions.weeks import each_step
+from regulars.functions.series import each_step
 from regulars.operators.joins import lookup
 from regulars.operators.ordering import latest
 

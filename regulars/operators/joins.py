@@ -45,7 +45,9 @@ def join_totals(
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for every key, null included, with over HOT_KEY_SHARE of the rows, and a few others."""
-    key = f"xxhash64({', '.join(keys)})"
+    # Equal keys must hash alike also in a table that holds them as, say, narrower integers.
+    typed = [f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    key = f"xxhash64({', '.join(typed)})"
     frequent = rows.selectExpr(f"{key} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     return F.expr(f"{key} IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
 

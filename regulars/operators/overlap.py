@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.weeks import each_step
+from regulars.functions.series import each_step
 from regulars.operators.graphs import connected_components
 from regulars.operators.joins import join_totals, lookup
 from regulars.operators.orders import PAIR

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regulars.functions.weeks import Weeks, add_weeks, each_step
+from regulars.functions.series import each_step
+from regulars.functions.weeks import Weeks, add_weeks
 from regulars.operators.orders import MEASURES, PAIR, order_totals, summed
 
 

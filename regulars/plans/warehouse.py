@@ -70,7 +70,7 @@ class Warehouse:
     def publish(self, name: str, weeks: Weeks) -> None:
         """Recompute `weeks` of a scorecard from the stored fact."""
         segment, labels = SCORECARDS[name]
-        activity, inputs = self.table(FACT).read(), self.inputs
+        activity, inputs = self.table(FACT).read(self._weeks_of(FACT, weeks)), self.inputs
         if labels == LAPSE_LABELS:
             rows = lapse_scorecard(activity, weeks, segment, self.rules)
         else:

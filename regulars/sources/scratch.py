@@ -1,6 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-This is the only module that removes anything, and it removes only folders that it named itself.
+Nothing else in the package deletes, and this module deletes only folders that it named itself.
 """
 
 import tempfile

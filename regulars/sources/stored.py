@@ -40,7 +40,8 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
 
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
     """The partitions that `rows` fall in: at most one per week or bucket."""
-    return {name for (name,) in rows.select(column).distinct().select(_name(column)).collect()}
+    names = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return _partition_names(name for (name,) in names.collect())
 
 
 @dataclass(frozen=True)
@@ -65,10 +66,14 @@ class StoredTable:
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows stored now, of all or of some partitions. An unwritten table is empty."""
-        rows = self._open(self.path)
-        if partitions is None:
-            return rows
-        return rows.where(_in_partitions(self.partition_by, partitions))
+        names = self.partitions()
+        if partitions is not None:
+            names &= _partition_names(partitions)
+        if not names:
+            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
+            return self.spark.range(0).selectExpr(*nulls)
+        # Naming the folders spares listing all others, and lets joins see the size that is read.
+        return self._open(self.path, [self._folder(name) for name in sorted(names)])
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
         """Make `rows` the whole content of the given partitions, by default of all.
@@ -79,7 +84,7 @@ class StoredTable:
         stale = self.partitions()
         if partitions is not None:
             partitions = _partition_names(partitions)
-            rows = rows.where(_in_partitions(self.partition_by, partitions))
+            rows = rows.where(self._is_in(partitions))
             stale &= partitions
         self._overwrite(self._balanced(rows), stale)
 
@@ -139,6 +144,16 @@ class StoredTable:
 
         return self.merge(rewrite, change)
 
+    def swapping(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Partitions]:
+        """The rewrite, for `merge`, that puts `rows` in place of all stored rows with their keys.
+
+        The array `was_in` of `rows` names the partitions that hold those stored rows.
+        """
+        both = F.explode(F.array_append("was_in", F.col(self.partition_by))).alias("touched")
+        touched = partitions_of(rows.select(both), "touched")
+        others = self.read(touched).join(rows, list(keys), "left_anti")
+        return others.unionByName(rows.drop("was_in")), touched
+
     def finish_pending(self) -> None:
         """Complete a merge that was stopped while it overwrote the table, if there is one."""
         for change in files.children(self.spark, f"{self.path}/_pending"):
@@ -149,12 +164,13 @@ class StoredTable:
         pending = f"{self.path}/_pending/{change}"
         note = files.read_note(self.spark, pending)
         stale = self.partitions() & set(note["partitions"])
-        self._overwrite(self._open(self.path + note["rows"]), stale)
+        staged = self.path + note["rows"]
+        self._overwrite(self._open(staged, [staged]), stale)
         files.move(self.spark, pending, f"{self.path}/_applied/{change}")
 
     def _overwrite(self, rows: DataFrame, stale: Partitions) -> None:
         log.info("%s: writing, in place of %d stored partitions", self.path, len(stale))
-        folders = [f"{self.path}/{self.partition_by}={name}" for name in stale]
+        folders = [self._folder(name) for name in stale]
         old_files = {folder: files.any_child(self.spark, folder) for folder in folders}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_by).parquet(self.path, mode="overwrite")
@@ -168,11 +184,18 @@ class StoredTable:
         rows = rows.select(self.schema.names)
         return rows.hint("rebalance", self.partition_by) if self.rebalance else rows
 
-    def _open(self, path: str) -> DataFrame:
-        if not files.exists(self.spark, path):
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls)
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
+    def _open(self, root: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*folders).select(self.schema.names)
+
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition_by}={partition}"
+
+    def _is_in(self, partitions: Partitions) -> Column:
+        kind = self.schema[self.partition_by].dataType.simpleString()
+        values = [f"CAST('{name}' AS {kind})" for name in sorted(partitions - {NULL_PARTITION})]
+        listed = F.expr(f"{self.partition_by} IN ({', '.join(values) or 'NULL'})")
+        return listed | F.isnull(self.partition_by) if NULL_PARTITION in partitions else listed
 
 
 def weekly_table(spark: SparkSession, path: str, columns: str) -> StoredTable:
@@ -209,12 +232,3 @@ def store_by_key(rows: DataFrame, path: str, key: str) -> DataFrame:
 def _partition_names(values: Iterable) -> Partitions:
     """Dates or integers as they appear in the names of partition folders."""
     return {NULL_PARTITION if value is None else str(value) for value in values}
-
-
-def _in_partitions(column: str, partitions: Iterable) -> Column:
-    """True for the rows of the given partitions."""
-    return _name(column).isin(sorted(_partition_names(partitions)))
-
-
-def _name(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))

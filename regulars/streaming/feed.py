@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.operators import feed
 from regulars.sources.scratch import materialize
-from regulars.sources.stored import Partitions, partitions_of, weekly_table, with_week_partition
+from regulars.sources.stored import Partitions, weekly_table, with_week_partition
 from regulars.streaming.log import BatchLog
 
 
@@ -41,8 +41,7 @@ class FeedRecords:
     def _upsert(self, records: DataFrame) -> tuple[DataFrame, Partitions]:
         codes = records.select("booking_code").distinct()
         old = self.records.read().join(codes, "booking_code", "left_semi")
-        merged = feed.merge_records(old.drop("partition_date").unionByName(records))
-        new = materialize(with_week_partition(merged, "first_received_at"))
-        weeks = partitions_of(old.unionByName(new), "partition_date")
-        others = self.records.read(weeks).join(codes, "booking_code", "left_anti")
-        return others.unionByName(new), weeks
+        both = old.unionByName(records, allowMissingColumns=True)
+        was_in = F.array_compact(F.array(F.min("partition_date"))).alias("was_in")
+        new = with_week_partition(feed.merge_records(both, was_in), "first_received_at")
+        return self.records.swapping(materialize(new), ["booking_code"])

@@ -14,7 +14,7 @@ from regulars.operators.timelines import join_spells
 from regulars.settings import Rules, Scope
 from regulars.sources import files
 from regulars.sources.scratch import materialize
-from regulars.sources.stored import Partitions, partitions_of, weekly_table, with_week_partition
+from regulars.sources.stored import Partitions, weekly_table, with_week_partition
 from regulars.streaming.log import BatchLog
 
 
@@ -89,9 +89,8 @@ class FirstOrderMarkers:
         batch = batch.dropna(subset=LISTING)
         bookings = self.bookings.add(batch.dropna(subset="booked_on").drop("is_listing"), batch_id)
         listings = self.listings.add(batch.where("is_listing").select(*LISTING), batch_id)
-        is_new = F.col("batch_id") == batch_id
-        met = listed_bookings(bookings.where(is_new), listings).unionByName(
-            listed_bookings(bookings.where(~is_new), listings.where(is_new))
+        met = listed_bookings(bookings.read([batch_id]), listings.read()).unionByName(
+            listed_bookings(bookings.read(range(batch_id)), listings.read([batch_id]))
         )
         markers = mark(with_outlet(materialize(met), self.merchants), "brand")
         self.markers.add_missing(with_week_partition(markers), [*PAIR, "week"])
@@ -128,20 +127,18 @@ class ChurnAlerts:
     def publish(self, restated: Iterable[str] = ()) -> None:
         """Store the alerts of the `restated` weeks and of those that the clock has moved over."""
         spark, ticks = self.alerts.spark, f"{self.alerts.path}/_clock"
-        latest = self.spells.read().agg(F.max("ended_on")).first()[0]
-        if latest is None:
+        if not (stored := self.spells.partitions()):
             return
+        # Spells only ever end later, so the last partition is never empty.
+        latest = self.spells.read([max(stored)]).agg(F.max("ended_on")).first()[0]
         clock = min(latest, self.run_date)
         before = max(map(date.fromisoformat, files.children(spark, ticks)), default=date.min)
         if clock < before:
             raise ValueError(f"alerts were raised up to {before}, after the run date {clock}")
 
         wait = self.active_days + 1
-        due = {
-            week
-            for week in self.spells.partitions()
-            if clock > before and before.toordinal() - 7 < _day(week) + wait <= clock.toordinal()
-        }
+        passed = range(before.toordinal() - wait - 5, clock.toordinal() - wait + 1)
+        due = {week for week in stored if clock > before and _day(week) in passed}
         if weeks := due.union(restated):
             ends = self.spells.read(weeks).withColumnRenamed("ended_on", "last_seen")
             alerts = ends.withColumn("churned_on", F.date_add("last_seen", wait))
@@ -161,13 +158,13 @@ class ChurnAlerts:
         )
         old = self.spells.read().join(days, list(PAIR), "left_semi")
         following = F.lead("started_on").over(Window.partitionBy(*PAIR).orderBy("started_on"))
+        spans = old.unionByName(days, allowMissingColumns=True)
         new = materialize(
-            join_spells(old.select(days.columns).unionByName(days), self.active_days)
-            .select(*days.columns, following.alias("returned_on"))
+            join_spells(spans, self.active_days, F.collect_set("partition_date").alias("was_in"))
+            .select(*days.columns, following.alias("returned_on"), "was_in")
             .transform(with_week_partition, "ended_on")
         )
-        weeks = partitions_of(old.unionByName(new), "partition_date")
-        return self.spells.read(weeks).join(days, list(PAIR), "left_anti").unionByName(new), weeks
+        return self.spells.swapping(new, PAIR)
 
 
 def _day(week: str) -> int:

@@ -14,10 +14,10 @@ class BatchLog:
 
     path: str
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch. Returns the rows of all batches, with their `batch_id`."""
+    def add(self, rows: DataFrame, batch_id: int) -> StoredTable:
+        """Store a batch. Returns the table of all batches."""
         numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         spark = rows.sparkSession
         table = StoredTable(spark, self.path, numbered.schema, "batch_id", rebalance=False)
         table.replace(numbered, [batch_id])
-        return table.read()
+        return table

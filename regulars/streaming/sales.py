@@ -70,7 +70,7 @@ class CorrectedSales:
         self.totals.seed(lambda: self._totals(self.orders.read()))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.changes.add(batch, batch_id)
+        changes = self.changes.add(batch, batch_id).read()
         versions = self.orders.read().unionByName(self._orders(changes))
         weeks = partitions_of(corrections.affected(versions, batch), "partition_date")
         kept = corrections.unchanged(self.orders.read(weeks), changes)

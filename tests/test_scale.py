@@ -73,6 +73,11 @@ def test_a_large_lookup_spreads_hot_keys(spark, skewed, configure, as_if_large,
     assert max(sizes) < 48_000 / 10
 
 
+def test_hot_keys_match_across_integer_types(spark, skewed, as_if_large):
+    table = spark.range(1).select(F.col("id").cast("int").alias("key"))
+    assert lookup(skewed, table, ["key"], "inner").count() == 16_000
+
+
 def test_hot_partitions_are_split_when_totals_are_joined_back(skewed, configure, as_if_large, plan):
     configure(
         {
