@@ -8,6 +8,7 @@ from regulars.functions.tags import tag_set
 from regulars.operators.joins import lookup
 from regulars.sources.scratch import materialize
 
+WORD = r"[\p{L}\p{M}\p{N}]+"
 # Dissenting outlets added to each kind of clue: one sister outlet says more than one namesake.
 DOUBT = {"brand": 0.5, "word": 2.0, "any": 4.0}
 
@@ -19,7 +20,8 @@ def suggest_tags(merchants: DataFrame) -> DataFrame:
     only its own k tags, so a clue's best tag is always among the first k + 1.
     """
     own = F.coalesce(tag_set(), F.array())
-    outlets = materialize(merchants.select("merchant_id", "brand", own.alias("own")))
+    words = F.regexp_extract_all(F.lower(F.coalesce("brand", F.lit(""))), F.lit(WORD), 0)
+    outlets = materialize(merchants.select("merchant_id", words.alias("words"), own.alias("own")))
     tagged = F.size("own") > 0
     clues = outlets.select("merchant_id", "own", F.inline(_clues()))
 
@@ -48,8 +50,7 @@ def _clues() -> Column:
     def clue(kind: str, text: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), text.alias("clue"))
 
-    name = F.lower(F.coalesce("brand", F.lit("")))
-    words = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.col("words")
     whole = F.when(F.size(words) > 0, clue("brand", F.array_join(words, " ")))
     return F.concat(
         F.array_compact(F.array(clue("any", F.lit("")), whole)),

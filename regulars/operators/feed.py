@@ -1,5 +1,7 @@
 """Bookings that arrive as JSON messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from regulars.functions import json_members as members
 from regulars.sources.schemas import AMOUNT, BOOKINGS, DAY, TEXT, WHOLE
 
 ACCEPTED = "accepted"
-UNIDENTIFIED = ("malformed", "no_code")
 
 _READERS = {
     TEXT: members.as_text,
@@ -17,37 +18,41 @@ _READERS = {
 }
 
 
-def parse_messages(feed: DataFrame) -> DataFrame:
-    """Add each message's `outcome` and the booking columns that could be read from its payload.
+def parse_messages(feed: DataFrame, names: Sequence[str] = tuple(BOOKINGS.names)) -> DataFrame:
+    """Add each message's `outcome`, and the booking columns `names` as far as they can be read.
 
     The outcome is the first fault found, of 'malformed', 'no_code', 'bad_date' and 'bad_number', or
-    else 'accepted'.
+    else 'accepted'. `names` must include the code; members that are left out are not checked.
     """
-    raw = {name: F.col("document")[name] for name in BOOKINGS.names}
-    typed = {field.name: _READERS[field.dataType](raw[field.name]) for field in BOOKINGS}
-    unreadable = [
-        F.col(field.name).isNull() & members.is_given(raw[field.name])
-        for field in BOOKINGS
-        if field.dataType in (WHOLE, AMOUNT)
-    ]
-    outcome = (
-        F.when(F.col("document").isNull(), "malformed")
-        .when(F.coalesce("booking_code", F.lit("")) == "", "no_code")
-        .when(F.col("booked_on").isNull(), "bad_date")
-        .when(F.greatest(*unreadable), "bad_number")
-        .otherwise(ACCEPTED)
-    )
+    kinds = {name: BOOKINGS[name].dataType for name in names}
+    raw = {name: F.col("document")[name] for name in names}
+    outcome = F.when(F.isnull("document"), "malformed")
+    outcome = outcome.when(F.coalesce("booking_code", F.lit("")) == "", "no_code")
+    if "booked_on" in names:
+        outcome = outcome.when(F.isnull("booked_on"), "bad_date")
+    for name in names:
+        if kinds[name] in (WHOLE, AMOUNT):
+            outcome = outcome.when(F.isnull(name) & members.is_given(raw[name]), "bad_number")
     return (
-        feed.withColumn("envelope", members.sealed("payload", BOOKINGS.names))
+        feed.withColumn("envelope", members.sealed("payload", names))
         .withColumn("document", members.sole_object("payload", "envelope"))
-        .withColumns(typed)
-        .select(*feed.columns, outcome.alias("outcome"), *BOOKINGS.names)
+        .withColumns({name: _READERS[kinds[name]](raw[name]) for name in names})
+        .select(*feed.columns, outcome.otherwise(ACCEPTED).alias("outcome"), *names)
     )
 
 
+def is_accepted() -> Column:
+    return F.col("outcome") == ACCEPTED
+
+
+def without_accepted_payloads(messages: DataFrame) -> DataFrame:
+    """Parsed messages with only the payloads that are to be quarantined."""
+    return messages.withColumn("payload", F.when(~is_accepted(), F.col("payload")))
+
+
 def as_records(messages: DataFrame) -> DataFrame:
-    """Each parsed message that names a booking, as a record of that booking."""
-    return messages.where(~F.col("outcome").isin(*UNIDENTIFIED)).select(
+    """Each accepted message as a record of its booking."""
+    return messages.where(is_accepted()).select(
         "booking_code",
         "message_id",
         "received_at",

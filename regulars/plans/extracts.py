@@ -19,7 +19,7 @@ from regulars.operators.orders import MEASURES, PAIR, select_orders, summed, wit
 from regulars.operators.scorecards import lifecycle_scorecard
 from regulars.plans import details
 from regulars.plans.reports import ROLLUP_WEEKS
-from regulars.plans.warehouse import FACT, Warehouse
+from regulars.plans.warehouse import Warehouse
 from regulars.settings import BOOKING_STATES, HOME_CITY, REPORT_WEEK, RULES
 from regulars.sources.inputs import Inputs
 
@@ -47,9 +47,9 @@ def stored_report_input(
     """The stored fact rows that a week's reports read. They are built if there is no fact yet."""
     weeks = Weeks.only(week).extended(before=RULES.lookback_weeks)
     warehouse = Warehouse(spark, data_dir, out_dir, HOME_CITY)
-    if not warehouse.table(FACT).partitions():
+    if not warehouse.fact.partitions():
         warehouse.refresh_fact(weeks)
-    return warehouse.table(FACT).read(weeks)
+    return warehouse.fact.read(weeks)
 
 
 # Single bookings and outlets

@@ -52,7 +52,8 @@ def weekly_activity(
     """
     weeks = Weeks.covering(start, end)
     warehouse = Warehouse(spark, data_dir, out_dir, scope)
-    fact = warehouse.table(FACT)
+    warehouse.inputs.require("bookings", "merchants")
+    fact = warehouse.fact
     look_ahead = include_next_monday and not _stored_beyond(fact, weeks.next_monday)
     last_day = weeks.next_monday if look_ahead else weeks.last_day
     weeks = Weeks.covering(start, last_day)
@@ -225,7 +226,7 @@ def refresh_partitions(
     """
     warehouse = Warehouse(spark, data_dir, out_dir, scope, corrected=True)
     warehouse.inputs.require("bookings", "merchants", "booking_changes")
-    fact = warehouse.table(FACT)
+    fact = warehouse.fact
     fact.seed(lambda: warehouse.fact_of(warehouse.inputs.bookings))
     warehouse.refresh_fact(weeks)
     return fact.read()

@@ -13,6 +13,7 @@ from regulars.operators.ordering import latest
 from regulars.operators.orders import select_orders
 from regulars.settings import ALL_CITIES, HOME_CITY, REPORT_WEEK, RULES, Rules, Scope
 from regulars.sources.inputs import Inputs
+from regulars.sources.progress import claim
 from regulars.sources.schemas import BOOKINGS, LOADED_ACTIVITY
 from regulars.sources.scratch import materialize, new_folder
 from regulars.sources.stored import (
@@ -36,9 +37,9 @@ def booking_feed_ingest(
     Returns the outcome of every stored message, with the booking if it was accepted.
     """
     out = output_folder(spark, out_dir)
-    accepted = F.col("outcome") == feed.ACCEPTED
+    accepted = feed.is_accepted()
     messages = feed.parse_messages(Inputs(spark, data_dir).booking_feed)
-    messages = materialize(messages.withColumn("payload", F.when(~accepted, F.col("payload"))))
+    messages = materialize(feed.without_accepted_payloads(messages))
 
     good = messages.where(accepted).select("message_id", "received_at", *BOOKINGS.names)
     bad = messages.where(~accepted).select("message_id", "received_at", "outcome", "payload")
@@ -163,6 +164,7 @@ def weekly_activity_late_merge(
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     orders = select_orders(inputs.loaded_bookings, scope)
     fact = StoredTable(spark, f"{out}/loaded_activity", LOADED_ACTIVITY)
+    claim(spark, fact.path, scope)
     fact.finish_pending()
     if merged_through := fact.read().agg(F.max("last_loaded_at").cast("string")).first()[0]:
         orders = orders.where(F.col("loaded_at") > F.lit(merged_through).cast("timestamp_ntz"))

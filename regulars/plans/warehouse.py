@@ -3,20 +3,22 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from regulars.functions.weeks import Weeks
-from regulars.operators.acquisition import first_order_markers
+from regulars.operators.acquisition import listed_bookings, mark
 from regulars.operators.activity import weekly_fact
 from regulars.operators.corrections import corrected_bookings
 from regulars.operators.labels import BUYER_LABELS, LAPSE_LABELS
-from regulars.operators.orders import select_orders
+from regulars.operators.orders import select_orders, with_outlet
 from regulars.operators.scorecards import control_totals, lapse_scorecard, lifecycle_scorecard
 from regulars.settings import RULES, Rules, Scope
 from regulars.sources import schemas
 from regulars.sources.inputs import Inputs
+from regulars.sources.progress import claim
+from regulars.sources.scratch import materialize
 from regulars.sources.stored import StoredTable, output_folder, with_week_partition
 
 log = logging.getLogger(__name__)
@@ -53,31 +55,37 @@ class Warehouse:
         self.scope = scope
         self.rules = rules
         self.corrected = corrected
+        self._listed: dict[Weeks, DataFrame] = {}
 
     def table(self, name: str) -> StoredTable:
         """The fact or one of the SCORECARDS."""
         schema = schemas.WEEKLY_ACTIVITY if name == FACT else schemas.scorecard(*SCORECARDS[name])
         return StoredTable(self.spark, f"{self.folder}/{name}", schema)
 
+    @cached_property
+    def fact(self) -> StoredTable:
+        """The weekly fact. Raises ValueError if the stored one is that of another scope."""
+        fact = self.table(FACT)
+        claim(self.spark, fact.path, self.scope)
+        return fact
+
     def fact_of(self, bookings: DataFrame) -> DataFrame:
+        """The fact rows of those `bookings` that are in scope."""
         return weekly_fact(select_orders(bookings, self.scope), self.inputs.merchants)
 
     def refresh_fact(self, weeks: Weeks) -> None:
         """Recompute whole `weeks` of the fact from the bookings."""
-        bookings = self._bookings(self.scope.admits() & weeks.hold("booked_on"))
-        self.table(FACT).replace(self.fact_of(bookings), weeks)
+        rows = self.fact_of(self._bookings(self.scope.admits() & weeks.hold("booked_on")))
+        self.fact.replace(rows, weeks)
 
     def publish(self, name: str, weeks: Weeks) -> None:
         """Recompute `weeks` of a scorecard from the stored fact."""
         segment, labels = SCORECARDS[name]
-        activity, inputs = self.table(FACT).read(self._weeks_of(FACT, weeks)), self.inputs
+        activity = self.fact.read(self._weeks_of(FACT, weeks))
         if labels == LAPSE_LABELS:
             rows = lapse_scorecard(activity, weeks, segment, self.rules)
         else:
-            bookings = self._bookings(weeks.hold("booked_on"))
-            markers = first_order_markers(
-                bookings, inputs.first_orders, inputs.merchants, segment=segment
-            )
+            markers = mark(self._first_orders(weeks), segment)
             rows = lifecycle_scorecard(activity, markers, weeks, segment, self.rules)
         self.table(name).replace(with_week_partition(rows), weeks)
 
@@ -98,7 +106,7 @@ class Warehouse:
             self.inputs.require("bookings", "merchants", "first_orders")
         if not reuse_fact:
             self.prepare_fact(weeks)
-        elif not self.table(FACT).partitions():
+        elif not self.fact.partitions():
             raise FileNotFoundError(f"there is no stored weekly fact to reuse in {self.folder}")
         elif missing := self._missing_weeks(weeks):
             log.warning("the stored fact has no orders for %s", ", ".join(map(str, missing)))
@@ -117,9 +125,18 @@ class Warehouse:
         return report_weeks.extended(before=self.rules.lookback_weeks if name == FACT else 0)
 
     def _missing_weeks(self, report_weeks: Weeks) -> list[date]:
-        stored = self.table(FACT).partitions()
+        stored = self.fact.partitions()
         return [week for week in self._weeks_of(FACT, report_weeks) if str(week) not in stored]
 
+    def _first_orders(self, weeks: Weeks) -> DataFrame:
+        """The first orders of `weeks` with their outlets, found once for all scorecards."""
+        if weeks not in self._listed:
+            bookings = self._bookings(weeks.hold("booked_on"))
+            listed = listed_bookings(bookings, self.inputs.first_orders)
+            listed = listed.select("customer_id", "merchant_id", "booked_on")
+            self._listed[weeks] = with_outlet(materialize(listed), self.inputs.merchants)
+        return self._listed[weeks]
+
     def _bookings(self, wanted: Column) -> DataFrame:
         if self.corrected:
             return corrected_bookings(self.inputs.bookings, self.inputs.booking_changes, wanted)

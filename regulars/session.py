@@ -30,6 +30,7 @@ def local_session(cores: int, conf: Mapping[str, str] | None = None) -> SparkSes
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(conf or {})})

@@ -1,4 +1,4 @@
-"""Lets a job of several steps go on where it was stopped."""
+"""What a job remembers between runs: the settings of its tables, and how far it has got."""
 
 import logging
 from collections.abc import Iterator, Sequence
@@ -10,6 +10,16 @@ from regulars.sources import files
 log = logging.getLogger(__name__)
 
 
+def claim(spark: SparkSession, folder: str, *settings: object) -> None:
+    """Tie a folder to the settings that its rows depend on, and refuse any others from then on."""
+    path, wanted = f"{folder}/_settings", ", ".join(map(repr, settings))
+    stored = files.read_note(spark, path)
+    if stored is None:
+        files.write_note(spark, path, {"settings": wanted})
+    elif stored["settings"] != wanted:
+        raise ValueError(f"{folder} holds results for {stored['settings']}, not for {wanted}")
+
+
 def remaining_steps(
     spark: SparkSession, folder: str, steps: Sequence[str], settings: str
 ) -> Iterator[str]:

@@ -17,8 +17,9 @@ def open_stream(
 ) -> DataFrame:
     """Stream a table with its declared schema, taking what it holds now in about `batches` batches.
 
-    A folder is read in place, and files that land there later are picked up by later runs. A table
-    in one file would be one batch, so it is replayed from pieces that are kept in `state_dir`.
+    A folder is read in place, so its files must have the declared types; those that land later are
+    picked up by later runs. A table in one file would be one batch, so it is replayed from pieces
+    that are kept in `state_dir`.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")

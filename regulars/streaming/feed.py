@@ -26,13 +26,10 @@ class FeedRecords:
         )
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        unusable = F.col("outcome").isin(*feed.UNIDENTIFIED)
-        messages = materialize(
-            feed.parse_messages(batch)
-            .withColumn("payload", F.when(unusable, F.col("payload")))
-            .select(*batch.columns, "outcome", "booking_code", "state")
-        )
-        self.quarantine.add(messages.where(unusable).select(*batch.columns, "outcome"), batch_id)
+        messages = feed.parse_messages(batch, ["booking_code", "state"])
+        messages = materialize(feed.without_accepted_payloads(messages))
+        unusable = messages.where(~feed.is_accepted()).select(*batch.columns, "outcome")
+        self.quarantine.add(unusable, batch_id)
         self.records.merge(lambda: self._upsert(feed.as_records(messages)), f"batch-{batch_id}")
 
     def read(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from regulars.settings import ALL_CITIES, HOME_CITY, RULES, SEASON, Rules, Scope
 from regulars.sources import schemas
 from regulars.sources.inputs import Inputs
+from regulars.sources.progress import claim
 from regulars.sources.stored import output_folder
 from regulars.sources.streams import open_stream
 from regulars.streaming.feed import FeedRecords
@@ -25,9 +26,12 @@ BATCHES = 3
 class _Run:
     """A job's inputs and its own folder, where tables and checkpoint stay together."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, name: str, *settings: object
+    ):
         self.inputs = Inputs(spark, data_dir)
         self.folder = f"{output_folder(spark, out_dir)}/{name}"
+        claim(spark, self.folder, *settings)
 
     def stream(self, table: str, schema: StructType, batches: int) -> DataFrame:
         return open_stream(self.inputs, table, schema, self.folder, batches)
@@ -48,7 +52,7 @@ def stream_weekly_activity(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep a stored weekly fact current as bookings arrive, however late."""
-    run = _Run(spark, data_dir, out_dir, "stream_weekly_activity")
+    run = _Run(spark, data_dir, out_dir, "stream_weekly_activity", scope)
     return run.drain(run.bookings(batches), WeeklyActivity(run.folder, run.inputs.merchants, scope))
 
 
@@ -62,7 +66,7 @@ def stream_brand_lifecycle(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep each brand's weekly lifecycle counts current, relabelling when bookings come late."""
-    run = _Run(spark, data_dir, out_dir, "stream_brand_lifecycle")
+    run = _Run(spark, data_dir, out_dir, "stream_brand_lifecycle", scope, rules)
     sink = BrandLifecycle(run.folder, run.inputs.merchants, run.inputs.first_orders, scope, rules)
     return run.drain(run.bookings(batches), sink)
 
@@ -97,7 +101,7 @@ def stream_churn_alerts(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Alert when a customer has gone silent at a brand, and withdraw what late rows disprove."""
-    run = _Run(spark, data_dir, out_dir, "stream_churn_alerts")
+    run = _Run(spark, data_dir, out_dir, "stream_churn_alerts", scope, active_days)
     sink = ChurnAlerts(run.folder, run.inputs.merchants, scope, active_days, run_date)
     run.drain(run.bookings(batches), sink)
     # A later run date can move the clock even if nothing has arrived.
@@ -114,7 +118,7 @@ def stream_corrected_sales(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Keep weekly brand sales right while corrections move, change and delete bookings."""
-    run = _Run(spark, data_dir, out_dir, "stream_corrected_sales")
+    run = _Run(spark, data_dir, out_dir, "stream_corrected_sales", scope)
     changes = run.stream("booking_changes", schemas.BOOKING_CHANGES, batches)
     sink = CorrectedSales(run.folder, run.inputs.bookings, run.inputs.merchants, scope)
     return run.drain(changes, sink)
@@ -130,6 +134,6 @@ def stream_trailing_tag_sales(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Maintain each cuisine's orders, sales and promotion cost over a window that slides weekly."""
-    run = _Run(spark, data_dir, out_dir, "stream_trailing_tag_sales")
+    run = _Run(spark, data_dir, out_dir, "stream_trailing_tag_sales", scope, window_weeks)
     sink = TrailingTagSales(run.folder, run.inputs.merchants, scope, window_weeks)
     return run.drain(run.bookings(batches), sink)

@@ -79,11 +79,9 @@ class FirstOrderMarkers:
     @staticmethod
     def unite(bookings: DataFrame, first_orders: DataFrame) -> DataFrame:
         """The two streams as the one that this sink takes, so that they share a checkpoint."""
-        return (
-            bookings.select(*LISTING, "merchant_id", "booked_on")
-            .withColumn("is_listing", F.lit(False))
-            .unionByName(first_orders.withColumn("is_listing", F.lit(True)), True)
-        )
+        booked = bookings.select(*LISTING, "merchant_id", "booked_on")
+        listed = first_orders.withColumn("is_listing", F.lit(True))
+        return booked.unionByName(listed, allowMissingColumns=True)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropna(subset=LISTING)
@@ -92,7 +90,7 @@ class FirstOrderMarkers:
         met = listed_bookings(bookings.read([batch_id]), listings.read()).unionByName(
             listed_bookings(bookings.read(range(batch_id)), listings.read([batch_id]))
         )
-        markers = mark(with_outlet(materialize(met), self.merchants), "brand")
+        markers = mark(with_outlet(materialize(met.distinct()), self.merchants), "brand")
         self.markers.add_missing(with_week_partition(markers), [*PAIR, "week"])
 
     def read(self) -> DataFrame:

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         8,
         {
             "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

@@ -4,13 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from regulars import Weeks
+from regulars import Scope, Weeks
 from regulars.definitions import defining_sql
 from regulars.plans import reports, upkeep
 from regulars.plans.warehouse import Warehouse
 from regulars.sources.inputs import Inputs
 from regulars.sources.schemas import SchemaError
 from regulars.sources.stored import StoredTable
+from regulars.streaming import jobs as streams
 from tests.compare import assert_same_rows, query, terms
 from tests.faults import files_by_partition, rewritten, stopped_at
 from tests.samples import WEEK, booking, change, day, worked_example, write_file, write_tables
@@ -52,6 +53,13 @@ def test_a_report_can_use_the_fact_as_it_is_stored(run, tables):
     assert run(reports.brand_lapse) == []
 
 
+@pytest.mark.parametrize("job", [reports.brand_lapse, streams.stream_weekly_activity])
+def test_an_output_folder_serves_one_scope(run, job):
+    run(job)
+    with pytest.raises(ValueError, match="city_id=10.*not for.*city_id=20"):
+        run(job, scope=Scope(city_id=20))
+
+
 def test_a_stored_week_is_never_replaced_by_its_monday(run, out):
     run(reports.weekly_activity, start=WEEK, end=WEEK)
     before = files_by_partition(out / "weekly_activity")
