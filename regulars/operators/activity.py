@@ -28,6 +28,14 @@ def roll_up(orders: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     )
 
 
+def as_activity(orders: DataFrame) -> DataFrame:
+    """Each order as a fact row of its own, which saves a shuffle where rows are regrouped next."""
+    day = F.col("booked_on")
+    return orders.withColumns(
+        {"orders": F.lit(1), "first_seen": day, "last_seen": day, "partition_date": F.col("week")}
+    )
+
+
 def weekly_fact(orders: DataFrame, merchants: DataFrame) -> DataFrame:
     """The weekly fact of `orders`. Guests and unknown outlets keep their rows, under nulls."""
     return roll_up(with_outlet(orders, merchants), FACT_KEYS)

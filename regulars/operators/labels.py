@@ -18,6 +18,7 @@ one row per week, so neither a large brand nor a heavy buyer overloads a task.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def label_buyers(
     keys = [*within, "customer_id", segment]
     rows = _with_lookback(activity, weeks, segment, rules)
     if len(weeks) == 1:
-        buyers = _standing(rows, keys, weeks, rules).where("ordered")
+        buyers = _standing_in(rows, keys, weeks.first).where("ordered")
         buyers = with_markers(buyers, markers, segment)
     else:
         buyers = with_markers(regroup(rows, [*keys, "week"]), markers, segment)
@@ -92,12 +93,37 @@ def label_lapsed(
 ) -> DataFrame:
     """Each pair in each of `weeks` that it sat out after ordering in the lookback."""
     keys = ["customer_id", segment]
-    standing = _standing(_with_lookback(activity, weeks, segment, rules), keys, weeks, rules)
+    rows = _with_lookback(activity, weeks, segment, rules)
+    if len(weeks) == 1:
+        standing = _standing_in(rows, keys, weeks.first)
+    else:
+        standing = _standings(regroup(rows, [*keys, "week"]), keys, weeks, rules)
     lapsed = standing.where(F.col("has_history") & ~(F.col("ordered") & _linked(segment)))
     label = lapse_label(F.datediff("week", "past_seen"), rules)
     return lapsed.select(*keys, "week", label.alias("label"), *PAST_MEASURES)
 
 
+def label_known_pairs(
+    activity: DataFrame, markers: DataFrame, weeks: Weeks, segment: str, rules: Rules = RULES
+) -> DataFrame:
+    """Buyers and lapsed pairs in one pass, with that week's `orders` or else the past ones.
+
+    Pairs with a null are left out, as they can be both at once.
+    """
+    keys = ["customer_id", segment]
+    rows = _with_lookback(activity, weeks, segment, rules).where(_linked(segment))
+    pair_weeks = with_markers(regroup(rows, [*keys, "week"]), markers, segment)
+    is_new = F.max((F.col("ahead") == 0) & F.isnotnull("is_first")).alias("is_new")
+    gap = F.datediff("week", "past_seen")
+    as_buyer = buyer_label(F.col("is_new"), F.col("has_history"), gap, rules)
+    return _standings(pair_weeks, keys, weeks, rules, is_new).select(
+        *keys,
+        "week",
+        F.when(F.col("ordered"), as_buyer).otherwise(lapse_label(gap, rules)).alias("label"),
+        F.coalesce("orders", "past_orders").alias("orders"),
+    )
+
+
 def label_order_weeks(pair_weeks: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Add `gap` and `label` to each pair's ordering weeks, from `last_seen` and `is_first`."""
     before = F.lag("last_seen").over(Window.partitionBy(*PAIR).orderBy("week"))
@@ -114,27 +140,35 @@ def _linked(segment: str) -> Column:
     return F.col("customer_id").isNotNull() & F.col(segment).isNotNull()
 
 
-def _standing(rows: DataFrame, keys: list[str], weeks: Weeks, rules: Rules) -> DataFrame:
-    """A pair's present and past in every report week that has either, without a self-join."""
-    if len(weeks) == 1:
-        week = F.lit(weeks.first)
-        rows = rows.withColumns({"ahead": weeks_between("week", week), "week": week})
-    else:
-        # Shuffle each pair's weeks before they are copied to the report weeks that they feed.
-        pair_weeks = regroup(rows, [*keys, "week"]).repartition(*keys)
-        rows = carry_forward(pair_weeks, 0, rules.lookback_weeks, weeks)
+def _standing_in(rows: DataFrame, keys: list[str], week: date) -> DataFrame:
+    """Each pair's present and past in one report week."""
+    dated = rows.withColumn("ahead", weeks_between("week", F.lit(week)))
+    return dated.groupBy(*keys).agg(*_present_and_past()).withColumn("week", F.lit(week))
+
+
+def _standings(
+    pair_weeks: DataFrame, keys: list[str], weeks: Weeks, rules: Rules, *more: Column
+) -> DataFrame:
+    """Each pair's present and past in every one of `weeks` that has either."""
+    # Shuffle each pair's weeks before they are copied to the report weeks that they feed.
+    carried = carry_forward(pair_weeks.repartition(*keys), 0, rules.lookback_weeks, weeks)
+    return carried.groupBy(*keys, "week").agg(*_present_and_past(), *more)
+
+
+def _present_and_past() -> list[Column]:
+    """Aggregates that tell a report week's own rows from earlier ones, in place of a self-join."""
     now = F.col("ahead") == 0
-    return rows.groupBy(*keys, "week").agg(
+    return [
         F.max(now).alias("ordered"),
         F.max(~now).alias("has_history"),
         F.max(F.when(~now, F.col("last_seen"))).alias("past_seen"),
         *[F.sum(F.when(now, F.col(m))).alias(m) for m in MEASURES],
         *[F.sum(F.when(~now, F.col(m))).alias(f"past_{m}") for m in MEASURES],
-    )
+    ]
 
 
 def _with_past(pair_weeks: DataFrame, keys: list[str], rules: Rules) -> DataFrame:
-    """The same past as in `_standing`, for ordering weeks only, which needs no copies."""
+    """The same past as in `_standings`, for ordering weeks only, which needs no copies."""
     lookback = Window.partitionBy(*keys).orderBy("day").rangeBetween(-rules.lookback_days, -1)
     return pair_weeks.withColumn("day", F.unix_date("week")).select(
         "*",

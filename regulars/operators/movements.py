@@ -104,14 +104,12 @@ def unseen_reasons(
     """Split each brand's unseen buyers by what their whole history says about them."""
     orders = orders.where(F.col("booked_on") <= weeks.last_day)
     away = weeks_between("previous_week", "week")
-    unseen = (
-        order_weeks(orders)
-        .where(weeks.hold("week") & (away.isNull() | (away > rules.lookback_weeks)))
-        .join(markers, [*PAIR, "week"], "left_anti")
-    )
+    arrivals = materialize(order_weeks(orders).where(away.isNull() | (away > rules.lookback_weeks)))
+    markers = materialize(markers)
+    unseen = arrivals.where(weeks.hold("week")).join(markers, [*PAIR, "week"], "left_anti")
     # A customer has at most one listed week for each week of the range.
     customers = (
-        orders.select("customer_id", F.col("week").alias("ordered"))
+        arrivals.select("customer_id", F.col("week").alias("ordered"))
         .unionByName(markers.select("customer_id", "week"), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(F.min("ordered").alias("since"), F.collect_set("week").alias("listed_weeks"))

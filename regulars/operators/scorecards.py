@@ -12,6 +12,7 @@ from regulars.operators.labels import (
     LAPSE_LABELS,
     PAST_MEASURES,
     label_buyers,
+    label_known_pairs,
     label_lapsed,
 )
 from regulars.operators.orders import MEASURES
@@ -58,19 +59,18 @@ def lapse_scorecard(
     activity: DataFrame, weeks: Weeks, segment: str = "brand", rules: Rules = RULES
 ) -> DataFrame:
     """Each segment's absent buyers per week as pending or churned, with their past orders."""
-    lapsed = _valued_by_past(label_lapsed(activity, weeks, segment, rules))
-    return label_scorecard(lapsed, [segment, "week"], LAPSE_LABELS)
+    lapsed = label_lapsed(activity, weeks, segment, rules)
+    valued = lapsed.withColumnsRenamed(dict(zip(PAST_MEASURES, MEASURES, strict=True)))
+    return label_scorecard(valued, [segment, "week"], LAPSE_LABELS)
 
 
 def six_label_scorecard(
     activity: DataFrame, markers: DataFrame, weeks: Weeks, segment: str, rules: Rules = RULES
 ) -> DataFrame:
     """Customers and orders under the lifecycle and the lapse labels, side by side."""
-    lapsed = _valued_by_past(label_lapsed(activity, weeks, segment, rules))
-    buyers = label_buyers(activity, markers, weeks, segment, rules).select(lapsed.columns)
-    return label_scorecard(
-        buyers.unionByName(lapsed), [segment, "week"], BUYER_LABELS + LAPSE_LABELS, ["orders"]
-    ).drop("customers")
+    pairs = label_known_pairs(activity, markers, weeks, segment, rules)
+    labels = BUYER_LABELS + LAPSE_LABELS
+    return label_scorecard(pairs, [segment, "week"], labels, ["orders"]).drop("customers")
 
 
 def control_totals(table: DataFrame, name: str) -> DataFrame:
@@ -82,7 +82,3 @@ def control_totals(table: DataFrame, name: str) -> DataFrame:
     return table.groupBy(F.lit(name).alias("table_name"), "week").agg(
         F.count("*").alias("row_count"), *totals
     )
-
-
-def _valued_by_past(lapsed: DataFrame) -> DataFrame:
-    return lapsed.withColumnsRenamed(dict(zip(PAST_MEASURES, MEASURES, strict=True)))

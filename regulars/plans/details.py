@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regulars.functions.weeks import Weeks
 from regulars.operators import acquisition, activity, labels
-from regulars.operators.orders import select_orders
+from regulars.operators.orders import select_orders, with_outlet
 from regulars.settings import HOME_CITY, REPORT_WEEK, RULES, Rules, Scope
 from regulars.sources.inputs import Inputs
 
@@ -106,14 +106,19 @@ def customer_lapse(
 ) -> DataFrame:
     """Each brand's recent buyers who did not order in the week, as pending or churned."""
     weeks = Weeks.only(week)
-    fact = _fact(Inputs(spark, data_dir), scope, weeks.extended(before=rules.lookback_weeks))
-    return labels.label_lapsed(fact, weeks, "brand", rules).drop("week")
+    rows = _orders(Inputs(spark, data_dir), scope, weeks.extended(before=rules.lookback_weeks))
+    return labels.label_lapsed(rows, weeks, "brand", rules).drop("week")
 
 
 def _fact(inputs: Inputs, scope: Scope, weeks: Weeks) -> DataFrame:
     return activity.weekly_fact(select_orders(inputs.bookings, scope, weeks), inputs.merchants)
 
 
+def _orders(inputs: Inputs, scope: Scope, weeks: Weeks) -> DataFrame:
+    orders = select_orders(inputs.bookings, scope, weeks)
+    return activity.as_activity(with_outlet(orders, inputs.merchants))
+
+
 def _markers(inputs: Inputs, week: date, segment: str) -> DataFrame:
     return acquisition.first_order_markers(
         inputs.bookings, inputs.first_orders, inputs.merchants, Weeks.only(week), segment
@@ -121,11 +126,11 @@ def _markers(inputs: Inputs, week: date, segment: str) -> DataFrame:
 
 
 def _history(inputs: Inputs, segment: str, week: date, scope: Scope, rules: Rules) -> DataFrame:
-    fact = _fact(inputs, scope, Weeks.before(week, rules.lookback_weeks))
-    return activity.trailing_history(fact, week, segment, rules)
+    rows = _orders(inputs, scope, Weeks.before(week, rules.lookback_weeks))
+    return activity.trailing_history(rows, week, segment, rules)
 
 
 def _buyers(inputs: Inputs, segment: str, week: date, scope: Scope, rules: Rules) -> DataFrame:
     weeks = Weeks.only(week)
-    fact = _fact(inputs, scope, weeks.extended(before=rules.lookback_weeks))
-    return labels.label_buyers(fact, _markers(inputs, week, segment), weeks, segment, rules)
+    rows = _orders(inputs, scope, weeks.extended(before=rules.lookback_weeks))
+    return labels.label_buyers(rows, _markers(inputs, week, segment), weeks, segment, rules)

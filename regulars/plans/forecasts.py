@@ -17,9 +17,9 @@ from regulars.models.snapshots import OUTLOOK, Outlook
 from regulars.models.tag_suggestions import suggest_tags
 from regulars.models.uplift import promotion_uplift
 from regulars.operators.acquisition import first_order_markers
-from regulars.operators.activity import roll_up
+from regulars.operators.activity import as_activity
 from regulars.operators.labels import label_buyers
-from regulars.operators.orders import PAIR, branded, identified, pair_orders, select_orders
+from regulars.operators.orders import branded, identified, pair_orders, select_orders
 from regulars.settings import ALL_CITIES, FORECAST_WEEK, REPORT_WEEKS, RULES, SEASON, Rules, Scope
 from regulars.sources.inputs import Inputs
 
@@ -124,7 +124,7 @@ def promo_uplift(
     history = labelled.extended(before=rules.lookback_weeks)
     orders = pair_orders(inputs.bookings, inputs.merchants, scope, history)
     markers = first_order_markers(inputs.bookings, inputs.first_orders, inputs.merchants, weeks)
-    buyers = label_buyers(roll_up(orders, [*PAIR, "week"]), markers, labelled, "brand", rules)
+    buyers = label_buyers(as_activity(orders), markers, labelled, "brand", rules)
     return promotion_uplift(buyers, weeks, follow_weeks)
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks
 from regulars.operators import acquisition, scorecards
-from regulars.operators.activity import roll_up
+from regulars.operators.activity import as_activity
 from regulars.operators.corrections import stale_weeks
-from regulars.operators.orders import identified, select_orders, with_outlet
+from regulars.operators.orders import select_orders, with_outlet
 from regulars.plans.warehouse import FACT, Warehouse
 from regulars.settings import (
     ALL_CITIES,
@@ -279,7 +279,7 @@ def brand_lifecycle_by_city(
     """The brand lifecycle scorecard of every city at once; each city keeps its own histories."""
     weeks, inputs = Weeks.only(week), Inputs(spark, data_dir)
     orders = with_outlet(_located_orders(inputs, weeks, rules), inputs.merchants)
-    activity = roll_up(orders, ["city_id", "customer_id", "brand", "week"])
+    activity = as_activity(orders)
     markers = acquisition.first_order_markers(
         inputs.bookings, inputs.first_orders, inputs.merchants, weeks
     )
@@ -293,8 +293,8 @@ def city_label_scorecard(
 ) -> DataFrame:
     """Each city's customers per week under all six labels, whichever brands they order from."""
     inputs = Inputs(spark, data_dir)
-    orders = identified(_located_orders(inputs, weeks, rules))
-    activity = roll_up(orders, ["customer_id", "city_id", "week"])
+    orders = _located_orders(inputs, weeks, rules)
+    activity = as_activity(orders)
     listed = acquisition.listed_bookings(inputs.bookings, inputs.first_orders, weeks)
     markers = acquisition.mark(listed, "city_id")
     return scorecards.six_label_scorecard(activity, markers, weeks, "city_id", rules)

@@ -25,6 +25,9 @@ class FeedRecords:
             " messages bigint, first_received_at timestamp_ntz",
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
         messages = feed.parse_messages(batch, ["booking_code", "state"])
         messages = materialize(feed.without_accepted_payloads(messages))

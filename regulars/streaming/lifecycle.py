@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regulars.functions.weeks import week_of
 from regulars.operators.acquisition import LISTING, first_order_markers, listed_bookings, mark
 from regulars.operators.labels import BUYER_LABELS, label_order_weeks
-from regulars.operators.orders import PAIR, pair_orders, with_outlet
+from regulars.operators.orders import PAIR, branded, identified, select_orders, with_outlet
 from regulars.operators.scorecards import label_scorecard
 from regulars.operators.timelines import join_spells
 from regulars.settings import Rules, Scope
@@ -37,14 +38,17 @@ class BrandLifecycle:
             "customer_id bigint, brand string, week date, last_seen date, is_first int",
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return identified(stream).select(*LISTING, "merchant_id", "booked_on", "city_id", "state")
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        orders = pair_orders(batch, self.merchants, self.scope)
+        orders = branded(batch.where(self.scope.admits()), self.merchants).select(
+            *PAIR, week_of("booked_on").alias("week"), F.col("booked_on").alias("last_seen")
+        )
         # A marker can come from a booking that is no order, so it may have to wait for one.
         markers = first_order_markers(batch, self.first_orders, self.merchants).dropna()
-        news = orders.select(*PAIR, "week", F.col("booked_on").alias("last_seen")).unionByName(
-            markers, allowMissingColumns=True
-        )
-        touched = self.pair_weeks.fold(self._merge(news), self._merge, f"batch-{batch_id}")
+        news = materialize(self._merge(orders.unionByName(markers, allowMissingColumns=True)))
+        touched = self.pair_weeks.fold(news, self._merge, f"batch-{batch_id}")
 
         stored, lookback = self.pair_weeks.partitions(), self.rules.lookback_days
         restated = _weeks_near(stored, touched, 0, lookback)
@@ -83,8 +87,10 @@ class FirstOrderMarkers:
         listed = first_orders.withColumn("is_listing", F.lit(True))
         return booked.unionByName(listed, allowMissingColumns=True)
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.dropna(subset=LISTING)
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropna(subset=LISTING)
         bookings = self.bookings.add(batch.dropna(subset="booked_on").drop("is_listing"), batch_id)
         listings = self.listings.add(batch.where("is_listing").select(*LISTING), batch_id)
         met = listed_bookings(bookings.read([batch_id]), listings.read()).unionByName(
@@ -119,6 +125,10 @@ class ChurnAlerts:
             spark, f"{folder}/alerts", f"{pair}, last_seen date, churned_on date, returned_on date"
         )
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        orders = identified(select_orders(stream, self.scope))
+        return orders.select("customer_id", "merchant_id", "booked_on")
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
         self.publish(self.spells.merge(lambda: self._extend_spells(batch), f"batch-{batch_id}"))
 
@@ -150,7 +160,7 @@ class ChurnAlerts:
     def _extend_spells(self, batch: DataFrame) -> tuple[DataFrame, Partitions]:
         day = F.col("booked_on")
         days = materialize(
-            pair_orders(batch, self.merchants, self.scope)
+            branded(batch, self.merchants)
             .select(*PAIR, day.alias("started_on"), day.alias("ended_on"))
             .distinct()
         )

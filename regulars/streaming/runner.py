@@ -17,6 +17,9 @@ log = logging.getLogger(__name__)
 class Sink(Protocol):
     """Stored tables that follow a stream."""
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The rows and columns that matter. Filters reach the files only from outside a batch."""
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch. After a stop the last one comes again, and must not count twice."""
 
@@ -32,8 +35,8 @@ def drain(stream: DataFrame, sink: Sink, checkpoint_dir: str) -> DataFrame:
         with scratch.scope():
             sink.add(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
-    query = writer.trigger(availableNow=True).start()
+    writer = sink.narrow(stream).writeStream.foreachBatch(add).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", checkpoint_dir).start()
     try:
         query.awaitTermination()
     finally:

@@ -11,6 +11,7 @@ from regulars.sources import schemas
 from regulars.sources.stored import StoredTable, partitions_of, weekly_table, with_week_partition
 from regulars.streaming.log import BatchLog
 
+_ORDER = ("merchant_id", "booked_on", "week", "gmv_usd", "promo_usd")
 _TOTALS = "orders bigint, gmv_usd double, promo_usd double"
 
 
@@ -21,8 +22,11 @@ class WeeklyActivity:
         self.merchants, self.scope = merchants, scope
         self.fact = StoredTable(merchants.sparkSession, f"{folder}/fact", schemas.WEEKLY_ACTIVITY)
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return select_orders(stream, self.scope).select("customer_id", "city_name", *_ORDER)
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        rows = weekly_fact(select_orders(batch, self.scope), self.merchants)
+        rows = weekly_fact(batch, self.merchants)
         self.fact.fold(rows, merge_facts, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
@@ -37,9 +41,11 @@ class TrailingTagSales:
         columns = f"tag string, report_week date, {_TOTALS}"
         self.totals = weekly_table(merchants.sparkSession, f"{folder}/totals", columns)
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return select_orders(stream, self.scope).select(*_ORDER)
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        orders = select_orders(batch, self.scope)
-        rows = trailing_tag_sales(orders, self.merchants, self.window_weeks)
+        rows = trailing_tag_sales(batch, self.merchants, self.window_weeks)
         rows = with_week_partition(rows, "report_week")
         self.totals.fold(rows, self._add_up, f"batch-{batch_id}")
 
@@ -69,6 +75,9 @@ class CorrectedSales:
         self.orders.seed(lambda: starting)
         self.totals.seed(lambda: self._totals(self.orders.read()))
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.changes.add(batch, batch_id).read()
         versions = self.orders.read().unionByName(self._orders(changes))
