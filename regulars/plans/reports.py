@@ -52,7 +52,7 @@ def weekly_activity(
     """
     weeks = Weeks.covering(start, end)
     warehouse = Warehouse(spark, data_dir, out_dir, scope)
-    warehouse.inputs.require("bookings", "merchants")
+    warehouse.check_inputs(first_orders=False)
     fact = warehouse.fact
     look_ahead = include_next_monday and not _stored_beyond(fact, weeks.next_monday)
     last_day = weeks.next_monday if look_ahead else weeks.last_day
@@ -191,19 +191,21 @@ def weekly_report_run(
     scope: Scope = HOME_CITY,
     rules: Rules = RULES,
     late_weeks: int | None = None,
+    corrected: bool = False,
 ) -> DataFrame:
     """Close a week: store the fact, publish three scorecards from it and return control totals.
 
     A run that was stopped goes on with the tables it lacks. After a finished run, the next one
     recomputes them all, and so takes in rows that have arrived since. When run every week, it need
     not rebuild the whole lookback: `late_weeks` says how many earlier weeks can still get rows.
+    With `corrected`, the bookings are taken as `booking_changes` leave them.
     """
     report_week = Weeks.only(week)
-    warehouse = Warehouse(spark, data_dir, out_dir, scope, rules)
-    warehouse.inputs.require("bookings", "merchants", "first_orders")
+    warehouse = Warehouse(spark, data_dir, out_dir, scope, rules, corrected)
+    warehouse.check_inputs()
 
-    progress = f"{warehouse.folder}/_runs/{week}"
-    for name in remaining_steps(spark, progress, WEEKLY_TABLES, f"{data_dir} {scope} {rules}"):
+    settings = f"{data_dir} {scope} {rules} {late_weeks=} {corrected=}"
+    for name in remaining_steps(spark, f"{warehouse.folder}/_runs/{week}", WEEKLY_TABLES, settings):
         if name == FACT:
             warehouse.prepare_fact(report_week, late_weeks)
         else:
@@ -225,7 +227,7 @@ def refresh_partitions(
     stored first.
     """
     warehouse = Warehouse(spark, data_dir, out_dir, scope, corrected=True)
-    warehouse.inputs.require("bookings", "merchants", "booking_changes")
+    warehouse.check_inputs(first_orders=False)
     fact = warehouse.fact
     fact.seed(lambda: warehouse.fact_of(warehouse.inputs.bookings))
     warehouse.refresh_fact(weeks)
@@ -248,8 +250,8 @@ def restate_reports(
     the last such week is recomputed, with the fact that it reads. Returns its control totals.
     """
     warehouse = Warehouse(spark, data_dir, out_dir, scope, rules, corrected=True)
+    warehouse.check_inputs()
     inputs = warehouse.inputs
-    inputs.require("bookings", "merchants", "first_orders", "booking_changes")
     recent = inputs.booking_changes.where(F.col("changed_at").cast("date") >= changed_since)
     # An earlier change may have moved a booking into the week that a recent one takes it from.
     versions = inputs.bookings.unionByName(inputs.booking_changes.select(inputs.bookings.columns))

@@ -57,6 +57,14 @@ class Warehouse:
         self.corrected = corrected
         self._listed: dict[Weeks, DataFrame] = {}
 
+    def check_inputs(self, first_orders: bool = True) -> None:
+        """Raise, before anything is written, if an input table does not fit its schema."""
+        self.inputs.require("bookings", "merchants")
+        if first_orders:
+            self.inputs.require("first_orders")
+        if self.corrected:
+            self.inputs.require("booking_changes")
+
     def table(self, name: str) -> StoredTable:
         """The fact or one of the SCORECARDS."""
         schema = schemas.WEEKLY_ACTIVITY if name == FACT else schemas.scorecard(*SCORECARDS[name])
@@ -103,7 +111,7 @@ class Warehouse:
     def report(self, name: str, weeks: Weeks, reuse_fact: bool) -> DataFrame:
         """Publish a scorecard and return it as stored, refreshing the fact unless told to reuse."""
         if SCORECARDS[name][1] == BUYER_LABELS:
-            self.inputs.require("bookings", "merchants", "first_orders")
+            self.check_inputs()
         if not reuse_fact:
             self.prepare_fact(weeks)
         elif not self.fact.partitions():

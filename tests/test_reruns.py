@@ -90,6 +90,13 @@ def test_a_finished_weekly_run_is_repeated_with_late_rows(run, tables):
         assert counted["weekly_activity"] == counted["brand_lifecycle"] == orders
 
 
+def test_a_weekly_run_can_take_in_corrections(run, tables):
+    tables["booking_changes"] = [change(1, "03-12", "b01")]
+    corrected = run(reports.weekly_report_run, corrected=True)
+    del tables["bookings"][0]
+    assert_same_rows(corrected, run(reports.weekly_report_run, None))
+
+
 def test_a_weekly_run_can_leave_settled_weeks_alone(run, tables, out):
     tables["bookings"] += [booking("x", 10, 3, f"{week:%m-%d}") for week in Weeks.before(WEEK, 8)]
     run(reports.weekly_report_run, late_weeks=1)
