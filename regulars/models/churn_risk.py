@@ -10,6 +10,7 @@ from regulars.operators.joins import join_totals
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
+# Examples needed of either outcome before a model is fitted.
 FEWEST_EXAMPLES = 20
 
 

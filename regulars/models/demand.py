@@ -10,6 +10,7 @@ from regulars.functions.weeks import Weeks, add_weeks, weeks_between
 from regulars.sources.scratch import materialize
 
 HISTORY_WEEKS = 12
+# The weight of a week relative to the next one; on a tie, the earlier entry wins.
 DECAYS = (0.8, 0.9, 1.0, 0.7, 0.5, 0.2)
 
 

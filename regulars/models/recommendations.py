@@ -9,6 +9,7 @@ from regulars.operators.ordering import ranked, with_previous
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
+# The k of the nearest-neighbour model.
 NEIGHBOURS = 12
 # Added to a brand's number of links, so that a few chance links carry little weight.
 PRIOR_LINKS = 10

@@ -15,6 +15,7 @@ from regulars.functions.weeks import Weeks
 from regulars.sources.scratch import materialize
 
 PARAMETERS = ("r", "alpha", "a", "b")
+# The search starts from the best combination of these values of the four parameters.
 STARTS = ((0.2, 1, 5), (0.3, 3, 30), (0.05, 0.5, 5), (0.3, 3, 30))
 # The search runs on the parameters' logarithms.
 LARGEST_LOG = 16.0

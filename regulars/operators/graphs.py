@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from regulars.operators.joins import join_totals, lookup
 from regulars.sources.scratch import materialize
 
+# Steps of the walk between two tests for convergence.
 STEPS_PER_PASS = 6
 
 

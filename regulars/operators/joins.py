@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key with more than this share of the rows is hot, so at most 500 keys are ever collected.
 HOT_KEY_SHARE = 0.002
 
 

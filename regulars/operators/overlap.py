@@ -14,7 +14,9 @@ from regulars.operators.joins import join_totals, lookup
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
+# A brand sets at least this many customers aside, if its matches must share more.
 ALWAYS_ASIDE = 8
+# How many of one customer's brands a task matches with the others.
 BRANDS_PER_BLOCK = 256
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks
 
+# Booking states as the ordering system writes them; any other spelling is a fault.
 COMPLETED = "COMPLETED"
 BOOKING_STATES = (COMPLETED, "CANCELLED", "UNALLOCATED", "FAILED", "REFUNDED")
 
@@ -45,6 +46,7 @@ class Rules:
 
 RULES = Rules()
 ALL_CITIES = Scope()
+# The city that the weekly reports cover unless they are given another.
 HOME_CITY = Scope(city_id=10)
 
 # The dates that a job uses when it is given none.

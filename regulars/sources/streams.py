@@ -10,6 +10,8 @@ from regulars.sources.inputs import Inputs
 from regulars.sources.scratch import OwnFolder
 
 FILES_PER_REPLAYED_BATCH = 4
+# By default Spark skips a file that is a week older than the newest, such as a restored one.
+ANY_FILE_AGE = "36500d"
 
 
 def open_stream(
@@ -29,7 +31,8 @@ def open_stream(
         folder = _cut_once(rows, f"{state_dir}/replay/{name}", batches * FILES_PER_REPLAYED_BATCH)
     waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
     per_batch = max(1, math.ceil(waiting / batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 def _cut_once(rows: DataFrame, parent: str, pieces: int) -> str:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from regulars import Rules
 from regulars.catalog import JOBS
 from regulars.definitions import defining_sql
 from tests.compare import assert_matches_sql
@@ -21,3 +22,10 @@ def test_on_sample_tables(spark, sample_dir, concurrently, job):
 @pytest.mark.parametrize("job", DEFINED)
 def test_on_awkward_tables_without_broadcasts(large_spark, awkward_dir, concurrently, job):
     assert concurrently(check_on(large_spark, awkward_dir)) > 0
+
+
+def test_the_comparison_notices_a_threshold_that_is_off_by_one_day(spark, sample_dir):
+    job = JOBS["brand_lapse"]
+    shifted = job(spark, sample_dir, rules=Rules(active_days=29))
+    with pytest.raises(AssertionError):
+        assert_matches_sql(shifted, sample_dir, defining_sql(job))

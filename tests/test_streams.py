@@ -1,5 +1,7 @@
 """Streaming jobs under restarts, other batch cuts and late rows."""
 
+import os
+
 import pytest
 
 from regulars.definitions import defining_sql
@@ -57,6 +59,15 @@ def test_a_late_booking_relabels_only_the_weeks_that_look_back_on_it(deliver, tm
     assert rewritten(counts, before) == {"2024-01-08", "2024-03-04"}
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_read(deliver, tmp_path):
+    deliver(jobs.stream_weekly_activity, bookings=[booking("a", 1, 1, "03-05")])
+    restored = tmp_path / "bookings.parquet" / "restored.parquet"
+    write_file(restored, "bookings", [booking("b", 1, 1, "03-06")])
+    a_year_earlier = restored.stat().st_mtime - 365 * 86_400
+    os.utime(restored, (a_year_earlier, a_year_earlier))
+    assert [row.orders for row in deliver(jobs.stream_weekly_activity)] == [2]
+
+
 def test_alerts_follow_the_clock_and_are_withdrawn_by_late_bookings(deliver):
     def alerts(*bookings, run_date="03-01"):
         tables = {"bookings": bookings} if bookings else {}
