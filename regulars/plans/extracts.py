@@ -110,10 +110,11 @@ def unlinked_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking row once per first-order row that names it, which shows up repeats in both."""
+    """The booking rows that the first-order list names, and in how many of its rows."""
     inputs = Inputs(spark, data_dir)
-    matches = lookup(inputs.bookings, inputs.first_orders, acquisition.LISTING, "inner")
-    return matches.select(*acquisition.LISTING, "booked_on", "city_id", "state")
+    listings = inputs.first_orders.groupBy(*acquisition.LISTING).agg(F.count("*").alias("listings"))
+    matches = lookup(inputs.bookings, listings, acquisition.LISTING, "inner")
+    return matches.select(*acquisition.LISTING, "booked_on", "city_id", "state", "listings")
 
 
 def outlet_tag_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

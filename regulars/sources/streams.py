@@ -37,9 +37,12 @@ def open_stream(
 
 def _cut_once(rows: DataFrame, parent: str, pieces: int) -> str:
     """The folder with the pieces. A restart must find the same files, or rows would double."""
-    spark, done = rows.sparkSession, f"{parent}/_complete"
+    spark, done, count = rows.sparkSession, f"{parent}/_complete", rows.count()
     if not files.exists(spark, done):
         folder = OwnFolder(spark, parent).path
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)
-        files.write_note(spark, done, {"folder": folder.removeprefix(parent)})
-    return parent + files.read_note(spark, done)["folder"]
+        rows.write.option("maxRecordsPerFile", math.ceil(count / pieces)).parquet(folder)
+        files.write_note(spark, done, {"folder": folder.removeprefix(parent), "rows": count})
+    cut = files.read_note(spark, done)
+    if cut["rows"] != count:
+        raise ValueError(f"the file replayed from {parent} has changed; land new rows in a folder")
+    return parent + cut["folder"]

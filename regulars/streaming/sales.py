@@ -68,11 +68,14 @@ class CorrectedSales:
     def __init__(self, folder: str, bookings: DataFrame, merchants: DataFrame, scope: Scope):
         spark = bookings.sparkSession
         self.merchants, self.scope = merchants, scope
-        starting = self._orders(bookings)
-        self.orders = StoredTable(spark, f"{folder}/starting_orders", starting.schema)
+        self.orders = weekly_table(
+            spark,
+            f"{folder}/starting_orders",
+            "booking_code string, brand string, week date, gmv_usd double, promo_usd double",
+        )
         self.totals = weekly_table(spark, f"{folder}/totals", f"brand string, week date, {_TOTALS}")
         self.changes = BatchLog(f"{folder}/changes")
-        self.orders.seed(lambda: starting)
+        self.orders.seed(lambda: self._orders(bookings))
         self.totals.seed(lambda: self._totals(self.orders.read()))
 
     def narrow(self, stream: DataFrame) -> DataFrame:

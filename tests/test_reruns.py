@@ -60,6 +60,13 @@ def test_an_output_folder_serves_one_scope(run, job):
         run(job, scope=Scope(city_id=20))
 
 
+def test_a_replayed_file_must_not_change_between_runs(run, tables):
+    run(streams.stream_trailing_tag_sales, batches=1)
+    tables["bookings"].append(booking("late", 1, 1, "03-09"))
+    with pytest.raises(ValueError, match="has changed"):
+        run(streams.stream_trailing_tag_sales, batches=1)
+
+
 def test_a_stored_week_is_never_replaced_by_its_monday(run, out):
     run(reports.weekly_activity, start=WEEK, end=WEEK)
     before = files_by_partition(out / "weekly_activity")
