@@ -48,8 +48,8 @@ def partitions_of(rows: DataFrame, column: str) -> Partitions:
 class StoredTable:
     """A Parquet folder partitioned by one date or integer column of `schema`.
 
-    With `rebalance`, rows are shuffled before they are written, so that a small partition gets few
-    files and a large one many tasks.
+    With `rebalance`, rows for several partitions are shuffled before they are written, so that a
+    small partition gets few files and a large one many tasks.
     """
 
     spark: SparkSession
@@ -86,7 +86,7 @@ class StoredTable:
             partitions = _partition_names(partitions)
             rows = rows.where(self._is_in(partitions))
             stale &= partitions
-        self._overwrite(self._balanced(rows), stale)
+        self._overwrite(self._balanced(rows, partitions), stale)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys their partition lacks, so that a rerun adds nothing twice."""
@@ -126,7 +126,7 @@ class StoredTable:
 
         rows, partitions = rewrite()
         staged = scratch.OwnFolder(self.spark, f"{self.path}/_staged")
-        self._balanced(rows).write.partitionBy(self.partition_by).parquet(staged.path)
+        self._balanced(rows, partitions).write.partitionBy(self.partition_by).parquet(staged.path)
         note = {"rows": staged.path.removeprefix(self.path), "partitions": sorted(partitions)}
         files.write_note(self.spark, f"{self.path}/_pending/{change}", note)
         self._publish(change)
@@ -180,9 +180,10 @@ class StoredTable:
                 log.info("%s has no rows left", folder)
                 rows.drop(self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         rows = rows.select(self.schema.names)
-        return rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        several = partitions is None or len(partitions) > 1
+        return rows.hint("rebalance", self.partition_by) if self.rebalance and several else rows
 
     def _open(self, root: str, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", root)

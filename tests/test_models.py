@@ -12,6 +12,7 @@ import pytest
 
 from regulars import Weeks
 from regulars.models.projection import LABELS
+from regulars.models.repeat_purchase import fit
 from regulars.plans import forecasts
 from regulars.settings import FORECAST_WEEK, SEASON
 from tests.compare import assert_same_rows, query, terms
@@ -149,6 +150,21 @@ def test_alive_probability(spark, folder):
     assert np.allclose(rows.alive_probability, np.where(x > 0, 1 / (1 + odds), 1), 0, 1e-9)
 
 
+@pytest.mark.parametrize("leaving", [0.0, 0.1, 1.0])
+def test_the_fit_copes_with_alike_customers_whose_best_parameters_are_infinite(spark, leaving):
+    chance, histories = random.Random(2), []
+    for _ in range(300):
+        age, repeats, last = chance.uniform(1, 26), 0, 0.0
+        while (following := last + chance.expovariate(0.7)) < age:
+            repeats, last = repeats + 1, following
+            if chance.random() < leaving:
+                break
+        histories.append((repeats, last, age))
+    fitted = fit(spark.createDataFrame(histories, ["repeat_days", "span_weeks", "age_weeks"]))
+    histories = np.array(histories)
+    assert log_likelihood(histories, **fitted) >= best_by_random_search(histories) - 1e-4
+
+
 def test_clusters(spark, folder, sample_dir):
     result = forecasts.customer_clusters(spark, folder)
     sql = f"""
