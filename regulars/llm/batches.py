@@ -10,13 +10,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Working arrays take some twenty times the size of the text that they are made from.
-SLICE_BYTES = 2 << 20
+# Small enough for the working arrays of a slice to stay in the processor's cache.
+SLICE_BYTES = 1 << 19
 
 # The constants of the SplitMix64 generator: its increment and its two multipliers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_BLANKS = np.full(8, 32, np.uint8)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts, each of at most `slice_bytes` plus its last text."""
@@ -72,28 +75,45 @@ def _cut_between_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 class Words:
-    """The words of several texts, end to end. Only ASCII white space separates words."""
+    """The words of several texts, end to end. Only ASCII white space separates words.
+
+    Text `i` has `counts[i]` words, from place `bounds[i]` on. `sizes` are the words' bytes.
+    """
 
     def __init__(self, texts: pa.Array):
-        pieces = pc.ascii_split_whitespace(texts)
-        filled = pc.binary_length(pieces.values).to_numpy() > 0
-        self.flat = pieces.values.filter(filled)
-        self.bounds = bounds_of(filled)[pieces.offsets.to_numpy()]
+        whole = join_words(texts, np.array([0, len(texts)]))[0].as_buffer()
+        self._bytes = np.concatenate([np.frombuffer(whole, np.uint8), _BLANKS])
+        self._in_word = (self._bytes != 32) & (self._bytes - np.uint8(9) > 4)
+        edges = np.flatnonzero(np.diff(self._in_word, prepend=False))
+        self._starts = edges[::2].copy()
+        self.sizes = edges[1::2] - self._starts
+        text_starts = bounds_of(pc.binary_length(texts).to_numpy() + 1)
+        self.bounds = np.searchsorted(self._starts, text_starts)
         self.counts = np.diff(self.bounds)
 
+    def strings(self) -> pa.Array:
+        offsets, data = bounds_of(self.sizes).astype(np.int32), self._bytes[self._in_word]
+        return pa.StringArray.from_buffers(len(self.sizes), *map(pa.py_buffer, (offsets, data)))
+
     def owners(self) -> np.ndarray:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def vocabulary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct words, as bytes, and each word's place among them."""
-        coded = self.flat.cast(pa.binary()).dictionary_encode()
-        return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        distinct, places = self.vocabulary()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[places]
+        """A 64-bit hash of each word, taken eight bytes at a time."""
+        eights = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
+        hashes = eights[self._starts] & _LOW_BYTES.take(self.sizes, mode="clip")
+        hashes = mix(hashes + self.sizes.astype(np.uint64) * GOLDEN)
+        longer = np.flatnonzero(self.sizes > 8)
+        for done in range(8, 64, 8):
+            rest = self.sizes[longer] - done
+            following = eights[self._starts[longer] + done] & _LOW_BYTES.take(rest, mode="clip")
+            hashes[longer] = mix(hashes[longer] ^ following)
+            longer = longer[rest > 8]
+        for word in longer:
+            start = self._starts[word]
+            hashes[word] = xxhash.xxh3_64_intdigest(self._bytes[start : start + self.sizes[word]])
+        return hashes
 
     def run_starts(self, length: int) -> np.ndarray:
         """The places from which `length` words follow within one text."""
@@ -101,8 +121,11 @@ class Words:
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words from each start up to its end, which lies beyond it, joined by spaces."""
-        line = join_words(self.flat, np.array([0, len(self.flat)]))[0].as_buffer().to_pybytes()
-        offsets = bounds_of(pc.binary_length(self.flat).to_numpy() + 1)
+        kept = self._in_word.copy()
+        kept[self._starts + self.sizes] = True
+        offsets, spaced = bounds_of(self.sizes + 1), self._bytes[kept]
+        spaced[offsets[1:] - 1] = 32
+        line = spaced.tobytes()
         return (line[a:b] for a, b in zip(offsets[starts].tolist(), (offsets[ends] - 1).tolist()))
 
 

@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 
 # A window at least this full is final. The others are dealt again.
-FULL_ENOUGH = 0.995
+FULL_ENOUGH = 0.95
 
 _Window = tuple[int, list[int]]
 

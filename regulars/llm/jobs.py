@@ -1,30 +1,23 @@
 """Runnable jobs that apply one operator each to the `documents` in a folder or database."""
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.llm import packing, repeats, rules, sharding, simhash
-from regulars.llm.columns import ids_and_texts
-from regulars.sources.inputs import CATALOG_PREFIX, Inputs
-
-TOKENIZER = "word_bpe_49k.json"
-END_ID = 1
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns, from `<folder>/<name>.parquet` or `catalog:<database>`."""
-    if str(data_dir).startswith(CATALOG_PREFIX):
-        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
-    return spark.read.parquet(Inputs(spark, data_dir).path(name))
-
-
-def default_tokenizer() -> str:
-    """The standard vocabulary, in the folder that the environment variable TOKENIZER_DIR names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {TOKENIZER}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+from regulars.llm import (
+    anonymisation,
+    decontamination,
+    language_model,
+    packing,
+    quality,
+    repeats,
+    rules,
+    sharding,
+    simhash,
+    toxicity,
+)
+from regulars.llm.columns import ids_and_texts, in_fold
+from regulars.llm.decontamination import Matching
+from regulars.llm.inputs import END_ID, THRESHOLD, default_tokenizer, read_table, surrogate_secret
 
 
 def packed_pieces(
@@ -85,3 +78,58 @@ def near_duplicates(
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+    """Each document's probability of being toxic. A quarter of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out, threshold)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+    """Each document's probability of being good. A fifth of the labels is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(quality.score_quality(docs, model), held_out, threshold)
+
+
+def benchmark_leaks(
+    spark: SparkSession, data_dir: str, *, matching: Matching = Matching()
+) -> DataFrame:
+    """Whether each document holds items of the benchmark, which ones, and how closely."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.with_leaks(docs, benchmark, matching).select(
+        "doc.doc_id",
+        F.col("leaks").isNotNull().alias("contaminated"),
+        F.zeroifnull(F.array_max("leaks.similarity")).alias("similarity"),
+        "leaks",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
+    """How likely each document is under a model of the corpus. A fifth of it is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = language_model.fit_language_model(docs.where(~held_out), order)
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.shape.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def anonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where these stand."""
+    docs = read_table(spark, data_dir, "documents")
+    return anonymisation.anonymise(docs, surrogate_secret(docs), "entities").select(
+        "doc_id", "text", F.size("entities").cast("bigint").alias("n_entities"), "entities"
+    )
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

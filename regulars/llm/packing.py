@@ -17,6 +17,8 @@ from regulars.llm.columns import ids_and_texts, parts_of_size
 from regulars.llm.differencing import fill_windows
 from regulars.llm.tokens import ID_TYPE, Encoder
 
+_ENCODED_AT_ONCE = 12 << 20
+
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -43,7 +45,7 @@ def pack(
     tokenizer_file: str,
     end_id: int,
     capacity: int = 2048,
-    task_bytes: int = 64 << 20,
+    task_bytes: int = 128 << 20,
     pool_tokens: int = 4_000_000,
 ) -> DataFrame:
     """Place every token of every document, closed by `end_id`, in one sequence.
@@ -97,8 +99,8 @@ def _pieces(
 ) -> Iterator[_Piece]:
     end = np.array(end_id, ID_TYPE).tobytes()
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            encoded = encoder.encode(batch["text"][part])
+        for part in text_slices(batch["text"], _ENCODED_AT_ONCE):
+            encoded = encoder.encode(batch["text"][part]).to_pylist()
             for doc_id, text_ids in zip(batch["doc_id"][part].to_pylist(), encoded):
                 ids = np.frombuffer(text_ids + end, ID_TYPE)
                 for start in range(0, len(ids), capacity):

@@ -176,7 +176,7 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     spans = batch["spans"].flatten()
     first_words = np.repeat(words.bounds[:-1], batch["spans"].value_lengths().fill_null(0))
     opened, closed = (
-        np.bincount(first_words + spans.field(edge).to_numpy(), minlength=len(words.flat) + 1)
+        np.bincount(first_words + spans.field(edge).to_numpy(), minlength=len(words.sizes) + 1)
         for edge in ("start", "end")
     )
     gone = np.cumsum(opened - closed)[:-1] > 0
@@ -186,7 +186,7 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
             "doc_id": batch["key"].field("doc_id"),
             "n_words": words.counts,
             "n_removed": words.counts - np.diff(kept_bounds),
-            "text": join_words(words.flat.filter(~gone), kept_bounds),
+            "text": join_words(words.strings().filter(~gone), kept_bounds),
             "removed": _runs(gone, words),
         }
     )

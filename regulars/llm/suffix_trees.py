@@ -64,7 +64,7 @@ def repeated_spans(leaves: pa.RecordBatch, window: int) -> pa.RecordBatch:
     backwards, repeat as many as the two depths make together.
     """
     words = Words(leaves["words"])
-    numbers = words.flat.dictionary_encode().indices.to_numpy() + np.int32(1)
+    numbers = words.strings().dictionary_encode().indices.to_numpy() + np.int32(1)
     before = leaves["before"].to_numpy()
     after, places = words.counts - before, words.bounds[:-1] + before
     onwards = Tree(_paths(numbers, places, after, step=1))

@@ -1,18 +1,20 @@
 """Turning texts into token ids with a `tokenizers` vocabulary."""
 
 import os
+import struct
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from regulars.llm.batches import Words, as_lists
+from regulars.llm.batches import Words, as_lists, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-# The memory of known words starts afresh at this size, which is about 100 MB.
-REMEMBERED_WORDS = 600_000
+# The memory of known words starts afresh beyond this size.
+REMEMBERED_BYTES = 64 << 20
 
 _SPACING_PROBE = " It's  a\ttest,\n\nOK? 12 34\r\n\x0b\x0cé ́ . "
 
@@ -30,22 +32,27 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._forget()
+        whole, *words = self._ids(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
         self._by_word = whole == b"".join(words)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._ids(texts.to_pylist())
-        words = Words(texts)
-        distinct, places = words.vocabulary()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._ids([word.decode() for word in new])))
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(places)
-        return pc.binary_join(as_lists(ids, words.bounds), b"").to_pylist()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+            return self._ids(texts)
+        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        words, known = Words(texts), len(self._known_words)
+        coded = pa.concat_arrays([self._known_words, words.strings()]).dictionary_encode()
+        self._known_words = coded.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(coded.dictionary[known:])])
+        ids = self._known_ids.take(coded.indices[known:])
+        return pc.binary_join(as_lists(ids, words.bounds), b"")
+
+    def _forget(self) -> None:
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def _ids(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        parts = (texts[part].to_pylist() for part in text_slices(texts, 1 << 14))
+        lists = (encoding.ids for part in parts for encoding in encode(part))
+        return pa.array((struct.pack(f"<{len(ids)}I", *ids) for ids in lists), pa.binary())
