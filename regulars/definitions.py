@@ -11,11 +11,16 @@ from pathlib import Path
 _SHARED = Path(__file__).parent / "plans" / "sql" / "shared_terms.sql"
 
 
-def defining_sql(job: Callable) -> str | None:
-    """One statement over views named after the input tables; None if SQL cannot state the job."""
+def own_sql(job: Callable) -> str | None:
+    """A job's statement as it is written; None if SQL cannot state the job."""
     module = Path(inspect.getfile(job))
     statement = module.parent / "sql" / module.stem / f"{job.__name__}.sql"
-    return with_shared_terms(statement.read_text("utf-8")) if statement.exists() else None
+    return statement.read_text("utf-8") if statement.exists() else None
+
+
+def defining_sql(job: Callable) -> str | None:
+    """A job's statement with the shared terms, over views named after the input tables."""
+    return (statement := own_sql(job)) and with_shared_terms(statement)
 
 
 def with_shared_terms(statement: str) -> str:

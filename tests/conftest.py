@@ -17,7 +17,7 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = local_session(
-        8,
+        int(os.environ.get("TEST_CORES", 8)),
         {
             "spark.driver.memory": "6g",
             "spark.sql.artifact.isolation.enabled": "false",
@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
