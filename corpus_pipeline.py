@@ -18,7 +18,7 @@ from regulars.sources.scratch import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It is the model that `quality_scores` reports on."""
+    """Drop what the quality classifier rejects: the model that `quality_scores` reports on."""
     labels = inputs.read_table(spark, sf_dir, "labels").where(~in_fold(0, 5))
     return docs.where(fit_quality(docs, labels).probability() >= inputs.THRESHOLD)
 

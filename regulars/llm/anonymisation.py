@@ -75,7 +75,8 @@ def settle_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
     waiting, attempt = entities, 0
     while True:
         propose = text_function(partial(_proposed, secret=secret, attempt=attempt), "string")
-        new = waiting.withColumns({"attempt": F.lit(attempt), "surrogate": propose("value", "kind")})
+        proposal = {"attempt": F.lit(attempt), "surrogate": propose("value", "kind")}
+        new = waiting.withColumns(proposal)
         lost = (F.row_number().over(precedence) > 1) & (F.col("attempt") == attempt)
         judged = materialize(claims.unionByName(new).withColumn("lost", lost))
         claims = judged.where(~F.col("lost")).drop("lost")
@@ -113,7 +114,8 @@ def _rewritten(texts: pa.Array, retries: pa.Array, secret: bytes) -> pa.Array:
             stand_in = surrogate(secret, kind, value, attempts.get((kind, value), 0))
             spelled = spelled_like(text[start:end], kind, value, stand_in)
             parts += [text[done:start], spelled]
-            spans.append({"kind": kind, "start": start + shift, "end": start + shift + len(spelled)})
+            moved = start + shift
+            spans.append({"kind": kind, "start": moved, "end": moved + len(spelled)})
             done, shift = end, shift + len(spelled) - (end - start)
         results[place] = {"text": "".join(parts) + text[done:], "entities": spans}
     return pa.array(results, pa.struct({"text": pa.string(), "entities": pa.list_(_SPAN)}))

@@ -195,7 +195,7 @@ def _search(shared_index: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item's hashed `words`, and its shingles' `weights`: 1 / the items having them."""
+    """Each distinct item's hashed `words`, and its shingles' `weights`: 1 / their items."""
 
     def hashed(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = normalised_words(batch["text"])
@@ -205,11 +205,13 @@ def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
         return pa.record_batch({"item": batch["item"], **columns})
 
     distinct = items.select("item", "text").distinct()
-    items = materialize(map_slices(distinct, hashed, "item long, words binary, shingles array<long>"))
+    schema = "item bigint, words binary, shingles array<bigint>"
+    items = materialize(map_slices(distinct, hashed, schema))
     shingles = items.select("item", F.posexplode("shingles").alias("place", "shingle"))
     weights = shingles.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "weight")))["weight"]
-    weighted = join_totals(shingles, weights, ["shingle"]).groupBy("item").agg(in_order.alias("weights"))
+    by_item = join_totals(shingles, weights, ["shingle"]).groupBy("item")
+    weighted = by_item.agg(in_order.alias("weights"))
     return materialize(items.join(weighted, "item").select("item", "words", "weights"))
 
 

@@ -40,11 +40,16 @@ _PERSON_HINT = rf"(?:{'|'.join([*_KIND_OF_NAME, *_KIND_AFTER_TITLE])})\.? \p{{Lu
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{'|'.join(_KIND_AFTER_TITLE)})\.? )+(?:(?P<given>{_CAPITALISED}) )?"
     rf"(?P<surname>{_CAPITALISED})"
-    rf"|\b(?:(?P<given>{'|'.join(_KIND_OF_NAME)}) ){{1,2}}(?:\p{{Lu}}\. )?(?P<surname>{_CAPITALISED})"
+    rf"|\b(?:(?P<given>{'|'.join(_KIND_OF_NAME)}) ){{1,2}}(?:\p{{Lu}}\. )?"
+    rf"(?P<surname>{_CAPITALISED})"
 )
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = r"[0-9a-fA-F]{1,4}"
+_IPV6 = rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}"
+_EMAIL = r"[\pL\pN._%+-]+@[\pL\pN-]+(?:\.[\pL\pN-]+)*\.\pL{2,}"
+_IBAN = r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?"
+_TEN_DIGIT_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?"""
 
 
@@ -71,16 +76,16 @@ _DETECTORS = (
     _Detector("secret", "", rf"""{_SECRET_NAME}=(?P<value>[^\s"'&;,]{{3,}}\w)""", ""),
     _Detector("secret", "", rf"{_SECRET_NAME} ?[=:] (?P<value>[\w!#$%@+-]{{3,}}[0-9]\w*)", ""),
     _Detector("secret", r"\b", rf"(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}", ""),
-    _Detector("email", r"(?<![\w.%+-])", r"[\pL\pN._%+-]+@[\pL\pN-]+(?:\.[\pL\pN-]+)*\.\pL{2,}", ""),
-    _Detector("iban", r"\b", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?", r"\b"),
+    _Detector("email", r"(?<![\w.%+-])", _EMAIL, ""),
+    _Detector("iban", r"\b", _IBAN, r"\b"),
     _Detector("ipv4", r"(?<!\w|[0-9]\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\w|\.[0-9])"),
-    _Detector("ipv6", r"(?<![\w:])", rf"(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{2,6}}(?::{_HEX}){{1,5}}", r"\b"),
-    _Detector("phone", r"(?<![\w+])", r"\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?[ .-]?[0-9]{3}[ .-][0-9]{4}", r"\b"),
+    _Detector("ipv6", r"(?<![\w:])", _IPV6, r"\b"),
+    _Detector("phone", r"(?<![\w+])", rf"\+1[ .-]?{_TEN_DIGIT_PHONE}", r"\b"),
     _Detector("phone", r"(?<![\w+])", r"\+[0-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9]", r"\b"),
     _Detector("card", r"(?<!\w|[0-9]\.)", r"[0-9]{14,19}", r"\b"),
     _Detector("card", r"\b", r"[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})", r"\b"),
     _Detector("national_id", r"\b", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", r"\b"),
-    _Detector("phone", r"(?<!\w)", r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}", r"\b"),
+    _Detector("phone", r"(?<!\w)", _TEN_DIGIT_PHONE, r"\b"),
 )
 
 

@@ -80,14 +80,18 @@ def near_duplicates(
     )
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each document's probability of being toxic. A quarter of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(toxicity.score_toxicity(docs, model), held_out, threshold)
 
 
-def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD) -> DataFrame:
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each document's probability of being good. A fifth of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
@@ -131,5 +135,5 @@ def anonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -26,6 +26,7 @@ BUNDLE_BYTES = 4 << 20
 
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_COUNTS = "slice long, keys binary, counts binary"
 _SLICE = "slice long, filter binary, tokens binary, counts binary, n_tokens long, n_distinct long"
 
 
@@ -66,7 +67,7 @@ def fit_language_model(
     count = parts_of_size(docs, slice_bytes // order)
     slices = materialize(
         ids_and_texts(docs)
-        .mapInArrow(partial(_counted, order=order, slices=count), "slice long, keys binary, counts binary")
+        .mapInArrow(partial(_counted, order=order, slices=count), _COUNTS)
         .groupBy("slice")
         .applyInArrow(lambda table: _built(table, bits_per_entry), _SLICE)
     )
@@ -76,7 +77,9 @@ def fit_language_model(
     return LanguageModel(Shape(order, smoothing, count, tokens, distinct), slices, size_bytes)
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = 256 << 20
+) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `n_known`, and two log10 probabilities of the whole text.
 
     `base_score` is that of exact add-half unigram counts. `score` is the filter's: each order is
@@ -141,7 +144,9 @@ def _by_slice(keys: np.ndarray, slices: int) -> Iterator[tuple[int, slice]]:
     return ((int(numbers[a]), slice(a, b)) for a, b in pairwise(cuts))
 
 
-def _counted(batches: Iterable[pa.RecordBatch], order: int, slices: int) -> Iterator[pa.RecordBatch]:
+def _counted(
+    batches: Iterable[pa.RecordBatch], order: int, slices: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], 4 * BUNDLE_BYTES):
             keys, counts = np.unique(_Grams(batch["text"][part], order).keys, return_counts=True)
@@ -172,7 +177,7 @@ def _built(parts: pa.Table, bits_per_entry: int) -> pa.Table:
 
 
 def _answers(stored: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From one slice: the level of each key, and the exact count of those that are single tokens."""
+    """From one slice: each key's level, and the exact counts of those that are single tokens."""
     tokens, asked = np.frombuffer(stored["tokens"], np.uint64), keys[(keys & 1).astype(bool)]
     places = np.searchsorted(tokens, asked)
     known = places < np.searchsorted(tokens, asked, side="right")
@@ -219,7 +224,7 @@ def _score_by_exchange(texts: DataFrame, slices: DataFrame, shape: Shape) -> Dat
         sender = bundle["bundle"][0].as_py()
         runs = _by_slice(keys, shape.slices)
         return pa.Table.from_pylist(
-            [{"slice": number, "bundle": sender, "keys": keys[run].tobytes()} for number, run in runs]
+            [{"slice": n, "bundle": sender, "keys": keys[run].tobytes()} for n, run in runs]
         )
 
     def reply(batches):
@@ -236,14 +241,16 @@ def _score_by_exchange(texts: DataFrame, slices: DataFrame, shape: Shape) -> Dat
 
     def score(bundle, replies):
         answers = {
-            row["slice"]: (np.frombuffer(row["levels"], np.uint8), np.frombuffer(row["exact"], np.int64))
+            row["slice"]: (np.frombuffer(row["levels"], "u1"), np.frombuffer(row["exact"], "i8"))
             for row in replies.to_pylist()
         }
         scored = _scored(pa.concat_batches(bundle.to_batches()), shape, lambda n, _: answers.get(n))
         return pa.Table.from_batches([scored])
 
     count = F.lit(parts_of_size(texts, 4 * BUNDLE_BYTES))
-    bundles = materialize(texts.withColumn("bundle", F.pmod(F.monotonically_increasing_id(), count)))
+    # The dealing is not repeatable, so it is stored before anything depends on it.
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
+    bundles = materialize(texts.withColumn("bundle", dealt))
     replies = (
         bundles.groupBy("bundle")
         .applyInArrow(request, "slice long, bundle long, keys binary")

@@ -110,7 +110,8 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
             run = vectors.take(rows[first : first + _WORDS_AT_ONCE + 1], axis=0)
             total += run[:_WORDS_AT_ONCE].sum(axis=0)
             cosines += np.vdot(run[:-1], run[1:])
-        sums = np.linalg.norm(total), cosines, _distinct(rows), _distinct(rows << 32 | np.roll(rows, 1))
+        pairs = rows << 32 | np.roll(rows, 1)
+        sums = np.linalg.norm(total), cosines, _distinct(rows), _distinct(pairs)
         features[place] = np.concatenate([total, sums, [count * np.log(count)]]) / count
     return features
 

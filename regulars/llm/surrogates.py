@@ -26,7 +26,9 @@ _CLASSES = (
 )
 
 # Endings of given names and surnames that show their bearer's gender.
-_GENDERED_ENDING = regex.compile(r"(?<=..)(?:[oe]va?|sk[aiy]|[ое]ва?|ина?|ск(?:ая|ий)|ου|[οηα]ς|[aoая])$")
+_GENDERED_ENDING = regex.compile(
+    r"(?<=..)(?:[oe]va?|sk[aiy]|[ое]ва?|ина?|ск(?:ая|ий)|ου|[οηα]ς|[aoая])$"
+)
 
 
 def surrogate(secret: bytes, kind: str, value: str, attempt: int) -> str:

@@ -35,7 +35,7 @@ def word_vectors(docs: DataFrame, row_bits: int = 16) -> np.ndarray:
     )
     vectors = np.zeros((1 << row_bits, DIMENSIONS), np.float32)
     for block, data in sums.collect():
-        vectors[block : block + _BLOCK_ROWS] = np.frombuffer(data, np.float32).reshape(-1, DIMENSIONS)
+        vectors[block : block + _BLOCK_ROWS].flat = np.frombuffer(data, np.float32)
     common = _unit(vectors.sum(axis=0))
     return _unit(vectors - np.outer(vectors @ common, common))
 
