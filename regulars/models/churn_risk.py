@@ -5,14 +5,18 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regulars.models.snapshots import Outlook, in_last, is_outcome, snapshots
+from regulars.models.snapshots import (
+    FULL_WEIGHT,
+    Outlook,
+    faded_weight,
+    in_last,
+    is_outcome,
+    snapshots,
+)
 from regulars.operators.joins import join_totals
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
-# Examples needed of either outcome before a model is fitted.
-FEWEST_EXAMPLES = 20
-
 
 def churn_risk(orders: DataFrame, outlook: Outlook) -> DataFrame:
     """Each recent pair with its `churn_probability`, and whether it has in fact `churned`."""
@@ -25,10 +29,10 @@ def churn_risk(orders: DataFrame, outlook: Outlook) -> DataFrame:
 
 def _examples(orders: DataFrame, outlook: Outlook) -> DataFrame:
     """How lately and how often each pair ordered, and the same for its customer at all brands."""
-    spans = {
-        "latest_orders": outlook.recent_days // 2,
-        "recent_orders": outlook.recent_days,
-        "all_orders": outlook.history_days,
+    counts = {
+        "latest_orders": F.count_if(in_last(outlook.recent_days // 2)),
+        "recent_orders": F.count_if(in_last(outlook.recent_days)),
+        "all_orders": F.sum(faded_weight(outlook.recent_days)) / FULL_WEIGHT,
     }
     pairs = materialize(
         snapshots(orders, outlook)
@@ -36,27 +40,28 @@ def _examples(orders: DataFrame, outlook: Outlook) -> DataFrame:
         .agg(
             (F.count_if(is_outcome()) == 0).alias("churned"),
             F.min(F.when(~is_outcome(), F.col("age"))).alias("recency"),
-            *[F.count_if(in_last(days)).alias(name) for name, days in spans.items()],
+            *[count.alias(name) for name, count in counts.items()],
         )
         .where(F.col("all_orders") > 0)
     )
     customers = pairs.groupBy("is_training", "customer_id").agg(
         F.min("recency").alias("customer_recency"),
         F.count_if(F.col("recent_orders") > 0).alias("customer_brands"),
-        *[F.sum(name).alias(f"customer_{name}") for name in spans],
+        *[F.sum(name).alias(f"customer_{name}") for name in counts],
     )
     recent = pairs.where(F.col("recent_orders") > 0)
     return join_totals(recent, customers, ["is_training", "customer_id"])
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted probability as an expression; the smoothed base rate if examples are too few."""
+    """The fitted probability as an expression; the smoothed base rate if an outcome is absent."""
     total, churned = training.agg(F.count("*"), F.count_if("churned")).first()
-    if min(churned, total - churned) < FEWEST_EXAMPLES:
+    if churned in (0, total):
         return F.lit((churned + 1) / (total + 2))
 
     features = [F.log1p(c) for c in training.drop("is_training", *PAIR, "churned").columns]
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(
+    # A standard normal prior on each weight, which keeps the fit finite on a handful of examples.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1 / total, tol=1e-4).fit(
         training.select(
             F.col("churned").cast("double").alias("label"),
             array_to_vector(F.array(*features)).alias("features"),

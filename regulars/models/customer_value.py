@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import cents, is_finite, sum_or_zero
-from regulars.models.snapshots import Outlook, in_last, is_outcome, snapshots
+from regulars.models.snapshots import (
+    FULL_WEIGHT,
+    Outlook,
+    faded_weight,
+    in_last,
+    is_outcome,
+    snapshots,
+)
 from regulars.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 28
-# The weight of an order placed just before the snapshot.
-FULL_WEIGHT = 1000
 # How many typical orders are added to a group's record, and to a customer's baskets.
 GROUP_PRIOR_ORDERS = 20
 BASKET_PRIOR_ORDERS = 2
@@ -50,14 +55,13 @@ def value_forecast(orders: DataFrame, outlook: Outlook) -> DataFrame:
 
 def _customers(orders: DataFrame, outlook: Outlook) -> DataFrame:
     past, valued = ~is_outcome(), is_finite("gmv_usd")
-    weight = F.ceil(FULL_WEIGHT * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
     value = F.when(valued, F.col("gmv_usd"))
     return (
         snapshots(orders, outlook)
         .groupBy("is_training", "customer_id")
         .agg(
             F.min(F.when(past, F.col("age"))).alias("silence"),
-            F.sum(F.when(past, weight)).alias("pace"),
+            F.sum(faded_weight(HALF_LIFE_DAYS)).alias("pace"),
             F.count_if(past & valued).alias("baskets"),
             F.sum(F.when(past, cents("gmv_usd"))).alias("cents"),
             F.count_if(is_outcome()).alias("next_orders"),

@@ -1,22 +1,18 @@
-"""Each brand's coming weekly orders, by exponential smoothing."""
+"""Each brand's coming weekly orders, by exponential smoothing over all earlier weeks."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.money import sum_or_zero
-from regulars.functions.weeks import Weeks, add_weeks, weeks_between
+from regulars.functions.weeks import add_weeks, weeks_between
 from regulars.sources.scratch import materialize
 
-HISTORY_WEEKS = 12
 # The weight of a week relative to the next one; on a tie, the earlier entry wins.
 DECAYS = (0.8, 0.9, 1.0, 0.7, 0.5, 0.2)
-
-
-def weeks_read(week: date, horizon_weeks: int) -> Weeks:
-    """The weeks of orders that a forecast from `week`, its backtest and its actual counts need."""
-    return Weeks.only(week).extended(HISTORY_WEEKS + horizon_weeks, horizon_weeks - 1)
+# Weights and errors are whole numbers, which add up alike in any order.
+FULL_WEIGHT = 1_000_000
 
 
 def demand_forecast(
@@ -24,45 +20,46 @@ def demand_forecast(
 ) -> DataFrame:
     """Predicted and actual orders from `week` on, for brands with orders in the `recent_weeks`.
 
-    Of the DECAYS, the one that would have best forecast the horizon just before `week` is used.
+    The prediction is a weighted mean over every earlier week in which any brand had an order. Of
+    the DECAYS, the one that would have best forecast the horizon just before `week` is used.
     """
-    weeks = weeks_read(week, horizon_weeks)
-    now = len(weeks) - horizon_weeks
-    if recent_weeks > now:
-        raise ValueError(f"recent_weeks must be at most {now}, got {recent_weeks}")
-    counts = [F.count_if(F.col("index") == index) for index in range(len(weeks))]
-    brands = materialize(
-        orders.where(weeks.hold("booked_on"))
-        .withColumn("index", weeks_between(F.lit(weeks.first), "week"))
-        .groupBy("brand")
-        .agg(F.array(*counts).alias("counts"))
+    counts = materialize(
+        orders.where(F.col("booked_on") < week + timedelta(weeks=horizon_weeks))
+        .groupBy("brand", weeks_between("week", F.lit(week)).alias("age"))
+        .count()
     )
-    decay = _best_decay(brands, now - horizon_weeks, horizon_weeks)
+    earlier = counts.where(F.col("age") > 0).withColumn("age", F.col("age") - horizon_weeks)
+    levels = [F.col("levels")[place] for place in range(len(DECAYS))]
+    misses = [F.floor(1000 * F.abs(level - F.col("actual_orders"))) for level in levels]
+    errors = list(_smoothed(earlier, horizon_weeks).agg(*map(sum_or_zero, misses)).first())
     return (
-        brands.where(F.array_max(_counts(now - recent_weeks, recent_weeks)) > 0)
+        _smoothed(counts, horizon_weeks)
+        .where(F.col("silent_weeks") <= recent_weeks)
         .select(
             "brand",
-            F.posexplode(_counts(now, horizon_weeks)).alias("week", "actual_orders"),
-            _level(now, decay).alias("predicted_orders"),
+            add_weeks(F.lit(week), F.col("ahead")).alias("week"),
+            "actual_orders",
+            levels[errors.index(min(errors))].alias("predicted_orders"),
         )
-        .withColumn("week", add_weeks(F.lit(week), F.col("week")))
     )
 
 
-def _best_decay(brands: DataFrame, start: int, horizon_weeks: int) -> float:
-    backtest = brands.withColumn("actual", F.explode(_counts(start, horizon_weeks)))
-    # Errors in whole thousandths add up alike in any order, so a tie always falls the same way.
-    misses = [F.floor(1000 * F.abs(_level(start, decay) - F.col("actual"))) for decay in DECAYS]
-    errors = list(backtest.agg(*map(sum_or_zero, misses)).first())
-    return DECAYS[errors.index(min(errors))]
-
-
-def _counts(start: int, length: int) -> Column:
-    return F.slice("counts", start + 1, length)
+def _smoothed(counts: DataFrame, horizon_weeks: int) -> DataFrame:
+    """Per brand and week `ahead`, the actual orders and the `levels` that the DECAYS predict."""
+    weights = [_weight(decay) for decay in DECAYS]
+    totals = counts.select("age").distinct().agg(*map(sum_or_zero, weights)).first()
+    levels = [sum_or_zero(w * F.col("count")) / max(total, 1) for w, total in zip(weights, totals)]
+    actual = [sum_or_zero(F.when(F.col("age") == -n, F.col("count"))) for n in range(horizon_weeks)]
+    return (
+        counts.groupBy("brand")
+        .agg(
+            F.array(*levels).alias("levels"),
+            F.array(*actual).alias("actual"),
+            F.min(F.when(F.col("age") > 0, F.col("age"))).alias("silent_weeks"),
+        )
+        .select("*", F.posexplode("actual").alias("ahead", "actual_orders"))
+    )
 
 
-def _level(start: int, decay: float) -> Column:
-    """The weighted mean of the weeks before index `start`."""
-    weights = [decay**age for age in range(HISTORY_WEEKS)]
-    terms = (f"counts[{start - 1 - age}] * {weight!r}D" for age, weight in enumerate(weights))
-    return F.expr(" + ".join(terms)) / sum(weights)
+def _weight(decay: float) -> Column:
+    return F.when(F.col("age") > 0, F.ceil(FULL_WEIGHT * F.pow(decay, F.col("age") - 1)))

@@ -5,51 +5,79 @@ from pyspark.sql import functions as F
 
 from regulars.functions.series import each_step
 from regulars.operators.joins import join_totals, lookup
-from regulars.operators.ordering import ranked, with_previous
+from regulars.operators.ordering import ranked, with_previous, with_weight_before
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
-# The k of the nearest-neighbour model.
-NEIGHBOURS = 12
 # Added to a brand's number of links, so that a few chance links carry little weight.
 PRIOR_LINKS = 10
+# Each pass reads this many times further down the lists of links. It changes no result.
+DEEPENING = 4
 
 
 def recommend(orders: DataFrame, places: int) -> DataFrame:
     """Each customer's best `places` untried brands, or all of them if there are fewer.
 
-    A nearest-neighbour model scores the brands close to the customer's own. Popularity ranks all
-    the rest and breaks ties; a brand's `rank` by popularity also stands in for its name throughout.
+    A brand is as good as its closest link to any of the customer's own. Popularity ranks all the
+    rest and breaks ties; a brand's `rank` by popularity also stands in for its name throughout.
+
+    Every link counts, yet a hub brand does not multiply its customers by its links: these are read
+    closest first, and only for as long as they can still beat a customer's last place.
     """
     pairs = materialize(orders.groupBy(*PAIR).agg(F.min("booked_on").alias("found_on")))
     buyers = pairs.groupBy("brand").agg((-F.count("*")).alias("rarity"))
     chart = materialize(ranked(buyers, ["rarity", "brand"]).drop("rarity"))
-    tried = lookup(pairs, chart, ["brand"], "inner").drop("brand")
+    tried = materialize(lookup(pairs, chart, ["brand"], "inner").drop("brand"))
+    links = _links(tried)
 
-    near = lookup(tried, _neighbours(tried), ["rank"], "inner").select(
-        "customer_id", F.col("neighbour").alias("rank"), "closeness"
-    )
     # This many of the most popular brands are sure to include enough untried ones.
     enough = each_step(1, F.col("count") + places).alias("rank")
-    popular = pairs.groupBy("customer_id").count().select("customer_id", enough)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc_nulls_last("closeness"), "rank")
-    chosen = materialize(
-        near.unionByName(popular, allowMissingColumns=True)
-        .unionByName(tried, allowMissingColumns=True)
+    best = pairs.groupBy("customer_id").count().select("customer_id", enough)
+    best = best.withColumn("distance", F.lit(0))
+    reading, depth = tried.drop("found_on"), 0
+    while not depth or not reading.isEmpty():
+        first, depth = depth + 1, DEEPENING * max(depth, places, 1)
+        stretch = links.where(F.col("depth").between(first, depth))
+        offers = lookup(reading, stretch, ["rank"], "inner")
+        near = offers.select("customer_id", F.col("neighbour").alias("rank"), "distance")
+        best = materialize(_best(near.unionByName(best.drop("place")), tried, places))
+        next_links = links.where(F.col("depth") == depth + 1)
+        reading = materialize(_undecided(reading, next_links, best, places))
+    return lookup(best, chart, ["rank"], "inner").select("customer_id", "place", "brand")
+
+
+def _best(offers: DataFrame, tried: DataFrame, places: int) -> DataFrame:
+    best_first = Window.partitionBy("customer_id").orderBy("distance", "rank")
+    return (
+        offers.unionByName(tried, allowMissingColumns=True)
         .groupBy("customer_id", "rank")
-        .agg(F.sum("closeness").alias("closeness"), F.min("found_on").alias("found_on"))
+        .agg(F.min("distance").alias("distance"), F.min("found_on").alias("found_on"))
         .where(F.col("found_on").isNull())
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "rank")
+        .select("customer_id", "rank", "distance", F.row_number().over(best_first).alias("place"))
         .where(F.col("place") <= places)
     )
-    return lookup(chosen, chart, ["rank"], "inner").select("customer_id", "place", "brand")
 
 
-def _neighbours(tried: DataFrame) -> DataFrame:
-    """The brands that customers most often discover just before or after each brand.
+def _undecided(
+    reading: DataFrame, next_links: DataFrame, best: DataFrame, places: int
+) -> DataFrame:
+    """The tried brands whose next link beats the customer's last place."""
+    last_places = best.where(F.col("place") == places).select(
+        "customer_id", F.struct("distance", F.col("rank").alias("neighbour")).alias("last_place")
+    )
+    return (
+        lookup(reading, next_links, ["rank"], "inner")
+        .join(last_places, "customer_id")
+        .where(F.struct("distance", "neighbour") < F.col("last_place"))
+        .select("customer_id", "rank")
+    )
+
+
+def _links(tried: DataFrame) -> DataFrame:
+    """The brands that customers discover just before or after each brand, closest at `depth` 1.
 
     Linking successive discoveries gives one link per pair, where linking all of a customer's brands
-    would give their square. Closeness is in whole millionths, which add up alike in any order.
+    would give their square. `distance` is minus the link's share of the brand's, in millionths.
     """
     ends = (F.col("rank"), F.col("previous.rank"))
     both_ways = [F.struct(a.alias("rank"), b.alias("neighbour")) for a, b in (ends, ends[::-1])]
@@ -60,9 +88,10 @@ def _neighbours(tried: DataFrame) -> DataFrame:
         .groupBy("rank", "neighbour")
         .count()
     )
-    strength = F.row_number().over(Window.partitionBy("rank").orderBy(F.desc("count"), "neighbour"))
-    nearest = links.withColumn("strength", strength).where(F.col("strength") <= NEIGHBOURS)
     totals = links.groupBy("rank").agg(F.sum("count").alias("links"))
-    closeness = F.ceil(1e6 * F.col("count") / (F.col("links") + PRIOR_LINKS)).alias("closeness")
-    weighed = join_totals(nearest, totals, ["rank"])
-    return materialize(weighed.select("rank", "neighbour", closeness))
+    distance = -F.ceil(1e6 * F.col("count") / (F.col("links") + PRIOR_LINKS))
+    weighed = join_totals(links, totals, ["rank"])
+    weighed = weighed.withColumns({"distance": distance, "one": F.lit(1)})
+    in_order = with_weight_before(weighed, "rank", ["distance", "neighbour"], "one")
+    depth = (F.col("before") + 1).alias("depth")
+    return materialize(in_order.select("rank", "neighbour", "distance", depth))

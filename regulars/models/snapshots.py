@@ -21,32 +21,34 @@ class Outlook:
     horizon_days: int = RULES.active_days
     recent_days: int = RULES.lookback_days
 
-    @property
-    def history_days(self) -> int:
-        """Both snapshots see equally far back, so that their features mean the same."""
-        return 2 * self.recent_days
-
 
 OUTLOOK = Outlook()
 
+# The weight of an order placed just before the snapshot.
+FULL_WEIGHT = 1000
+
 
 def snapshots(orders: DataFrame, outlook: Outlook) -> DataFrame:
     """Each order in the snapshots it matters to, with `is_training` and its `age` in days there.
 
-    History has an age of 1 or more, and the outcome an age of 0 or less.
+    History, of which none is left out, has an age of 1 or more, and the outcome one of 0 or less.
     """
-    horizon, history = outlook.horizon_days, outlook.history_days
-    first = outlook.cutoff - timedelta(days=horizon + history)
-    last = outlook.cutoff + timedelta(days=horizon - 1)
+    horizon = outlook.horizon_days
     shift = F.when(F.col("is_training"), horizon).otherwise(0)
     return (
-        orders.where(F.col("booked_on").between(first, last))
+        orders.where(F.col("booked_on") < outlook.cutoff + timedelta(days=horizon))
         .withColumn("is_training", F.explode(F.lit([True, False])))
         .withColumn("age", F.datediff(F.lit(outlook.cutoff), "booked_on") - shift)
-        .where(F.col("age").between(1 - horizon, history))
+        .where(F.col("age") > -horizon)
     )
 
 
+def faded_weight(half_life_days: int) -> Column:
+    """A past order's whole-numbered weight, never 0. Fading makes both snapshots comparable."""
+    fading = F.ceil(FULL_WEIGHT * F.pow(0.5, F.col("age") / half_life_days))
+    return F.when(~is_outcome(), F.greatest(fading, F.lit(1)))
+
+
 def in_last(days: int) -> Column:
     """True for the orders of the `days` before the snapshot."""
     return F.col("age").between(1, days)

@@ -12,6 +12,7 @@ import pytest
 
 from regulars import Weeks
 from regulars.models.projection import LABELS
+from regulars.models.recommendations import PRIOR_LINKS, recommend
 from regulars.models.repeat_purchase import fit
 from regulars.plans import forecasts
 from regulars.settings import FORECAST_WEEK, SEASON
@@ -114,6 +115,49 @@ def test_later_bookings_change_no_prediction(spark, awkward_dir, tmp_path, job,
     assert_same_rows(job(spark, changed).drop(outcome), job(spark, awkward_dir).drop(outcome))
 
 
+def test_recommendations_follow_the_closest_of_all_links(spark, monkeypatch):
+    monkeypatch.setattr("regulars.models.recommendations.DEEPENING", 2)
+    chance = random.Random(1)
+    found = {n: chance.sample(range(30), chance.choice([1, 3, 8, 26, 29])) for n in range(60)}
+    buyers = Counter(brand for brands in found.values() for brand in brands)
+    steps = [step for brands in found.values() for step in itertools.pairwise(brands)]
+    links = Counter(steps + [step[::-1] for step in steps])
+    totals = Counter(brand for step in steps for brand in step)
+
+    def standing(own, brand):
+        closeness = max(math.ceil(1e6 * links[a, brand] / (totals[a] + PRIOR_LINKS)) for a in own)
+        return -closeness, -buyers[brand], brand
+
+    def best_first(own):
+        return sorted(buyers.keys() - own, key=lambda brand: standing(own, brand))
+
+    expected = [
+        (customer, place, brand)
+        for customer, own in found.items()
+        for place, brand in enumerate(best_first(own)[:2], start=1)
+    ]
+    orders = [(n, brand, WEEK + timedelta(i)) for n in found for i, brand in enumerate(found[n])]
+    orders = spark.createDataFrame(orders, ["customer_id", "brand", "booked_on"])
+    assert_same_rows(recommend(orders, 2), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasts.churn_risk_scores,
+        forecasts.customer_value_forecast,
+        forecasts.brand_demand_forecast,
+    ],
+)
+def test_a_handful_of_customers_is_fitted_and_the_oldest_order_counts(spark, tmp_path, job):
+    histories = [["04-10"], ["04-20", "05-20"], ["04-01", "05-01", "05-30"], ["04-10"]]
+    bookings = [booking("x", n, n, booked) for n, days in enumerate(histories) for booked in days]
+    bookings.append(booking("long ago", 3, 3, "01-01", 90, booked_on=WEEK - timedelta(weeks=30)))
+    merchants = [(n, str(n), None) for n in range(4)]
+    rows = job(spark, write_tables(tmp_path, bookings=bookings, merchants=merchants)).collect()
+    assert len({row[-1] for row in rows}) == 4
+
+
 def log_likelihood(histories: np.ndarray, r: float, alpha: float, a: float, b: float) -> float:
     """The mean BG/NBD log-likelihood in its published form."""
     x, t, age = histories.T
