@@ -1,23 +1,43 @@
 """Brands and cuisines that share customers."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.series import each_step
 from regulars.operators.graphs import connected_components
 from regulars.operators.joins import join_totals, lookup
+from regulars.operators.ordering import with_weight_before
 from regulars.operators.orders import PAIR
 from regulars.sources.scratch import materialize
 
-# A brand sets at least this many customers aside, if its matches must share more.
-ALWAYS_ASIDE = 8
+# A customer of more brands than this is broad. The number shifts work and changes no result.
+MOST_NARROW_BRANDS = 24
 # How many of one customer's brands a task matches with the others.
 BRANDS_PER_BLOCK = 256
+# Brands whose sizes are within about this factor share a band.
+BAND_WIDTH = 1.25
+
+
+@dataclass(frozen=True)
+class _Match:
+    """What it takes for two brands to match, in whole numbers."""
+
+    similarity: Fraction
+    shared: int
+
+    def holds(self, shared: Column, partner_size: str = "other_size") -> Column:
+        return (F.col(partner_size) <= self.largest_partner(shared)) & (shared >= self.shared)
+
+    def largest_partner(self, shared: Column) -> Column:
+        """The size of the largest brand that so many shared customers make similar."""
+        part, whole = self.similarity.as_integer_ratio()
+        return F.floor(shared * (part + whole) / part) - F.col("size")
 
 
 def similar_brands(
@@ -25,96 +45,102 @@ def similar_brands(
 ) -> DataFrame:
     """All pairs of brands whose customers have at least the given Jaccard similarity, exactly.
 
-    Pairing the brands of every customer would let one office account pair all brands. Instead each
-    brand sets its most widely ordering customers aside, fewer than any match must share (prefix
-    filtering, Chaudhuri et al. 2006). Every match then still shows among the other customers, and
-    those set aside are looked up only for the pairs that they could lift over the threshold.
+    Narrow customers are counted for each pair of their few brands. A broad one, such as an office
+    account, would pair all brands, so it only pairs those that it could make a match together with
+    their still broader customers (positional prefix filtering, Xiao et al. 2008). Broad customers
+    are then counted just for the pairs that they could lift over the threshold.
     """
-    threshold = Fraction(min_similarity).limit_denominator(10_000)
-
-    def similar(shared: Column) -> Column:
-        either = F.col("size") + F.col("other_size") - shared
-        enough = shared * threshold.denominator >= either * threshold.numerator
-        return enough & (shared >= min_shared)
-
-    smallest = max(min_customers, min_shared)
-    brands, members = _memberships(orders, smallest)
-    members = _with_cut(members, float(threshold), min_shared, smallest)
-    aside = F.col("breadth") > F.col("cut")
-
-    # A pair is led by the brand with the lower cut: only its customers can be still uncounted.
-    leads = (F.col("cut") < F.col("other_cut")) | (
-        (F.col("cut") == F.col("other_cut")) & (F.col("id") < F.col("other_id"))
-    )
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
+    match = _Match(Fraction(min_similarity).limit_denominator(10**6), min_shared)
+    brands, members = _memberships(orders, max(min_customers, min_shared))
+    is_broad = F.col("breadth") > MOST_NARROW_BRANDS
+    broad = _placed(members.where(is_broad))
+    narrow = members.where(~is_broad & (F.col("breadth") > 1))
+
+    meetings = _meetings(narrow, narrow, ["customer_id"]).withColumn("seen", F.lit(1))
+    meetings = meetings.union(_broad_meetings(broad, match).withColumn("seen", F.lit(0)))
     candidates = materialize(
-        _meetings(members.where(~aside & (F.col("breadth") > 1)))
-        .where(leads & similar(F.least("size", "other_size")))
-        .groupBy("id", "other_id", "size", "other_size", "set_aside")
-        .agg(F.count("*").alias("seen"))
-        .where(similar(F.col("seen") + F.col("set_aside")))
-    )
-    rest = (
-        candidates.select("id", "other_id")
-        .join(members.where(aside).select("id", "customer_id"), "id")
-        .join(
-            members.select(F.col("id").alias("other_id"), "customer_id"),
-            ["other_id", "customer_id"],
-        )
-        .groupBy("id", "other_id")
-        .agg(F.count("*").alias("rest"))
+        meetings.where(match.holds(F.col("size")))
+        .groupBy(*meetings.drop("seen").columns)
+        .agg(F.sum("seen").alias("seen"))
+        .where(match.holds(F.col("seen") + F.least("broad", "other_broad")))
     )
     matches = (
-        candidates.join(rest, ["id", "other_id"], "left")
-        .withColumn("shared", F.col("seen") + F.zeroifnull("rest"))
-        .where(similar(F.col("shared")))
+        candidates.join(_shared_broad(candidates, broad), ["id", "other_id"], "left")
+        .withColumn("shared", F.col("seen") + F.zeroifnull("count"))
+        .where(match.holds(F.col("shared")))
     )
     return _named(matches, brands)
 
 
 def _memberships(orders: DataFrame, smallest: int) -> tuple[DataFrame, DataFrame]:
-    """The numbered brands of some size, and their customers with the `breadth` of their tastes."""
+    """The numbered brands of some `size`, and their customers with the `breadth` of their tastes.
+
+    `broad` is a brand's number of broad customers.
+    """
     pairs = materialize(orders.select(*PAIR).distinct())
+    breadths = pairs.groupBy("customer_id").agg(F.count("*").alias("breadth"))
+    pairs = materialize(join_totals(pairs, breadths, ["customer_id"]))
+    broad = F.count_if(F.col("breadth") > MOST_NARROW_BRANDS)
     brands = materialize(
         pairs.groupBy("brand")
-        .agg(F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), broad.alias("broad"))
         .where(F.col("size") >= smallest)
         .withColumn("id", F.monotonically_increasing_id())
     )
-    breadths = pairs.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-    members = lookup(pairs, brands, ["brand"], "inner").drop("brand")
-    return brands, materialize(join_totals(members, breadths, ["customer_id"]))
-
-
-def _with_cut(members: DataFrame, threshold: float, min_shared: int, smallest: int) -> DataFrame:
-    """Add the brand's `cut`, above which breadth customers are set aside, and their number."""
-    size = F.col("size")
-    needed = F.greatest(size * threshold, (size + smallest) * (threshold / (1 + threshold)))
-    fewer_than_needed = F.greatest(F.ceil(needed * (1 - 1e-9)), F.lit(min_shared)) - 1
-    # Beyond a few, half of what a match needs: look-ups then cost less than the matching did.
-    allowance = F.least(fewer_than_needed, F.greatest(F.floor(needed / 2), F.lit(ALWAYS_ASIDE)))
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("breadth")))
-    cuts = materialize(
-        members.groupBy("id", "size", "breadth")
-        .count()
-        .withColumn("broader", at_least - F.col("count"))
-        .where(F.col("broader") <= allowance)
-        .groupBy("id")
-        .agg(F.min("breadth").alias("cut"), F.max("broader").alias("set_aside"))
-    )
-    return lookup(members, cuts, ["id"], "inner")
+    return brands, materialize(lookup(pairs, brands, ["brand"], "inner").drop("brand"))
+
+
+def _placed(broad: DataFrame) -> DataFrame:
+    """Add each customer's `place` in the brand, from 1 for the broadest; ids settle ties."""
+    rows = broad.withColumns({"narrowness": -F.col("breadth"), "one": F.lit(1)})
+    counted = with_weight_before(rows, "id", ["narrowness", "customer_id"], "one")
+    return materialize(counted.select(*broad.columns, (F.col("before") + 1).alias("place")))
+
 
+def _broad_meetings(broad: DataFrame, match: _Match) -> DataFrame:
+    """The pairs that could match through broad customers alone.
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Each membership beside the customer's others; a broad customer is spread over many tasks."""
+    Two brands share no more customers than the place of the narrowest that they share. That rules
+    out the first places of the smaller brand, and bounds the band of sizes for the larger one's.
+    """
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(BAND_WIDTH, size))
+
+    size, place = F.col("size"), F.col("place")
     blocks = F.ceil(F.col("breadth") / BRANDS_PER_BLOCK)
-    details = ["id", "size", "cut", "set_aside"]
-    left = members.select("customer_id", F.pmod(F.xxhash64("id"), blocks).alias("block"), *details)
-    right = members.select(
-        "customer_id",
-        each_step(0, blocks - 1).alias("block"),
-        *[F.col(column).alias(f"other_{column}") for column in details],
+    smaller = broad.where(match.holds(place, "size")).select(
+        "*", band(size).alias("band"), each_step(0, blocks - 1).alias("block")
+    )
+    least = F.greatest(F.floor(size * float(match.similarity)), F.lit(1))
+    most = F.least(size, match.largest_partner(place))
+    larger = broad.where((place >= match.shared) & (most >= least)).select(
+        "*",
+        each_step(band(least), band(most)).alias("band"),
+        F.pmod(F.xxhash64("id"), blocks).alias("block"),
+    )
+    return _meetings(smaller, larger, ["customer_id", "band", "block"])
+
+
+def _meetings(smaller: DataFrame, larger: DataFrame, keys: list[str]) -> DataFrame:
+    """A row for every two memberships that agree in `keys`, with the larger brand as the other."""
+    own = ["size", "id", "broad"]
+    other = [f"other_{column}" for column in own]
+    joined = smaller.select(*keys, *own).join(larger.select(*keys, *own).toDF(*keys, *other), keys)
+    return joined.where(F.array(*own) < F.array(*other)).drop(*keys)
+
+
+def _shared_broad(candidates: DataFrame, broad: DataFrame) -> DataFrame:
+    """Each pair's `count` of broad customers. Joining by brand and place splits a popular brand."""
+    return (
+        candidates.select("id", "other_id", each_step(1, F.col("broad")).alias("place"))
+        .join(broad.select("id", "place", "customer_id"), ["id", "place"])
+        .join(broad.selectExpr("id AS other_id", "customer_id"), ["other_id", "customer_id"])
+        .groupBy("id", "other_id")
+        .count()
     )
-    return left.join(right, ["customer_id", "block"])
 
 
 def _named(matches: DataFrame, brands: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from regulars.definitions import defining_sql
+from regulars.operators import overlap
 from regulars.operators.graphs import connected_components, page_rank
 from regulars.operators.overlap import similar_brands
 from regulars.plans import market
@@ -57,11 +58,13 @@ def test_components_of_long_chains_and_a_hub(spark):
 
 
 @pytest.mark.parametrize(
-    "percent, min_shared, min_customers", [(10, 5, 1), (15, 1, 20), (50, 1, 1)]
+    "percent, min_shared, min_customers, most_narrow",
+    [(10, 5, 1, 24), (15, 1, 20, 9), (50, 1, 1, 24), (10, 5, 1, 0)],
 )
 def test_similar_brands_are_exact_despite_customers_who_order_everywhere(
-    spark, monkeypatch, percent, min_shared, min_customers
+    spark, monkeypatch, percent, min_shared, min_customers, most_narrow
 ):
+    monkeypatch.setattr("regulars.operators.overlap.MOST_NARROW_BRANDS", most_narrow)
     monkeypatch.setattr("regulars.operators.overlap.BRANDS_PER_BLOCK", 7)
     chance = random.Random(percent)
     customers = {
@@ -82,3 +85,22 @@ def test_similar_brands_are_exact_despite_customers_who_order_everywhere(
     )
     assert expected
     assert_same_rows(similar_brands(orders, percent / 100, min_shared, min_customers), expected)
+
+
+@pytest.mark.parametrize("offices, match", [(9, (0.1, 5)), (20, (0.1, 5)), (20, (0.15, 1, 20))])
+def test_customers_at_every_brand_do_not_square_the_join(spark, monkeypatch, offices, match):
+    joined, meetings = {}, overlap._meetings
+
+    def counting(*sides):
+        rows = meetings(*sides)
+        joined[brands] = joined.get(brands, 0) + rows.count()
+        return rows
+
+    monkeypatch.setattr(overlap, "_meetings", counting)
+    for brands in (500, 1000):
+        # Beside the offices, a brand has 99 customers of its own and shares one with a neighbour.
+        orders = spark.range(brands).selectExpr("id", f"explode(sequence(-{offices}, 99)) AS n")
+        customer = "CASE WHEN n < 0 THEN n WHEN n = 0 THEN id div 2 * 100 ELSE id * 100 + n END"
+        orders = orders.selectExpr(f"{customer} AS customer_id", "string(id) AS brand")
+        assert similar_brands(orders, *match).isEmpty()
+    assert joined == {500: 250, 1000: 500}
