@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from regulars.llm.labelled import SampleLimit, labelled_sample
 from regulars.llm.statistics import text_statistics
 
-# What a rule may test, each as the ratio of two counts of `text_statistics`.
+# What a rule may test, each as the ratio of two counts of `text_statistics`. None of them drifts
+# with the length of a text, so rules also hold for texts longer than any that was labelled.
 FEATURES = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "capital_share": ("n_capitals", "word_chars"),
     "non_letter_share": ("n_non_letters", "word_chars"),

@@ -12,7 +12,7 @@ SYMBOL = r"[#*$%&|<>]"
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Each row as struct `doc`, followed by these counts, which are 0 for a null or empty text.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words
+    - `n_words`, and `word_chars`, the code points in words
     - `n_symbols`, `n_capitals` and `n_non_letters`, among the characters of words
     - `n_lines` with a word, and `n_dup_lines`, those equal to an earlier line
     - `n_repeat_words`, the words in three-word windows that the text has more than once
@@ -25,7 +25,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ).withColumns({"chars": F.concat_ws("", "words"), "windows": _sorted_windows(F.col("words"))})
     counts = {
         "n_words": F.size("words"),
-        "n_distinct_words": F.size(F.array_distinct("words")),
         "word_chars": F.length("chars"),
         "n_symbols": F.regexp_count("chars", F.lit(SYMBOL)),
         "n_capitals": F.regexp_count("chars", F.lit(r"\p{Lu}")),
