@@ -23,6 +23,14 @@ def listed_bookings(
     return lookup(identified(dated), listings, LISTING, "left_semi")
 
 
+def first_order_outlets(
+    bookings: DataFrame, first_orders: DataFrame, merchants: DataFrame, weeks: Weeks | None = None
+) -> DataFrame:
+    """The listed bookings with their outlet's `brand` and `tags`."""
+    scan = bookings.where(weeks.hold("booked_on")) if weeks else bookings
+    return with_outlet(listed_bookings(bookings, first_orders, weeks), merchants, scan)
+
+
 def mark(listed: DataFrame, segment: str) -> DataFrame:
     """One marker per customer, segment and week among `listed` bookings, however they repeat."""
     return (
@@ -41,7 +49,7 @@ def first_order_markers(
     segment: str = "brand",
 ) -> DataFrame:
     """The brand, or every tag, that won each customer whose first order fell in `weeks`."""
-    return mark(with_outlet(listed_bookings(bookings, first_orders, weeks), merchants), segment)
+    return mark(first_order_outlets(bookings, first_orders, merchants, weeks), segment)
 
 
 def with_markers(rows: DataFrame, markers: DataFrame, segment: str) -> DataFrame:
@@ -84,6 +92,14 @@ def complete_listings(supplied: DataFrame, derived: DataFrame) -> DataFrame:
     return supplied.join(fallback, "customer_id", "full").select("customer_id", code)
 
 
+def new_listings(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `offered` rows that add a customer to the `stored` list, or fill in a missing code."""
+    has_code = stored.select("customer_id", F.col("booking_code").isNotNull().alias("has_code"))
+    fills = ~F.col("has_code") & F.col("booking_code").isNotNull()
+    compared = offered.join(has_code, "customer_id", "left")
+    return compared.where(F.col("has_code").isNull() | fills).select(*LISTING)
+
+
 def listing_outcomes(completed: DataFrame, supplied: DataFrame) -> DataFrame:
     """Add whether a customer's code was 'kept', 'inserted' or 'filled', or is still 'empty'."""
     had_code = supplied.select("customer_id", F.col("booking_code").isNotNull().alias("had_code"))

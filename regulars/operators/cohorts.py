@@ -52,6 +52,7 @@ def entry_brand_value(
 ) -> DataFrame:
     """Per brand, what the customers it brought in during `weeks` ordered in the next days."""
     earliest = F.struct("booked_on", "booking_code", F.isnull("merchant_id"), "merchant_id")
+    listed = materialize(listed.select("customer_id", "booked_on", "booking_code", "merchant_id"))
     entries = materialize(
         with_outlet(listed, merchants)
         .groupBy("customer_id")
@@ -59,10 +60,12 @@ def entry_brand_value(
         .where(weeks.hold("entered_on") & F.col("entry").isNotNull())
     )
     reach = weeks.extended(after=follow_days // 7 + 1)
-    candidates = with_outlet(identified(orders).where(reach.hold("booked_on")), merchants)
+    candidates = identified(orders).where(reach.hold("booked_on"))
+    following = lookup(candidates, entries, ["customer_id"], "inner").where(
+        F.datediff("booked_on", "entered_on").between(1, follow_days)
+    )
     later = (
-        lookup(candidates, entries, ["customer_id"], "inner")
-        .where(F.datediff("booked_on", "entered_on").between(1, follow_days))
+        with_outlet(following, merchants, scan=candidates)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),

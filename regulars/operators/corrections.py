@@ -53,6 +53,14 @@ def affected(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(bookings, changed_codes(changes), ["booking_code"], "left_semi")
 
 
+def deciding_changes(new: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each code's latest `new` change, unless a later one is already `applied`."""
+    both = new.withColumn("is_new", F.lit(True)).unionByName(
+        affected(applied, new), allowMissingColumns=True
+    )
+    return latest(both, ["booking_code"], ["changed_at", "change_id"]).where("is_new")
+
+
 def replacements(changes: DataFrame) -> DataFrame:
     """Each changed booking as its latest change leaves it, loaded when that change was made."""
     return (
@@ -119,7 +127,7 @@ def restated_labels(
         return standing.otherwise(lapse_label(gap, rules)).alias(f"{view}_label")
 
     return (
-        branded(identified(both), merchants)
+        branded(identified(both), merchants, scan=bookings.where(is_order))
         .groupBy(*PAIR)
         .agg(label("published"), label("final"))
         .where(F.col("published_label") != F.col("final_label"))

@@ -5,21 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regulars.sources.files import scanned_bytes
+
 # A key with more than this share of the rows is hot, so at most 500 keys are ever collected.
 HOT_KEY_SHARE = 0.002
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join scanned `rows` to a stored `table` that has one row, or a few, for each key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    scan: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows` to a stored `table` that has one row, or a few, for each key.
 
     The table is broadcast if it is within the session's broadcast threshold. Otherwise both sides
-    are shuffled and the hot keys are salted, which costs one more pass over the keys of `rows`.
+    are shuffled and the hot keys are salted, which costs one more pass over the keys. If `rows`
+    come from a join, name the `scan` that they stem from, so that this pass does not repeat it.
     Filter `rows` first: Spark does not move later filters past the salt.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    hot = is_hot(rows, keys)
+    hot = is_hot(rows if scan is None else scan, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition spreads even identical rows, and is the same when a task is retried.
     salted = rows.withColumn("salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
@@ -28,6 +37,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def stream_lookup(stream: DataFrame, table: DataFrame, key: str, salts: int = 32) -> DataFrame:
+    """An inner `lookup` for a stream. Its hot keys cannot be known, so all keys are salted."""
+    if _fits_broadcast(table):
+        return stream.join(F.broadcast(table), key)
+    salted = stream.withColumn("salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copied, [key, "salt"]).drop("salt")
+
+
 def join_totals(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -55,4 +73,4 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return scanned_bytes(table) <= threshold

@@ -25,7 +25,10 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each non-null key's distinct values of `order`, with the one before as struct `previous`."""
+    """Each non-null key's distinct values of `order`, with the one before as struct `previous`.
+
+    `rows` are read three times, so store them first if they come from a join.
+    """
     rows = rows.select(key, *order)
     value = F.struct(*order)
     hot = is_hot(rows, [key])

@@ -48,15 +48,16 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("customer_id").isNotNull())
 
 
-def with_outlet(rows: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Add the outlet's `brand` and `tags`, which are null for an unknown outlet."""
-    return lookup(rows, merchants.select("merchant_id", "brand", "tags"), ["merchant_id"])
+def with_outlet(rows: DataFrame, merchants: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Add the outlet's `brand` and `tags`, which are null for an unknown outlet. See `lookup`."""
+    outlets = merchants.select("merchant_id", "brand", "tags")
+    return lookup(rows, outlets, ["merchant_id"], scan=scan)
 
 
-def branded(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+def branded(rows: DataFrame, merchants: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """The rows whose outlet has a brand, with that `brand`."""
     brands = merchants.where(F.col("brand").isNotNull()).select("merchant_id", "brand")
-    return lookup(rows, brands, ["merchant_id"], "inner")
+    return lookup(rows, brands, ["merchant_id"], "inner", scan)
 
 
 def pair_orders(

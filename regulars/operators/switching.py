@@ -12,7 +12,9 @@ from regulars.sources.scratch import materialize
 
 def steps(orders: DataFrame) -> DataFrame:
     """Each distinct order as a step `to_brand` from the customer's order before, if any."""
-    return with_previous(orders, "customer_id", ["booked_on", "booking_code", "brand"]).select(
+    order = ["booked_on", "booking_code", "brand"]
+    stored = materialize(orders.select("customer_id", *order))
+    return with_previous(stored, "customer_id", order).select(
         "customer_id",
         F.col("previous.brand").alias("from_brand"),
         F.col("brand").alias("to_brand"),

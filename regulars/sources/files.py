@@ -5,7 +5,7 @@ import posixpath
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN = (".", "_")
 
@@ -16,6 +16,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, which for a scan follows from that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -47,7 +52,7 @@ def any_child(spark: SparkSession, folder: str) -> str | None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new name that is not yet taken."""
+    """Give a file or folder a new name that is not yet taken."""
     system, destination = resolve(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(resolve(spark, source)[1], destination):
