@@ -36,9 +36,11 @@ def as_activity(orders: DataFrame) -> DataFrame:
     )
 
 
-def weekly_fact(orders: DataFrame, merchants: DataFrame) -> DataFrame:
+def weekly_fact(
+    orders: DataFrame, merchants: DataFrame, scan: DataFrame | None = None
+) -> DataFrame:
     """The weekly fact of `orders`. Guests and unknown outlets keep their rows, under nulls."""
-    return roll_up(with_outlet(orders, merchants), FACT_KEYS)
+    return roll_up(with_outlet(orders, merchants, scan), FACT_KEYS)
 
 
 def regroup(activity: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -59,19 +61,36 @@ def merge_facts(activity: DataFrame, *more: Column) -> DataFrame:
 def facts_per_load(orders: DataFrame, merchants: DataFrame) -> DataFrame:
     """The weekly fact of each calendar month of `loaded_at`, named by its first day, `load`."""
     monthly = with_outlet(orders, merchants).withColumn("load", _load_of("loaded_at"))
-    facts = roll_up(monthly, [*FACT_KEYS, "load"], F.max("loaded_at").alias("last_loaded_at"))
-    return facts.withColumn("loads", F.lit(1))
+    consumed = F.max("loaded_at").alias("last_loaded_at"), _checksum().alias("checksum")
+    return roll_up(monthly, [*FACT_KEYS, "load"], *consumed).withColumn("loads", F.lit(1))
+
+
+def altered_weeks(fact: DataFrame, merged_orders: DataFrame) -> DataFrame:
+    """Each `week` of `merged_orders` that the fact holds otherwise, and whether it has `grown`."""
+    now = merged_orders.groupBy("week").agg(F.count("*").alias("n"), _checksum().alias("sum"))
+    stored = fact.groupBy("week").agg(*summed("orders", "checksum"))
+    return (
+        now.join(stored, "week", "left")
+        .where(~(F.col("n").eqNullSafe(F.col("orders")) & (F.col("sum") == F.col("checksum"))))
+        .select("week", (F.col("n") > F.zeroifnull("orders")).alias("grown"))
+    )
+
+
+def merge_loads(facts: DataFrame, counted_twice: Column | int = 0) -> DataFrame:
+    """One fact from those of several loads."""
+    return merge_facts(
+        facts,
+        (F.sum("loads") - counted_twice).alias("loads"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        *summed("checksum"),
+    )
 
 
 def merge_load(stored_and_new: DataFrame) -> DataFrame:
     """A stored fact merged with that of one load. More rows of its last load are no new load."""
     load = _load_of("last_loaded_at")
     continued = (F.count("*") > 1) & (F.min(load) == F.max(load))
-    return merge_facts(
-        stored_and_new,
-        (F.sum("loads") - continued.cast("int")).alias("loads"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
+    return merge_loads(stored_and_new, continued.cast("int"))
 
 
 def in_weeks(activity: DataFrame, weeks: Weeks) -> DataFrame:
@@ -98,5 +117,10 @@ def trailing_history(
     return regroup(by_segment(history, segment), ["customer_id", segment])
 
 
+def _checksum() -> Column:
+    """Adds up alike however orders are grouped, so the fact records just which it has consumed."""
+    return F.sum(F.hash("customer_id", "merchant_id", "booked_on", "gmv_usd", "loaded_at"))
+
+
 def _load_of(moment: str) -> Column:
     return F.trunc(F.col(moment).cast("date"), "month")

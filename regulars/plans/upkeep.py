@@ -20,10 +20,12 @@ from regulars.sources.stored import (
     Partitions,
     StoredTable,
     add_by_week,
+    buckets_for,
     output_folder,
     partitions_of,
     store_by_key,
     store_by_week,
+    stored_buckets,
     with_bucket,
     with_week_partition,
 )
@@ -66,8 +68,8 @@ def bookings_merge_changes(
 ) -> DataFrame:
     """Merge inserts, corrections and deletions into the stored bookings, and return those.
 
-    Only weeks that a changed booking leaves or enters are rewritten. All changes are kept in a log,
-    so that an old one that arrives in a later run cannot undo a newer one.
+    Only weeks that a changed booking leaves or enters are rewritten. Applied changes are logged, so
+    that none is applied again and an old one that arrives in a later run cannot undo a newer one.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     changes = inputs.booking_changes
@@ -78,15 +80,22 @@ def bookings_merge_changes(
     original = as_stored(inputs.loaded_bookings, corrected=False)
     table = StoredTable(spark, f"{out}/bookings", original.schema)
     table.seed(lambda: original)
-    log = add_by_week(changes.distinct(), f"{out}/change_log", "changed_at", ["change_id"])
-    added = as_stored(corrections.replacements(corrections.affected(log, changes)), corrected=True)
+    dated = with_week_partition(changes, "changed_at")
+    log = StoredTable(spark, f"{out}/change_log", dated.schema)
+    logged = log.read(partitions_of(dated, "partition_date")) if log.partitions() else log.read()
+    new = materialize(dated.join(logged, "change_id", "left_anti").distinct())
 
     def rewrite() -> tuple[DataFrame, Partitions]:
-        removed = corrections.affected(table.read(), changes)
+        deciding = materialize(corrections.deciding_changes(new, log.read()))
+        added = as_stored(corrections.replacements(deciding), corrected=True)
+        removed = corrections.affected(table.read(), deciding)
         weeks = partitions_of(removed.unionByName(added), "partition_date")
-        return corrections.unchanged(table.read(weeks), changes).unionByName(added), weeks
+        return corrections.unchanged(table.read(weeks), deciding).unionByName(added), weeks
 
-    table.merge(rewrite)
+    table.finish_pending()
+    if not new.isEmpty():
+        table.merge(rewrite)
+        log.add_missing(new, ["change_id"])
     return table.read().drop("partition_date")
 
 
@@ -99,47 +108,71 @@ def derive_first_orders(
     """
     orders = select_orders(Inputs(spark, data_dir).bookings, scope)
     path = f"{output_folder(spark, out_dir)}/first_orders.parquet"
-    return store_by_key(acquisition.first_and_last_orders(orders), path, "customer_id")
+    buckets = buckets_for(orders.select("customer_id"))
+    return store_by_key(acquisition.first_and_last_orders(orders), path, "customer_id", buckets)
 
 
 def first_orders_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, scope: Scope = ALL_CITIES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    scope: Scope = ALL_CITIES,
+    buckets: int = 0,
 ) -> DataFrame:
-    """Complete the stored first-order list from bookings, never overwriting a known first order."""
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    """Complete the stored first-order list from bookings, never overwriting a known first order.
+
+    A new table gets `buckets` partitions, by default as many as suit its size. Only those in which
+    a row changes are rewritten.
+    """
+    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/first_orders"
     supplied = acquisition.one_listing_each(inputs.first_orders)
     derived = acquisition.first_and_last_orders(select_orders(inputs.bookings, scope))
-    target = with_bucket(supplied, "customer_id")
-    table = StoredTable(spark, f"{out}/first_orders", target.schema, "bucket")
+    buckets = stored_buckets(inputs.first_orders, path, buckets)
+    target = with_bucket(supplied, "customer_id", buckets)
+    table = StoredTable(spark, path, target.schema, "bucket")
     table.seed(lambda: target)
 
     def rewrite() -> tuple[DataFrame, Partitions]:
-        known = table.read().where(F.col("booking_code").isNotNull())
         offered = acquisition.complete_listings(supplied, derived)
-        missing = offered.join(known, "customer_id", "left_anti")
-        missing = materialize(with_bucket(missing, "customer_id"))
-        buckets = partitions_of(missing, "bucket")
-        merged = acquisition.one_listing_each(table.read(buckets).unionByName(missing))
-        return with_bucket(merged, "customer_id"), buckets
+        news = acquisition.new_listings(offered, table.read())
+        news = materialize(with_bucket(news, "customer_id", buckets))
+        touched = partitions_of(news, "bucket")
+        merged = acquisition.one_listing_each(table.read(touched).unionByName(news))
+        return with_bucket(merged, "customer_id", buckets), touched
 
     table.merge(rewrite)
     return acquisition.listing_outcomes(table.read().drop("bucket"), supplied)
 
 
-def merchants_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merchants_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 0
+) -> DataFrame:
     """Apply renames, new cuisine lists and new outlets to the stored merchants.
 
-    Each row remembers its edit, so a backdated edit in a later run does not replace a newer one.
+    Each row remembers its edit, so a backdated edit in a later run does not replace a newer one. A
+    new table gets `buckets` partitions, by default as many as suit its size. Only those in which a
+    row changes are rewritten.
     """
-    inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
-    edits = with_bucket(inputs.merchant_edits, "merchant_id")
-    unedited = with_bucket(inputs.merchants, "merchant_id").withColumns(
+    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/merchants"
+    inputs.require("merchant_edits")
+    merchants.require_unique(inputs.merchants)
+    buckets = stored_buckets(inputs.merchants, path, buckets)
+    unedited = with_bucket(inputs.merchants, "merchant_id", buckets).withColumns(
         {"edit_id": F.lit(None).cast("bigint"), "effective_on": F.lit(None).cast("date")}
     )
-    merchants.require_unique(unedited)
-    table = StoredTable(spark, f"{out}/merchants", unedited.schema, "bucket")
+    table = StoredTable(spark, path, unedited.schema, "bucket")
     table.seed(lambda: unedited)
-    table.fold(edits, lambda rows: latest(rows, ["merchant_id"], ["effective_on", "edit_id"]))
+    table.finish_pending()
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest(rows, ["merchant_id"], ["effective_on", "edit_id"])
+
+    version = F.struct("effective_on", "edit_id")
+    stored = table.read().select("merchant_id", version.alias("stored"))
+    edits = newest(inputs.merchant_edits).join(stored, "merchant_id", "left")
+    news = edits.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
+    table.fold(materialize(with_bucket(news, "merchant_id", buckets)), newest)
     current = table.read().select("merchant_id", *merchants.ATTRIBUTES, "effective_on")
     merchants.require_unique(current)
     return merchants.edit_outcomes(current, inputs.merchants)
@@ -147,9 +180,9 @@ def merchants_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def merchant_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of each outlet's brand and cuisines, with the days on which it held."""
-    inputs = Inputs(spark, data_dir)
+    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, out_dir)}/merchant_history"
     rows = merchants.versions(inputs.merchants, inputs.merchant_edits)
-    return store_by_key(rows, f"{output_folder(spark, out_dir)}/merchant_history", "merchant_id")
+    return store_by_key(rows, path, "merchant_id", buckets_for(inputs.merchants))
 
 
 def weekly_activity_late_merge(
@@ -160,6 +193,10 @@ def weekly_activity_late_merge(
     A run takes the rows loaded after the last one in the fact, and merges them by calendar month of
     `loaded_at`, oldest first. A load rewrites only the weeks that it has orders in, and `loads`
     counts the loads that fed a row.
+
+    Rows with earlier stamps are only held against the fact's checksums. A week that has gained some
+    is folded anew. One that has lost or changed some is refused with a ValueError, unless all of
+    them are gone, as when they have been archived.
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     orders = select_orders(inputs.loaded_bookings, scope)
@@ -167,7 +204,9 @@ def weekly_activity_late_merge(
     claim(spark, fact.path, scope)
     fact.finish_pending()
     if merged_through := fact.read().agg(F.max("last_loaded_at").cast("string")).first()[0]:
-        orders = orders.where(F.col("loaded_at") > F.lit(merged_through).cast("timestamp_ntz"))
+        is_new = F.col("loaded_at") > F.lit(merged_through).cast("timestamp_ntz")
+        _refold_grown_weeks(fact, orders.where(~is_new), inputs.merchants)
+        orders = orders.where(is_new)
 
     # One pass rolls up all waiting loads; each merge then reads only its own.
     rolled_up = activity.facts_per_load(orders, inputs.merchants)
@@ -175,7 +214,7 @@ def weekly_activity_late_merge(
     waiting.replace(rolled_up)
     for load in sorted(waiting.partitions()):
         fact.fold(waiting.read([load]).drop("load"), activity.merge_load)
-    return fact.read().drop("last_loaded_at")
+    return fact.read().drop("last_loaded_at", "checksum")
 
 
 def stale_report_weeks(spark: SparkSession, data_dir: str, *, rules: Rules = RULES) -> DataFrame:
@@ -203,3 +242,12 @@ def fx_rate_repair(spark: SparkSession, data_dir: str, *, max_age_days: int = 7)
     """Value the bookings that lack an exchange rate at the latest published one."""
     inputs = Inputs(spark, data_dir)
     return fx.repair_rates(inputs.bookings, inputs.cities, inputs.fx_rates, max_age_days)
+
+
+def _refold_grown_weeks(fact: StoredTable, merged_orders: DataFrame, outlets: DataFrame) -> None:
+    grown = dict(activity.altered_weeks(fact.read(), merged_orders).collect())
+    if changed := sorted(str(week) for week in grown if not grown[week]):
+        raise ValueError(f"orders already merged into {fact.path} have changed in weeks {changed}")
+    if grown:
+        loads = activity.facts_per_load(merged_orders.where(F.col("week").isin(*grown)), outlets)
+        fact.merge(lambda: (activity.merge_loads(loads), set(map(str, grown))))

@@ -11,11 +11,15 @@ CATALOG_PREFIX = "catalog:"
 
 
 class Inputs:
-    """The tables in a folder, as `<name>.parquet`, or in a database, as `catalog:<database>`."""
+    """The tables in a folder, as `<name>.parquet`, or in a database, as `catalog:<database>`.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Amounts are read as doubles, unless they are decimals and `keep_decimals` is set.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, keep_decimals: bool = False):
         self.spark = spark
         self.location = str(location)
+        self.keep_decimals = keep_decimals
 
     def require(self, *tables: str) -> None:
         """Open `tables` now, so that a faulty one stops a job before it has written anything."""
@@ -71,4 +75,4 @@ class Inputs:
             rows = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
         else:
             rows = self.spark.read.parquet(self.path(name))
-        return schemas.conform(rows, schema, name)
+        return schemas.conform(rows, schema, name, self.keep_decimals)

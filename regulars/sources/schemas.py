@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 WHOLE = T.LongType()
 AMOUNT = T.DoubleType()
+# Dollars that are summed from decimal amounts and rates.
+EXACT_AMOUNT = T.DecimalType(38, 12)
 DAY = T.DateType()
 MOMENT = T.TimestampNTZType()
 
@@ -69,7 +71,7 @@ WEEKLY_ACTIVITY = T.StructType(
     )
 )
 LOADED_ACTIVITY = T.StructType(
-    WEEKLY_ACTIVITY.fields + _columns(loads=WHOLE, last_loaded_at=MOMENT)
+    WEEKLY_ACTIVITY.fields + _columns(loads=WHOLE, last_loaded_at=MOMENT, checksum=WHOLE)
 )
 
 
@@ -86,7 +88,21 @@ class SchemaError(ValueError):
     """A table lacks a required column, or holds it with an unusable type."""
 
 
-def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+def with_amounts(schema: T.StructType, amount: T.DataType) -> T.StructType:
+    """The same layout with another type for its amounts."""
+    types = {field.name: amount if field.dataType == AMOUNT else field.dataType for field in schema}
+    return T.StructType(_columns(**types))
+
+
+def as_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of `schema`, cast to its types."""
+    casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+    return rows.selectExpr(*casts)
+
+
+def conform(
+    rows: DataFrame, schema: T.StructType, table: str, keep_decimals: bool = False
+) -> DataFrame:
     """The columns of `schema` with its types. Raises one SchemaError that names every fault."""
     found = {field.name: field.dataType for field in rows.schema}
     faults = []
@@ -98,6 +114,7 @@ def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
             faults.append(f"{field.name} is {found[field.name].simpleString()}, not {wanted}")
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
-    return rows.selectExpr(
-        *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-    )
+    types = {field.name: field.dataType for field in schema}
+    if keep_decimals:
+        types |= {name: found[name] for name in types if isinstance(found[name], T.DecimalType)}
+    return as_declared(rows, T.StructType(_columns(**types)))

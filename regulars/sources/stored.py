@@ -3,22 +3,24 @@
 Any Parquet reader can open them. Each table has one writer at a time.
 """
 
+import dataclasses
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regulars.functions.weeks import week_of
-from regulars.sources import files, scratch
+from regulars.sources import files, schemas, scratch
 
 log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-BUCKETS = 8
+# A keyed table gets a bucket for this much of its source, and never fewer than FEWEST_BUCKETS.
+BUCKET_BYTES = 256 << 20
+FEWEST_BUCKETS = 8
 
 Partitions = set[str]
 
@@ -33,9 +35,27 @@ def with_week_partition(rows: DataFrame, day: str = "week") -> DataFrame:
     return rows.withColumn("partition_date", week_of(F.col(day).cast("date")))
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Add `bucket`, the partition of a row in a table that has a key but no date."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+
+
+def buckets_for(source: DataFrame) -> int:
+    """How many buckets suit a table of about the size of a scanned `source`."""
+    return max(FEWEST_BUCKETS, files.scanned_bytes(source) // BUCKET_BYTES)
+
+
+def stored_buckets(source: DataFrame, path: str, wanted: int = 0) -> int:
+    """The table's number of buckets, which is set when it is made: as `wanted`, or else by size."""
+    spark, note = source.sparkSession, f"{path}/_layout"
+    if not files.exists(spark, note):
+        # A table from before the number was stored has the fewest.
+        count = FEWEST_BUCKETS if files.children(spark, path) else wanted or buckets_for(source)
+        files.write_note(spark, note, {"buckets": count})
+    count = files.read_note(spark, note)["buckets"]
+    if wanted not in (0, count):
+        raise ValueError(f"{path} has {count} buckets, not {wanted}")
+    return count
 
 
 def partitions_of(rows: DataFrame, column: str) -> Partitions:
@@ -44,7 +64,7 @@ def partitions_of(rows: DataFrame, column: str) -> Partitions:
     return _partition_names(name for (name,) in names.collect())
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder partitioned by one date or integer column of `schema`.
 
@@ -98,15 +118,16 @@ class StoredTable:
         writer = self._balanced(rows).write.options(**attempt)
         writer.partitionBy(self.partition_by).parquet(self.path, mode="append")
 
-    def seed(self, rows: Callable[[], DataFrame]) -> None:
-        """Give a table that does not exist yet its starting rows, or finish doing so."""
+    def seed(self, rows: Callable[[], DataFrame]) -> bool:
+        """Give a new table its starting rows, or finish doing so. False if it had them already."""
         started = f"{self.path}/_seeding"
         if not files.exists(self.spark, started):
             if self.partitions() or files.exists(self.spark, f"{self.path}/_applied"):
-                return
+                return False
             files.write_note(self.spark, started, {})
         self.replace(rows())
         files.move(self.spark, started, f"{self.path}/_applied/seed")
+        return True
 
     def merge(
         self, rewrite: Callable[[], tuple[DataFrame, Partitions]], change: str | None = None
@@ -114,9 +135,10 @@ class StoredTable:
         """Replace partitions by rows that were computed from this very table.
 
         `rewrite` returns the new rows and the partitions they replace. Those rows cannot be
-        computed again once the table is half overwritten, so they are first saved beside it, and
-        the next merge finishes any copy that was cut short. A named `change` takes effect once,
-        however often it is merged. Returns the partitions that the change replaced.
+        computed again once the table is half overwritten, so they are written beside it, once, and
+        then renamed into place; the next merge finishes a swap that was cut short. The replaced
+        partitions stay in `_replaced`, for the table's owner to keep or clear. A named `change`
+        takes effect once, however often it is merged. Returns the partitions that it replaced.
         """
         change = change or uuid.uuid4().hex
         self.finish_pending()
@@ -125,18 +147,26 @@ class StoredTable:
             return set(applied["partitions"])
 
         rows, partitions = rewrite()
-        staged = scratch.OwnFolder(self.spark, f"{self.path}/_staged")
-        self._balanced(rows, partitions).write.partitionBy(self.partition_by).parquet(staged.path)
-        note = {"rows": staged.path.removeprefix(self.path), "partitions": sorted(partitions)}
-        files.write_note(self.spark, f"{self.path}/_pending/{change}", note)
-        self._publish(change)
-        staged.remove()
+        if partitions:
+            staged = dataclasses.replace(self, path=f"{self.path}/_staged/{uuid.uuid4().hex}")
+            writer = self._balanced(rows, partitions).write.partitionBy(self.partition_by)
+            writer.parquet(staged.path)
+            note = {
+                "rows": staged.path.removeprefix(self.path),
+                "partitions": sorted(partitions),
+                "filled": sorted(staged.partitions()),
+            }
+            files.write_note(self.spark, f"{self.path}/_pending/{change}", note)
+            self._publish(change)
         return partitions
 
     def fold(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None
     ) -> Partitions:
-        """Merge `rows` into the partitions they fall in; `combine` reduces old and new together."""
+        """Merge `rows` into the partitions they fall in; `combine` reduces old and new together.
+
+        `rows` should be stored already, as their partitions are looked up before they are merged.
+        """
 
         def rewrite() -> tuple[DataFrame, Partitions]:
             touched = partitions_of(rows, self.partition_by)
@@ -144,18 +174,22 @@ class StoredTable:
 
         return self.merge(rewrite, change)
 
-    def swapping(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Partitions]:
-        """The rewrite, for `merge`, that puts `rows` in place of all stored rows with their keys.
+    def swap(self, rows: DataFrame, keys: Sequence[str], change: str | None = None) -> Partitions:
+        """Merge `rows` in place of all stored rows with their keys.
 
-        The array `was_in` of `rows` names the partitions that hold those stored rows.
+        The array `was_in` of `rows` names the partitions that may hold those. No other is read.
         """
-        both = F.explode(F.array_append("was_in", F.col(self.partition_by))).alias("touched")
-        touched = partitions_of(rows.select(both), "touched")
-        others = self.read(touched).join(rows, list(keys), "left_anti")
-        return others.unionByName(rows.drop("was_in")), touched
+
+        def rewrite() -> tuple[DataFrame, Partitions]:
+            both = F.explode(F.array_append("was_in", F.col(self.partition_by))).alias("touched")
+            touched = partitions_of(rows.select(both), "touched")
+            others = self.read(touched).join(rows, list(keys), "left_anti")
+            return others.unionByName(rows.select(others.columns)), touched
+
+        return self.merge(rewrite, change)
 
     def finish_pending(self) -> None:
-        """Complete a merge that was stopped while it overwrote the table, if there is one."""
+        """Complete a merge that was stopped while it swapped partitions, if there is one."""
         for change in files.children(self.spark, f"{self.path}/_pending"):
             log.warning("%s: finishing the interrupted merge %s", self.path, change)
             self._publish(change)
@@ -163,9 +197,15 @@ class StoredTable:
     def _publish(self, change: str) -> None:
         pending = f"{self.path}/_pending/{change}"
         note = files.read_note(self.spark, pending)
-        stale = self.partitions() & set(note["partitions"])
-        staged = self.path + note["rows"]
-        self._overwrite(self._open(staged, [staged]), stale)
+        staged = dataclasses.replace(self, path=self.path + note["rows"])
+        replaced = dataclasses.replace(self, path=f"{self.path}/_replaced/{change}")
+        waiting, emptied = staged.partitions(), set(note["partitions"]) - set(note["filled"])
+        log.info("%s: swapping in %d partitions", self.path, len(waiting))
+        for name in sorted(waiting | emptied):
+            if files.exists(self.spark, self._folder(name)):
+                files.move(self.spark, self._folder(name), replaced._folder(name))
+            if name in waiting:
+                files.move(self.spark, staged._folder(name), self._folder(name))
         files.move(self.spark, pending, f"{self.path}/_applied/{change}")
 
     def _overwrite(self, rows: DataFrame, stale: Partitions) -> None:
@@ -181,7 +221,7 @@ class StoredTable:
                 rows.drop(self.partition_by).limit(0).write.parquet(folder, mode="overwrite")
 
     def _balanced(self, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
-        rows = rows.select(self.schema.names)
+        rows = schemas.as_declared(rows, self.schema)
         several = partitions is None or len(partitions) > 1
         return rows.hint("rebalance", self.partition_by) if self.rebalance and several else rows
 
@@ -222,9 +262,9 @@ def add_by_week(rows: DataFrame, path: str, day: str, keys: Sequence[str]) -> Da
     return table.read().drop("partition_date")
 
 
-def store_by_key(rows: DataFrame, path: str, key: str) -> DataFrame:
+def store_by_key(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Replace all rows of the table at `path`. Returns them as stored."""
-    bucketed = with_bucket(rows, key)
+    bucketed = with_bucket(rows, key, buckets)
     table = StoredTable(rows.sparkSession, path, bucketed.schema, "bucket")
     table.replace(bucketed)
     return table.read().select(rows.columns)

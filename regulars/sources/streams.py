@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from regulars.sources import files
@@ -15,34 +16,37 @@ ANY_FILE_AGE = "36500d"
 
 
 def open_stream(
-    inputs: Inputs, name: str, schema: StructType, state_dir: str, batches: int
+    inputs: Inputs, name: str, schema: StructType, state_dir: str, batches: int, batch_bytes: int
 ) -> DataFrame:
-    """Stream a table with its declared schema, taking what it holds now in about `batches` batches.
+    """Stream a table with its declared schema, so that a first run takes about `batches` batches.
 
-    A folder is read in place, so its files must have the declared types; those that land later are
-    picked up by later runs. A table in one file would be one batch, so it is replayed from pieces
-    that are kept in `state_dir`.
+    A folder is read in place, at most `batch_bytes` at a time, and its files must have the declared
+    types; those that land later are picked up by later runs. A table in one file would be one
+    batch, so it is replayed from pieces that are kept in `state_dir`, and must not change.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
     spark, folder = inputs.spark, inputs.path(name)
     rows = inputs.read(name, schema)
-    if not files.is_folder(spark, folder):
-        folder = _cut_once(rows, f"{state_dir}/replay/{name}", batches * FILES_PER_REPLAYED_BATCH)
-    waiting = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    per_batch = max(1, math.ceil(waiting / batches))
-    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.schema(schema).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    if files.is_folder(spark, folder):
+        per_batch = min(files.scanned_bytes(spark.read.parquet(folder)) // batches + 1, batch_bytes)
+        return reader.option("maxBytesPerTrigger", per_batch).parquet(folder)
+    pieces = _cut_once(rows, f"{state_dir}/replay/{name}", batches * FILES_PER_REPLAYED_BATCH)
+    return reader.option("maxFilesPerTrigger", FILES_PER_REPLAYED_BATCH).parquet(pieces)
 
 
 def _cut_once(rows: DataFrame, parent: str, pieces: int) -> str:
     """The folder with the pieces. A restart must find the same files, or rows would double."""
-    spark, done, count = rows.sparkSession, f"{parent}/_complete", rows.count()
+    spark, done = rows.sparkSession, f"{parent}/_complete"
+    # The JSON text tells a null in one column from a null in the next, which the hash would not.
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    count, checksum = rows.agg(F.count("*"), F.sum(hashes).cast("string")).first()
     if not files.exists(spark, done):
         folder = OwnFolder(spark, parent).path
         rows.write.option("maxRecordsPerFile", math.ceil(count / pieces)).parquet(folder)
-        files.write_note(spark, done, {"folder": folder.removeprefix(parent), "rows": count})
+        files.write_note(spark, done, {"folder": folder.removeprefix(parent), "checksum": checksum})
     cut = files.read_note(spark, done)
-    if cut["rows"] != count:
+    if cut["checksum"] != checksum:
         raise ValueError(f"the file replayed from {parent} has changed; land new rows in a folder")
     return parent + cut["folder"]

@@ -1,23 +1,23 @@
-"""A sink that reduces a stream of JSON messages to one record per booking."""
+"""Sinks that reduce a stream of JSON messages to one record per booking, and keep the bad ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from regulars.functions.weeks import week_of
 from regulars.operators import feed
 from regulars.sources.scratch import materialize
-from regulars.sources.stored import Partitions, weekly_table, with_week_partition
-from regulars.streaming.log import BatchLog
+from regulars.sources.stored import StoredTable, weekly_table, with_week_partition
 
 
 class FeedRecords:
     """The current record of each booking, however late or often its messages come.
 
     A record lies in the week of its first message. New bookings therefore land in recent weeks, and
-    an old week is rewritten only when one of its bookings is sent again.
+    an old week is read and rewritten only when one of its bookings is sent again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.quarantine = BatchLog(f"{folder}/quarantine")
         self.records = weekly_table(
             spark,
             f"{folder}/records",
@@ -26,22 +26,33 @@ class FeedRecords:
         )
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return stream
+        records = feed.as_records(feed.parse_messages(stream, ["booking_code", "state"]))
+        weeks = F.collect_set(week_of(F.col("received_at").cast("date")))
+        return feed.merge_records(records, weeks.alias("was_in"))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        messages = feed.parse_messages(batch, ["booking_code", "state"])
-        messages = materialize(feed.without_accepted_payloads(messages))
-        unusable = messages.where(~feed.is_accepted()).select(*batch.columns, "outcome")
-        self.quarantine.add(unusable, batch_id)
-        self.records.merge(lambda: self._upsert(feed.as_records(messages)), f"batch-{batch_id}")
+        records = materialize(with_week_partition(batch, "first_received_at"))
+        self.records.swap(records, ["booking_code"], f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
         return self.records.read().drop("partition_date")
 
-    def _upsert(self, records: DataFrame) -> tuple[DataFrame, Partitions]:
-        codes = records.select("booking_code").distinct()
-        old = self.records.read().join(codes, "booking_code", "left_semi")
-        both = old.unionByName(records, allowMissingColumns=True)
-        was_in = F.array_compact(F.array(F.min("partition_date"))).alias("was_in")
-        new = with_week_partition(feed.merge_records(both, was_in), "first_received_at")
-        return self.records.swapping(materialize(new), ["booking_code"])
+
+class Quarantine:
+    """The unusable messages, in a partition per batch, which a repeated batch simply replaces."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        columns = "message_id bigint, received_at timestamp_ntz, payload string, outcome string"
+        schema = StructType.fromDDL(f"{columns}, batch_id bigint")
+        self.messages = StoredTable(spark, f"{folder}/quarantine", schema, "batch_id")
+
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        # The generator keeps the filter above the parsing, which it would else repeat many times.
+        parsed = feed.parse_messages(stream, ["booking_code"])
+        return parsed.select(F.inline(F.array(F.struct("*")))).where(~feed.is_accepted())
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        self.messages.replace(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+
+    def read(self) -> DataFrame:
+        return self.messages.read()

@@ -15,12 +15,14 @@ from regulars.sources.inputs import Inputs
 from regulars.sources.progress import claim
 from regulars.sources.stored import output_folder
 from regulars.sources.streams import open_stream
-from regulars.streaming.feed import FeedRecords
+from regulars.streaming.feed import FeedRecords, Quarantine
 from regulars.streaming.lifecycle import BrandLifecycle, ChurnAlerts, FirstOrderMarkers
 from regulars.streaming.runner import Sink, drain
 from regulars.streaming.sales import CorrectedSales, TrailingTagSales, WeeklyActivity
 
 BATCHES = 3
+# The session setting for the most bytes of input files in one batch, and its default.
+BATCH_BYTES = "spark.regulars.streaming.maxBytesPerTrigger", str(64 << 30)
 
 
 class _Run:
@@ -34,7 +36,8 @@ class _Run:
         claim(spark, self.folder, *settings)
 
     def stream(self, table: str, schema: StructType, batches: int) -> DataFrame:
-        return open_stream(self.inputs, table, schema, self.folder, batches)
+        batch_bytes = int(self.inputs.spark.conf.get(*BATCH_BYTES))
+        return open_stream(self.inputs, table, schema, self.folder, batches, batch_bytes)
 
     def bookings(self, batches: int) -> DataFrame:
         return self.stream("bookings", schemas.BOOKINGS, batches)
@@ -77,6 +80,7 @@ def stream_feed_dedup(
     """Keep one current record per booking from JSON messages that repeat and overtake others."""
     run = _Run(spark, data_dir, out_dir, "stream_feed_dedup")
     messages = run.stream("booking_feed", schemas.BOOKING_FEED, batches)
+    drain(messages, Quarantine(spark, run.folder), f"{run.folder}/quarantine_checkpoint")
     return run.drain(messages, FeedRecords(spark, run.folder))
 
 

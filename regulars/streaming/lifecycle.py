@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.weeks import week_of
-from regulars.operators.acquisition import LISTING, first_order_markers, listed_bookings, mark
+from regulars.operators.acquisition import LISTING, first_order_markers, mark
+from regulars.operators.joins import stream_lookup
 from regulars.operators.labels import BUYER_LABELS, label_order_weeks
 from regulars.operators.orders import PAIR, branded, identified, select_orders, with_outlet
 from regulars.operators.scorecards import label_scorecard
@@ -16,7 +17,6 @@ from regulars.settings import Rules, Scope
 from regulars.sources import files
 from regulars.sources.scratch import materialize
 from regulars.sources.stored import Partitions, weekly_table, with_week_partition
-from regulars.streaming.log import BatchLog
 
 
 class BrandLifecycle:
@@ -69,13 +69,14 @@ class BrandLifecycle:
 
 
 class FirstOrderMarkers:
-    """Markers from two streams, of bookings and of listings, either of which may lag any time."""
+    """Markers from two streams, of bookings and of listings, either of which may lag any time.
+
+    The state holds, for each customer and code, whether it is listed and where it was booked.
+    """
 
     def __init__(self, folder: str, merchants: DataFrame):
         spark = merchants.sparkSession
         self.merchants = merchants
-        self.bookings = BatchLog(f"{folder}/bookings")
-        self.listings = BatchLog(f"{folder}/listings")
         self.markers = weekly_table(
             spark, f"{folder}/markers", "customer_id bigint, brand string, week date, is_first int"
         )
@@ -88,15 +89,16 @@ class FirstOrderMarkers:
         return booked.unionByName(listed, allowMissingColumns=True)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=LISTING)
+        booking = F.when(F.col("booked_on").isNotNull(), F.struct("merchant_id", "booked_on"))
+        return (
+            stream.dropna(subset=LISTING)
+            .groupBy(*LISTING)
+            .agg(F.max("is_listing").alias("is_listed"), F.collect_set(booking).alias("bookings"))
+        )
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        bookings = self.bookings.add(batch.dropna(subset="booked_on").drop("is_listing"), batch_id)
-        listings = self.listings.add(batch.where("is_listing").select(*LISTING), batch_id)
-        met = listed_bookings(bookings.read([batch_id]), listings.read()).unionByName(
-            listed_bookings(bookings.read(range(batch_id)), listings.read([batch_id]))
-        )
-        markers = mark(with_outlet(materialize(met.distinct()), self.merchants), "brand")
+        met = materialize(batch.where("is_listed").select("customer_id", F.inline("bookings")))
+        markers = materialize(mark(with_outlet(met, self.merchants), "brand"))
         self.markers.add_missing(with_week_partition(markers), [*PAIR, "week"])
 
     def read(self) -> DataFrame:
@@ -106,9 +108,10 @@ class FirstOrderMarkers:
 class ChurnAlerts:
     """An alert for every silence of a pair that has outlasted `active_days` by the stream's clock.
 
-    The state is each pair's spells of ordering, and an alert is the end of a spell. A late booking
-    extends or joins spells, which withdraws the alerts that it disproves. The clock is the latest
-    order day, but never after `run_date`, so that one misdated booking cannot alert everybody.
+    The state is each pair's days of ordering, which the calendar bounds. They form spells, and an
+    alert is the end of a spell. A late booking extends or joins spells, which withdraws the alerts
+    that it disproves. The clock is the latest order day, but never after `run_date`, so that one
+    misdated booking cannot alert everybody.
     """
 
     def __init__(
@@ -127,10 +130,14 @@ class ChurnAlerts:
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         orders = identified(select_orders(stream, self.scope))
-        return orders.select("customer_id", "merchant_id", "booked_on")
+        orders = orders.select("customer_id", "merchant_id", "booked_on")
+        brands = self.merchants.select("merchant_id", "brand").dropna()
+        days = F.collect_set("booked_on").alias("days")
+        return stream_lookup(orders, brands, "merchant_id").groupBy(*PAIR).agg(days)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        self.publish(self.spells.merge(lambda: self._extend_spells(batch), f"batch-{batch_id}"))
+        spells = materialize(self._spells(batch))
+        self.publish(self.spells.swap(spells, PAIR, f"batch-{batch_id}"))
 
     def publish(self, restated: Iterable[str] = ()) -> None:
         """Store the alerts of the `restated` weeks and of those that the clock has moved over."""
@@ -157,22 +164,13 @@ class ChurnAlerts:
     def read(self) -> DataFrame:
         return self.alerts.read().drop("partition_date")
 
-    def _extend_spells(self, batch: DataFrame) -> tuple[DataFrame, Partitions]:
-        day = F.col("booked_on")
-        days = materialize(
-            branded(batch, self.merchants)
-            .select(*PAIR, day.alias("started_on"), day.alias("ended_on"))
-            .distinct()
-        )
-        old = self.spells.read().join(days, list(PAIR), "left_semi")
+    def _spells(self, pairs: DataFrame) -> DataFrame:
+        days = pairs.select(*PAIR, F.explode("days").alias("started_on"))
+        spans = days.withColumn("ended_on", F.col("started_on"))
+        was_in = F.collect_set(week_of("ended_on")).alias("was_in")
         following = F.lead("started_on").over(Window.partitionBy(*PAIR).orderBy("started_on"))
-        spans = old.unionByName(days, allowMissingColumns=True)
-        new = materialize(
-            join_spells(spans, self.active_days, F.collect_set("partition_date").alias("was_in"))
-            .select(*days.columns, following.alias("returned_on"), "was_in")
-            .transform(with_week_partition, "ended_on")
-        )
-        return self.spells.swapping(new, PAIR)
+        spells = join_spells(spans, self.active_days, was_in).withColumn("returned_on", following)
+        return with_week_partition(spells, "ended_on")
 
 
 def _day(week: str) -> int:

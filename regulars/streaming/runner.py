@@ -1,27 +1,44 @@
 """Feeds a stream to a sink.
 
-No booking is ever too late, so there is no watermark to bound a state store. Sinks keep their state
-in stored tables instead, where a batch rewrites only the weeks that it touches.
+No booking is ever too late, so there is no watermark. A sink that must find earlier rows by key
+aggregates the stream by that key: Spark keeps the aggregates on disk in RocksDB and hands over only
+those that a batch changes. Results lie in stored tables, of which a batch reads and rewrites only
+the weeks that it touches.
 """
 
 import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from regulars.sources import scratch
 
 log = logging.getLogger(__name__)
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 class Sink(Protocol):
     """Stored tables that follow a stream."""
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        """The rows and columns that matter. Filters reach the files only from outside a batch."""
+        """The rows and columns that matter, or their aggregates by key."""
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch. After a stop the last one comes again, and must not count twice."""
+        """Take in a batch. After a stop the last one comes again, and must not count twice.
+
+        A batch of aggregates must be computed exactly once and whole, which saves Spark's state.
+        """
 
     def read(self) -> DataFrame:
         """The result of all batches so far."""
@@ -35,10 +52,25 @@ def drain(stream: DataFrame, sink: Sink, checkpoint_dir: str) -> DataFrame:
         with scratch.scope():
             sink.add(batch, batch_id)
 
-    writer = sink.narrow(stream).writeStream.foreachBatch(add).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", checkpoint_dir).start()
+    writer = sink.narrow(stream).writeStream.outputMode("update").foreachBatch(add)
+    with _state_on_disk(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint_dir)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return sink.read()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts. Those that the user has set stay."""
+    with _starting:
+        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,15 +1,25 @@
 """Sinks that keep weekly totals current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from regulars.functions.weeks import week_of
 from regulars.operators import corrections
 from regulars.operators.activity import merge_facts, weekly_fact
 from regulars.operators.orders import MEASURES, order_totals, select_orders, summed, with_outlet
 from regulars.operators.sales import trailing_tag_sales
 from regulars.settings import Scope
 from regulars.sources import schemas
-from regulars.sources.stored import StoredTable, partitions_of, weekly_table, with_week_partition
-from regulars.streaming.log import BatchLog
+from regulars.sources.scratch import materialize
+from regulars.sources.stored import (
+    StoredTable,
+    partitions_of,
+    stored_buckets,
+    weekly_table,
+    with_bucket,
+    with_week_partition,
+)
 
 _ORDER = ("merchant_id", "booked_on", "week", "gmv_usd", "promo_usd")
 _TOTALS = "orders bigint, gmv_usd double, promo_usd double"
@@ -26,7 +36,7 @@ class WeeklyActivity:
         return select_orders(stream, self.scope).select("customer_id", "city_name", *_ORDER)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        rows = weekly_fact(batch, self.merchants)
+        rows = materialize(weekly_fact(batch, self.merchants))
         self.fact.fold(rows, merge_facts, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
@@ -46,7 +56,7 @@ class TrailingTagSales:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         rows = trailing_tag_sales(batch, self.merchants, self.window_weeks)
-        rows = with_week_partition(rows, "report_week")
+        rows = materialize(with_week_partition(rows, "report_week"))
         self.totals.fold(rows, self._add_up, f"batch-{batch_id}")
 
     def read(self) -> DataFrame:
@@ -60,38 +70,57 @@ class TrailingTagSales:
 class CorrectedSales:
     """Weekly brand sales under a stream of changes to stored bookings.
 
-    The starting orders are stored once, by week, and every change is logged. A batch recomputes the
-    weeks that any version of its bookings has been in. Subtracting old amounts would be no
-    cheaper, as they must be found first, and could never take back a NaN or an infinity.
+    The starting orders are stored once, by week, with an index of each code's weeks that is laid
+    out by code. The state is each code's latest change. `overrides` lists a changed code in every
+    week that it has been in, and as an order in the week where it is one now.
+
+    A batch recomputes the weeks of its own codes and reads no others. Subtracting old amounts in
+    place of that could never take back a NaN or an infinity.
     """
 
     def __init__(self, folder: str, bookings: DataFrame, merchants: DataFrame, scope: Scope):
         spark = bookings.sparkSession
         self.merchants, self.scope = merchants, scope
-        self.orders = weekly_table(
-            spark,
-            f"{folder}/starting_orders",
-            "booking_code string, brand string, week date, gmv_usd double, promo_usd double",
-        )
+        order = "booking_code string, brand string, week date, gmv_usd double, promo_usd double"
+        self.orders = weekly_table(spark, f"{folder}/starting_orders", order)
+        self.overrides = weekly_table(spark, f"{folder}/overrides", order)
         self.totals = weekly_table(spark, f"{folder}/totals", f"brand string, week date, {_TOTALS}")
-        self.changes = BatchLog(f"{folder}/changes")
+        entry = StructType.fromDDL("booking_code string, week date, bucket int")
+        self.index = StoredTable(spark, f"{folder}/starting_weeks", entry, "bucket")
+        self.buckets = stored_buckets(bookings.select("booking_code"), self.index.path)
         self.orders.seed(lambda: self._orders(bookings))
+        self.index.seed(lambda: self._bucketed(self.orders.read()).select(entry.names).distinct())
         self.totals.seed(lambda: self._totals(self.orders.read()))
 
     def narrow(self, stream: DataFrame) -> DataFrame:
-        return stream
+        latest = F.max_by(F.struct("*"), F.struct("changed_at", "change_id"))
+        weeks = F.collect_set(F.when(self.scope.admits(), week_of("booked_on")))
+        return stream.groupBy("booking_code").agg(latest.alias("latest"), weeks.alias("weeks"))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.changes.add(batch, batch_id).read()
-        versions = self.orders.read().unionByName(self._orders(changes))
-        weeks = partitions_of(corrections.affected(versions, batch), "partition_date")
-        kept = corrections.unchanged(self.orders.read(weeks), changes)
-        corrected = kept.unionByName(self._orders(corrections.replacements(changes)))
-        self.totals.replace(self._totals(corrected), weeks)
+        overrides = materialize(self._overrides(materialize(batch)))
+        weeks = self.overrides.swap(overrides, ["booking_code"], f"batch-{batch_id}")
+        overrides = self.overrides.read(weeks)
+        kept = corrections.unchanged(self.orders.read(weeks), overrides)
+        self.totals.replace(self._totals(kept.unionByName(overrides.dropna(subset="week"))), weeks)
 
     def read(self) -> DataFrame:
         return self.totals.read().drop("partition_date")
 
+    def _overrides(self, changed: DataFrame) -> DataFrame:
+        buckets = partitions_of(self._bucketed(changed), "bucket")
+        starting = corrections.affected(self.index.read(buckets), changed).drop("bucket")
+        visited = changed.select("booking_code", F.explode("weeks").alias("partition_date"))
+        standing = changed.select("latest.*").where(F.col("change_kind") != corrections.DELETE)
+        return (
+            self._orders(standing)
+            .unionByName(visited.union(starting), allowMissingColumns=True)
+            .withColumn("was_in", F.array("partition_date"))
+        )
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return with_bucket(rows, "booking_code", self.buckets)
+
     def _orders(self, bookings: DataFrame) -> DataFrame:
         orders = with_outlet(select_orders(bookings, self.scope), self.merchants)
         kept = orders.select("booking_code", "brand", "week", "gmv_usd", "promo_usd")

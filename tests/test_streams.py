@@ -1,10 +1,13 @@
 """Streaming jobs under restarts, other batch cuts and late rows."""
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 
 from regulars.definitions import defining_sql
+from regulars.sources.stored import StoredTable
 from regulars.streaming import feed, jobs, lifecycle, sales
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import files_by_partition, rewritten, stopped_at
@@ -99,3 +102,39 @@ def test_corrections_move_sales_and_remove_emptied_weeks(deliver):
     assert totals(moved, bookings=stored) == {day("01-01"): 5, day("01-08"): 20}
     assert totals(change(2, "04-01", "a"), change(3, "04-01", "b")) == {day("01-08"): 20}
     assert totals(change(4, "04-03", "a"), moved) == {}
+
+
+def arrivals(customers: range, booked: str) -> dict[str, list]:
+    """For each customer a booking on 'MM-DD', with its listing, a change and a message."""
+    rows = {n: booking(f"b{n}", n, 1, booked) for n in customers}
+    received = datetime.fromisoformat(f"2024-{booked}")
+    return {
+        "bookings": list(rows.values()),
+        "first_orders": [(n, f"b{n}") for n in rows],
+        "booking_changes": [change(n, booked, row) for n, row in rows.items()],
+        "booking_feed": [(n, received, json.dumps(row, default=str)) for n, row in rows.items()],
+    }
+
+
+@pytest.mark.parametrize("job, sink", [SINKS[2], *SINKS[4:]])
+def test_a_tiny_batch_gets_only_its_own_state_and_weeks(deliver, monkeypatch, job, sink):
+    deliver(job, {"batches": 1}, **arrivals(range(200), "01-02"))
+    # This moves the clock past the first week, whose alerts are then settled.
+    deliver(job, {"batches": 1}, **arrivals(range(200, 201), "05-07"))
+    opened, handed_over, open_folders, add = [], [], StoredTable._open, sink.add
+
+    def opening(table, root, folders):
+        opened.extend(folders)
+        return open_folders(table, root, folders)
+
+    def adding(self, batch, batch_id):
+        handed_over.extend(batch.collect())
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "_open", opening)
+            add(self, batch.sparkSession.createDataFrame(handed_over, batch.schema), batch_id)
+
+    monkeypatch.setattr(sink, "add", adding)
+    assert deliver(job, {"batches": 1}, **arrivals(range(201, 202), "05-14"))
+    assert len(handed_over) == 1
+    assert not any(folder.endswith("=2024-01-01") for folder in opened)
+    assert sum("bucket=" in folder for folder in opened) <= 1
