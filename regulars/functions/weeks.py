@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -59,6 +59,14 @@ class Weeks:
         """The weeks from that of any day `start` through that of any day `end`."""
         return cls(monday_of(start), monday_of(end))
 
+    @classmethod
+    def runs(cls, mondays: Iterable[date]) -> list[Weeks]:
+        """The fewest ranges that hold just these weeks."""
+        days = {monday.toordinal(): monday for monday in mondays}
+        firsts = sorted(monday for day, monday in days.items() if day - 7 not in days)
+        lasts = sorted(monday for day, monday in days.items() if day + 7 not in days)
+        return list(map(cls, firsts, lasts))
+
     @property
     def last_day(self) -> date:
         return self.last + timedelta(days=6)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regulars.functions.money import usd
+from regulars.functions.money import is_finite, usd
 from regulars.functions.tags import tag_pieces, trim_tag
 from regulars.functions.weeks import Weeks, add_weeks, week_of
 from regulars.operators import acquisition, activity
@@ -44,11 +44,10 @@ def checked_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_report_input(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, week: date = REPORT_WEEK
 ) -> DataFrame:
-    """The stored fact rows that a week's reports read. They are built if there is no fact yet."""
+    """The stored fact rows that a week's reports read. Weeks not stored whole are built first."""
     weeks = Weeks.only(week).extended(before=RULES.lookback_weeks)
     warehouse = Warehouse(spark, data_dir, out_dir, HOME_CITY)
-    if not warehouse.fact.partitions():
-        warehouse.refresh_fact(weeks)
+    warehouse.complete_fact(Weeks.only(week))
     return warehouse.fact.read(weeks)
 
 
@@ -77,14 +76,15 @@ def booking_lookbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking row's rate and dollar amounts, which are null where the rate is unusable."""
+    """Each booking row's rate and dollar amounts, which a null or zero rate leaves null."""
     amounts = (usd("gross_value").alias("gmv_usd"), usd("promo_value").alias("promo_usd"))
     return checked_bookings(spark, data_dir).select("booking_code", "fx_per_usd", *amounts)
 
 
 def booking_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking row, marked 'promoted' if it had a promotion cost."""
-    marker = F.when(F.col("promo_value") > 0, "promoted").alias("promotion")
+    """Each booking row, marked 'promoted' if it had a finite promotion cost."""
+    promoted = is_finite("promo_value") & (F.col("promo_value") > 0)
+    marker = F.when(promoted, "promoted").alias("promotion")
     return checked_bookings(spark, data_dir).select("booking_code", "promo_value", marker)
 
 

@@ -1,9 +1,10 @@
 """The weekly retention reports: the stored fact, the scorecards, their backfills and refreshes.
 
 A scorecard job first refreshes the weeks of the stored fact that it reads. Pass `reuse_fact` when
-another job has already done so.
+another job has already done so: only weeks that are not stored whole are then built.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ from regulars.settings import (
 )
 from regulars.sources.inputs import Inputs
 from regulars.sources.progress import remaining_steps
-from regulars.sources.stored import StoredTable, output_folder, store_by_week
+from regulars.sources.stored import output_folder, store_by_week
+
+log = logging.getLogger(__name__)
 
 WEEKLY_SCORECARDS = ("brand_lifecycle", "tag_lifecycle", "brand_lapse")
 WEEKLY_TABLES = (FACT, *WEEKLY_SCORECARDS)
@@ -48,18 +51,16 @@ def weekly_activity(
     """Roll orders up to the stored weekly fact per customer, brand and cuisine list, in dollars.
 
     `start` and `end` may be any days of the first and last week. The Monday after them is included
-    as an early look at the new week, unless more of that week is already stored.
+    as an early look at the new week, unless all of that week is already stored.
     """
     weeks = Weeks.covering(start, end)
     warehouse = Warehouse(spark, data_dir, out_dir, scope)
     warehouse.check_inputs(first_orders=False)
-    fact = warehouse.fact
-    look_ahead = include_next_monday and not _stored_beyond(fact, weeks.next_monday)
-    last_day = weeks.next_monday if look_ahead else weeks.last_day
-    weeks = Weeks.covering(start, last_day)
-    bookings = warehouse.inputs.bookings.where(F.col("booked_on").between(weeks.first, last_day))
-    fact.replace(warehouse.fact_of(bookings), weeks)
-    return fact.read(weeks)
+    if include_next_monday and _is_whole(warehouse, weeks.next_monday):
+        log.warning("leaving out Monday %s, whose whole week is stored", weeks.next_monday)
+        include_next_monday = False
+    warehouse.refresh_fact(weeks, weeks.next_monday if include_next_monday else None)
+    return warehouse.fact.read(weeks.extended(after=int(include_next_monday)))
 
 
 def brand_lifecycle(
@@ -198,13 +199,15 @@ def weekly_report_run(
     A run that was stopped goes on with the tables it lacks. After a finished run, the next one
     recomputes them all, and so takes in rows that have arrived since. When run every week, it need
     not rebuild the whole lookback: `late_weeks` says how many earlier weeks can still get rows.
-    With `corrected`, the bookings are taken as `booking_changes` leave them.
+    With `corrected`, the bookings are taken as `booking_changes` leave them, from then on by all
+    jobs that use this folder.
     """
     report_week = Weeks.only(week)
     warehouse = Warehouse(spark, data_dir, out_dir, scope, rules, corrected)
     warehouse.check_inputs()
+    warehouse.claim_rules(*WEEKLY_SCORECARDS)
 
-    settings = f"{data_dir} {scope} {rules} {late_weeks=} {corrected=}"
+    settings = f"{data_dir} {scope} {rules} {late_weeks=} {warehouse.corrected=}"
     for name in remaining_steps(spark, f"{warehouse.folder}/_runs/{week}", WEEKLY_TABLES, settings):
         if name == FACT:
             warehouse.prepare_fact(report_week, late_weeks)
@@ -228,10 +231,9 @@ def refresh_partitions(
     """
     warehouse = Warehouse(spark, data_dir, out_dir, scope, corrected=True)
     warehouse.check_inputs(first_orders=False)
-    fact = warehouse.fact
-    fact.seed(lambda: warehouse.fact_of(warehouse.inputs.bookings))
+    warehouse.seed_fact()
     warehouse.refresh_fact(weeks)
-    return fact.read()
+    return warehouse.fact.read()
 
 
 def restate_reports(
@@ -246,8 +248,8 @@ def restate_reports(
 ) -> DataFrame:
     """Publish again, from corrected bookings, those of `weeks` that recent changes made stale.
 
-    A changed booking alters its own week and all that look back on it. The span from the first to
-    the last such week is recomputed, with the fact that it reads. Returns its control totals.
+    A changed booking alters its own week and all that look back on it. Just these weeks are
+    recomputed, with the fact that they read. Returns their control totals.
     """
     warehouse = Warehouse(spark, data_dir, out_dir, scope, rules, corrected=True)
     warehouse.check_inputs()
@@ -255,18 +257,14 @@ def restate_reports(
     recent = inputs.booking_changes.where(F.col("changed_at").cast("date") >= changed_since)
     # An earlier change may have moved a booking into the week that a recent one takes it from.
     versions = inputs.bookings.unionByName(inputs.booking_changes.select(inputs.bookings.columns))
-    first, last = (
-        stale_weeks(versions, recent, rules)
-        .where(weeks.hold("report_week"))
-        .agg(F.min("report_week"), F.max("report_week"))
-        .first()
-    )
-    if first is None:
-        return warehouse.control_totals(WEEKLY_TABLES, weeks).where(F.lit(False))
-    stale = Weeks(first, last)
-    warehouse.prepare_fact(stale)
-    for name in WEEKLY_SCORECARDS:
-        warehouse.publish(name, stale)
+    touched = stale_weeks(versions, recent, rules).where(weeks.hold("report_week"))
+    stale = [week for (week,) in touched.select("report_week").distinct().collect()]
+    if stale:
+        warehouse.claim_rules(*WEEKLY_SCORECARDS)
+        warehouse.prepare_fact(stale)
+    for run in Weeks.runs(stale):
+        for name in WEEKLY_SCORECARDS:
+            warehouse.publish(name, run)
     return warehouse.control_totals(WEEKLY_TABLES, stale)
 
 
@@ -307,8 +305,10 @@ def _located_orders(inputs: Inputs, weeks: Weeks, rules: Rules) -> DataFrame:
     return orders.where(F.col("city_id").isNotNull())
 
 
-def _stored_beyond(fact: StoredTable, monday: date) -> bool:
-    """Whether the fact holds a later day of that Monday's week."""
-    if str(monday) not in fact.partitions():
+def _is_whole(warehouse: Warehouse, monday: date) -> bool:
+    """Whether that Monday's week is recorded as whole, or else has later days in the fact."""
+    if monday in warehouse.whole_weeks():
+        return True
+    if str(monday) not in warehouse.fact.partitions():
         return False
-    return not fact.read([monday]).where(F.col("last_seen") > monday).isEmpty()
+    return not warehouse.fact.read([monday]).where(F.col("last_seen") > monday).isEmpty()

@@ -1,11 +1,14 @@
 """The stored weekly fact and the scorecards that are published from it."""
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from regulars.functions.weeks import Weeks
 from regulars.operators.acquisition import listed_bookings, mark
@@ -15,7 +18,7 @@ from regulars.operators.labels import BUYER_LABELS, LAPSE_LABELS
 from regulars.operators.orders import select_orders, with_outlet
 from regulars.operators.scorecards import control_totals, lapse_scorecard, lifecycle_scorecard
 from regulars.settings import RULES, Rules, Scope
-from regulars.sources import schemas
+from regulars.sources import files, schemas
 from regulars.sources.inputs import Inputs
 from regulars.sources.progress import claim
 from regulars.sources.scratch import materialize
@@ -33,11 +36,17 @@ SCORECARDS = {
     "tag_lapse": ("tag", LAPSE_LABELS),
 }
 
+_MONEY = ("gross_value", "promo_value", "fx_per_usd")
+
 
 class Warehouse:
     """The tables of one scope, in one output folder, all partitioned by week.
 
-    If `corrected`, they are computed from the bookings as `booking_changes` leave them.
+    If `corrected`, they are computed from the bookings as `booking_changes` leave them. The folder
+    remembers that, so no later job undoes a correction. It also records which weeks of the fact
+    are whole, empty ones included, and the rules that each scorecard follows.
+
+    Dollars are exact decimals if the bookings' amounts and rates all are, and else doubles.
     """
 
     def __init__(
@@ -50,11 +59,12 @@ class Warehouse:
         corrected: bool = False,
     ):
         self.spark = spark
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir, keep_decimals=True)
         self.folder = output_folder(spark, out_dir)
         self.scope = scope
         self.rules = rules
-        self.corrected = corrected
+        self._corrected_note = f"{self.folder}/{FACT}/_corrected"
+        self.corrected = corrected or files.exists(spark, self._corrected_note)
         self._listed: dict[Weeks, DataFrame] = {}
 
     def check_inputs(self, first_orders: bool = True) -> None:
@@ -68,23 +78,63 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         """The fact or one of the SCORECARDS."""
         schema = schemas.WEEKLY_ACTIVITY if name == FACT else schemas.scorecard(*SCORECARDS[name])
+        if all(isinstance(self.inputs.bookings.schema[c].dataType, DecimalType) for c in _MONEY):
+            schema = schemas.with_amounts(schema, schemas.EXACT_AMOUNT)
         return StoredTable(self.spark, f"{self.folder}/{name}", schema)
 
     @cached_property
     def fact(self) -> StoredTable:
         """The weekly fact. Raises ValueError if the stored one is that of another scope."""
         fact = self.table(FACT)
-        claim(self.spark, fact.path, self.scope)
+        exact = ["decimal dollars"] if fact.schema["gmv_usd"].dataType != schemas.AMOUNT else []
+        claim(self.spark, fact.path, self.scope, *exact)
         return fact
 
-    def fact_of(self, bookings: DataFrame) -> DataFrame:
-        """The fact rows of those `bookings` that are in scope."""
-        return weekly_fact(select_orders(bookings, self.scope), self.inputs.merchants)
+    def whole_weeks(self) -> set[date]:
+        """The weeks of the fact that were computed from all seven of their days."""
+        runs = files.children(self.spark, f"{self.fact.path}/_whole")
+        return {week for run in runs for week in Weeks(*map(date.fromisoformat, run.split("_")))}
+
+    def seed_fact(self) -> None:
+        """If there is no fact yet, store that of all uncorrected bookings."""
+        if not self.whole_weeks():
+            orders = select_orders(self.inputs.bookings, self.scope)
+            if self.fact.seed(lambda: weekly_fact(orders, self.inputs.merchants)):
+                self._note_whole(list(map(date.fromisoformat, self.fact.partitions())))
+
+    def refresh_fact(self, weeks: Collection[date], next_monday: date | None = None) -> None:
+        """Recompute whole `weeks` of the fact, and that of `next_monday` from this day alone."""
+        days = reduce(operator.or_, (run.hold("booked_on") for run in Weeks.runs(weeks)))
+        if next_monday:
+            days |= F.col("booked_on") == next_monday
+        fact, wanted = self.fact, self.scope.admits() & days
+        orders = select_orders(self._bookings(wanted), self.scope)
+        rows = weekly_fact(orders, self.inputs.merchants, scan=self.inputs.bookings.where(wanted))
+        if self.corrected and not files.exists(self.spark, self._corrected_note):
+            files.write_note(self.spark, self._corrected_note, {})
+        fact.replace(rows, [*weeks, next_monday] if next_monday else weeks)
+        self._note_whole(weeks)
+
+    def prepare_fact(self, report_weeks: Collection[date], late_weeks: int | None = None) -> None:
+        """Refresh the fact for `report_weeks` and all of their lookback.
 
-    def refresh_fact(self, weeks: Weeks) -> None:
-        """Recompute whole `weeks` of the fact from the bookings."""
-        rows = self.fact_of(self._bookings(self.scope.admits() & weeks.hold("booked_on")))
-        self.fact.replace(rows, weeks)
+        With `late_weeks`, whole weeks are taken as settled if they lie further back than that.
+        """
+        due = self._weeks_of(FACT, report_weeks)
+        if late_weeks is not None:
+            due -= self.whole_weeks() - _with_earlier(report_weeks, late_weeks)
+        self.refresh_fact(due)
+
+    def complete_fact(self, report_weeks: Weeks) -> None:
+        """Build those weeks of the fact that the reports read and that are not stored whole."""
+        if missing := self._weeks_of(FACT, report_weeks) - self.whole_weeks():
+            log.info("building the fact for %s", ", ".join(map(str, sorted(missing))))
+            self.refresh_fact(missing)
+
+    def claim_rules(self, *names: str) -> None:
+        """Raise ValueError if one of these scorecards is stored under other rules."""
+        for name in names:
+            claim(self.spark, f"{self.folder}/{name}", self.rules)
 
     def publish(self, name: str, weeks: Weeks) -> None:
         """Recompute `weeks` of a scorecard from the stored fact."""
@@ -97,31 +147,20 @@ class Warehouse:
             rows = lifecycle_scorecard(activity, markers, weeks, segment, self.rules)
         self.table(name).replace(with_week_partition(rows), weeks)
 
-    def prepare_fact(self, report_weeks: Weeks, late_weeks: int | None = None) -> None:
-        """Refresh the fact for `report_weeks` and all of their lookback.
-
-        With `late_weeks`, stored weeks are taken as settled if they lie further back than that.
-        """
-        first = self._weeks_of(FACT, report_weeks).first
-        if late_weeks is not None:
-            unsettled = report_weeks.extended(before=late_weeks).first
-            first = min([unsettled, *self._missing_weeks(report_weeks)])
-        self.refresh_fact(Weeks(first, report_weeks.last))
-
     def report(self, name: str, weeks: Weeks, reuse_fact: bool) -> DataFrame:
         """Publish a scorecard and return it as stored, refreshing the fact unless told to reuse."""
-        if SCORECARDS[name][1] == BUYER_LABELS:
-            self.check_inputs()
-        if not reuse_fact:
-            self.prepare_fact(weeks)
-        elif not self.fact.partitions():
+        self.check_inputs(first_orders=SCORECARDS[name][1] == BUYER_LABELS)
+        if reuse_fact and not (self.fact.partitions() or self.whole_weeks()):
             raise FileNotFoundError(f"there is no stored weekly fact to reuse in {self.folder}")
-        elif missing := self._missing_weeks(weeks):
-            log.warning("the stored fact has no orders for %s", ", ".join(map(str, missing)))
+        self.claim_rules(name)
+        if reuse_fact:
+            self.complete_fact(weeks)
+        else:
+            self.prepare_fact(weeks)
         self.publish(name, weeks)
         return self.table(name).read(weeks)
 
-    def control_totals(self, names: Sequence[str], report_weeks: Weeks) -> DataFrame:
+    def control_totals(self, names: Sequence[str], report_weeks: Collection[date]) -> DataFrame:
         """Stored rows and measures per table and week, for checking a run."""
         totals = [
             control_totals(self.table(name).read(self._weeks_of(name, report_weeks)), name)
@@ -129,12 +168,12 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, totals)
 
-    def _weeks_of(self, name: str, report_weeks: Weeks) -> Weeks:
-        return report_weeks.extended(before=self.rules.lookback_weeks if name == FACT else 0)
+    def _weeks_of(self, name: str, report_weeks: Collection[date]) -> set[date]:
+        return _with_earlier(report_weeks, self.rules.lookback_weeks if name == FACT else 0)
 
-    def _missing_weeks(self, report_weeks: Weeks) -> list[date]:
-        stored = self.fact.partitions()
-        return [week for week in self._weeks_of(FACT, report_weeks) if str(week) not in stored]
+    def _note_whole(self, weeks: Collection[date]) -> None:
+        for run in Weeks.runs(set(weeks) - self.whole_weeks()):
+            files.write_note(self.spark, f"{self.fact.path}/_whole/{run.first}_{run.last}", {})
 
     def _first_orders(self, weeks: Weeks) -> DataFrame:
         """The first orders of `weeks` with their outlets, found once for all scorecards."""
@@ -149,3 +188,7 @@ class Warehouse:
         if self.corrected:
             return corrected_bookings(self.inputs.bookings, self.inputs.booking_changes, wanted)
         return self.inputs.bookings.where(wanted)
+
+
+def _with_earlier(weeks: Collection[date], count: int) -> set[date]:
+    return {week for run in Weeks.runs(weeks) for week in run.extended(before=count)}

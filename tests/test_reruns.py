@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from regulars import Scope, Weeks
+from regulars import Rules, Scope, Weeks
 from regulars.definitions import defining_sql
-from regulars.plans import reports, upkeep
+from regulars.plans import extracts, reports, upkeep
 from regulars.plans.warehouse import Warehouse
 from regulars.sources.inputs import Inputs
 from regulars.sources.schemas import SchemaError
@@ -60,9 +60,39 @@ def test_an_output_folder_serves_one_scope(run, job):
         run(job, scope=Scope(city_id=20))
 
 
-def test_a_replayed_file_must_not_change_between_runs(run, tables):
+def test_a_scorecard_follows_one_set_of_rules(run):
+    run(reports.brand_lapse)
+    with pytest.raises(ValueError, match="active_days=28.*not for.*active_days=21"):
+        run(reports.brand_lapse, week=NEXT_WEEK, rules=Rules(active_days=21))
+
+
+@pytest.mark.parametrize(
+    "job, settings",
+    [
+        (reports.brand_lifecycle, {"reuse_fact": True}),
+        (reports.weekly_report_run, {"late_weeks": 0}),
+        (extracts.stored_report_input, {}),
+    ],
+)
+def test_missing_and_one_day_weeks_are_built_before_they_are_read(run, out, job, settings):
+    run(reports.weekly_activity, start=day("01-22"), end=day("01-22"))
+    run(reports.weekly_activity, start=day("02-26"), end=day("02-26"))
+    before = files_by_partition(out / "weekly_activity")
+    assert_same_rows(run(job, **settings), run(job, None))
+    assert "2024-02-26" not in rewritten(out / "weekly_activity", before)
+
+
+@pytest.mark.parametrize("job", [reports.brand_lapse, reports.weekly_activity])
+def test_a_later_job_keeps_the_corrections(spark, run, tables, out, job):
+    tables["booking_changes"] = [change(1, "03-12", "b01")]
+    corrected = run(reports.refresh_partitions)
+    run(job)
+    assert_same_rows(spark.read.parquet(f"{out}/weekly_activity"), corrected)
+
+
+def test_a_replayed_file_must_not_change_even_if_it_keeps_its_length(run, tables):
     run(streams.stream_trailing_tag_sales, batches=1)
-    tables["bookings"].append(booking("late", 1, 1, "03-09"))
+    tables["bookings"][0]["gross_value"] += 1
     with pytest.raises(ValueError, match="has changed"):
         run(streams.stream_trailing_tag_sales, batches=1)
 
@@ -164,6 +194,17 @@ def test_only_stale_weeks_are_restated(run, tables):
     assert restated == {day("02-26"), WEEK}
 
 
+def test_the_weeks_between_two_distant_corrections_stay_untouched(run, tables, out):
+    tables["bookings"] += [booking("x", 1, 1, booked) for booked in ("04-15", "05-06")]
+    tables["booking_changes"] = [
+        change(1, "07-01", "b08"),
+        change(2, "07-01", booking("y", 2, 1, "06-24")),
+    ]
+    run(reports.restate_reports)
+    assert set(files_by_partition(out / "brand_lapse")) == {"2024-02-26", "2024-06-24"}
+    assert "2024-04-15" not in files_by_partition(out / "weekly_activity")
+
+
 def test_an_old_change_in_a_later_run_undoes_nothing(run, tables, out):
     tables["booking_changes"] = [
         change(1, "04-02", booking("b01", 1, 1, "01-02")),
@@ -177,7 +218,7 @@ def test_an_old_change_in_a_later_run_undoes_nothing(run, tables, out):
         change(4, "04-01", booking("b19", 5, 1, "03-11")),
     ]
     assert_same_rows(run(upkeep.bookings_merge_changes), merged)
-    assert rewritten(out / "bookings", before) == {"2024-01-01"}
+    assert not rewritten(out / "bookings", before)
 
 
 def test_a_stopped_merge_of_changes_can_be_run_again(run, tables):
@@ -208,6 +249,54 @@ def test_the_rest_of_a_month_is_merged_later_as_the_same_load(run, tables):
     assert_same_rows(fact, run(upkeep.weekly_activity_late_merge, None))
 
 
+def test_rows_stamped_at_or_before_the_last_load_are_merged_too(run, tables):
+    tables["bookings"] = [booking("a", 1, 1, "03-05")]
+    run(upkeep.weekly_activity_late_merge)
+    tables["bookings"] += [booking("b", 1, 1, "03-05"), booking("c", 1, 1, "02-29")]
+    for _ in range(2):
+        fact = run(upkeep.weekly_activity_late_merge)
+        assert sorted((row.orders, row.loads) for row in fact) == [(1, 1), (2, 1)]
+
+
+def test_merged_rows_may_be_archived_but_not_changed(run, tables):
+    tables["bookings"] = [booking("a", 1, 1, "03-05")]
+    run(upkeep.weekly_activity_late_merge)
+    tables["bookings"] = [booking("a", 1, 1, "03-05", gross=11)]
+    with pytest.raises(ValueError, match="have changed in weeks.*2024-03-04"):
+        run(upkeep.weekly_activity_late_merge)
+    tables["bookings"] = [booking("b", 1, 1, "03-06")]
+    assert [row.orders for row in run(upkeep.weekly_activity_late_merge)] == [2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        upkeep.bookings_merge_changes,
+        upkeep.weekly_activity_late_merge,
+        upkeep.first_orders_upsert,
+        upkeep.merchants_upsert,
+    ],
+)
+def test_a_rerun_with_nothing_new_writes_no_file(run, tables, out, job):
+    tables["booking_changes"] = [change(1, "04-02", "b19")]
+    tables["merchant_edits"] = [(1, 3, day("05-01"), "Newer", None)]
+    tables["first_orders"].append((50, None))
+    first, before = run(job), set(out.rglob("*"))
+    assert_same_rows(run(job), first)
+    assert set(out.rglob("*")) == before
+
+
+def test_a_table_keeps_its_bucket_count_and_rewrites_only_changed_buckets(run, tables, out):
+    tables["first_orders"] += [(n, None) for n in range(100, 400)]
+    run(upkeep.first_orders_upsert, buckets=20)
+    before = files_by_partition(out / "first_orders")
+    tables["first_orders"].append((100, "found"))
+    assert (100, "found", "kept") in run(upkeep.first_orders_upsert)
+    assert len(before) == 20 and len(rewritten(out / "first_orders", before)) == 1
+    with pytest.raises(ValueError, match="has 20 buckets"):
+        run(upkeep.first_orders_upsert, buckets=8)
+
+
 def test_a_backdated_edit_in_a_later_run_does_not_win(run, tables):
     tables["merchant_edits"] = [(1, 3, day("05-01"), "Newer", None)]
     run(upkeep.merchants_upsert)

@@ -11,7 +11,7 @@ from regulars import Weeks
 from regulars.operators.joins import join_totals, lookup
 from regulars.operators.ordering import with_previous, with_weight_before
 from regulars.operators.scorecards import lapse_scorecard
-from regulars.plans import details, reports, retention
+from regulars.plans import details, market, reports, retention, upkeep
 from tests.compare import assert_same_rows
 from tests.samples import WEEK
 
@@ -73,6 +73,29 @@ def test_a_large_lookup_spreads_hot_keys(spark, skewed, configure, as_if_large,
     assert max(sizes) < 48_000 / 10
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        market.brand_switching,
+        retention.acquisition_brand_value,
+        details.customer_lifecycle,
+        reports.refresh_partitions,
+        upkeep.lapse_restatement,
+    ],
+)
+def test_the_search_for_hot_keys_repeats_no_join(spark, awkward_dir, as_if_large, monkeypatch, job):
+    frame, searched = type(spark.range(0)), []
+    frequent_items = frame.freqItems
+
+    def searching(rows, *arguments):
+        searched.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return frequent_items(rows, *arguments)
+
+    monkeypatch.setattr(frame, "freqItems", searching)
+    job(spark, awkward_dir)
+    assert searched and not any("Join" in text for text in searched)
+
+
 def test_hot_keys_match_across_integer_types(spark, skewed, as_if_large):
     table = spark.range(1).select(F.col("id").cast("int").alias("key"))
     assert lookup(skewed, table, ["key"], "inner").count() == 16_000

@@ -13,7 +13,7 @@ from regulars.sources.inputs import Inputs
 from regulars.sources.stored import StoredTable, weekly_table
 from tests.compare import assert_same_rows
 from tests.faults import files_by_partition, rewritten, stopped_at
-from tests.samples import WEEK, day, worked_example, write_tables
+from tests.samples import WEEK, booking, day, worked_example, write_tables
 
 FIRST, SECOND, THIRD = day("01-01"), day("01-08"), day("01-15")
 
@@ -32,6 +32,23 @@ def test_text_dates_small_integers_and_decimals_are_accepted(spark):
     assert_same_rows(schemas.conform(rows, schemas.FX_RATES, "rates"), [("AAA", WEEK, 2.5, None)])
 
 
+def test_decimal_money_stays_exact_through_the_fact_and_the_scorecards(spark, tmp_path):
+    bookings = [booking("a", 1, 1, booked) for booked in ["02-26"] + ["03-04"] * 3]
+    doubles = Inputs(spark, write_tables(tmp_path, bookings=bookings, merchants=[(1, "A", "B")]))
+    amounts = {"gross_value": "90071992547409.93", "promo_value": "0.20", "fx_per_usd": "2.0000"}
+    exact = {name: F.lit(Decimal(value)) for name, value in amounts.items()}
+    folder, out = tmp_path / "decimals", tmp_path / "out"
+    doubles.bookings.withColumns(exact).write.parquet(f"{folder}/bookings.parquet")
+    for name in ("merchants.parquet", "first_orders.parquet"):
+        (folder / name).symlink_to(tmp_path / name)
+
+    totals = reports.weekly_report_run(spark, folder, out).where(F.col("week") == WEEK)
+    dollars = [(row.gmv_usd, row.promo_usd) for row in totals.collect()]
+    assert dollars == [(Decimal("135107988821114.895"), Decimal("0.3"))] * 3
+    with pytest.raises(ValueError, match="decimal dollars"):
+        reports.brand_lapse(spark, tmp_path, out)
+
+
 def test_inputs_can_be_catalog_tables(spark, tmp_path):
     folder = write_tables(tmp_path, **worked_example())
     spark.sql("CREATE DATABASE shop")
@@ -102,31 +119,34 @@ def test_a_named_change_is_folded_in_once(table):
         touched = table.fold(rows_of(table, ("a", 10, FIRST), ("d", 10, None)), add_up, "load")
         assert len(touched) == 2
     assert totals(table) == {"a": 11, "b": 2, "c": 3, "d": 14}
-    assert not list(Path(table.path, "_staged").iterdir())
-
-
-@pytest.mark.parametrize(
-    "owner, step, after",
-    [
-        (files, "write_note", False),
-        (StoredTable, "_overwrite", False),
-        (StoredTable, "_overwrite", True),
-        (scratch.OwnFolder, "remove", False),
-    ],
-)
-def test_a_stopped_fold_can_be_repeated(table, owner, step, after):
-    rows = rows_of(table, ("a", 10, FIRST), ("b", 10, SECOND))
-    with stopped_at(owner, step, after=after):
+    assert not list(Path(table.path, "_staged").rglob("*.parquet"))
+
+
+def test_a_merge_publishes_the_very_files_that_it_staged(table):
+    rows = rows_of(table, ("a", 10, FIRST))
+    with stopped_at(StoredTable, "_publish"):
         table.fold(rows, add_up, "load")
+    staged = {file.name for file in Path(table.path, "_staged").rglob("*.parquet")}
     table.fold(rows, add_up, "load")
-    assert totals(table) == {"a": 11, "b": 12, "c": 3, "d": 4}
+    assert files_by_partition(Path(table.path))[str(FIRST)] == staged
+
+
+@pytest.mark.parametrize("move", range(1, 8))
+def test_a_merge_that_is_stopped_at_any_rename_can_be_repeated(table, move):
+    def rewrite():
+        kept = table.read([FIRST, THIRD]).withColumn("total", F.col("total") + 10)
+        return kept, {str(FIRST), str(SECOND), str(THIRD)}
+
+    with stopped_at(files, "move", call=move):
+        table.merge(rewrite, "load")
+    table.merge(rewrite, "load")
+    assert totals(table) == {"a": 11, "c": 13, "d": 4}
 
 
-def test_a_partition_lost_in_mid_overwrite_is_restored_by_the_next_fold(table):
-    with stopped_at(StoredTable, "_overwrite"):
+def test_a_partition_lost_in_mid_swap_is_restored_by_the_next_fold(table):
+    with stopped_at(files, "move", call=2, after=True):
         table.fold(rows_of(table, ("a", 10, FIRST)), add_up, "one")
-    for file in Path(table.path, f"partition_date={FIRST}").iterdir():
-        file.unlink()
+    assert "a" not in totals(table)
     table.fold(rows_of(table, ("a", 100, FIRST)), add_up, "two")
     assert totals(table)["a"] == 111
 
