@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_type_hints
 
@@ -31,12 +31,15 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="regulars", description="Customer-lifecycle analytics.")
+def build_parser(
+    jobs: Mapping[str, Job] = JOBS, program: str = "regulars"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="folder of the input tables, or catalog:<database>")
         if _stores_tables(job):
             command.add_argument("out_dir", help="folder of the tables that the job stores")
@@ -49,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, deliver its result and give back its scratch space."""
-    job, given = JOBS[options.job], vars(options)
+    job, given = options.function, vars(options)
     folders = [options.data_dir, options.out_dir] if _stores_tables(job) else [options.data_dir]
     settings = {s.name: _value(given, s.name, s.annotation) for s in _settings(job)}
     with scratch.scope():
@@ -60,8 +63,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
             result.show(options.show, truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    program: str = "regulars",
+) -> None:
+    parser = build_parser(jobs, program)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("regulars").setLevel(logging.INFO)
