@@ -1,13 +1,12 @@
 """Packing tokenized documents into training sequences of a fixed capacity."""
 
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import chain, count
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,7 +16,8 @@ from regulars.llm.columns import ids_and_texts, parts_of_size
 from regulars.llm.differencing import fill_windows
 from regulars.llm.tokens import ID_TYPE, Encoder
 
-_ENCODED_AT_ONCE = 12 << 20
+# A task packs about this many pools in turn, and keeps the words that it has encoded for them.
+POOLS_PER_TASK = 24
 
 _PLACED = pa.schema(
     {
@@ -45,8 +45,7 @@ def pack(
     tokenizer_file: str,
     end_id: int,
     capacity: int = 2048,
-    task_bytes: int = 128 << 20,
-    pool_tokens: int = 4_000_000,
+    pool_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Place every token of every document, closed by `end_id`, in one sequence.
 
@@ -54,29 +53,39 @@ def pack(
     unsigned 32-bit), `doc_tokens`, `sequence_id` and its `offset` there. Sequence ids are unique
     but not consecutive. Only a document longer than `capacity` is cut, at multiples of it.
 
-    Documents are dealt by hash to tasks of about `task_bytes`, which mixes sources, spreads copies
-    and makes a retried task repeat itself exactly. A task streams its documents in pools of about
-    `pool_tokens` and balances each pool by Karmarkar-Karp differencing.
+    Documents are dealt by hash to pools of about `pool_bytes`, and each pool is balanced by
+    Karmarkar-Karp differencing. That mixes sources, spreads copies, and gives the same result on
+    any cluster and after any retry. A pool that repeated rows swell is packed in instalments.
 
     A null or empty text is the end id alone. Null ids and repeated rows are packed like any other
     row, other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-
-    def pack_task(batches):
-        sequence_ids = count(TaskContext.get().partitionId() << 32)
-        pieces = _pieces(batches, Encoder(definition.value), end_id, capacity)
-        for pool in _pools(pieces, pool_tokens):
-            yield _placed(pool, capacity, sequence_ids)
-
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # Every task gets its own copy of this list, and fills it when it meets its first pool.
+    encoders = []
+
+    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not encoders:
+            encoders.append(Encoder(definition.value))
+        first = next(batches)
+        sequence_ids = count(first["pool"][0].as_py() << 36)
+        pieces = _pieces(chain([first], batches), encoders[0], end_id, capacity)
+        for instalment in _instalments(pieces, most_tokens=pool_bytes):
+            yield _placed(instalment, capacity, sequence_ids)
+
+    pools = parts_of_size(docs, pool_bytes)
+    tasks = max(pools // POOLS_PER_TASK, min(pools, context.defaultParallelism))
     return (
         ids_and_texts(docs)
         .withColumn("draw", F.xxhash64("doc_id", "text"))
-        .repartition(parts_of_size(docs, task_bytes), "draw")
-        .sortWithinPartitions("draw", "doc_id")
-        .mapInArrow(pack_task, from_arrow_schema(_PLACED))
+        .withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
+        .repartitionById(tasks, "pool")
+        .sortWithinPartitions("pool", "draw", "doc_id")
+        .groupBy("pool")
+        .applyInArrow(pack_pool, from_arrow_schema(_PLACED))
     )
 
 
@@ -99,7 +108,7 @@ def _pieces(
 ) -> Iterator[_Piece]:
     end = np.array(end_id, ID_TYPE).tobytes()
     for batch in batches:
-        for part in text_slices(batch["text"], _ENCODED_AT_ONCE):
+        for part in text_slices(batch["text"]):
             encoded = encoder.encode(batch["text"][part]).to_pylist()
             for doc_id, text_ids in zip(batch["doc_id"][part].to_pylist(), encoded):
                 ids = np.frombuffer(text_ids + end, ID_TYPE)
@@ -108,18 +117,18 @@ def _pieces(
                     yield _Piece(doc_id, start, len(piece), piece.tobytes(), len(ids))
 
 
-def _pools(pieces: Iterable[_Piece], pool_tokens: int) -> Iterator[list[_Piece]]:
+def _instalments(pieces: Iterable[_Piece], most_tokens: int) -> Iterator[list[_Piece]]:
     # A piece takes about as much memory as this many ids, however few it holds.
     overhead = 64
-    pool, size = [], 0
+    held, size = [], 0
     for piece in pieces:
-        pool.append(piece)
+        held.append(piece)
         size += piece.length + overhead
-        if size >= pool_tokens:
-            yield pool
-            pool, size = [], 0
-    if pool:
-        yield pool
+        if size >= most_tokens:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _placed(pool: list[_Piece], capacity: int, sequence_ids: Iterator[int]) -> pa.RecordBatch:

@@ -2,20 +2,22 @@
 
 import os
 import struct
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from regulars.llm.batches import Words, as_lists, text_slices
+from regulars.llm.batches import Words, as_lists
 
 ID_TYPE = np.dtype("<u4")
 
-# The memory of known words starts afresh beyond this size.
-REMEMBERED_BYTES = 64 << 20
+# The first so many distinct words are remembered, which takes about 90 MB. They include the common
+# ones, and the rest are encoded whenever they turn up.
+REMEMBERED_WORDS = 690_000
 
+_ENCODED_AT_ONCE = 256
 _SPACING_PROBE = " It's  a\ttest,\n\nOK? 12 34\r\n\x0b\x0cé ́ . "
 
 
@@ -32,27 +34,27 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-        whole, *words = self._ids(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()])).to_pylist()
+        self._known: dict[bytes, bytes] = {}
+        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._by_word = whole == b"".join(words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._ids(texts)
-        if self._known_words.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        words, known = Words(texts), len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words.strings()]).dictionary_encode()
-        self._known_words = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, self._ids(coded.dictionary[known:])])
-        ids = self._known_ids.take(coded.indices[known:])
-        return pc.binary_join(as_lists(ids, words.bounds), b"")
-
-    def _forget(self) -> None:
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def _ids(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        parts = (texts[part].to_pylist() for part in text_slices(texts, 1 << 14))
-        lists = (encoding.ids for part in parts for encoding in encode(part))
-        return pa.array((struct.pack(f"<{len(ids)}I", *ids) for ids in lists), pa.binary())
+            return pa.array(self._ids(texts.to_pylist()), pa.binary())
+        words = Words(texts)
+        coded = words.strings().cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, distinct))
+        new = [place for place, known in enumerate(ids) if known is None]
+        for place, encoded in zip(new, self._ids([distinct[place].decode() for place in new])):
+            ids[place] = encoded
+            if len(self._known) < REMEMBERED_WORDS:
+                self._known[distinct[place]] = encoded
+        in_order = pa.array(ids, pa.binary()).take(coded.indices)
+        return pc.binary_join(as_lists(in_order, words.bounds), b"")
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts[first : first + _ENCODED_AT_ONCE]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)

@@ -15,6 +15,7 @@ from regulars.llm.differencing import balance, fill_windows
 from regulars.llm.inputs import default_tokenizer
 from regulars.llm.packing import pack, sequences
 from regulars.llm.tokens import Encoder
+from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -50,7 +51,7 @@ def test_the_window_count_rises_only_while_capacity_is_exceeded(lengths, windows
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr("regulars.llm.tokens.REMEMBERED_BYTES", 3000)
+    monkeypatch.setattr("regulars.llm.tokens.REMEMBERED_WORDS", 200)
     path = Path(default_tokenizer()).with_name(name)
     encoder, chance = Encoder(path.read_text("utf-8")), random.Random(1)
     pieces = [*" \n\t'.,!sAe1́Σ \x85\x1f", "'ll", "<|endoftext|>"]
@@ -61,7 +62,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark, small_batches):
     rows = odd_rows() + [(n, prose(n, n)) for n in range(20, 90)]
-    settings = {"capacity": 256, "task_bytes": 300_000, "pool_tokens": 5000}
+    settings = {"capacity": 256, "pool_bytes": 50_000}
     pieces = pack(documents(spark, rows), default_tokenizer(), 1, **settings)
     packed = {row.sequence_id: bytes(row.ids) for row in sequences(pieces).collect()}
     found = Counter(
@@ -78,6 +79,12 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, small_batches):
     assert sum(map(len, packed.values())) == sum(map(len, ids))
 
 
+def test_the_order_and_partitioning_of_the_input_make_no_difference(spark, small_batches):
+    rows = [(n, prose(n % 9, 20 + n % 9)) for n in range(200)]
+    one, other = documents(spark, rows), documents(spark, rows[::-1]).repartition(5)
+    assert_same_rows(*(pack(docs, default_tokenizer(), 1, 256, 9000) for docs in (one, other)))
+
+
 def test_no_rows(no_docs):
     assert pack(no_docs, default_tokenizer(), 1).collect() == []
 
