@@ -4,6 +4,9 @@ Each stage takes the session, the documents that its predecessor kept and the in
 but the last return the columns that they were given.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from regulars.llm.decontamination import drop_contaminated
 from regulars.llm.packing import pack
 from regulars.llm.quality import fit_quality
 from regulars.llm.simhash import drop_near_duplicates
-from regulars.sources.scratch import materialize
+from regulars.session import build_session
+from regulars.sources import files, scratch
+from regulars.sources.progress import claim
+from regulars.sources.stored import output_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +62,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = inputs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, and return the packed pieces.
+
+    Each result is stored as Parquet under the stage's name, in `out_dir` or else in the shared
+    scratch folder. A run that was stopped goes on after the last stage that `out_dir` holds.
+    """
+    docs, folder = inputs.read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    claim(spark, folder, str(sf_dir))
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{folder}/{name}"):
+            draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
+            with scratch.scope():
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            files.move(spark, draft, f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("out_dir", help="folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.out_dir)

@@ -1,10 +1,12 @@
 """The five stages together, on a corpus with one planted case for each. All of it is made up."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from regulars.sources.scratch import materialize
 from tests.compare import assert_same_rows
+from tests.faults import stopped_at
 from tests.llm.corpora import documents, odd_rows, prose
 
 JUNK, COPY, LEAK, PERSONAL = range(300, 304)
@@ -35,19 +37,23 @@ def folder(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_and_keeps_clean_documents(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    columns, left = docs.dtypes, {JUNK, COPY, LEAK, PERSONAL}
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{JUNK}, {COPY}, {LEAK}, set()]):
-        docs = materialize(stage(spark, docs, folder))
+def test_each_stage_takes_effect_and_keeps_clean_documents_despite_a_stop(spark, folder):
+    with stopped_at(corpus_pipeline, "anonymise"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
+    finished = set(Path(folder, "out").rglob("*.parquet"))
+    pieces = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert finished and all(file.exists() for file in finished)
+
+    columns = spark.read.parquet(f"{folder}/documents.parquet").dtypes
+    left = {JUNK, COPY, LEAK, PERSONAL}
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, [{JUNK}, {COPY}, {LEAK}, set()]):
+        docs = spark.read.parquet(f"{folder}/out/{name}")
         texts = dict(docs.select("doc_id", "text").collect())
         left -= dropped
         assert docs.dtypes == columns
         assert CLEAN | left <= texts.keys() and dropped.isdisjoint(texts)
     assert ADDRESS not in texts[PERSONAL] and "@" in texts[PERSONAL]
-
-    first_pieces = corpus_pipeline.run(spark, folder).where("start = 0")
-    assert_same_rows(first_pieces.select("doc_id"), docs.select("doc_id"))
+    assert_same_rows(pieces.where("start = 0").select("doc_id"), docs.select("doc_id"))
 
 
 def test_empty_tables(spark, folder):
