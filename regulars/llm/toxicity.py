@@ -144,7 +144,7 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _presence(batch: pa.RecordBatch) -> pa.RecordBatch:
-    owners, subwords, _ = _subwords(batch["text"])
+    owners, subwords, _ = _subwords(batch["text"], among=slice(None))
     pairs, _ = np.unique(subwords << 32 | owners, return_counts=True)
     firsts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
     labels = batch["label"].to_numpy().astype(np.int64)[pairs & 0xFFFFFFFF]
@@ -167,7 +167,7 @@ def _bags(texts: pa.Array, subwords: np.ndarray) -> pa.Array:
     return as_lists(pa.StructArray.from_arrays(entries, ["subword", "share"]), bounds)
 
 
-def _subwords(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+def _subwords(texts: pa.Array, among: np.ndarray | slice) -> tuple[np.ndarray, ...]:
     """Each subword's text and hash, and each text's words. Spaces mark the edges of a word."""
     lowered = pc.utf8_lower(texts).to_pylist()
     line = f" {' '.join(lowered)} "
@@ -176,7 +176,7 @@ def _subwords(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndar
     visible = characters > ord(" ")
     words = np.bincount(owners[visible[1:] & ~visible[:-1]], minlength=len(texts))
 
-    wanted = np.full(1 << BUCKET_BITS, among is None)
+    wanted = np.zeros(1 << BUCKET_BITS, bool)
     wanted[among] = True
     hashes, in_one_word = characters * _ODD_MULTIPLIER, np.ones(len(characters) - 1, bool)
     places, buckets = [], []

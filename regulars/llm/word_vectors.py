@@ -10,6 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from regulars.llm.batches import Words, text_slices
 from regulars.llm.columns import text_or_empty
@@ -19,6 +20,8 @@ DIMENSIONS = 64
 # A word adds to this many dimensions of each neighbour. Each takes a byte of the word's hash.
 _NON_ZEROS = 2
 _BLOCK_ROWS = 512
+_TASKS_PER_STRIPE = 1000
+_BLOCK = "block bigint, sums binary, kind string"
 
 
 def word_vectors(docs: DataFrame, row_bits: int = 16) -> np.ndarray:
@@ -27,15 +30,15 @@ def word_vectors(docs: DataFrame, row_bits: int = 16) -> np.ndarray:
     The neighbour before a word and the one after it use different index vectors. The direction
     that all words share, which is that of the commonest neighbours, is taken out.
     """
-    sums = (
-        docs.select(text_or_empty().alias("text"))
-        .mapInArrow(partial(_context_sums, rows=1 << row_bits), "block int, sums binary")
-        .groupBy("block")
-        .applyInArrow(_added, "block int, sums binary")
-    )
+    texts = docs.select(text_or_empty().alias("text"))
+    sums = texts.mapInArrow(partial(_context_sums, rows=1 << row_bits), _BLOCK)
+    # Adding up in two steps keeps each task's share small, however many tasks have read texts.
+    sums = sums.withColumn("stripe", F.floor(F.spark_partition_id() / _TASKS_PER_STRIPE))
+    for keys in (["block", "stripe"], ["block"]):
+        sums = sums.groupBy(*keys).applyInArrow(_added, _BLOCK)
     vectors = np.zeros((1 << row_bits, DIMENSIONS), np.float32)
-    for block, data in sums.collect():
-        vectors[block : block + _BLOCK_ROWS].flat = np.frombuffer(data, np.float32)
+    for block, data, kind in sums.collect():
+        vectors[block : block + _BLOCK_ROWS].flat = np.frombuffer(data, kind)
     common = _unit(vectors.sum(axis=0))
     return _unit(vectors - np.outer(vectors @ common, common))
 
@@ -67,13 +70,14 @@ def _context_sums(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.R
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.int64(0)
     for batch in batches:
-        for data in batch["sums"].to_pylist():
-            total = total + np.frombuffer(data, np.int32)
-    yield _block(batch["block"][0].as_py(), total.astype(np.float32))
+        for row in batch.to_pylist():
+            total = total + np.frombuffer(row["sums"], row["kind"])
+    yield _block(row["block"], total)
 
 
 def _block(first_row: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([first_row], pa.int32()), "sums": [sums.tobytes()]})
+    columns = {"block": [first_row], "sums": [sums.tobytes()], "kind": [sums.dtype.str]}
+    return pa.record_batch(columns)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
