@@ -19,6 +19,8 @@ from regulars.llm.tokens import ID_TYPE, Encoder
 # A task packs about this many pools in turn, and keeps the words that it has encoded for them.
 POOLS_PER_TASK = 24
 
+_ENCODED_AT_ONCE = 3 << 20
+
 _PLACED = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -108,7 +110,7 @@ def _pieces(
 ) -> Iterator[_Piece]:
     end = np.array(end_id, ID_TYPE).tobytes()
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch["text"], _ENCODED_AT_ONCE):
             encoded = encoder.encode(batch["text"][part]).to_pylist()
             for doc_id, text_ids in zip(batch["doc_id"][part].to_pylist(), encoded):
                 ids = np.frombuffer(text_ids + end, ID_TYPE)

@@ -1,8 +1,7 @@
 """Turning texts into token ids with a `tokenizers` vocabulary."""
 
 import os
-import struct
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,9 @@ ID_TYPE = np.dtype("<u4")
 # ones, and the rest are encoded whenever they turn up.
 REMEMBERED_WORDS = 690_000
 
-_ENCODED_AT_ONCE = 256
+# New words are encoded so many at a time, with this mark between them, which halves their cost.
+_WORDS_PER_CALL = 32
+_MARK = "~"
 _SPACING_PROBE = " It's  a\ttest,\n\nOK? 12 34\r\n\x0b\x0cé ́ . "
 
 
@@ -35,26 +36,36 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        whole, *words = map(self._ids, [_SPACING_PROBE, *_SPACING_PROBE.split()])
+        self._mark = np.frombuffer(self._ids(_MARK), ID_TYPE)
+        self._by_word = whole == b"".join(words) and len(self._mark) == 1
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return pa.array(self._ids(texts.to_pylist()), pa.binary())
+            return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
         words = Words(texts)
         coded = words.strings().cast(pa.binary()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, self._ids([distinct[place].decode() for place in new])):
-            ids[place] = encoded
-            if len(self._known) < REMEMBERED_WORDS:
-                self._known[distinct[place]] = encoded
+        for first in range(0, len(new), _WORDS_PER_CALL):
+            places = new[first : first + _WORDS_PER_CALL]
+            for place, encoded in zip(places, self._ids_of_each([distinct[p] for p in places])):
+                ids[place] = encoded
+                if len(self._known) < REMEMBERED_WORDS:
+                    self._known[distinct[place]] = encoded
         in_order = pa.array(ids, pa.binary()).take(coded.indices)
         return pc.binary_join(as_lists(in_order, words.bounds), b"")
 
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[first : first + _ENCODED_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
+        ids = self._ids(f" {_MARK} ".encode().join(words).decode())
+        marks = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._mark) * ID_TYPE.itemsize
+        if len(marks) != len(words) - 1:
+            # One of the words holds the mark itself.
+            return [self._ids(word.decode()) for word in words]
+        cuts = [-ID_TYPE.itemsize, *marks.tolist(), len(ids)]
+        return [ids[mark + ID_TYPE.itemsize : end] for mark, end in pairwise(cuts)]
+
+    def _ids(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()

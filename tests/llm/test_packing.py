@@ -54,7 +54,7 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr("regulars.llm.tokens.REMEMBERED_WORDS", 200)
     path = Path(default_tokenizer()).with_name(name)
     encoder, chance = Encoder(path.read_text("utf-8")), random.Random(1)
-    pieces = [*" \n\t'.,!sAe1́Σ \x85\x1f", "'ll", "<|endoftext|>"]
+    pieces = [*" \n\t'.,!~sAe1́Σ \x85\x1f", "'ll", "<|endoftext|>"]
     for _ in range(5):
         texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(40)]
         assert encoder.encode(pa.array(texts)).to_pylist() == encoded(path, texts, [])
