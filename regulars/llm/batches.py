@@ -52,25 +52,31 @@ def map_slices(
 
 
 def map_whole_groups(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int
 ) -> DataFrame:
-    """Call `kernel` on sorted batches that never split a `group`, whose size the caller bounds.
+    """Call `kernel` on sorted batches that never split a `group` of up to `limit` rows.
 
-    Unlike `applyInArrow`, this handles thousands of tiny groups in one vectorised call.
+    A larger group may come in parts, of two rows at least. Unlike `applyInArrow`, this handles
+    thousands of tiny groups in one vectorised call.
     """
-    ordered = rows.repartition("group").sortWithinPartitions("group")
-    return ordered.mapInArrow(lambda batches: map(kernel, _cut_between_groups(batches)), schema)
+
+    def apply(batches):
+        return map(kernel, _cut_between_groups(batches, limit))
+
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(apply, schema)
 
 
-def _cut_between_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_between_groups(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
         groups = rows["group"].to_numpy()
-        last_start = int(np.searchsorted(groups, groups[-1]))
-        if last_start:
-            yield rows[:last_start]
-        unfinished = [rows[last_start:]]
+        cut = int(np.searchsorted(groups, groups[-1]))
+        if len(rows) - cut > limit + 2:
+            cut = len(rows) - 2
+        if cut:
+            yield rows[:cut]
+        unfinished = [rows[cut:]]
     yield from unfinished
 
 
@@ -156,11 +162,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` values from each place on, as far as that many follow."""
-    count = max(len(hashes) - length + 1, 0)
-    combined = np.zeros(count, np.uint64)
-    for step in range(length):
+def run_hashes(hashes: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """A hash of the `length` values from each start on, by default wherever that many follow."""
+    runs = slice(max(len(hashes) - length + 1, 0)) if starts is None else starts
+    combined = hashes[runs].copy()
+    for step in range(1, length):
         combined *= GOLDEN
-        combined += hashes[step : step + count]
+        combined += hashes[step:][runs]
     return mix(combined)

@@ -5,17 +5,19 @@ window elects one of its suffixes, by content alone, so that equal windows elect
 and neighbouring windows mostly agree. No repeat is lost, and about one suffix in twelve is needed.
 
 1. Prefixes are counted. A prefix that occurs once has no internal node below it and is dropped.
-2. The others grow, from one word on, until their suffixes fit a task's memory.
+2. The others grow, from one word on, until their suffixes fit a task's memory. Under a prefix that
+   is too common even so, each window becomes a suffix of its own, with all its words as prefix.
 3. Each group's subtree is built. Its deep internal nodes are the right-maximal repeats, and the
    words before their leaves extend them to maximal ones. Words are compared, not their hashes.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,17 @@ from regulars.llm.batches import (
     map_whole_groups,
     ranges,
     run_hashes,
+    text_slices,
 )
 from regulars.llm.columns import ROW_KEY_TYPE, row_key, text_or_empty
 from regulars.llm.suffix_trees import Suffixes, prefix_words, repeated_spans
-from regulars.operators.joins import join_totals, lookup
 from regulars.sources.scratch import materialize
 
+_REMEMBERED_LEAVES = 200_000
+
+_ELECTED = f"key {ROW_KEY_TYPE}, prefix bigint"
 _SPAN = f"key {ROW_KEY_TYPE}, start bigint, end bigint"
-_LEAF = f"group bigint, key {ROW_KEY_TYPE}, start bigint, before bigint, words string"
+_LEAF = f"{_SPAN}, group bigint, before bigint, words string"
 _CUT = (
     "doc_id bigint, n_words bigint, n_removed bigint, text string, "
     "removed array<struct<start: bigint, end: bigint>>"
@@ -55,62 +60,41 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_limit: int = 20_000)
     if window < 1 or group_limit < 2:
         raise ValueError("window must be at least 1, and group_limit at least 2")
     texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-    groups = prefix_groups(texts, window, group_limit)
-    elected = map_slices(texts, partial(_elected, window=window), f"key {ROW_KEY_TYPE}, prefix long")
+    elected = map_slices(texts, partial(_elected, window=window), _ELECTED)
     wanted = (
-        elected.join(groups, "prefix")
+        elected.join(prefix_groups(texts, window, group_limit), "prefix")
         .groupBy("key")
         .agg(F.collect_set(F.struct("prefix", "group")).alias("wanted"))
     )
     # Spark shuffles the texts once, for this join and the last one alike.
-    candidates = texts.join(wanted, "key")
-    leaves = map_slices(candidates, partial(_leaves, window=window), _LEAF)
-    spans = map_whole_groups(leaves, partial(repeated_spans, window=window), _SPAN)
-    if not groups.where(F.col("group").isNull()).isEmpty():
-        spans = spans.union(_full_depth_repeats(candidates, window))
-
+    leaves = texts.join(wanted, "key").mapInArrow(partial(_leaves, window=window), _LEAF)
+    spans = map_whole_groups(leaves, partial(repeated_spans, window=window), _SPAN, group_limit)
     removed = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return map_slices(texts.join(removed, "key", "left"), _cut, _CUT)
 
 
 def prefix_groups(texts: DataFrame, window: int, group_limit: int) -> DataFrame:
-    """For each repeated longest `prefix`, the `group` of its shortest beginning that fits the limit.
+    """For each repeated longest `prefix`, the `group` of its shortest beginning that fits.
 
-    The group is null if even the longest prefix has too many suffixes.
+    The group is null if even the longest prefix has more suffixes than `group_limit`.
     """
-    longest = prefix_words(window)
-    lengths = [length for length in (1, 2, 4) if length < longest]
+    lengths = [length for length in (1, 2, 4) if length < prefix_words(window)] or [1]
     names = [f"first_{length}" for length in lengths]
     schema = ", ".join(["prefix bigint", *(f"{name} int" for name in names)])
-    paths = map_slices(texts.select("text"), partial(_paths, window=window, lengths=lengths), schema)
-    unplaced = materialize(paths.groupBy("prefix", *names).count().where(F.col("count") > 1))
-
-    placed = []
-    for name in names:
-        sizes = unplaced.groupBy(name).agg(F.sum("count").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > group_limit).select(name))
-        fitting = lookup(unplaced, crowded, [name], "left_anti")
-        placed.append(fitting.select("prefix", F.xxhash64(F.lit(name), name).alias("group")))
-        unplaced = materialize(lookup(unplaced, crowded, [name], "left_semi"))
-    own_group = F.when(F.col("count") <= group_limit, F.col("prefix"))
-    groups = unplaced.select("prefix", own_group.alias("group"))
-    for level in placed:
-        groups = groups.union(level)
-    return materialize(groups)
-
-
-def _full_depth_repeats(candidates: DataFrame, window: int) -> DataFrame:
-    """The repeats below prefixes that no task could hold, such as those of a ubiquitous passage.
-
-    Their prefixes grow to the whole window, where a subtree is a single node. It is internal if it
-    has two leaves, so counting a 128-bit digest of its words takes the place of building it.
-    """
-    affected = candidates.where(F.exists("wanted", lambda prefix: prefix["group"].isNull()))
-    windows = materialize(
-        map_slices(affected, partial(_windows, window=window), f"{_SPAN}, node binary")
+    find_paths = partial(_paths, window=window, lengths=lengths)
+    counts = map_slices(texts.select("text"), find_paths, schema).groupBy("prefix", *names).count()
+    repeated = materialize(counts.where(F.col("count") > 1))
+    crowded = materialize(
+        repeated.select(F.explode(F.array(*names)).alias("beginning"), "count")
+        .groupBy("beginning")
+        .agg(F.sum("count").alias("size"))
+        .where(F.col("size") > group_limit)
     )
-    internal = windows.groupBy("node").count().where(F.col("count") > 1).select("node")
-    return join_totals(windows, internal, ["node"], "left_semi").select("key", "start", "end")
+    for name in names:
+        repeated = repeated.join(crowded.toDF(name, f"{name}_crowd"), name, "left")
+    fitting = [F.when(F.isnull(f"{name}_crowd"), F.col(name)) for name in names]
+    longest = F.when(F.col("count") <= group_limit, F.col("prefix"))
+    return materialize(repeated.select("prefix", F.coalesce(*fitting, longest).alias("group")))
 
 
 def _paths(batch: pa.RecordBatch, window: int, lengths: list[int]) -> pa.RecordBatch:
@@ -127,48 +111,52 @@ def _elected(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch({"key": batch["key"].take(suffixes.owners), "prefix": suffixes.prefixes})
 
 
-def _wanted(batch: pa.RecordBatch, suffixes: Suffixes, grouped: bool) -> tuple[np.ndarray, pa.Array]:
-    """The suffixes whose prefixes are wanted with, or else without, a group; and those groups."""
-    wanted = batch["wanted"].flatten()
-    groups = wanted.field("group")
-    wanted = wanted.filter(groups.is_valid() if grouped else groups.is_null())
-    found = pc.index_in(suffixes.prefixes, wanted.field("prefix"))
-    chosen = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
-    return chosen, wanted.field("group").take(found.drop_null())
-
+def _leaves(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The wanted suffixes with the words around them, thinned out before they are shuffled.
 
-def _leaves(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    words = Words(batch["text"])
-    suffixes = Suffixes(words, window)
-    chosen, groups = _wanted(batch, suffixes, grouped=True)
-    owners, starts = suffixes.owners[chosen], suffixes.starts[chosen]
-    return pa.record_batch(
-        {
-            "group": groups,
-            "key": batch["key"].take(owners),
-            "start": starts - words.bounds[owners],
-            "before": suffixes.places[chosen] - starts,
-            "words": pa.array(words.phrases(starts, suffixes.ends[chosen]), pa.string()),
-        }
-    )
-
-
-def _windows(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    words = Words(batch["text"])
+    Two equal leaves make an internal node as deep as they are long, so a task's further copies are
+    sure to be repeats. They go without words to no group in particular, and flood none.
+    """
+    seen = Counter()
+
+    def unless_sent_twice(phrase: bytes) -> bytes | None:
+        if len(seen) > _REMEMBERED_LEAVES:
+            seen.clear()
+        seen[phrase] += 1
+        return phrase if seen[phrase] <= 2 else None
+
+    for batch in batches:
+        for part in text_slices(batch["text"]):
+            words, keys = Words(batch["text"][part]), batch["key"][part]
+            starts, ends, before, groups = _wanted(words, batch["wanted"][part].flatten(), window)
+            phrases = pa.array(map(unless_sent_twice, words.phrases(starts, ends)), pa.string())
+            owners = words.owners()[starts]
+            yield pa.record_batch(
+                {
+                    "key": keys.take(owners),
+                    "start": starts - words.bounds[owners],
+                    "end": ends - words.bounds[owners],
+                    "group": pc.if_else(phrases.is_valid(), groups, ends << 32),
+                    "before": before,
+                    "words": phrases,
+                }
+            )
+
+
+def _wanted(words: Words, wanted: pa.StructArray, window: int) -> np.ndarray:
+    """A row each for the leaves' starts, ends, words before their suffixes, and groups."""
     suffixes = Suffixes(words, window)
-    chosen, _ = _wanted(batch, suffixes, grouped=False)
-    voters = (suffixes.ends - suffixes.starts - window + 1)[chosen]
-    owners = np.repeat(suffixes.owners[chosen], voters)
-    starts = ranges(suffixes.starts[chosen], voters)
-    digests = map(xxhash.xxh3_128_digest, words.phrases(starts, starts + window))
-    return pa.record_batch(
-        {
-            "key": batch["key"].take(owners),
-            "start": starts - words.bounds[owners],
-            "end": starts - words.bounds[owners] + window,
-            "node": pa.array(digests, pa.binary()),
-        }
-    )
+    found = pc.index_in(suffixes.prefixes, wanted.field("prefix"))
+    groups = wanted.field("group").take(found)
+    grouped = groups.is_valid().to_numpy(zero_copy_only=False)
+    before = suffixes.places - suffixes.starts
+    elected = np.stack([suffixes.starts, suffixes.ends, before, groups.fill_null(0).to_numpy()])
+
+    crowded = found.is_valid().to_numpy(zero_copy_only=False) & ~grouped
+    voters = suffixes.ends - suffixes.starts - window + 1
+    starts = ranges(suffixes.starts[crowded], voters[crowded])
+    whole = run_hashes(suffixes.hashes, window, starts).view(np.int64)
+    return np.hstack([elected[:, grouped], np.stack([starts, starts + window, 0 * starts, whole])])
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:

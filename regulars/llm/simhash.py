@@ -102,7 +102,7 @@ def close_links(prints: DataFrame, max_distance: int, bucket_limit: int) -> Data
         sizes = entries.groupBy("group").count()
         crowded = materialize(sizes.where(F.col("count") > bucket_limit).select("group"))
         roomy = lookup(entries, crowded, ["group"], "left_anti").select("group", "fingerprint")
-        links.append(map_whole_groups(roomy, verify, "a bigint, b bigint"))
+        links.append(map_whole_groups(roomy, verify, "a bigint, b bigint", bucket_limit))
         if crowded.isEmpty():
             return materialize(reduce(DataFrame.union, links).distinct())
         entries = _split_further(lookup(entries, crowded, ["group"], "left_semi"), max_distance)

@@ -61,8 +61,12 @@ def repeated_spans(leaves: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     A leaf's suffix begins after the first `before` of its words. Leaves below a node of some depth
     repeat that many words. Those that also share a node in the tree of the preceding words, read
-    backwards, repeat as many as the two depths make together.
+    backwards, repeat as many as the two depths make together. A leaf without words is known to be
+    covered as a whole.
     """
+    known = leaves.select(["key", "start", "end"]).filter(leaves["words"].is_null())
+    if not len(leaves := leaves.filter(leaves["words"].is_valid())):
+        return known
     words = Words(leaves["words"])
     numbers = words.strings().dictionary_encode().indices.to_numpy() + np.int32(1)
     before = leaves["before"].to_numpy()
@@ -82,7 +86,7 @@ def repeated_spans(leaves: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     suffix_starts = leaves["start"].to_numpy() + before
     spans = {"key": leaves["key"], "start": suffix_starts - left, "end": suffix_starts + right}
-    return pa.record_batch(spans).filter(right > 0)
+    return pa.concat_batches([known, pa.record_batch(spans, known.schema).filter(right > 0)])
 
 
 def _paths(numbers: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, step: int) -> np.ndarray:
