@@ -58,7 +58,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: the one with the smallest id.
 
     Null ids come last. Of rows that repeat both id and text, any one stays.
@@ -115,7 +117,8 @@ def _split_further(entries: DataFrame, max_distance: int) -> DataFrame:
         return pa.array(choices, pa.list_(pa.int64())).take(coded.indices)
 
     finer_masks = F.arrow_udf(finer, "array<bigint>")("mask")
-    return materialize(entries.select("fingerprint", F.explode(finer_masks).alias("mask")).distinct())
+    split = entries.select("fingerprint", F.explode(finer_masks).alias("mask"))
+    return materialize(split.distinct())
 
 
 def _block_choices(fixed: int, max_distance: int, shared: int) -> list[int]:

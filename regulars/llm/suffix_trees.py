@@ -14,7 +14,7 @@ def prefix_words(window: int) -> int:
 
 
 class Suffixes:
-    """The suffixes that the windows of some texts elect: in each, the one whose prefix hashes lowest.
+    """The suffixes that the windows of some texts elect: those whose prefixes hash lowest.
 
     `places` are their first words, `prefixes` those hashes and `owners` their texts. The windows
     that elect a suffix together reach from its entry in `starts` to that in `ends`.
