@@ -115,7 +115,8 @@ def test_hot_partitions_are_split_when_totals_are_joined_back(skewed, configure,
     assert "skew=true" in plan(joined)
 
 
-def test_previous_rows_are_found_across_slices(spark, as_if_large):
+def test_previous_rows_are_found_across_slices(spark, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": "8"})
     chance = random.Random(1)
     rows = spark.createDataFrame(
         [(max(0, chance.randrange(-2000, 4000)), chance.randrange(1500)) for _ in range(12_000)],
