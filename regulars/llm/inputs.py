@@ -16,11 +16,19 @@ THRESHOLD = 0.3
 # Spark hides settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.regulars.surrogates.secret"
 
+# Spark's own limit of 64 MB is held several times over by each task, in the JVM and in Python.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _COLUMNS = {"documents": {"doc_id", "text"}, "labels": {"doc_id"}, "benchmark": {"item_id", "text"}}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all its columns, from `<folder>/<name>.parquet` or `catalog:<database>`."""
+    """A table with all its columns, from `<folder>/<name>.parquet` or `catalog:<database>`.
+
+    Unless the session names a size for Arrow batches, it gets one that suits long texts.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     if str(data_dir).startswith(CATALOG_PREFIX):
         rows = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
     else:

@@ -21,8 +21,8 @@ from regulars.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from regulars.llm.columns import ids_and_texts, parts_of_size
 from regulars.sources.scratch import materialize
 
-# This much text is reduced to its distinct n-grams before any of them is counted or looked up.
-BUNDLE_BYTES = 4 << 20
+# This much text is reduced to its distinct n-grams before any of them is shuffled.
+BUNDLE_BYTES = 8 << 20
 
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -148,7 +148,7 @@ def _counted(
     batches: Iterable[pa.RecordBatch], order: int, slices: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], 4 * BUNDLE_BYTES):
+        for part in text_slices(batch["text"], BUNDLE_BYTES):
             keys, counts = np.unique(_Grams(batch["text"][part], order).keys, return_counts=True)
             counts = counts.astype(np.uint32)
             yield pa.RecordBatch.from_pylist(
@@ -207,7 +207,7 @@ def _score_by_broadcast(texts: DataFrame, slices: DataFrame, shape: Shape) -> Da
 
     def score(batches):
         for batch in batches:
-            for part in text_slices(batch["text"], BUNDLE_BYTES):
+            for part in text_slices(batch["text"], BUNDLE_BYTES // 4):
                 yield _scored(batch[part], shape, ask)
 
     return texts.mapInArrow(score, _SCORES)
@@ -247,7 +247,7 @@ def _score_by_exchange(texts: DataFrame, slices: DataFrame, shape: Shape) -> Dat
         scored = _scored(pa.concat_batches(bundle.to_batches()), shape, lambda n, _: answers.get(n))
         return pa.Table.from_batches([scored])
 
-    count = F.lit(parts_of_size(texts, 4 * BUNDLE_BYTES))
+    count = F.lit(parts_of_size(texts, BUNDLE_BYTES))
     # The dealing is not repeatable, so it is stored before anything depends on it.
     dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
     bundles = materialize(texts.withColumn("bundle", dealt))
