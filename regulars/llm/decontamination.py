@@ -41,6 +41,11 @@ class Matching:
     shingle_words: int = 5
     min_similarity: float = 0.8
 
+    def __post_init__(self) -> None:
+        # The index grows some eight times with every four bits of radius.
+        if not (0 <= self.radius <= 11 and self.shingle_words > 0 and 0 < self.min_similarity <= 1):
+            raise ValueError(f"radius must be 0 to 11 and min_similarity up to 1, got {self}")
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = 10**6
