@@ -117,7 +117,7 @@ def arrivals(customers: range, booked: str) -> dict[str, list]:
 
 
 @pytest.mark.parametrize("job, sink", [SINKS[2], *SINKS[4:]])
-def test_a_tiny_batch_gets_only_its_own_state_and_weeks(deliver, monkeypatch, job, sink):
+def test_a_tiny_batch_gets_only_its_own_state_and_weeks(deliver, monkeypatch, tmp_path, job, sink):
     deliver(job, {"batches": 1}, **arrivals(range(200), "01-02"))
     # This moves the clock past the first week, whose alerts are then settled.
     deliver(job, {"batches": 1}, **arrivals(range(200, 201), "05-07"))
@@ -135,6 +135,6 @@ def test_a_tiny_batch_gets_only_its_own_state_and_weeks(deliver, monkeypatch, jo
 
     monkeypatch.setattr(sink, "add", adding)
     assert deliver(job, {"batches": 1}, **arrivals(range(201, 202), "05-14"))
-    assert len(handed_over) == 1
+    assert len(handed_over) == 1 and any(tmp_path.rglob("state/*/*/*.changelog"))
     assert not any(folder.endswith("=2024-01-01") for folder in opened)
     assert sum("bucket=" in folder for folder in opened) <= 1
