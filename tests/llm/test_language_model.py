@@ -79,7 +79,7 @@ def test_no_rows(no_docs, odd_docs):
 
 def test_the_job_has_an_exact_baseline_and_beats_it_on_held_out_texts(spark, sample_dir):
     rows = sample_rows(sample_dir)
-    training = [row for row in rows if zlib.crc32(b"%d" % row.doc_id) % 5 != 1]
+    training = [(n, text) for n, text in rows if zlib.crc32(b"%d" % n) % 5 != 1]
     scored = jobs.language_model_scores(spark, sample_dir).collect()
     found = [(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in scored]
     assert_same_rows(found, baseline(training, rows))
