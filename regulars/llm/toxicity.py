@@ -31,6 +31,21 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _BAG = "array<struct<subword: int, share: float>>"
 
 
+@dataclass(frozen=True)
+class Pruning:
+    """Which subwords get a vector: those whose presence in a document tells the labels apart.
+
+    That takes a likelihood-ratio statistic of `min_evidence` (by default p = 0.001), and odds that
+    change by the factor `min_odds_ratio`. The best are kept, up to `max_subwords` and up to
+    `max_entries` pairs of subword and example, which bounds the memory of the fit.
+    """
+
+    min_evidence: float = 10.83
+    min_odds_ratio: float = 3.0
+    max_subwords: int = 20_000
+    max_entries: int = 3_000_000
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A vector for each of the hashed `subwords`, and the linear softmax over their average."""
@@ -53,19 +68,17 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     limit: SampleLimit = SampleLimit(),
-    max_subwords: int = 20_000,
-    min_evidence: float = 10.83,
+    pruning: Pruning = Pruning(),
     dimensions: int = 8,
 ) -> ToxicityModel:
     """Train vectors and softmax jointly, on a sample of the labelled documents within `limit`.
 
-    Spark first finds the subwords that tell the labels apart: those whose presence has a
-    likelihood-ratio statistic of at least `min_evidence` (by default p = 0.001), and at most
-    `max_subwords`. All others keep the zero vector, so ordinary words add no noise. If there are
-    none, as when a label has no examples, the model gives every text the base rate.
+    Spark first finds the subwords that `pruning` keeps. All others have the zero vector, so
+    ordinary words add no noise. If none is kept, as when a label has no examples, the model gives
+    every text the base rate.
     """
     sample = materialize(labelled_sample(docs, labels, label, limit))
-    subwords = _telling_subwords(sample, max_subwords, min_evidence)
+    subwords = _telling_subwords(sample, pruning)
     bag = text_function(partial(_bags, subwords=subwords), _BAG)("text")
     examples = sample.select("draw", "label", bag.alias("bag")).toArrow().sort_by("draw")
     bags = _Bags(examples["bag"].combine_chunks())
@@ -123,20 +136,29 @@ def _train(subwords: np.ndarray, bags: _Bags, labels: np.ndarray, dimensions: in
     return model
 
 
-def _telling_subwords(sample: DataFrame, max_subwords: int, min_evidence: float) -> np.ndarray:
+def _telling_subwords(sample: DataFrame, pruning: Pruning) -> np.ndarray:
     documents, positives = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counts = (
         map_slices(sample, _presence, "subword bigint, documents bigint, positives bigint")
         .groupBy("subword")
         .agg(F.sum("documents").alias("documents"), F.sum("positives").alias("positives"))
     )
-    evidence = 2 * (
-        _log_likelihood(F.col("positives"), F.col("documents"))
-        + _log_likelihood(positives - F.col("positives"), documents - F.col("documents"))
-        - _log_likelihood(F.lit(positives), F.lit(documents))
+    having = F.col("positives"), F.col("documents")
+    lacking = positives - F.col("positives"), documents - F.col("documents")
+    overall = _log_likelihood(F.lit(positives), F.lit(documents))
+    evidence = 2 * (_log_likelihood(*having) + _log_likelihood(*lacking) - overall)
+    odds_ratio = F.exp(F.abs(_log_odds(*having) - _log_odds(*lacking)))
+    best = (
+        counts.where((evidence >= pruning.min_evidence) & (odds_ratio >= pruning.min_odds_ratio))
+        .orderBy(evidence.desc(), "subword")
+        .take(pruning.max_subwords)
     )
-    best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "subword")
-    return np.sort(np.array([row.subword for row in best.take(max_subwords)], np.int64))
+    fitting = np.cumsum([row.documents for row in best]) <= pruning.max_entries
+    return np.sort(np.array([row.subword for row in best], np.int64)[fitting])
+
+
+def _log_odds(hits: Column, trials: Column) -> Column:
+    return F.log((hits + 0.5) / (trials - hits + 0.5))
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
