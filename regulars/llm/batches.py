@@ -144,6 +144,18 @@ def as_lists(values: pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """One binary value for each run of numbers, which Spark moves far faster than an array."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_bytes(runs: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers in a column of `as_bytes`, end to end."""
+    return np.frombuffer(b"".join(runs.to_pylist()), dtype)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -5,29 +5,43 @@ within a size limit it is broadcast and texts are scored where they lie. Beyond
 texts send their distinct n-grams to the slices instead. Both ways give the same scores.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from regulars.llm.batches import Words, bounds_of, ranges, run_hashes, text_slices
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from regulars.llm.batches import (
+    Words,
+    as_bytes,
+    bounds_of,
+    from_bytes,
+    ranges,
+    run_hashes,
+    text_slices,
+)
 from regulars.llm.bloom import LEVEL_COUNTS, build_filter, probe_levels
 from regulars.llm.columns import ids_and_texts, parts_of_size
-from regulars.sources.scratch import materialize
+from regulars.sources.scratch import materialize, new_folder
 
 # This much text is reduced to its distinct n-grams before any of them is shuffled.
 BUNDLE_BYTES = 8 << 20
 
 _START, _END = np.uint64(1), np.uint64(2)
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_COUNTS = "slice long, keys binary, counts binary"
+_KEYS = "slice long, tokens binary, phrases binary"
+_COUNTS = f"{_KEYS}, token_counts binary, phrase_counts binary"
+_ANSWERS = {"token_levels": pa.binary(), "phrase_levels": pa.binary(), "exact": pa.binary()}
 _SLICE = "slice long, filter binary, tokens binary, counts binary, n_tokens long, n_distinct long"
+_EMPTY_SLICE = {"slice": None, "filter": bytes(8), "tokens": b"", "counts": b""}
+
+# A reader holds a whole row group, and by default one has at least 100 rows, however large.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 @dataclass(frozen=True)
@@ -137,63 +151,106 @@ class _Grams:
         }
 
 
-def _by_slice(keys: np.ndarray, slices: int) -> Iterator[tuple[int, slice]]:
-    """Each slice's run among sorted keys."""
-    numbers = ((keys >> 32) * np.uint64(slices) >> 32).view(np.int64)
-    cuts = np.flatnonzero(np.diff(numbers, prepend=-1, append=slices)).tolist()
-    return ((int(numbers[a]), slice(a, b)) for a, b in pairwise(cuts))
+class _SlicedKeys:
+    """Sorted, distinct keys, as one row for each slice that some of them belong to.
+
+    `tokens` keep their whole keys, as their counts must be exact. Of all other n-grams, the
+    `phrases`, 32 bits are sent: within a slice they collide less often than the filter errs.
+    """
+
+    def __init__(self, keys: np.ndarray, slices: int):
+        numbers = ((keys >> 32) * np.uint64(slices) >> 32).view(np.int64)
+        bounds = np.flatnonzero(np.diff(numbers, prepend=-1, append=slices))
+        self._single = (keys & 1).astype(bool)
+        self._token_bounds = bounds_of(self._single)[bounds]
+        self._phrase_bounds = bounds - self._token_bounds
+        self.columns = {
+            "slice": numbers[bounds[:-1]],
+            "tokens": self.of_tokens(keys),
+            "phrases": self.of_phrases((keys >> 1).astype(np.uint32)),
+        }
+
+    def of_tokens(self, values: np.ndarray) -> pa.Array:
+        return as_bytes(values[self._single], self._token_bounds)
+
+    def of_phrases(self, values: np.ndarray) -> pa.Array:
+        return as_bytes(values[~self._single], self._phrase_bounds)
+
+    def merged(self, of_tokens: np.ndarray, of_phrases: np.ndarray | int) -> np.ndarray:
+        """The values of both kinds, back in the order of the keys."""
+        values = np.empty(len(self._single), of_tokens.dtype)
+        values[self._single], values[~self._single] = of_tokens, of_phrases
+        return values
 
 
 def _counted(
     batches: Iterable[pa.RecordBatch], order: int, slices: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"], BUNDLE_BYTES):
-            keys, counts = np.unique(_Grams(batch["text"][part], order).keys, return_counts=True)
-            counts = counts.astype(np.uint32)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"slice": number, "keys": keys[run].tobytes(), "counts": counts[run].tobytes()}
-                    for number, run in _by_slice(keys, slices)
-                ]
-            )
+    for bundle in _bundles(batches, BUNDLE_BYTES):
+        keys, counts = np.unique_counts(_Grams(bundle["text"], order).keys)
+        sliced, counts = _SlicedKeys(keys, slices), counts.astype(np.uint32)
+        yield pa.record_batch(
+            sliced.columns
+            | {"token_counts": sliced.of_tokens(counts), "phrase_counts": sliced.of_phrases(counts)}
+        )
+
+
+def _bundles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
+
+
+def _totals(keys: np.ndarray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the counts of each."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], from_bytes(counts, np.uint32)[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
 
 
 def _built(parts: pa.Table, bits_per_entry: int) -> pa.Table:
-    keys = np.frombuffer(b"".join(parts["keys"].to_pylist()), np.uint64)
-    keys, key_of = np.unique(keys, return_inverse=True)
-    counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), np.uint32)
-    counts = np.bincount(key_of, counts).astype(np.int64)
-    single = (keys & 1).astype(bool)
+    tokens, counts = _totals(from_bytes(parts["tokens"], np.uint64), parts["token_counts"])
+    phrases, others = _totals(from_bytes(parts["phrases"], np.uint32), parts["phrase_counts"])
+    words = build_filter(np.append(tokens, phrases), np.append(counts, others), bits_per_entry)
     row = {
         "slice": parts["slice"][0].as_py(),
-        "filter": build_filter(keys, counts, bits_per_entry).tobytes(),
-        "tokens": keys[single].tobytes(),
-        "counts": counts[single].tobytes(),
-        "n_tokens": int(counts[single].sum()),
-        "n_distinct": int(single.sum()),
+        "filter": words.tobytes(),
+        "tokens": tokens.tobytes(),
+        "counts": counts.tobytes(),
+        "n_tokens": int(counts.sum()),
+        "n_distinct": len(tokens),
     }
     return pa.Table.from_pylist([row])
 
 
-def _answers(stored: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From one slice: each key's level, and the exact counts of those that are single tokens."""
-    tokens, asked = np.frombuffer(stored["tokens"], np.uint64), keys[(keys & 1).astype(bool)]
-    places = np.searchsorted(tokens, asked)
-    known = places < np.searchsorted(tokens, asked, side="right")
-    exact = np.zeros(len(asked), np.int64)
-    exact[known] = np.frombuffer(stored["counts"], np.int64)[places[known]]
-    return probe_levels(np.frombuffer(stored["filter"], np.uint64), keys), exact
+def _answer(stored: dict, request: dict) -> dict[str, bytes]:
+    """From one slice: the level of each key in a row of `_SlicedKeys`, and each token's count."""
+    known, tokens = (np.frombuffer(row["tokens"], np.uint64) for row in (stored, request))
+    keys = np.append(tokens, np.frombuffer(request["phrases"], np.uint32))
+    levels = probe_levels(np.frombuffer(stored["filter"], np.uint64), keys).tobytes()
+    places = np.searchsorted(known, tokens)
+    found = places < np.searchsorted(known, tokens, side="right")
+    exact = np.zeros(len(tokens), np.int64)
+    exact[found] = np.frombuffer(stored["counts"], np.int64)[places[found]]
+    return {
+        "token_levels": levels[: len(tokens)],
+        "phrase_levels": levels[len(tokens) :],
+        "exact": exact.tobytes(),
+    }
 
 
-def _scored(bundle: pa.RecordBatch, shape: Shape, ask) -> pa.RecordBatch:
-    """`ask(slice, keys)` gives that slice's `_answers`, or None if nothing was stored in it."""
+def _scored(
+    bundle: pa.RecordBatch, shape: Shape, ask: Callable[[pa.Table], pa.Table]
+) -> pa.RecordBatch:
+    """`ask` gives the answers to the rows of `_SlicedKeys`, in their order."""
     grams = _Grams(bundle["text"], shape.order)
     keys, key_of = np.unique(grams.keys, return_inverse=True)
-    levels, exact = np.zeros(len(keys), np.uint8), np.zeros(len(keys), np.int64)
-    for number, run in _by_slice(keys, shape.slices):
-        if answers := ask(number, keys[run]):
-            levels[run], exact[run][(keys[run] & 1).astype(bool)] = answers
+    sliced = _SlicedKeys(keys, shape.slices)
+    answers = ask(pa.table(sliced.columns))
+    levels = sliced.merged(
+        from_bytes(answers["token_levels"], np.uint8),
+        from_bytes(answers["phrase_levels"], np.uint8),
+    )
+    exact = sliced.merged(from_bytes(answers["exact"], np.int64), 0)
     scores = grams.scores(levels[key_of], exact[key_of[0]], shape)
     return pa.record_batch({"doc_id": bundle["doc_id"], **scores})
 
@@ -202,61 +259,81 @@ def _score_by_broadcast(texts: DataFrame, slices: DataFrame, shape: Shape) -> Da
     context = texts.sparkSession.sparkContext
     shared = {row.slice: context.broadcast(row.asDict()) for row in slices.toLocalIterator()}
 
-    def ask(number, keys):
-        return _answers(shared[number].value, keys) if number in shared else None
+    def stored(number):
+        return shared[number].value if number in shared else _EMPTY_SLICE
+
+    def ask(requests):
+        return pa.Table.from_pylist([_answer(stored(r["slice"]), r) for r in requests.to_pylist()])
 
     def score(batches):
-        for batch in batches:
-            for part in text_slices(batch["text"], BUNDLE_BYTES // 4):
-                yield _scored(batch[part], shape, ask)
+        return (_scored(bundle, shape, ask) for bundle in _bundles(batches, BUNDLE_BYTES // 4))
 
     return texts.mapInArrow(score, _SCORES)
 
 
 def _score_by_exchange(texts: DataFrame, slices: DataFrame, shape: Shape) -> DataFrame:
     """A slice gets one request from each bundle, however common some of its n-grams are."""
-    replies_schema = pa.schema(
-        {"bundle": pa.int64(), "slice": pa.int64(), "levels": pa.binary(), "exact": pa.binary()}
-    )
+    replies_schema = pa.schema({"bundle": pa.int64(), "slice": pa.int64()} | _ANSWERS)
 
-    def request(bundle):
-        keys = np.unique_counts(_Grams(bundle["text"].combine_chunks(), shape.order).keys).values
-        sender = bundle["bundle"][0].as_py()
-        runs = _by_slice(keys, shape.slices)
-        return pa.Table.from_pylist(
-            [{"slice": n, "bundle": sender, "keys": keys[run].tobytes()} for n, run in runs]
-        )
+    def request(batches):
+        for row in _rows(batches):
+            keys, _ = np.unique_counts(_Grams(_unpacked(row["texts"])["text"], shape.order).keys)
+            columns = _SlicedKeys(keys, shape.slices).columns
+            sender = np.full_like(columns["slice"], row["bundle"])
+            yield pa.record_batch(columns | {"bundle": sender})
 
     def reply(batches):
-        stored = {"slice": None}
+        stored = _EMPTY_SLICE
         for batch in batches:
             replies = []
             for row in batch.to_pylist():
                 if row["bundle"] is None:
                     stored = row
-                elif row["slice"] == stored["slice"]:
-                    levels, exact = _answers(stored, np.frombuffer(row["keys"], np.uint64))
-                    replies.append(row | {"levels": levels.tobytes(), "exact": exact.tobytes()})
+                else:
+                    own = stored if stored["slice"] == row["slice"] else _EMPTY_SLICE
+                    replies.append(row | _answer(own, row))
             yield pa.RecordBatch.from_pylist(replies, replies_schema)
 
     def score(bundle, replies):
-        answers = {
-            row["slice"]: (np.frombuffer(row["levels"], "u1"), np.frombuffer(row["exact"], "i8"))
-            for row in replies.to_pylist()
-        }
-        scored = _scored(pa.concat_batches(bundle.to_batches()), shape, lambda n, _: answers.get(n))
+        scored = _scored(
+            _unpacked(bundle["texts"][0].as_py()), shape, lambda _: replies.sort_by("slice")
+        )
         return pa.Table.from_batches([scored])
 
-    count = F.lit(parts_of_size(texts, BUNDLE_BYTES))
-    # The dealing is not repeatable, so it is stored before anything depends on it.
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
-    bundles = materialize(texts.withColumn("bundle", dealt))
+    bundles = _stored_bundles(texts)
     replies = (
-        bundles.groupBy("bundle")
-        .applyInArrow(request, "slice long, bundle long, keys binary")
+        bundles.mapInArrow(request, f"{_KEYS}, bundle long")
         .unionByName(slices, allowMissingColumns=True)
         .repartition("slice")
         .sortWithinPartitions("slice", F.asc_nulls_first("bundle"))
-        .mapInArrow(reply, "bundle long, slice long, levels binary, exact binary")
+        .mapInArrow(reply, from_arrow_schema(replies_schema))
     )
     return bundles.groupBy("bundle").cogroup(replies.groupBy("bundle")).applyInArrow(score, _SCORES)
+
+
+def _stored_bundles(texts: DataFrame) -> DataFrame:
+    """Neighbouring rows compressed into one value, `texts`, under the number of their `bundle`.
+
+    The cuts and numbers are not repeatable, so they are stored before anything depends on them.
+    """
+
+    def pack(batches):
+        for bundle in _bundles(batches, BUNDLE_BYTES):
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+            with pa.ipc.new_stream(sink, bundle.schema, options=options) as stream:
+                stream.write(bundle)
+            yield pa.record_batch({"texts": [sink.getvalue().to_pybytes()]})
+
+    spark = texts.sparkSession
+    folder, number = new_folder(spark), F.monotonically_increasing_id()
+    bundles = texts.mapInArrow(pack, "texts binary").withColumn("bundle", number)
+    bundles.write.options(**_SMALL_ROW_GROUPS).parquet(folder)
+    return spark.read.schema(bundles.schema).parquet(folder)
+
+
+def _unpacked(texts: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts).read_next_batch()
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
