@@ -46,6 +46,17 @@ class Matching:
         if not (0 <= self.radius <= 11 and self.shingle_words > 0 and 0 < self.min_similarity <= 1):
             raise ValueError(f"radius must be 0 to 11 and min_similarity up to 1, got {self}")
 
+    def window_size(self, item_words: int) -> int:
+        """The words that hold `min_similarity` of an item's shingles, or slightly fewer.
+
+        Any unbroken part of that length thus has a whole window in common with the item. The size
+        is cut to three significant bits, so that items within a fifth share a scan.
+        """
+        overlap = self.shingle_words - 1
+        words = max(int(self.min_similarity * (item_words - overlap)), 1) + overlap
+        dropped = max(words.bit_length() - 3, 0)
+        return words >> dropped << dropped
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_words: int = 10**6
@@ -91,12 +102,6 @@ def drop_contaminated(
     return lookup(keyed(docs), leaking, ["key"], "left_anti").select("doc.*")
 
 
-def window_size(item_words: int) -> int:
-    """An item's size cut to three significant bits, so that items within a fifth share a scan."""
-    dropped = max(item_words.bit_length() - 3, 0)
-    return item_words >> dropped << dropped
-
-
 def window_fingerprints(hashes: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
     """For each size, the SimHash of the hashed words in every window, from running bit counts."""
     counter = np.min_scalar_type(max(sizes))
@@ -132,7 +137,7 @@ class _ItemIndex:
         self._shingles = [run_hashes(own, matching.shingle_words) for own in words]
         self._weights = [np.array(item.weights) for item in items]
         self._by_size = {}
-        sizes = np.array([window_size(len(own)) for own in words])
+        sizes = np.array([matching.window_size(len(own)) for own in words])
         for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
             codes = [next(window_fingerprints(words[item], [size])) for item in members]

@@ -75,6 +75,23 @@ def test_reformatted_and_edited_copies_leak_but_fragments_and_templates_do_not(s
     assert_same_rows(found, documents(spark, kept))
 
 
+def test_a_shortened_copy_is_found_exactly_when_it_reaches_the_threshold(spark):
+    sizes = range(6, 90, 3)
+    parts = [
+        (size, start, kept)
+        for size in sizes
+        for kept in range(max(5, size * 3 // 4), size)
+        for start in {0, (size - kept) // 2, size - kept}
+    ]
+    rows = [
+        (n, " ".join([prose(n, 20), *item(size, size).split()[start:][:kept], prose(n, 20)]))
+        for n, (size, start, kept) in enumerate(parts)
+    ]
+    benchmark = benchmark_of(spark, [item(size, size) for size in sizes])
+    found = {row.key.doc_id for row in find_leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {n for n, (size, _, kept) in enumerate(parts) if (kept - 4) / (size - 4) >= 0.8}
+
+
 def test_no_rows_and_no_items(spark, odd_docs, no_docs):
     assert with_leaks(no_docs, benchmark_of(spark, [item(0, 9)])).collect() == []
     assert_same_rows(drop_contaminated(odd_docs, benchmark_of(spark, [])), odd_docs)
