@@ -33,7 +33,11 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, weights: Sequence[float], key: str = "doc_id", stripes: int = 1024
+    rows: DataFrame,
+    weights: Sequence[float],
+    key: str = "doc_id",
+    stripes: int = 1024,
+    copy_limit: int = 100_000,
 ) -> DataFrame:
     """Add each row's `shard` and its `slot` there, gapless from 0, replacing columns so named.
 
@@ -41,7 +45,8 @@ def assign_shards(
     sorts a whole shard: each is numbered in `stripes` parts, whose sizes give their first slots.
 
     Rows with equal or null keys share a shard and get slots of their own. They are spread over
-    the stripes by their other columns. An empty table stays empty.
+    the stripes by their other columns, and a row that is repeated over `copy_limit` times is
+    numbered by as many tasks as have read it. An empty table stays empty.
     """
     hashable = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]
     draw = F.xxhash64(*(F.col("row")[name] for name in hashable))
@@ -50,21 +55,34 @@ def assign_shards(
         .withColumns({"shard": rendezvous_shard(F.col("row")[key], weights), "draw": draw})
         .withColumn("stripe", F.pmod("draw", F.lit(stripes)))
     )
-    through_stripe = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
-    first_slots = (
-        dealt.groupBy("shard", "stripe")
-        .count()
-        .select("shard", "stripe", (through_stripe - F.col("count")).alias("first_slot"))
-    )
-    in_stripe = Window.partitionBy("shard", "stripe").orderBy("draw", F.col("row")[key])
+    dealt, part = _in_lanes(dealt, copy_limit), ["shard", "stripe", "copy_of", "lane"]
+    through_part = F.sum("count").over(Window.partitionBy("shard").orderBy(part))
+    first_slot = (through_part - F.col("count")).alias("first_slot")
+    first_slots = dealt.groupBy(part).count().select(*part, first_slot)
+    in_part = Window.partitionBy(part).orderBy("draw", F.col("row")[key])
     others = [name for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return lookup(dealt, materialize(first_slots), ["shard", "stripe"]).select(
+    return lookup(dealt, materialize(first_slots), part).select(
         *(F.col("row")[name].alias(name) for name in others),
         "shard",
-        (F.col("first_slot") + F.row_number().over(in_stripe) - 1).alias("slot"),
+        (F.col("first_slot") + F.row_number().over(in_part) - 1).alias("slot"),
     )
 
 
+def _in_lanes(dealt: DataFrame, copy_limit: int) -> DataFrame:
+    """Give the copies of a common row a `lane` per input partition, and all other rows lane -1.
+
+    The lanes of one row, its `copy_of`, follow each other, so no slot depends on their number.
+    """
+    common = materialize(dealt.groupBy("draw").count().where(F.col("count") > copy_limit))
+    no_lane = {"copy_of": F.lit(0).cast("bigint"), "lane": F.lit(-1)}
+    if common.isEmpty():
+        return dealt.withColumns(no_lane)
+    others, copies = (lookup(dealt, common, ["draw"], how) for how in ("left_anti", "left_semi"))
+    # Partitions may differ between the counting and the numbering, so the lanes are stored.
+    lanes = copies.withColumns({"copy_of": F.col("draw"), "lane": F.spark_partition_id()})
+    return others.withColumns(no_lane).unionByName(materialize(lanes))
+
+
 def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
     """Write a new folder as `shard=S/part=P`: runs of slots, each written by one task, in order."""
     (

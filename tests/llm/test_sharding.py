@@ -51,6 +51,20 @@ def test_odd_rows_survive_a_round_trip_through_shard_files(spark, odd_docs, tmp_
     assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})
 
 
+def test_many_copies_of_a_row_are_numbered_by_many_tasks_with_the_same_result(spark, as_if_large):
+    def sharded(partitions: int) -> list:
+        ids = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("doc_id")
+        rows = spark.range(0, 3000, 1, partitions).select(ids)
+        placed = assign_shards(rows, [1, 1], stripes=4, copy_limit=100)
+        return placed.withColumn("task", F.spark_partition_id()).collect()
+
+    rows = sharded(16)
+    assert len(rows) == 3000
+    assert_gapless(rows)
+    assert max(Counter(row.task for row in rows if row.doc_id == -1).values()) < 600
+    assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in sharded(1))
+
+
 def test_no_rows(no_docs):
     assert assign_shards(no_docs, [1, 1]).collect() == []
 
