@@ -28,6 +28,9 @@ TITLES = {
     "given_name": ["Dr", "Prof"],
 }
 
+# How people give their own name in English, German, French and Spanish.
+INTRODUCTIONS = "my name is|ich heiße|mein name ist|je m['’]appelle|me llamo|mi nombre es"
+
 # How the access keys and tokens of well-known services begin.
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsu]_|sk-|sk_live_|xox[abp]-"
 
@@ -36,13 +39,17 @@ NUMBERS = ("card", "national_id", "phone")
 _KIND_OF_NAME = {name: kind for kind, names in GIVEN_NAMES.items() for name in names}
 _KIND_AFTER_TITLE = {title: kind for kind, titles in TITLES.items() for title in titles}
 _CAPITALISED = r"(?:\p{Lu}')?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*\b"
-_PERSON_HINT = rf"(?:{'|'.join([*_KIND_OF_NAME, *_KIND_AFTER_TITLE])})\.? \p{{Lu}}"
+_GIVEN, _TITLE = "|".join(_KIND_OF_NAME), "|".join(_KIND_AFTER_TITLE)
+_PERSON_HINT = rf"(?:{_GIVEN}|{_TITLE}|(?i:{INTRODUCTIONS}))\.? \p{{Lu}}|[._]\pL+[0-9]*@"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{'|'.join(_KIND_AFTER_TITLE)})\.? )+(?:(?P<given>{_CAPITALISED}) )?"
-    rf"(?P<surname>{_CAPITALISED})"
-    rf"|\b(?:(?P<given>{'|'.join(_KIND_OF_NAME)}) ){{1,2}}(?:\p{{Lu}}\. )?"
+    rf"\b(?:(?P<title>{_TITLE})\.? )+(?:(?P<given>{_CAPITALISED}) )?"
     rf"(?P<surname>{_CAPITALISED})"
+    rf"|\b(?:(?P<given>{_GIVEN}) ){{1,2}}(?:\p{{Lu}}\. )?(?P<surname>{_CAPITALISED})"
+    rf"|\b(?i:{INTRODUCTIONS}) (?!(?:{_TITLE})\b)(?P<given>{_CAPITALISED})"
+    rf"(?:(?: (?P<given>{_CAPITALISED})| \p{{Lu}}\.)? (?P<surname>{_CAPITALISED}))?"
 )
+_NAME_IN_ADDRESS = regex.compile(r"(?<!\pL)(\pL{2,}+)[._](\pL{2,}+)[0-9]*@")
+_TWO_NAMES = regex.compile(rf"\b({_CAPITALISED}) (?=({_CAPITALISED}))")
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = r"[0-9a-fA-F]{1,4}"
@@ -92,8 +99,9 @@ _DETECTORS = (
 def find_mentions(texts: pa.Array) -> dict[int, list[Mention]]:
     """The mentions, in order and without overlaps, of each text that has any, by its place.
 
-    A person is a known given name or a form of address, followed by a capitalised name. The parts
-    of such a name are then also found where they stand alone in the same text.
+    A person is a capitalised name after a known given name, a form of address or an introduction,
+    or one that an e-mail address in the same text spells out. The parts of such a name are then
+    also found where they stand alone in that text.
     """
     found: dict[int, list[Mention]] = {}
     for kind, before, pattern, after in _DETECTORS:
@@ -121,13 +129,27 @@ def _matching(texts: pa.Array, pattern: str) -> Iterator[tuple[int, str]]:
     return zip(places.to_pylist(), texts.take(places).to_pylist())
 
 
+def _people(text: str) -> Iterator[tuple[list[str], list[str], list[str]]]:
+    """Each person's forms of address, given names and surnames."""
+    for person in _PERSON.finditer(text):
+        yield person.captures("title", "given", "surname")
+    addresses = " ".join(word for word in text.split() if "@" in word)
+    if spelled_out := set(_NAME_IN_ADDRESS.findall(addresses.lower())):
+        for given, surname in _TWO_NAMES.findall(text):
+            if (given.lower(), surname.lower()) in spelled_out:
+                yield [], [given], [surname]
+
+
 def _names(text: str) -> Iterator[Mention]:
     kinds = {}
-    for person in _PERSON.finditer(text):
-        for given in person.captures("given"):
-            kind = _KIND_OF_NAME.get(given) or _KIND_AFTER_TITLE[person.captures("title")[0]]
-            kinds.setdefault(given, kind)
-        kinds.setdefault(person["surname"], "surname")
+    for titles, given_names, surnames in _people(text):
+        addressed_as = _KIND_AFTER_TITLE[titles[0]] if titles else "given_name"
+        for given in given_names:
+            kinds.setdefault(given, _KIND_OF_NAME.get(given, addressed_as))
+        for surname in surnames:
+            kinds.setdefault(surname, "surname")
+    if not kinds:
+        return
     kinds |= {name.upper(): kind for name, kind in kinds.items()}
     for word in regex.finditer(rf"\b(?:{_CAPITALISED}|\p{{Lu}}+\b)", text):
         if word[0] in kinds:
