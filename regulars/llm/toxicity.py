@@ -27,6 +27,8 @@ _PER_WORDS = 100
 # Every average takes in this many zero vectors too, or one word would decide a very short text.
 _NEUTRAL_WORDS = 50
 _WEIGHT_DECAY = 0.3
+# The log odds ratio at which a subword's vector meets just that decay.
+_STRONG_EFFECT = 5.0
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _BAG = "array<struct<subword: int, share: float>>"
 
@@ -78,11 +80,11 @@ def fit_toxicity(
     every text the base rate.
     """
     sample = materialize(labelled_sample(docs, labels, label, limit))
-    subwords = _telling_subwords(sample, pruning)
+    subwords, effects = _telling_subwords(sample, pruning)
     bag = text_function(partial(_bags, subwords=subwords), _BAG)("text")
     examples = sample.select("draw", "label", bag.alias("bag")).toArrow().sort_by("draw")
     bags = _Bags(examples["bag"].combine_chunks())
-    return _train(subwords, bags, examples["label"].to_numpy(), dimensions)
+    return _train(subwords, effects, bags, examples["label"].to_numpy(), dimensions)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -115,16 +117,25 @@ class _Bags:
         return np.stack(sums, axis=1)
 
 
-def _train(subwords: np.ndarray, bags: _Bags, labels: np.ndarray, dimensions: int) -> ToxicityModel:
+def _train(
+    subwords: np.ndarray, effects: np.ndarray, bags: _Bags, labels: np.ndarray, dimensions: int
+) -> ToxicityModel:
+    """A vector is held back the less, the larger its subword's effect (Wang and Manning, 2012).
+
+    Otherwise common subwords with a slight effect are the cheapest way to fit wrong labels.
+    """
     random = np.random.default_rng(0)
     vectors = random.normal(0, 0.01, (len(subwords), dimensions))
-    weights = random.normal(0, 0.3, (dimensions, 2))
-    model = ToxicityModel(subwords, vectors, weights, class_priors(labels))
+    weights, bias = random.normal(0, 0.3, (dimensions, 2)), class_priors(labels)
+    gains = (effects[:, None] / _STRONG_EFFECT) ** 2
     decay = _WEIGHT_DECAY / max(len(labels), 1)
 
+    def model():
+        return ToxicityModel(subwords, gains * vectors, weights, bias)
+
     def gradients():
-        errors = logit_gradients(model.logits(bags), labels)
-        by_subword = bags.spread(errors, len(subwords))
+        errors = logit_gradients(model().logits(bags), labels)
+        by_subword = gains * bags.spread(errors, len(subwords))
         return (
             by_subword @ weights.T + decay * vectors,
             vectors.T @ by_subword + decay * weights,
@@ -132,11 +143,12 @@ def _train(subwords: np.ndarray, bags: _Bags, labels: np.ndarray, dimensions: in
         )
 
     if len(subwords):
-        descend([vectors, weights, model.bias], gradients, steps=300, rate=0.05)
-    return model
+        descend([vectors, weights, bias], gradients, steps=300, rate=0.05)
+    return model()
 
 
-def _telling_subwords(sample: DataFrame, pruning: Pruning) -> np.ndarray:
+def _telling_subwords(sample: DataFrame, pruning: Pruning) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords that are kept, in order, and the effect of each: its log odds ratio."""
     documents, positives = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counts = (
         map_slices(sample, _presence, "subword bigint, documents bigint, positives bigint")
@@ -150,11 +162,13 @@ def _telling_subwords(sample: DataFrame, pruning: Pruning) -> np.ndarray:
     odds_ratio = F.exp(F.abs(_log_odds(*having) - _log_odds(*lacking)))
     best = (
         counts.where((evidence >= pruning.min_evidence) & (odds_ratio >= pruning.min_odds_ratio))
+        .withColumn("effect", F.log(odds_ratio))
         .orderBy(evidence.desc(), "subword")
         .take(pruning.max_subwords)
     )
     fitting = np.cumsum([row.documents for row in best]) <= pruning.max_entries
-    return np.sort(np.array([row.subword for row in best], np.int64)[fitting])
+    kept = sorted(best[: fitting.sum()], key=lambda row: row.subword)
+    return np.array([row.subword for row in kept], np.int64), np.array([row.effect for row in kept])
 
 
 def _log_odds(hits: Column, trials: Column) -> Column:
