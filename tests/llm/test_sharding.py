@@ -51,7 +51,11 @@ def test_odd_rows_survive_a_round_trip_through_shard_files(spark, odd_docs, tmp_
     assert len({(row.doc_id, row.shard) for row in rows}) == len({row.doc_id for row in rows})
 
 
-def test_many_copies_of_a_row_are_numbered_by_many_tasks_with_the_same_result(spark, as_if_large):
+def test_many_copies_of_a_row_are_numbered_by_many_tasks_with_the_same_result(
+    spark, as_if_large, configure
+):
+    configure({"spark.sql.shuffle.partitions": "16"})
+
     def sharded(partitions: int) -> list:
         ids = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("doc_id")
         rows = spark.range(0, 3000, 1, partitions).select(ids)
