@@ -80,6 +80,12 @@ def _cut_between_groups(batches: Iterable[pa.RecordBatch], limit: int) -> Iterat
     yield from unfinished
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where a reused worker would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Words:
     """The words of several texts, end to end. Only ASCII white space separates words.
 

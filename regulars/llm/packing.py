@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from regulars.llm.batches import text_slices
+from regulars.llm.batches import release_memory, text_slices
 from regulars.llm.columns import ids_and_texts, parts_of_size
 from regulars.llm.differencing import fill_windows
 from regulars.llm.tokens import ID_TYPE, Encoder
@@ -19,7 +19,7 @@ from regulars.llm.tokens import ID_TYPE, Encoder
 # A task packs about this many pools in turn, and keeps the words that it has encoded for them.
 POOLS_PER_TASK = 24
 
-_ENCODED_AT_ONCE = 3 << 20
+_ENCODED_AT_ONCE = 2 << 20
 
 _PLACED = pa.schema(
     {
@@ -70,6 +70,7 @@ def pack(
     encoders = []
 
     def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         if not encoders:
             encoders.append(Encoder(definition.value))
         first = next(batches)

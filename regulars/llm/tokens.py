@@ -1,7 +1,7 @@
 """Turning texts into token ids with a `tokenizers` vocabulary."""
 
 import os
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from regulars.llm.batches import Words, as_lists
 
 ID_TYPE = np.dtype("<u4")
 
-# The first so many distinct words are remembered, which takes about 90 MB. They include the common
+# The first so many distinct words are remembered, which takes about 25 MB. They include the common
 # ones, and the rest are encoded whenever they turn up.
 REMEMBERED_WORDS = 690_000
 
@@ -35,7 +35,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         whole, *words = map(self._ids, [_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._mark = np.frombuffer(self._ids(_MARK), ID_TYPE)
         self._by_word = whole == b"".join(words) and len(self._mark) == 1
@@ -45,18 +45,25 @@ class Encoder:
             return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
         words = Words(texts)
         coded = words.strings().cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            for place, encoded in zip(places, self._ids_of_each([distinct[p] for p in places])):
-                ids[place] = encoded
-                if len(self._known) < REMEMBERED_WORDS:
-                    self._known[distinct[place]] = encoded
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
+        in_order = self._ids_of_distinct(coded.dictionary).take(coded.indices)
         return pc.binary_join(as_lists(in_order, words.bounds), b"")
 
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        # Looking the known words up among these, and not the reverse, needs the smaller hash table.
+        places = pc.index_in(self._known_words, words)
+        old_ids, old_places = self._known_ids.filter(places.is_valid()), places.drop_null()
+        is_new = np.ones(len(words), bool)
+        is_new[old_places.to_numpy()] = False
+        new = words.filter(is_new)
+        listed = new.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids = pa.array(chain.from_iterable(map(self._ids_of_each, calls)), pa.binary())
+        if room := REMEMBERED_WORDS - len(self._known_words):
+            self._known_words = pa.concat_arrays([self._known_words, new[:room]])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids[:room]])
+        order = np.argsort(np.append(old_places.to_numpy(), np.flatnonzero(is_new)))
+        return pa.concat_arrays([old_ids, new_ids]).take(order)
+
     def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
         ids = self._ids(f" {_MARK} ".encode().join(words).decode())
         marks = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._mark) * ID_TYPE.itemsize
