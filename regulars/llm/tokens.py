@@ -1,12 +1,12 @@
 """Turning texts into token ids with a `tokenizers` vocabulary."""
 
 import os
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from regulars.llm.batches import Words, as_lists
 
@@ -19,6 +19,7 @@ REMEMBERED_WORDS = 690_000
 # New words are encoded so many at a time, with this mark between them, which halves their cost.
 _WORDS_PER_CALL = 32
 _MARK = "~"
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
 _SPACING_PROBE = " It's  a\ttest,\n\nOK? 12 34\r\n\x0b\x0cé ́ . "
 
 
@@ -36,13 +37,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known_words = self._known_ids = pa.array([], pa.binary())
-        whole, *words = map(self._ids, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._mark = np.frombuffer(self._ids(_MARK), ID_TYPE)
+        probes = _SPACING_PROBE, *_SPACING_PROBE.split()
+        whole, *words = (_ids(self._tokenizer, probe) for probe in probes)
+        self._mark = np.frombuffer(_ids(self._tokenizer, _MARK), ID_TYPE)
         self._by_word = whole == b"".join(words) and len(self._mark) == 1
+        self._plain = _for_plain_words(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
+            return pa.array([_ids(self._tokenizer, t) for t in texts.to_pylist()], pa.binary())
         words = Words(texts)
         coded = words.strings().cast(pa.binary()).dictionary_encode()
         in_order = self._ids_of_distinct(coded.dictionary).take(coded.indices)
@@ -55,24 +58,43 @@ class Encoder:
         is_new = np.ones(len(words), bool)
         is_new[old_places.to_numpy()] = False
         new = words.filter(is_new)
-        listed = new.to_numpy(zero_copy_only=False).tolist()
-        calls = (listed[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        new_ids = pa.array(chain.from_iterable(map(self._ids_of_each, calls)), pa.binary())
+        new_ids = self._ids_of_new(new)
         if room := REMEMBERED_WORDS - len(self._known_words):
             self._known_words = pa.concat_arrays([self._known_words, new[:room]])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids[:room]])
         order = np.argsort(np.append(old_places.to_numpy(), np.flatnonzero(is_new)))
         return pa.concat_arrays([old_ids, new_ids]).take(order)
 
-    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
-        ids = self._ids(f" {_MARK} ".encode().join(words).decode())
+    def _ids_of_new(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), f"^[{_PLAIN_LETTERS}]+$")
+        ids = pa.nulls(len(words), pa.binary())
+        for tokenizer, chosen in (self._plain, is_plain), (self._tokenizer, pc.invert(is_plain)):
+            listed, found = words.filter(chosen).to_numpy(zero_copy_only=False).tolist(), []
+            for first in range(0, len(listed), _WORDS_PER_CALL):
+                found += self._ids_of_each(tokenizer, listed[first : first + _WORDS_PER_CALL])
+            ids = pc.replace_with_mask(ids, chosen, pa.array(found, pa.binary()))
+        return ids
+
+    def _ids_of_each(self, tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+        ids = _ids(tokenizer, f" {_MARK} ".encode().join(words).decode())
         marks = np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._mark) * ID_TYPE.itemsize
         if len(marks) != len(words) - 1:
             # One of the words holds the mark itself.
-            return [self._ids(word.decode()) for word in words]
+            return [_ids(tokenizer, word.decode()) for word in words]
         cuts = [-ID_TYPE.itemsize, *marks.tolist(), len(ids)]
         return [ids[mark + ID_TYPE.itemsize : end] for mark, end in pairwise(cuts)]
 
-    def _ids(self, text: str) -> bytes:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+
+def _for_plain_words(full: Tokenizer) -> Tokenizer:
+    """The same model without normalising and splitting, if these leave plain letters alone."""
+    light = Tokenizer(full.model)
+    to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    light.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+    added = (token.content for token in full.get_added_tokens_decoder().values())
+    probe = " ".join([_PLAIN_LETTERS, _MARK, *_PLAIN_LETTERS, *filter(str.isalpha, added)]).lower()
+    return light if _ids(light, probe) == _ids(full, probe) else full
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE).tobytes()
