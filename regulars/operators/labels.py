@@ -27,6 +27,7 @@ from regulars.functions.weeks import Weeks, weeks_between
 from regulars.operators.acquisition import with_markers
 from regulars.operators.activity import by_segment, in_weeks, regroup
 from regulars.operators.orders import MEASURES, PAIR
+from regulars.operators.spreading import spread
 from regulars.operators.timelines import carry_forward
 from regulars.settings import RULES, Rules
 
@@ -97,7 +98,7 @@ def label_lapsed(
     if len(weeks) == 1:
         standing = _standing_in(rows, keys, weeks.first)
     else:
-        standing = _standings(regroup(rows, [*keys, "week"]), keys, weeks, rules)
+        standing = _standings(regroup(rows, [*keys, "week"]), rows.count(), keys, weeks, rules)
     lapsed = standing.where(F.col("has_history") & ~(F.col("ordered") & _linked(segment)))
     label = lapse_label(F.datediff("week", "past_seen"), rules)
     return lapsed.select(*keys, "week", label.alias("label"), *PAST_MEASURES)
@@ -116,7 +117,7 @@ def label_known_pairs(
     is_new = F.max((F.col("ahead") == 0) & F.isnotnull("is_first")).alias("is_new")
     gap = F.datediff("week", "past_seen")
     as_buyer = buyer_label(F.col("is_new"), F.col("has_history"), gap, rules)
-    return _standings(pair_weeks, keys, weeks, rules, is_new).select(
+    return _standings(pair_weeks, rows.count(), keys, weeks, rules, is_new).select(
         *keys,
         "week",
         F.when(F.col("ordered"), as_buyer).otherwise(lapse_label(gap, rules)).alias("label"),
@@ -147,11 +148,15 @@ def _standing_in(rows: DataFrame, keys: list[str], week: date) -> DataFrame:
 
 
 def _standings(
-    pair_weeks: DataFrame, keys: list[str], weeks: Weeks, rules: Rules, *more: Column
+    pair_weeks: DataFrame, size: int, keys: list[str], weeks: Weeks, rules: Rules, *more: Column
 ) -> DataFrame:
-    """Each pair's present and past in every one of `weeks` that has either."""
+    """Each pair's present and past in every one of `weeks` that has either.
+
+    There are at most `size` pair weeks. The number of tasks follows that of their copies.
+    """
     # Shuffle each pair's weeks before they are copied to the report weeks that they feed.
-    carried = carry_forward(pair_weeks.repartition(*keys), 0, rules.lookback_weeks, weeks)
+    by_pair = spread(pair_weeks, keys, size * min(rules.lookback_weeks + 1, len(weeks)))
+    carried = carry_forward(by_pair, 0, rules.lookback_weeks, weeks)
     return carried.groupBy(*keys, "week").agg(*_present_and_past(), *more)
 
 
