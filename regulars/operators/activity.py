@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from regulars.functions.tags import tag_pieces, trim_tag
 from regulars.functions.weeks import Weeks
+from regulars.operators.joins import sieve
 from regulars.operators.orders import MEASURES, order_totals, summed, with_outlet
+from regulars.operators.spreading import tasks_for
 from regulars.settings import RULES, Rules
+from regulars.sources.scratch import materialize
 
 FACT_KEYS = ("customer_id", "city_name", "brand", "tags", "week")
 
@@ -59,10 +62,16 @@ def merge_facts(activity: DataFrame, *more: Column) -> DataFrame:
 
 
 def facts_per_load(orders: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The weekly fact of each calendar month of `loaded_at`, named by its first day, `load`."""
+    """The weekly fact of each calendar month of `loaded_at`, named by its first day, `load`.
+
+    Rows come in order of load, week and brand, so they can be stored compactly without a shuffle.
+    """
+    order = ["load", "week", "brand", "tags", "customer_id"]
     monthly = with_outlet(orders, merchants).withColumn("load", _load_of("loaded_at"))
+    monthly = monthly.repartitionByRange(tasks_for(orders.sparkSession, orders.count()), *order)
     consumed = F.max("loaded_at").alias("last_loaded_at"), _checksum().alias("checksum")
-    return roll_up(monthly, [*FACT_KEYS, "load"], *consumed).withColumn("loads", F.lit(1))
+    facts = roll_up(monthly, [*FACT_KEYS, "load"], *consumed).withColumn("loads", F.lit(1))
+    return facts.sortWithinPartitions(*order)
 
 
 def altered_weeks(fact: DataFrame, merged_orders: DataFrame) -> DataFrame:
@@ -93,6 +102,15 @@ def merge_load(stored_and_new: DataFrame) -> DataFrame:
     return merge_loads(stored_and_new, continued.cast("int"))
 
 
+def with_load(stored: DataFrame, load: DataFrame) -> DataFrame:
+    """The rows of `merge_load`, shuffling only those that may have a counterpart to merge with."""
+    met, kept = sieve(stored, load, FACT_KEYS)
+    met = materialize(met)
+    meeting, added = sieve(load, met, FACT_KEYS)
+    merged = merge_load(met.unionByName(meeting)).hint("rebalance", "partition_date")
+    return kept.unionByName(added).unionByName(merged)
+
+
 def in_weeks(activity: DataFrame, weeks: Weeks) -> DataFrame:
     """The fact rows of `weeks`. Of a stored fact, only those partitions are read."""
     return activity.where(weeks.hold("partition_date"))

@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from regulars.sources.files import scanned_bytes
 
 # A key with more than this share of the rows is hot, so at most 500 keys are ever collected.
 HOT_KEY_SHARE = 0.002
+# A sieve has a 64-bit word for this many keys, and lets about 2% of the other rows through.
+KEYS_PER_WORD = 6
+# This bounds its broadcast. With more keys it lets more rows through, and still loses no match.
+MOST_WORDS = 1 << 21
 
 
 def lookup(
@@ -37,6 +42,31 @@ def lookup(
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
 
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that may have their keys in `table`, and those that surely have not.
+
+    `rows` are not shuffled, but held against a Bloom filter of the keys, in which nulls are equal.
+    Both sides are read twice, so they should be stored. Few rows are not worth splitting.
+    """
+    if _fits_broadcast(rows):
+        return rows, rows.limit(0)
+
+    hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    words = min(table.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+    bits = [F.shiftright("hashed", 6 * n).bitwiseAND(63).cast("int") for n in range(4)]
+    masks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), bit) for bit in bits]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), masks)
+    word = F.shiftrightunsigned("hashed", 6 * len(bits)) % words
+
+    def placed(side: DataFrame) -> DataFrame:
+        return side.withColumn("hashed", hashed).withColumn("word", word)
+
+    taken = placed(table).groupBy("word").agg(F.bit_or(mask).alias("taken"))
+    probed = placed(rows).join(F.broadcast(taken), "word", "left")
+    passes = F.zeroifnull("taken").bitwiseAND(mask) == mask
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
 def stream_lookup(stream: DataFrame, table: DataFrame, key: str, salts: int = 32) -> DataFrame:
     """An inner `lookup` for a stream. Its hot keys cannot be known, so all keys are salted."""
     if _fits_broadcast(table):

@@ -3,6 +3,7 @@
 Every one can be run again, after a stop or with more input, without counting anything twice.
 """
 
+import dataclasses
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,7 +201,7 @@ def weekly_activity_late_merge(
     """
     inputs, out = Inputs(spark, data_dir), output_folder(spark, out_dir)
     orders = select_orders(inputs.loaded_bookings, scope)
-    fact = StoredTable(spark, f"{out}/loaded_activity", LOADED_ACTIVITY)
+    fact = StoredTable(spark, f"{out}/loaded_activity", LOADED_ACTIVITY, codec="zstd")
     claim(spark, fact.path, scope)
     fact.finish_pending()
     if merged_through := fact.read().agg(F.max("last_loaded_at").cast("string")).first()[0]:
@@ -210,10 +211,12 @@ def weekly_activity_late_merge(
 
     # One pass rolls up all waiting loads; each merge then reads only its own.
     rolled_up = activity.facts_per_load(orders, inputs.merchants)
-    waiting = StoredTable(spark, new_folder(spark), rolled_up.schema, "load", rebalance=False)
+    waiting = StoredTable(
+        spark, new_folder(spark), rolled_up.schema, "load", rebalance=False, codec=fact.codec
+    )
     waiting.replace(rolled_up)
     for load in sorted(waiting.partitions()):
-        fact.fold(waiting.read([load]).drop("load"), activity.merge_load)
+        _fold_load(fact, waiting.read([load]).drop("load"))
     return fact.read().drop("last_loaded_at", "checksum")
 
 
@@ -244,6 +247,21 @@ def fx_rate_repair(spark: SparkSession, data_dir: str, *, max_age_days: int = 7)
     return fx.repair_rates(inputs.bookings, inputs.cities, inputs.fx_rates, max_age_days)
 
 
+def _fold_load(fact: StoredTable, load: DataFrame) -> None:
+    """Both sides lie by week already, so rows that merge with none are written where they are."""
+
+    def rewrite() -> tuple[DataFrame, Partitions]:
+        weeks = partitions_of(load, "partition_date")
+        begun = weeks & fact.partitions()
+        if not begun:
+            return load, weeks
+        in_begun = F.col("partition_date").isin([F.lit(week).cast("date") for week in begun])
+        merged = activity.with_load(fact.read(begun), load.where(in_begun))
+        return merged.unionByName(load.where(~in_begun)), weeks
+
+    dataclasses.replace(fact, rebalance=False).merge(rewrite)
+
+
 def _refold_grown_weeks(fact: StoredTable, merged_orders: DataFrame, outlets: DataFrame) -> None:
     grown = dict(activity.altered_weeks(fact.read(), merged_orders).collect())
     if changed := sorted(str(week) for week in grown if not grown[week]):

@@ -69,7 +69,8 @@ class StoredTable:
     """A Parquet folder partitioned by one date or integer column of `schema`.
 
     With `rebalance`, rows for several partitions are shuffled before they are written, so that a
-    small partition gets few files and a large one many tasks.
+    small partition gets few files and a large one many tasks. A `codec` replaces the session's
+    Parquet compression.
     """
 
     spark: SparkSession
@@ -77,6 +78,7 @@ class StoredTable:
     schema: StructType
     partition_by: str = "partition_date"
     rebalance: bool = True
+    codec: str | None = None
 
     def partitions(self) -> Partitions:
         """The partitions that have a folder, which may hold no rows."""
@@ -116,7 +118,7 @@ class StoredTable:
         # Under the default attempt number, files left by a killed append would be committed too.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         writer = self._balanced(rows).write.options(**attempt)
-        writer.partitionBy(self.partition_by).parquet(self.path, mode="append")
+        writer.partitionBy(self.partition_by).parquet(self.path, "append", compression=self.codec)
 
     def seed(self, rows: Callable[[], DataFrame]) -> bool:
         """Give a new table its starting rows, or finish doing so. False if it had them already."""
@@ -150,7 +152,7 @@ class StoredTable:
         if partitions:
             staged = dataclasses.replace(self, path=f"{self.path}/_staged/{uuid.uuid4().hex}")
             writer = self._balanced(rows, partitions).write.partitionBy(self.partition_by)
-            writer.parquet(staged.path)
+            writer.parquet(staged.path, compression=self.codec)
             note = {
                 "rows": staged.path.removeprefix(self.path),
                 "partitions": sorted(partitions),
@@ -213,7 +215,7 @@ class StoredTable:
         folders = [self._folder(name) for name in stale]
         old_files = {folder: files.any_child(self.spark, folder) for folder in folders}
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self.path, mode="overwrite")
+        writer.partitionBy(self.partition_by).parquet(self.path, "overwrite", compression=self.codec)
         # Spark leaves a partition alone if it gets no rows, which its old files then give away.
         for folder, name in old_files.items():
             if name and files.exists(self.spark, f"{folder}/{name}"):
@@ -239,9 +241,12 @@ class StoredTable:
         return listed | F.isnull(self.partition_by) if NULL_PARTITION in partitions else listed
 
 
-def weekly_table(spark: SparkSession, path: str, columns: str) -> StoredTable:
+def weekly_table(
+    spark: SparkSession, path: str, columns: str, codec: str | None = None
+) -> StoredTable:
     """The table at `path` with `columns`, given as DDL, and `partition_date`."""
-    return StoredTable(spark, path, StructType.fromDDL(f"{columns}, partition_date date"))
+    schema = StructType.fromDDL(f"{columns}, partition_date date")
+    return StoredTable(spark, path, schema, codec=codec)
 
 
 def store_by_week(
