@@ -51,3 +51,7 @@ def most_tasks(spark, folder, configure):
 
 def test_lapsed_cuisine_pairs_are_sized_by_their_tags_and_weeks(most_tasks):
     assert most_tasks(reports.tag_lapse_backfill, 54) == ORDERS * 2 * WEEKS_FED / 54
+
+
+def test_lapsed_brand_pairs_are_sized_by_their_weeks(most_tasks):
+    assert most_tasks(reports.brand_lapse_backfill, 27) == ORDERS * WEEKS_FED / 27
