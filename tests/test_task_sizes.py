@@ -55,3 +55,8 @@ def test_lapsed_cuisine_pairs_are_sized_by_their_tags_and_weeks(most_tasks):
 
 def test_lapsed_brand_pairs_are_sized_by_their_weeks(most_tasks):
     assert most_tasks(reports.brand_lapse_backfill, 27) == ORDERS * WEEKS_FED / 27
+
+
+def test_half_the_rows_per_task_give_a_backfill_twice_the_tasks(most_tasks):
+    job = reports.brand_lapse_backfill
+    assert most_tasks(job, 18) == 2 * most_tasks(job, 36)
