@@ -60,3 +60,7 @@ def test_lapsed_brand_pairs_are_sized_by_their_weeks(most_tasks):
 def test_half_the_rows_per_task_give_a_backfill_twice_the_tasks(most_tasks):
     job = reports.brand_lapse_backfill
     assert most_tasks(job, 18) == 2 * most_tasks(job, 36)
+
+
+def test_restated_pairs_are_sized_by_their_weeks(most_tasks):
+    assert most_tasks(reports.restate_reports, 27) == ORDERS * WEEKS_FED / 27
