@@ -9,6 +9,7 @@ from regulars.functions.weeks import Weeks, add_weeks
 from regulars.operators.activity import by_tag
 from regulars.operators.joins import join_totals, lookup
 from regulars.operators.orders import MEASURES, order_totals, summed, with_outlet
+from regulars.operators.spreading import spread
 from regulars.operators.timelines import carry_forward
 from regulars.sources.scratch import materialize
 
@@ -96,7 +97,9 @@ def leading_brands(tagged_orders: DataFrame, places: int) -> DataFrame:
     place is found by counting the brands that were level or ahead.
     """
     chart = ["tag", "week"]
-    buyers = materialize(tagged_orders.select(*chart, "brand", "customer_id").distinct())
+    orders = materialize(tagged_orders.select(*chart, "brand", "customer_id"))
+    size = orders.count()
+    buyers = spread(orders, orders.columns, size).distinct()
     counts = materialize(buyers.groupBy(*chart, "brand").agg(F.count("*").alias("customers")))
     ranking = Window.partitionBy(*chart).orderBy(F.desc("customers"), "brand")
     week_before = counts.select(
@@ -115,7 +118,11 @@ def leading_brands(tagged_orders: DataFrame, places: int) -> DataFrame:
         .groupBy(*chart, "place")
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
-    audience = buyers.groupBy(*chart).agg(F.count_distinct("customer_id").alias("audience"))
+    audience = (
+        spread(orders, [*chart, "customer_id"], size)
+        .groupBy(*chart)
+        .agg(F.count_distinct("customer_id").alias("audience"))
+    )
     reach = (F.col("customers") / F.col("audience")).alias("reach")
     return (
         leaders.join(previous, [*chart, "place"], "left")

@@ -64,3 +64,7 @@ def test_half_the_rows_per_task_give_a_backfill_twice_the_tasks(most_tasks):
 
 def test_restated_pairs_are_sized_by_their_weeks(most_tasks):
     assert most_tasks(reports.restate_reports, 27) == ORDERS * WEEKS_FED / 27
+
+
+def test_a_cuisines_buyers_are_sized_by_their_tags(most_tasks):
+    assert most_tasks(market.top_brands_by_tag, 6) == ORDERS * 2 / 6
