@@ -68,3 +68,7 @@ def test_restated_pairs_are_sized_by_their_weeks(most_tasks):
 
 def test_a_cuisines_buyers_are_sized_by_their_tags(most_tasks):
     assert most_tasks(market.top_brands_by_tag, 6) == ORDERS * 2 / 6
+
+
+def test_city_pairs_are_sized_by_their_weeks(most_tasks):
+    assert most_tasks(reports.city_label_scorecard, 27) == ORDERS * WEEKS_FED / 27
