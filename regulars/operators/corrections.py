@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks, week_of
-from regulars.operators.joins import lookup
+from regulars.operators.joins import matching, not_matching
 from regulars.operators.labels import lapse_label
 from regulars.operators.ordering import latest
 from regulars.operators.orders import PAIR, branded, identified
@@ -38,19 +38,14 @@ def latest_versions(bookings: DataFrame) -> DataFrame:
     )
 
 
-def changed_codes(changes: DataFrame) -> DataFrame:
-    """The distinct booking codes that `changes` concern."""
-    return changes.select("booking_code").distinct()
-
-
 def unchanged(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of the codes that have no change."""
-    return lookup(bookings, changed_codes(changes), ["booking_code"], "left_anti")
+    return not_matching(bookings, changes, ["booking_code"])
 
 
 def affected(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of the codes that have a change."""
-    return lookup(bookings, changed_codes(changes), ["booking_code"], "left_semi")
+    return matching(bookings, changes, ["booking_code"])
 
 
 def deciding_changes(new: DataFrame, applied: DataFrame) -> DataFrame:

@@ -67,6 +67,19 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored `rows` whose keys are in `table`. Most of the others are never shuffled."""
+    close, _ = _close_rows(rows, table, keys)
+    return lookup(close, table.select(*keys).distinct(), keys, "left_semi", scan=rows)
+
+
+def not_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored `rows` whose keys are not in `table`. Most of them are never shuffled."""
+    close, clear = _close_rows(rows, table, keys)
+    cleared = lookup(close, table.select(*keys).distinct(), keys, "left_anti", scan=rows)
+    return cleared.unionByName(clear)
+
+
 def stream_lookup(stream: DataFrame, table: DataFrame, key: str, salts: int = 32) -> DataFrame:
     """An inner `lookup` for a stream. Its hot keys cannot be known, so all keys are salted."""
     if _fits_broadcast(table):
@@ -101,6 +114,15 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"{key} IN ({', '.join(map(str, frequent))})") if frequent else F.lit(False)
 
 
+def _close_rows(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """A `sieve`, unless the keys themselves can be broadcast."""
+    if _fits_broadcast(table.select(*keys).distinct()):
+        return rows, rows.limit(0)
+    return sieve(rows, table, keys)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return scanned_bytes(table) <= threshold

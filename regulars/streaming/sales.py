@@ -82,14 +82,15 @@ class CorrectedSales:
         spark = bookings.sparkSession
         self.merchants, self.scope = merchants, scope
         order = "booking_code string, brand string, week date, gmv_usd double, promo_usd double"
-        self.orders = weekly_table(spark, f"{folder}/starting_orders", order)
+        self.orders = weekly_table(spark, f"{folder}/starting_orders", order, codec="zstd")
         self.overrides = weekly_table(spark, f"{folder}/overrides", order)
-        self.totals = weekly_table(spark, f"{folder}/totals", f"brand string, week date, {_TOTALS}")
+        total = f"brand string, week date, {_TOTALS}"
+        self.totals = weekly_table(spark, f"{folder}/totals", total, codec="zstd")
         entry = StructType.fromDDL("booking_code string, week date, bucket int")
-        self.index = StoredTable(spark, f"{folder}/starting_weeks", entry, "bucket")
+        self.index = StoredTable(spark, f"{folder}/starting_weeks", entry, "bucket", codec="zstd")
         self.buckets = stored_buckets(bookings.select("booking_code"), self.index.path)
         self.orders.seed(lambda: self._orders(bookings))
-        self.index.seed(lambda: self._bucketed(self.orders.read()).select(entry.names).distinct())
+        self.index.seed(lambda: self._bucketed(self.orders.read()).select(entry.names))
         self.totals.seed(lambda: self._totals(self.orders.read()))
 
     def narrow(self, stream: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ class CorrectedSales:
 
     def _overrides(self, changed: DataFrame) -> DataFrame:
         buckets = partitions_of(self._bucketed(changed), "bucket")
-        starting = corrections.affected(self.index.read(buckets), changed).drop("bucket")
+        starting = corrections.affected(self.index.read(buckets), changed).drop("bucket").distinct()
         visited = changed.select("booking_code", F.explode("weeks").alias("partition_date"))
         standing = changed.select("latest.*").where(F.col("change_kind") != corrections.DELETE)
         return (

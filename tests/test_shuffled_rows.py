@@ -59,3 +59,9 @@ def test_a_late_load_regroups_only_the_rows_that_it_meets(spark, folder, rows_gi
     job, regrouped = upkeep.weekly_activity_late_merge, rows_given_to(activity, "merge_load")
     assert_matches_sql(job(spark, folder), folder, defining_sql(job))
     assert 20 <= sum(regrouped) < STORED / 5
+
+
+def test_a_batch_of_changes_joins_only_the_orders_near_them(spark, folder, rows_given_to):
+    job, joined = streams.stream_corrected_sales, rows_given_to(joins, "lookup")
+    assert_matches_sql(job(spark, folder, batches=1), folder, defining_sql(job))
+    assert 0 < sum(joined) < STORED / 5
