@@ -91,11 +91,13 @@ def bookings_merge_changes(
         added = as_stored(corrections.replacements(deciding), corrected=True)
         removed = corrections.affected(table.read(), deciding)
         weeks = partitions_of(removed.unionByName(added), "partition_date")
-        return corrections.unchanged(table.read(weeks), deciding).unionByName(added), weeks
+        # The kept rows lie by week already, and are written where they are.
+        kept = corrections.unchanged(table.read(weeks), deciding)
+        return kept.unionByName(added.hint("rebalance", "partition_date")), weeks
 
     table.finish_pending()
     if not new.isEmpty():
-        table.merge(rewrite)
+        dataclasses.replace(table, rebalance=False).merge(rewrite)
         log.add_missing(new, ["change_id"])
     return table.read().drop("partition_date")
 

@@ -61,6 +61,12 @@ def test_a_late_load_regroups_only_the_rows_that_it_meets(spark, folder, rows_gi
     assert 20 <= sum(regrouped) < STORED / 5
 
 
+def test_a_merge_of_changes_joins_only_the_bookings_near_them(spark, folder, rows_given_to):
+    job, joined = upkeep.bookings_merge_changes, rows_given_to(joins, "lookup")
+    assert_matches_sql(job(spark, folder), folder, defining_sql(job))
+    assert 0 < sum(joined) < STORED / 5
+
+
 def test_a_batch_of_changes_joins_only_the_orders_near_them(spark, folder, rows_given_to):
     job, joined = streams.stream_corrected_sales, rows_given_to(joins, "lookup")
     assert_matches_sql(job(spark, folder, batches=1), folder, defining_sql(job))
