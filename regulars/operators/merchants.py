@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regulars.operators.joins import lookup
 from regulars.operators.ordering import latest
 from regulars.operators.orders import order_totals
+from regulars.operators.spreading import spread
 
 ATTRIBUTES = ("brand", "tags")
 
@@ -68,11 +69,14 @@ def sales_as_booked(orders: DataFrame, merchants: DataFrame, edits: DataFrame) -
     )
     too_early = F.coalesce(F.col("booked_on") < F.col("valid_from"), F.lit(False))
     too_late = F.coalesce(F.col("booked_on") >= F.col("valid_to"), F.lit(False))
+    keys = ["week", "brand_then", "brand_now"]
     # An order older than an outlet's first version is kept with it, and had no brand on the day.
     return (
         lookup(orders, periods, ["merchant_id"])
         .where(~too_late & (~too_early | (F.col("version_number") == 1)))
-        .groupBy("week", F.when(~too_early, F.col("brand")).alias("brand_then"), "brand_now")
+        .withColumn("brand_then", F.when(~too_early, F.col("brand")))
+        .transform(spread, [*keys, "customer_id"], orders.count())
+        .groupBy(*keys)
         .agg(F.count_distinct("customer_id").alias("customers"), *order_totals())
-        .select("week", "brand_then", "brand_now", "orders", "customers", "gmv_usd", "promo_usd")
+        .select(*keys, "orders", "customers", "gmv_usd", "promo_usd")
     )

@@ -72,3 +72,7 @@ def test_a_cuisines_buyers_are_sized_by_their_tags(most_tasks):
 
 def test_city_pairs_are_sized_by_their_weeks(most_tasks):
     assert most_tasks(reports.city_label_scorecard, 27) == ORDERS * WEEKS_FED / 27
+
+
+def test_buyers_as_booked_are_sized_by_their_orders(most_tasks):
+    assert most_tasks(market.brand_sales_as_booked, 3) == ORDERS / 3
