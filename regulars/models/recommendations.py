@@ -1,12 +1,15 @@
 """Untried brands for each customer, from the brands that others discovered next to theirs."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.series import each_step
-from regulars.operators.joins import join_totals, lookup
+from regulars.operators.joins import is_hot, join_totals, lookup
 from regulars.operators.ordering import ranked, with_previous, with_weight_before
 from regulars.operators.orders import PAIR
+from regulars.operators.spreading import spread, tasks_for
 from regulars.sources.scratch import materialize
 
 # Added to a brand's number of links, so that a few chance links carry little weight.
@@ -22,7 +25,8 @@ def recommend(orders: DataFrame, places: int) -> DataFrame:
     rest and breaks ties; a brand's `rank` by popularity also stands in for its name throughout.
 
     Every link counts, yet a hub brand does not multiply its customers by its links: these are read
-    closest first, and only for as long as they can still beat a customer's last place.
+    closest first, and only for as long as they can still beat a customer's last place. A customer
+    whose places are settled takes no part in later passes.
     """
     pairs = materialize(orders.groupBy(*PAIR).agg(F.min("booked_on").alias("found_on")))
     buyers = pairs.groupBy("brand").agg((-F.count("*")).alias("rarity"))
@@ -34,25 +38,42 @@ def recommend(orders: DataFrame, places: int) -> DataFrame:
     enough = each_step(1, F.col("count") + places).alias("rank")
     best = pairs.groupBy("customer_id").count().select("customer_id", enough)
     best = best.withColumn("distance", F.lit(0))
-    reading, depth = tried.drop("found_on"), 0
-    while not depth or not reading.isEmpty():
-        first, depth = depth + 1, DEEPENING * max(depth, places, 1)
+    heavy = is_hot(tried, ["customer_id"])
+    reading, lists, depth, settled = tried.drop("found_on"), tried.count(), 0, []
+    while True:
+        first, depth = depth + 1, max(DEEPENING * depth, places, 1)
         stretch = links.where(F.col("depth").between(first, depth))
         offers = lookup(reading, stretch, ["rank"], "inner")
         near = offers.select("customer_id", F.col("neighbour").alias("rank"), "distance")
-        best = materialize(_best(near.unionByName(best.drop("place")), tried, places))
+        size = lists * (depth - first + 1) + 2 * tried.count()
+        best = materialize(_best(near.unionByName(best.drop("place")), tried, places, heavy, size))
         next_links = links.where(F.col("depth") == depth + 1)
         reading = materialize(_undecided(reading, next_links, best, places))
+        if not (lists := reading.count()):
+            break
+        undecided = reading.select("customer_id").distinct()
+        settled.append(materialize(best.join(undecided, "customer_id", "left_anti")))
+        best = best.join(undecided, "customer_id", "left_semi")
+        tried = materialize(lookup(tried, undecided, ["customer_id"], "left_semi"))
+    best = reduce(DataFrame.unionByName, settled, best)
     return lookup(best, chart, ["rank"], "inner").select("customer_id", "place", "brand")
 
 
-def _best(offers: DataFrame, tried: DataFrame, places: int) -> DataFrame:
+def _best(offers: DataFrame, tried: DataFrame, places: int, heavy: Column, size: int) -> DataFrame:
+    """About `size` rows are shuffled once, by customer; those of a `heavy` one in many parts."""
+    part = ["customer_id", "part"]
+    parts = tasks_for(offers.sparkSession, size)
+    within_part = Window.partitionBy(*part).orderBy("distance", "rank")
     best_first = Window.partitionBy("customer_id").orderBy("distance", "rank")
     return (
         offers.unionByName(tried, allowMissingColumns=True)
-        .groupBy("customer_id", "rank")
+        .withColumn("part", F.when(heavy, F.col("rank") % parts).otherwise(0))
+        .transform(spread, part, size)
+        .groupBy(*part, "rank")
         .agg(F.min("distance").alias("distance"), F.min("found_on").alias("found_on"))
         .where(F.col("found_on").isNull())
+        .withColumn("place", F.row_number().over(within_part))
+        .where(F.col("place") <= places)
         .select("customer_id", "rank", "distance", F.row_number().over(best_first).alias("place"))
         .where(F.col("place") <= places)
     )

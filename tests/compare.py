@@ -16,7 +16,8 @@ DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTA
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a copy of every input table."""
     database = duckdb.connect(config={"threads": 2})
-    for table in SCHEMAS:
+    corpus = ["documents"] if Path(data_dir, "documents.parquet").exists() else []
+    for table in [*SCHEMAS, *corpus]:
         path = Path(data_dir, f"{table}.parquet")
         source = path / "*.parquet" if path.is_dir() else path
         database.execute(f"CREATE TABLE {table} AS FROM read_parquet('{source}')")

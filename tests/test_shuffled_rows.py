@@ -71,3 +71,20 @@ def test_a_batch_of_changes_joins_only_the_orders_near_them(spark, folder, rows_
     job, joined = streams.stream_corrected_sales, rows_given_to(joins, "lookup")
     assert_matches_sql(job(spark, folder, batches=1), folder, defining_sql(job))
     assert 0 < sum(joined) < STORED / 5
+
+
+def test_links_are_read_no_further_than_the_places_need(spark, rows_given_to):
+    offered = rows_given_to(recommendations, "_best")
+    visits = [(n, brand, step) for n in range(100) for step, brand in enumerate([-1, n])]
+    orders = [(n, brand, WEEK + timedelta(step)) for n, brand, step in visits]
+    orders = spark.createDataFrame(orders, ["customer_id", "brand", "booked_on"])
+    expected = [
+        (n, place, brand)
+        for n in range(100)
+        for place, brand in enumerate([b for b in range(3) if b != n][:2], start=1)
+    ]
+    assert_same_rows(recommendations.recommend(orders, 2), expected)
+    # Per customer: two links of the hub, one of the own brand, and four popular brands.
+    assert offered[0] == 100 * 7
+    # Only the two customers who have tried one of the hub's closest brands read on.
+    assert 0 < sum(offered[1:]) <= 2 * 8
