@@ -10,7 +10,7 @@ from regulars.functions.tags import tag_pieces, trim_tag
 from regulars.functions.weeks import Weeks
 from regulars.operators.joins import sieve
 from regulars.operators.orders import MEASURES, order_totals, summed, with_outlet
-from regulars.operators.spreading import tasks_for
+from regulars.operators.spreading import Census, spread, tasks_for
 from regulars.settings import RULES, Rules
 from regulars.sources.scratch import materialize
 
@@ -56,6 +56,18 @@ def regroup(activity: DataFrame, keys: Sequence[str], *more: Column) -> DataFram
     )
 
 
+def regroup_evenly(activity: DataFrame, keys: Sequence[str], census: Census) -> DataFrame:
+    """`regroup` for keys that few rows share, in tasks whose number follows the rows.
+
+    Merging such rows before the shuffle would fill memory and save little. Only crowded rows, like
+    those of guests or of a heavy buyer, are merged first, so that no task has to read them all.
+    """
+    if census.crowded is not None:
+        merged = regroup(activity.where(census.crowded), keys)
+        activity = activity.where(~census.crowded).select(merged.columns).unionByName(merged)
+    return regroup(spread(activity, keys, census.size), keys)
+
+
 def merge_facts(activity: DataFrame, *more: Column) -> DataFrame:
     """One weekly fact from the united rows of several."""
     return regroup(activity, FACT_KEYS, *more).withColumn("partition_date", F.col("week"))

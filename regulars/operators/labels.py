@@ -13,8 +13,8 @@ A pair with a null customer or segment is not one known buyer, so its weeks are
 unseen when it orders, and its past orders lapse whatever it orders later. Fact rows without a last
 day cannot be placed and give the label 'error'.
 
-Every shuffle here has the customer in its key and follows a partial aggregation, and a window sees
-one row per week, so neither a large brand nor a heavy buyer overloads a task.
+Every shuffle here has the customer in its key, a heavy buyer's rows are merged before it, and a
+window sees one row per week, so neither a large brand nor a heavy buyer overloads a task.
 """
 
 from collections.abc import Sequence
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks, weeks_between
 from regulars.operators.acquisition import with_markers
-from regulars.operators.activity import by_segment, in_weeks, regroup
+from regulars.operators.activity import by_segment, in_weeks, regroup, regroup_evenly
 from regulars.operators.orders import MEASURES, PAIR
-from regulars.operators.spreading import spread
+from regulars.operators.spreading import spread, take_census
 from regulars.operators.timelines import carry_forward
 from regulars.settings import RULES, Rules
 
@@ -98,7 +98,9 @@ def label_lapsed(
     if len(weeks) == 1:
         standing = _standing_in(rows, keys, weeks.first)
     else:
-        standing = _standings(regroup(rows, [*keys, "week"]), rows.count(), keys, weeks, rules)
+        census = take_census(rows, "customer_id")
+        pair_weeks = regroup_evenly(rows, [*keys, "week"], census)
+        standing = _standings(pair_weeks, census.size, keys, weeks, rules)
     lapsed = standing.where(F.col("has_history") & ~(F.col("ordered") & _linked(segment)))
     label = lapse_label(F.datediff("week", "past_seen"), rules)
     return lapsed.select(*keys, "week", label.alias("label"), *PAST_MEASURES)

@@ -6,11 +6,33 @@ That leaves too much in a task where rows compress well, or are multiplied after
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The session setting for the rows that one task should aggregate, and its default.
 ROWS_PER_TASK = "spark.regulars.rowsPerTask", "500000"
+# A census counts rows in this many slots by the hash of their key, which bounds what it collects.
+SLOTS = 4096
+
+
+@dataclass(frozen=True)
+class Census:
+    """A number of rows, and a condition for those whose key may crowd a task, if there are any."""
+
+    size: int
+    crowded: Column | None
+
+
+def take_census(rows: DataFrame, key: str) -> Census:
+    """Count `rows`, and in the same pass find the slots that exceed the mean by a task's rows."""
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    counts = dict(rows.groupBy(slot).count().collect())
+    size = sum(counts.values())
+    most = size / SLOTS + int(rows.sparkSession.conf.get(*ROWS_PER_TASK))
+    crowded = [number for number, count in counts.items() if count > most]
+    return Census(size, slot.isin(crowded) if crowded else None)
 
 
 def tasks_for(spark: SparkSession, size: int) -> int:

@@ -3,8 +3,11 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from regulars.definitions import defining_sql
+from regulars.operators import activity
+from regulars.operators.spreading import spread, take_census
 from regulars.plans import market, reports
 from tests.compare import assert_same_rows, query
 from tests.samples import booking, change, write_tables
@@ -27,15 +30,15 @@ def folder(tmp_path):
 
 
 @pytest.fixture
-def most_tasks(spark, folder, configure):
-    """Runs a job, checks its rows, and returns the number of tasks in its widest stage."""
+def stages_of(spark, folder, configure):
+    """Runs a job, checks its rows, and returns its stages."""
 
-    def run(job, rows_per_task: int) -> int:
+    def run(job, rows_per_task: int, **options) -> list:
         configure({"spark.regulars.rowsPerTask": str(rows_per_task)})
         context, group = spark.sparkContext, uuid.uuid4().hex
         context.setLocalProperty("spark.jobGroup.id", group)
         try:
-            rows = job(spark, folder).collect()
+            rows = job(spark, folder, **options).collect()
         finally:
             context.setLocalProperty("spark.jobGroup.id", None)
         assert rows
@@ -44,11 +47,22 @@ def most_tasks(spark, folder, configure):
         tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = [tracker.getStageInfo(stage) for info in jobs for stage in info.stageIds]
-        return max(stage.numTasks for stage in stages if stage)
+        return [stage for stage in stages if stage]
 
     return run
 
 
+@pytest.fixture
+def most_tasks(stages_of):
+    """The number of tasks in a job's widest stage."""
+    return lambda job, rows_per_task: max(stage.numTasks for stage in stages_of(job, rows_per_task))
+
+
+def stages_with(tasks: int, stages: list) -> int:
+    """How many stages ran just so many tasks. Those that were skipped ran none."""
+    return len({stage.stageId for stage in stages if stage.numCompletedTasks == tasks})
+
+
 def test_lapsed_cuisine_pairs_are_sized_by_their_tags_and_weeks(most_tasks):
     assert most_tasks(reports.tag_lapse_backfill, 54) == ORDERS * 2 * WEEKS_FED / 54
 
@@ -76,3 +90,32 @@ def test_city_pairs_are_sized_by_their_weeks(most_tasks):
 
 def test_buyers_as_booked_are_sized_by_their_orders(most_tasks):
     assert most_tasks(market.brand_sales_as_booked, 3) == ORDERS / 3
+
+
+def test_stored_rows_are_merged_to_pair_weeks_in_tasks_sized_by_rows(stages_of, tmp_path):
+    job, out = reports.brand_lapse_backfill, tmp_path / "out"
+    stages_of(job, ORDERS, out_dir=out)
+    assert stages_with(ORDERS // 6, stages_of(job, 6, out_dir=out, reuse_fact=True)) == 1
+
+
+@pytest.mark.parametrize("heavy", [7, None])
+def test_a_heavy_buyers_rows_are_merged_before_the_shuffle(spark, configure, monkeypatch, heavy):
+    configure({"spark.regulars.rowsPerTask": "200"})
+    orders = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, heavy).otherwise(F.col("id")).alias("customer_id"),
+        F.expr("DATE '2024-03-04'").alias("week"),
+        F.expr("DATE '2024-03-04' + int(id % 7)").alias("booked_on"),
+        (F.col("id") / 4).alias("gmv_usd"),
+        F.when(F.col("id") % 2 == 0, F.expr("0.25BD")).alias("promo_usd"),
+    )
+    rows, keys, sizes = activity.as_activity(orders), ["customer_id", "week"], []
+
+    def spreading(*arguments):
+        dealt = spread(*arguments)
+        sizes.extend(size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    monkeypatch.setattr(activity, "spread", spreading)
+    merged = activity.regroup_evenly(rows, keys, take_census(rows, "customer_id"))
+    assert_same_rows(merged, activity.regroup(rows, keys))
+    assert len(sizes) == 30 and max(sizes) <= 200
