@@ -40,10 +40,20 @@ def as_activity(orders: DataFrame) -> DataFrame:
 
 
 def weekly_fact(
-    orders: DataFrame, merchants: DataFrame, scan: DataFrame | None = None
+    orders: DataFrame,
+    merchants: DataFrame,
+    scan: DataFrame | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
-    """The weekly fact of `orders`. Guests and unknown outlets keep their rows, under nulls."""
-    return roll_up(with_outlet(orders, merchants, scan), FACT_KEYS)
+    """The weekly fact of `orders`. Guests and unknown outlets keep their rows, under nulls.
+
+    With a `census` of their customers, the number of tasks follows that of the orders.
+    """
+    orders = with_outlet(orders, merchants, scan)
+    if census is None:
+        return roll_up(orders, FACT_KEYS)
+    fact = regroup_evenly(as_activity(orders), FACT_KEYS, census)
+    return fact.withColumn("partition_date", F.col("week"))
 
 
 def regroup(activity: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:

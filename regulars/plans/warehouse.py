@@ -17,6 +17,7 @@ from regulars.operators.corrections import corrected_bookings
 from regulars.operators.labels import BUYER_LABELS, LAPSE_LABELS
 from regulars.operators.orders import select_orders, with_outlet
 from regulars.operators.scorecards import control_totals, lapse_scorecard, lifecycle_scorecard
+from regulars.operators.spreading import take_census
 from regulars.settings import RULES, Rules, Scope
 from regulars.sources import files, schemas
 from regulars.sources.inputs import Inputs
@@ -97,10 +98,14 @@ class Warehouse:
 
     def seed_fact(self) -> None:
         """If there is no fact yet, store that of all uncorrected bookings."""
-        if not self.whole_weeks():
+
+        def rows() -> DataFrame:
             orders = select_orders(self.inputs.bookings, self.scope)
-            if self.fact.seed(lambda: weekly_fact(orders, self.inputs.merchants)):
-                self._note_whole(list(map(date.fromisoformat, self.fact.partitions())))
+            census = take_census(orders, "customer_id")
+            return weekly_fact(orders, self.inputs.merchants, census=census)
+
+        if not self.whole_weeks() and self.fact.seed(rows):
+            self._note_whole(list(map(date.fromisoformat, self.fact.partitions())))
 
     def refresh_fact(self, weeks: Collection[date], next_monday: date | None = None) -> None:
         """Recompute whole `weeks` of the fact, and that of `next_monday` from this day alone."""
@@ -109,7 +114,11 @@ class Warehouse:
             days |= F.col("booked_on") == next_monday
         fact, wanted = self.fact, self.scope.admits() & days
         orders = select_orders(self._bookings(wanted), self.scope)
-        rows = weekly_fact(orders, self.inputs.merchants, scan=self.inputs.bookings.where(wanted))
+        scan = self.inputs.bookings.where(wanted)
+        buyers = scan.select("customer_id")
+        if self.corrected:
+            buyers = buyers.union(self.inputs.booking_changes.where(wanted).select("customer_id"))
+        rows = weekly_fact(orders, self.inputs.merchants, scan, take_census(buyers, "customer_id"))
         if self.corrected and not files.exists(self.spark, self._corrected_note):
             files.write_note(self.spark, self._corrected_note, {})
         fact.replace(rows, [*weeks, next_monday] if next_monday else weeks)

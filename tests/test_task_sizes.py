@@ -119,3 +119,8 @@ def test_a_heavy_buyers_rows_are_merged_before_the_shuffle(spark, configure, mon
     merged = activity.regroup_evenly(rows, keys, take_census(rows, "customer_id"))
     assert_same_rows(merged, activity.regroup(rows, keys))
     assert len(sizes) == 30 and max(sizes) <= 200
+
+
+def test_a_backfill_rolls_up_its_fact_in_tasks_sized_by_orders(stages_of):
+    # One stage rolls the orders up to the fact, and one merges that to pair weeks.
+    assert stages_with(ORDERS // 6, stages_of(reports.brand_lapse_backfill, 6)) == 2
