@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks, week_of
 from regulars.operators.activity import by_segment
-from regulars.operators.joins import lookup
+from regulars.operators.joins import matching
 from regulars.operators.orders import identified, with_outlet
 
 LISTING = ("customer_id", "booking_code")
@@ -19,8 +19,7 @@ def listed_bookings(
     City and state play no part: a cancelled booking elsewhere is still the customer's first.
     """
     dated = bookings.where(weeks.hold("booked_on") if weeks else F.col("booked_on").isNotNull())
-    listings = first_orders.select(*LISTING).dropna().distinct()
-    return lookup(identified(dated), listings, LISTING, "left_semi")
+    return matching(identified(dated), first_orders.select(*LISTING).dropna(), LISTING)
 
 
 def first_order_outlets(

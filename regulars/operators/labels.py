@@ -27,7 +27,7 @@ from regulars.functions.weeks import Weeks, weeks_between
 from regulars.operators.acquisition import with_markers
 from regulars.operators.activity import by_segment, in_weeks, regroup, regroup_evenly
 from regulars.operators.orders import MEASURES, PAIR
-from regulars.operators.spreading import spread, take_census
+from regulars.operators.spreading import Census, spread, take_census
 from regulars.operators.timelines import carry_forward
 from regulars.settings import RULES, Rules
 
@@ -75,8 +75,9 @@ def label_buyers(
         buyers = _standing_in(rows, keys, weeks.first).where("ordered")
         buyers = with_markers(buyers, markers, segment)
     else:
-        buyers = with_markers(regroup(rows, [*keys, "week"]), markers, segment)
-        buyers = _with_past(buyers, keys, rules).where(weeks.hold("week"))
+        census = take_census(rows, "customer_id")
+        by_pair = spread(_marked_weeks(rows, markers, segment, census, within), keys, census.size)
+        buyers = _with_past(by_pair, keys, rules).where(weeks.hold("week"))
 
     linked = _linked(segment)
     label = buyer_label(
@@ -143,6 +144,16 @@ def _linked(segment: str) -> Column:
     return F.col("customer_id").isNotNull() & F.col(segment).isNotNull()
 
 
+def _marked_weeks(
+    rows: DataFrame, markers: DataFrame, segment: str, census: Census, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per pair and week, with `is_first`."""
+    keys = ["customer_id", segment, "week"]
+    pair_weeks = regroup_evenly(rows, [*within, *keys], census)
+    # Markers are spread alike, so that they are joined in the tasks that merge the pair weeks.
+    return with_markers(pair_weeks, spread(markers, keys, census.size), segment)
+
+
 def _standing_in(rows: DataFrame, keys: list[str], week: date) -> DataFrame:
     """Each pair's present and past in one report week."""
     dated = rows.withColumn("ahead", weeks_between("week", F.lit(week)))

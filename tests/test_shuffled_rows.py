@@ -6,7 +6,7 @@ import pytest
 
 from regulars.definitions import defining_sql
 from regulars.models import recommendations
-from regulars.operators import activity, joins
+from regulars.operators import acquisition, activity, joins
 from regulars.plans import upkeep
 from regulars.streaming import jobs as streams
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -88,3 +88,13 @@ def test_links_are_read_no_further_than_the_places_need(spark, rows_given_to):
     assert offered[0] == 100 * 7
     # Only the two customers who have tried one of the hub's closest brands read on.
     assert 0 < sum(offered[1:]) <= 2 * 8
+
+
+def test_only_bookings_that_may_be_listed_are_joined_to_first_orders(spark, folder, rows_given_to):
+    bookings = spark.read.parquet(f"{folder}/bookings.parquet")
+    listings = [(None, "b0"), (3, "b3"), (3, "b3"), (20, "b20"), (21, "b22"), (23, None)]
+    first_orders = spark.createDataFrame(listings, "customer_id long, booking_code string")
+    joined = rows_given_to(joins, "lookup")
+    listed = acquisition.listed_bookings(bookings, first_orders)
+    assert sorted(row.booking_code for row in listed.collect()) == ["b20", "b3", "b3"]
+    assert 0 < sum(joined) < STORED / 5

@@ -124,3 +124,8 @@ def test_a_heavy_buyers_rows_are_merged_before_the_shuffle(spark, configure, mon
 def test_a_backfill_rolls_up_its_fact_in_tasks_sized_by_orders(stages_of):
     # One stage rolls the orders up to the fact, and one merges that to pair weeks.
     assert stages_with(ORDERS // 6, stages_of(reports.brand_lapse_backfill, 6)) == 2
+
+
+def test_restated_buyers_are_labelled_in_tasks_sized_by_their_tags(stages_of):
+    # One stage merges and marks the pair weeks of both cuisines, and one looks back over them.
+    assert stages_with(ORDERS * 2 // 10, stages_of(reports.restate_reports, 10)) == 2
