@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks, weeks_between
 from regulars.operators.acquisition import with_markers
-from regulars.operators.activity import by_segment, in_weeks, regroup, regroup_evenly
+from regulars.operators.activity import by_segment, in_weeks, regroup_evenly
 from regulars.operators.orders import MEASURES, PAIR
 from regulars.operators.spreading import Census, spread, take_census
 from regulars.operators.timelines import carry_forward
@@ -116,11 +116,12 @@ def label_known_pairs(
     """
     keys = ["customer_id", segment]
     rows = _with_lookback(activity, weeks, segment, rules).where(_linked(segment))
-    pair_weeks = with_markers(regroup(rows, [*keys, "week"]), markers, segment)
+    census = take_census(rows, "customer_id")
+    pair_weeks = _marked_weeks(rows, markers, segment, census)
     is_new = F.max((F.col("ahead") == 0) & F.isnotnull("is_first")).alias("is_new")
     gap = F.datediff("week", "past_seen")
     as_buyer = buyer_label(F.col("is_new"), F.col("has_history"), gap, rules)
-    return _standings(pair_weeks, rows.count(), keys, weeks, rules, is_new).select(
+    return _standings(pair_weeks, census.size, keys, weeks, rules, is_new).select(
         *keys,
         "week",
         F.when(F.col("ordered"), as_buyer).otherwise(lapse_label(gap, rules)).alias("label"),

@@ -129,3 +129,7 @@ def test_a_backfill_rolls_up_its_fact_in_tasks_sized_by_orders(stages_of):
 def test_restated_buyers_are_labelled_in_tasks_sized_by_their_tags(stages_of):
     # One stage merges and marks the pair weeks of both cuisines, and one looks back over them.
     assert stages_with(ORDERS * 2 // 10, stages_of(reports.restate_reports, 10)) == 2
+
+
+def test_city_orders_are_merged_to_pair_weeks_in_tasks_sized_by_rows(stages_of):
+    assert stages_with(ORDERS // 6, stages_of(reports.city_label_scorecard, 6)) == 1
