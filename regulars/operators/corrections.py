@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regulars.functions.weeks import Weeks, week_of
-from regulars.operators.joins import matching, not_matching
+from regulars.operators.joins import HotKeys, matching, not_matching
 from regulars.operators.labels import lapse_label
 from regulars.operators.ordering import latest
 from regulars.operators.orders import PAIR, branded, identified
@@ -38,14 +38,14 @@ def latest_versions(bookings: DataFrame) -> DataFrame:
     )
 
 
-def unchanged(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def unchanged(bookings: DataFrame, changes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows of the codes that have no change."""
-    return not_matching(bookings, changes, ["booking_code"])
+    return not_matching(bookings, changes, ["booking_code"], hot)
 
 
-def affected(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def affected(bookings: DataFrame, changes: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The rows of the codes that have a change."""
-    return matching(bookings, changes, ["booking_code"])
+    return matching(bookings, changes, ["booking_code"], hot)
 
 
 def deciding_changes(new: DataFrame, applied: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ KEYS_PER_WORD = 6
 # This bounds its broadcast. With more keys it lets more rows through, and still loses no match.
 MOST_WORDS = 1 << 21
 
+# Gives a condition from `is_hot`. It is called only for a join that has to be salted.
+HotKeys = Callable[[], Column]
+
 
 def lookup(
     rows: DataFrame,
@@ -22,22 +25,24 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     scan: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a stored `table` that has one row, or a few, for each key.
 
     The table is broadcast if it is within the session's broadcast threshold. Otherwise both sides
     are shuffled and the hot keys are salted, which costs one more pass over the keys. If `rows`
     come from a join, name the `scan` that they stem from, so that this pass does not repeat it.
+    Several joins of the same rows can share one such pass through `hot`.
     Filter `rows` first: Spark does not move later filters past the salt.
     """
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    hot = is_hot(rows if scan is None else scan, keys)
+    crowded = hot() if hot else is_hot(rows if scan is None else scan, keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition spreads even identical rows, and is the same when a task is retried.
-    salted = rows.withColumn("salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(hot, salts - 1).otherwise(0)
+    salted = rows.withColumn("salt", F.when(crowded, F.spark_partition_id() % salts).otherwise(0))
+    last_salt = F.when(crowded, salts - 1).otherwise(0)
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "salt"], how).drop("salt")
 
@@ -67,16 +72,20 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
 
-def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The stored `rows` whose keys are in `table`. Most of the others are never shuffled."""
     close, _ = _close_rows(rows, table, keys)
-    return lookup(close, table.select(*keys).distinct(), keys, "left_semi", scan=rows)
+    return lookup(close, table.select(*keys).distinct(), keys, "left_semi", scan=rows, hot=hot)
 
 
-def not_matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_matching(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """The stored `rows` whose keys are not in `table`. Most of them are never shuffled."""
     close, clear = _close_rows(rows, table, keys)
-    cleared = lookup(close, table.select(*keys).distinct(), keys, "left_anti", scan=rows)
+    cleared = lookup(close, table.select(*keys).distinct(), keys, "left_anti", scan=rows, hot=hot)
     return cleared.unionByName(clear)
 
 

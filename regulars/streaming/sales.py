@@ -1,5 +1,7 @@
 """Sinks that keep weekly totals current."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,12 +9,14 @@ from pyspark.sql.types import StructType
 from regulars.functions.weeks import week_of
 from regulars.operators import corrections
 from regulars.operators.activity import merge_facts, weekly_fact
+from regulars.operators.joins import HotKeys, is_hot
 from regulars.operators.orders import MEASURES, order_totals, select_orders, summed, with_outlet
 from regulars.operators.sales import trailing_tag_sales
 from regulars.settings import Scope
 from regulars.sources import schemas
 from regulars.sources.scratch import materialize
 from regulars.sources.stored import (
+    Partitions,
     StoredTable,
     partitions_of,
     stored_buckets,
@@ -92,6 +96,8 @@ class CorrectedSales:
         self.orders.seed(lambda: self._orders(bookings))
         self.index.seed(lambda: self._bucketed(self.orders.read()).select(entry.names))
         self.totals.seed(lambda: self._totals(self.orders.read()))
+        # The starting orders never change, so one search for their hot codes serves a whole run.
+        self.hot_codes = cache(lambda: is_hot(self.index.read(), ["booking_code"]))
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct("*"), F.struct("changed_at", "change_id"))
@@ -99,18 +105,22 @@ class CorrectedSales:
         return stream.groupBy("booking_code").agg(latest.alias("latest"), weeks.alias("weeks"))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        overrides = materialize(self._overrides(materialize(batch)))
+        changed = materialize(batch)
+        buckets = partitions_of(self._bucketed(changed), "bucket")
+        # A batch that needs only part of the index searches only the rows that it reads.
+        hot = self.hot_codes if len(buckets) == self.buckets else None
+        overrides = materialize(self._overrides(changed, buckets, hot))
         weeks = self.overrides.swap(overrides, ["booking_code"], f"batch-{batch_id}")
         overrides = self.overrides.read(weeks)
-        kept = corrections.unchanged(self.orders.read(weeks), overrides)
+        kept = corrections.unchanged(self.orders.read(weeks), overrides, hot)
         self.totals.replace(self._totals(kept.unionByName(overrides.dropna(subset="week"))), weeks)
 
     def read(self) -> DataFrame:
         return self.totals.read().drop("partition_date")
 
-    def _overrides(self, changed: DataFrame) -> DataFrame:
-        buckets = partitions_of(self._bucketed(changed), "bucket")
-        starting = corrections.affected(self.index.read(buckets), changed).drop("bucket").distinct()
+    def _overrides(self, changed: DataFrame, buckets: Partitions, hot: HotKeys | None) -> DataFrame:
+        entries = self.index.read(buckets)
+        starting = corrections.affected(entries, changed, hot).drop("bucket").distinct()
         visited = changed.select("booking_code", F.explode("weeks").alias("partition_date"))
         standing = changed.select("latest.*").where(F.col("change_kind") != corrections.DELETE)
         return (
