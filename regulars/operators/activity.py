@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regulars.functions.tags import tag_pieces, trim_tag
@@ -83,17 +83,23 @@ def merge_facts(activity: DataFrame, *more: Column) -> DataFrame:
     return regroup(activity, FACT_KEYS, *more).withColumn("partition_date", F.col("week"))
 
 
-def facts_per_load(orders: DataFrame, merchants: DataFrame) -> DataFrame:
+def load_sizes(orders: DataFrame) -> DataFrame:
+    """The number of orders, as `size`, of each `load` and `week`. The calendar bounds its rows."""
+    per_week = orders.groupBy(_load_of("loaded_at").alias("load"), "week")
+    return materialize(per_week.agg(F.count("*").alias("size")))
+
+
+def facts_per_load(orders: DataFrame, merchants: DataFrame, sizes: DataFrame) -> DataFrame:
     """The weekly fact of each calendar month of `loaded_at`, named by its first day, `load`.
 
     Rows come in order of load, week and brand, so they can be stored compactly without a shuffle.
+    `sizes` are the `load_sizes` of the orders.
     """
     order = ["load", "week", "brand", "tags", "customer_id"]
     monthly = with_outlet(orders, merchants).withColumn("load", _load_of("loaded_at"))
-    monthly = monthly.repartitionByRange(tasks_for(orders.sparkSession, orders.count()), *order)
     consumed = F.max("loaded_at").alias("last_loaded_at"), _checksum().alias("checksum")
-    facts = roll_up(monthly, [*FACT_KEYS, "load"], *consumed).withColumn("loads", F.lit(1))
-    return facts.sortWithinPartitions(*order)
+    facts = roll_up(_in_even_tasks(monthly, sizes), [*FACT_KEYS, "load", "task"], *consumed)
+    return facts.drop("task").withColumn("loads", F.lit(1)).sortWithinPartitions(*order)
 
 
 def altered_weeks(fact: DataFrame, merged_orders: DataFrame) -> DataFrame:
@@ -124,13 +130,11 @@ def merge_load(stored_and_new: DataFrame) -> DataFrame:
     return merge_loads(stored_and_new, continued.cast("int"))
 
 
-def with_load(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The rows of `merge_load`, shuffling only those that may have a counterpart to merge with."""
-    met, kept = sieve(stored, load, FACT_KEYS)
-    met = materialize(met)
+def with_load(met: DataFrame, load: DataFrame) -> DataFrame:
+    """`merge_load` for the stored rows that a load may meet. Its other rows are not shuffled."""
     meeting, added = sieve(load, met, FACT_KEYS)
     merged = merge_load(met.unionByName(meeting)).hint("rebalance", "partition_date")
-    return kept.unionByName(added).unionByName(merged)
+    return added.unionByName(merged)
 
 
 def in_weeks(activity: DataFrame, weeks: Weeks) -> DataFrame:
@@ -157,6 +161,24 @@ def trailing_history(
     return regroup(by_segment(history, segment), ["customer_id", segment])
 
 
+def _in_even_tasks(orders: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Partition `orders` by a new column `task`, into equal runs of successive loads and weeks.
+
+    A week that spans several tasks is shared out by the hash of the fact's key. Partitioning by
+    range would compute `orders`, joins included, a second time to sample them.
+    """
+    total = sum(row.size for row in sizes.collect())
+    share = total // tasks_for(orders.sparkSession, total) + 1
+    before = F.sum("size").over(Window.orderBy("load", "week")) - F.col("size")
+    # Integer keys keep the broadcast small. Day -1 starts no month, and stands for a null load.
+    days = {"load_day": F.ifnull(F.unix_date("load"), F.lit(-1)), "week_day": F.unix_date("week")}
+    spans = sizes.withColumns(days).select(*days, before.alias("before"), "size")
+    placed = orders.withColumns(days).join(F.broadcast(spans), list(days), "left")
+    place = F.zeroifnull(F.col("before") + F.pmod(F.xxhash64(*FACT_KEYS), "size"))
+    tasked = placed.select(*orders.columns, (place / share).cast("int").alias("task"))
+    return tasked.repartitionById(total // share + 1, "task")
+
+
 def _checksum() -> Column:
     """Adds up alike however orders are grouped, so the fact records just which it has consumed."""
     return F.sum(F.hash("customer_id", "merchant_id", "booked_on", "gmv_usd", "loaded_at"))

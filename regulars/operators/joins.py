@@ -55,6 +55,14 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     """
     if _fits_broadcast(rows):
         return rows, rows.limit(0)
+    probed, passes = with_may_match(rows, table, keys), F.col("may_match")
+    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+
+
+def with_may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `may_match`, the verdict of a `sieve`, for a step that takes both parts in one pass."""
+    if _fits_broadcast(rows):
+        return rows.withColumn("may_match", F.lit(True))
 
     hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     words = min(table.count() // KEYS_PER_WORD + 1, MOST_WORDS)
@@ -69,7 +77,7 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     taken = placed(table).groupBy("word").agg(F.bit_or(mask).alias("taken"))
     probed = placed(rows).join(F.broadcast(taken), "word", "left")
     passes = F.zeroifnull("taken").bitwiseAND(mask) == mask
-    return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
+    return probed.select(*rows.columns, passes.alias("may_match"))
 
 
 def matching(

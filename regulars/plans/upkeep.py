@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regulars.operators import acquisition, activity, corrections, feed, fx, merchants
+from regulars.operators.joins import with_may_match
 from regulars.operators.ordering import latest
 from regulars.operators.orders import select_orders
 from regulars.settings import ALL_CITIES, HOME_CITY, REPORT_WEEK, RULES, Rules, Scope
@@ -212,13 +213,15 @@ def weekly_activity_late_merge(
         orders = orders.where(is_new)
 
     # One pass rolls up all waiting loads; each merge then reads only its own.
-    rolled_up = activity.facts_per_load(orders, inputs.merchants)
+    sizes = activity.load_sizes(orders)
+    rolled_up = activity.facts_per_load(orders, inputs.merchants, sizes)
     waiting = StoredTable(
         spark, new_folder(spark), rolled_up.schema, "load", rebalance=False, codec=fact.codec
     )
     waiting.replace(rolled_up)
     for load in sorted(waiting.partitions()):
-        _fold_load(fact, waiting.read([load]).drop("load"))
+        own = sizes.where(F.col("load").eqNullSafe(F.lit(load).try_cast("date")))
+        _fold_load(fact, waiting.read([load]).drop("load"), partitions_of(own, "week"))
     return fact.read().drop("last_loaded_at", "checksum")
 
 
@@ -249,19 +252,25 @@ def fx_rate_repair(spark: SparkSession, data_dir: str, *, max_age_days: int = 7)
     return fx.repair_rates(inputs.bookings, inputs.cities, inputs.fx_rates, max_age_days)
 
 
-def _fold_load(fact: StoredTable, load: DataFrame) -> None:
-    """Both sides lie by week already, so rows that merge with none are written where they are."""
+def _fold_load(fact: StoredTable, load: DataFrame, weeks: Partitions) -> None:
+    """Both sides lie by week already, so rows that merge with none are written where they are.
+
+    The stored weeks are read once: the pass that copies them holds back the rows that may merge.
+    """
+    fact = dataclasses.replace(fact, rebalance=False)
+    staged = fact.staging()
 
     def rewrite() -> tuple[DataFrame, Partitions]:
-        weeks = partitions_of(load, "partition_date")
         begun = weeks & fact.partitions()
         if not begun:
             return load, weeks
         in_begun = F.col("partition_date").isin([F.lit(week).cast("date") for week in begun])
-        merged = activity.with_load(fact.read(begun), load.where(in_begun))
-        return merged.unionByName(load.where(~in_begun)), weeks
+        late = load.where(in_begun)
+        stored = with_may_match(fact.read(begun), late, activity.FACT_KEYS)
+        met = with_week_partition(staged.stage_except(stored, F.col("may_match")))
+        return activity.with_load(met, late).unionByName(load.where(~in_begun)), weeks
 
-    dataclasses.replace(fact, rebalance=False).merge(rewrite)
+    fact.merge(rewrite, staged=staged)
 
 
 def _refold_grown_weeks(fact: StoredTable, merged_orders: DataFrame, outlets: DataFrame) -> None:
@@ -269,5 +278,6 @@ def _refold_grown_weeks(fact: StoredTable, merged_orders: DataFrame, outlets: Da
     if changed := sorted(str(week) for week in grown if not grown[week]):
         raise ValueError(f"orders already merged into {fact.path} have changed in weeks {changed}")
     if grown:
-        loads = activity.facts_per_load(merged_orders.where(F.col("week").isin(*grown)), outlets)
+        orders = merged_orders.where(F.col("week").isin(*grown))
+        loads = activity.facts_per_load(orders, outlets, activity.load_sizes(orders))
         fact.merge(lambda: (activity.merge_loads(loads), set(map(str, grown))))

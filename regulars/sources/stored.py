@@ -132,7 +132,10 @@ class StoredTable:
         return True
 
     def merge(
-        self, rewrite: Callable[[], tuple[DataFrame, Partitions]], change: str | None = None
+        self,
+        rewrite: Callable[[], tuple[DataFrame, Partitions]],
+        change: str | None = None,
+        staged: "StoredTable | None" = None,
     ) -> Partitions:
         """Replace partitions by rows that were computed from this very table.
 
@@ -141,6 +144,8 @@ class StoredTable:
         then renamed into place; the next merge finishes a swap that was cut short. The replaced
         partitions stay in `_replaced`, for the table's owner to keep or clear. A named `change`
         takes effect once, however often it is merged. Returns the partitions that it replaced.
+
+        `rewrite` may itself put some of the new rows in `staged`, a table from `staging`.
         """
         change = change or uuid.uuid4().hex
         self.finish_pending()
@@ -150,9 +155,9 @@ class StoredTable:
 
         rows, partitions = rewrite()
         if partitions:
-            staged = dataclasses.replace(self, path=f"{self.path}/_staged/{uuid.uuid4().hex}")
+            staged = staged or self.staging()
             writer = self._balanced(rows, partitions).write.partitionBy(self.partition_by)
-            writer.parquet(staged.path, compression=self.codec)
+            writer.parquet(staged.path, "append", compression=self.codec)
             note = {
                 "rows": staged.path.removeprefix(self.path),
                 "partitions": sorted(partitions),
@@ -162,6 +167,24 @@ class StoredTable:
             self._publish(change)
         return partitions
 
+    def staging(self) -> "StoredTable":
+        """A new table beside this one, to gather the rows of one merge."""
+        return dataclasses.replace(self, path=f"{self.path}/_staged/{uuid.uuid4().hex}")
+
+    def stage_except(self, rows: DataFrame, held_back: Column) -> DataFrame:
+        """Fill a table from `staging` with `rows`, but return those `held_back`, in one pass.
+
+        Those are set aside by way of the null partition, so `rows` must have none of their own
+        there, and they come back without the partition column.
+        """
+        routed = rows.withColumn(self.partition_by, F.when(~held_back, F.col(self.partition_by)))
+        writer = self._balanced(routed).write.partitionBy(self.partition_by)
+        writer.parquet(self.path, compression=self.codec)
+        aside = dataclasses.replace(self, path=f"{self.path}/held_back")
+        if NULL_PARTITION in self.partitions():
+            files.move(self.spark, self._folder(NULL_PARTITION), aside._folder(NULL_PARTITION))
+        return aside.read().drop(self.partition_by)
+
     def fold(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], change: str | None = None
     ) -> Partitions:

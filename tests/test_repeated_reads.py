@@ -1,10 +1,20 @@
 """Stored rows are read no more often than a step needs them. All rows here are made up."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from regulars.definitions import defining_sql
+from regulars.operators import activity
+from regulars.operators.orders import select_orders
+from regulars.plans import upkeep
+from regulars.sources.inputs import Inputs
+from regulars.sources.stored import StoredTable
 from regulars.streaming import jobs as streams
 from tests.compare import assert_matches_sql
+from tests.faults import stopped_at
 from tests.samples import booking, change, write_tables
 
 
@@ -44,3 +54,50 @@ def test_large_batches_share_one_search_for_hot_codes(spark, tmp_path, as_if_lar
 def test_a_small_batch_does_not_search_all_orders(spark, tmp_path, as_if_large, searched_codes):
     correct_sales(spark, tmp_path, [change(1, "04-02", "b1")], batches=1)
     assert 0 < max(searched_codes) < 600
+
+
+@pytest.fixture
+def loads(tmp_path):
+    """A week of one brand, then a load with repeats, a guest, an unknown outlet and a new week."""
+    stored = [booking(f"b{n}", n or None, 1, "03-05", n % 5 or None) for n in range(1000)]
+    late = [*stored[:10], *stored[:2], booking("x", 1, None, "03-06"), booking("y", 1, 1, "04-01")]
+    late = [row | {"loaded_at": datetime(2024, 4, 2)} for row in late]
+    return write_tables(tmp_path / "in", bookings=stored + late, merchants=[(1, "Alpha", None)])
+
+
+def test_a_load_reads_the_stored_weeks_once(spark, loads, as_if_large, monkeypatch):
+    job, write, reading = upkeep.weekly_activity_late_merge, DataFrameWriter.parquet, []
+
+    def writing(writer, *arguments, **options):
+        paths = writer._df.inputFiles()
+        reading.append(any("/loaded_activity/partition_date=" in path for path in paths))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", writing)
+    assert_matches_sql(job(spark, loads), loads, defining_sql(job))
+    assert sum(reading) == 1
+
+
+def test_a_load_stopped_between_its_two_writes_counts_once(spark, loads, tmp_path, as_if_large):
+    job = upkeep.weekly_activity_late_merge
+    with stopped_at(StoredTable, "stage_except", after=True):
+        job(spark, loads, tmp_path / "out")
+    assert_matches_sql(job(spark, loads, tmp_path / "out"), loads, defining_sql(job))
+
+
+def test_orders_without_a_load_time_are_still_merged(spark, tmp_path, as_if_large):
+    rows = [booking("a", 1, 1, "03-05"), *[booking("b", 1, 1, "03-06", loaded_at=None)] * 2]
+    fact = upkeep.weekly_activity_late_merge(spark, write_tables(tmp_path, bookings=rows))
+    assert [row.orders for row in fact.collect()] == [3]
+
+
+def test_loads_are_rolled_up_in_even_tasks_without_sampling(spark, loads, configure, capsys):
+    configure({"spark.regulars.rowsPerTask": "50"})
+    inputs = Inputs(spark, loads)
+    orders = select_orders(inputs.loaded_bookings)
+    facts = activity.facts_per_load(orders, inputs.merchants, activity.load_sizes(orders))
+    facts.explain()
+    plan = capsys.readouterr().out
+    assert "rangepartitioning" not in plan and "hashpartitioning" not in plan
+    sizes = [size for _, size in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 20 and max(sizes) < 80
