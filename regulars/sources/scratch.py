stream_first_order_markers: spend less CPU on storing each batch

Symptom: The stream used far more CPU than matching bookings to listings needs, mostly in updating its state and in handling hundreds of tiny marker files.
Evidence: On the large input (4.0 million bookings) it took 1,499 CPU s per GB, about 70% in the state stages, where RocksDB looks each key up again only to count rows. Reading back 157,311 markers took 245 tasks.
Fix: Streams no longer count their state's rows unless asked to. Markers are appended from the job's own session, where the table's rebalancing takes effect.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1170 s, shuffle 1.26 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.65 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 120 -> 100 MB; at 6 GB of input CPU 24396 -> 11170 s, shuffle 12.76 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.05 GB, longest task 870 -> 27 s, peak JVM execution memory of a task 103 -> 134 MB; with hot keys, at 1 GB of input CPU 1576 -> 1206 s, shuffle 1.15 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 170 -> 134 MB.

@@ -66,12 +66,13 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once, into a table that outlives lost executors.
 
-    Later steps read only the columns they need, and plan their joins from its true size.
+    Later steps read only the columns they need, and plan their joins from its true size. They run
+    in the session `spark`, by default that of `rows`.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -98,7 +98,8 @@ class FirstOrderMarkers:
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         met = materialize(batch.where("is_listed").select("customer_id", F.inline("bookings")))
-        markers = materialize(mark(with_outlet(met, self.merchants), "brand"))
+        # A stateful batch's own session ignores rebalancing, so each task would write every week.
+        markers = materialize(mark(with_outlet(met, self.merchants), "brand"), self.markers.spark)
         self.markers.add_missing(with_week_partition(markers), [*PAIR, "week"])
 
     def read(self) -> DataFrame:

@@ -92,6 +92,38 @@ def test_a_marker_waits_for_whichever_side_is_late(deliver):
     assert_same_rows(markers, [(1, "Alpha", day("01-01"), 1), (2, "Alpha", day("06-03"), 1)])
 
 
+def test_a_batch_of_markers_adds_one_file_to_a_week(deliver, tmp_path, as_if_large):
+    job = jobs.stream_first_order_markers
+    for batch in (1, 2):
+        customers = range(100 * batch, 100 * batch + 100)
+        assert len(deliver(job, {"batches": 1}, **arrivals(customers, "01-02"))) == 100 * batch
+        stored = files_by_partition(tmp_path / "out/stream_first_order_markers/markers")
+        assert len(stored["2024-01-01"]) == batch
+
+
+def test_odd_rows_are_marked_without_counting_the_state(deliver, monkeypatch):
+    counting, add = [], lifecycle.FirstOrderMarkers.add
+
+    def adding(self, batch, batch_id):
+        setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+        counting.append(batch.sparkSession.conf.get(setting, "true"))
+        add(self, batch, batch_id)
+
+    monkeypatch.setattr(lifecycle.FirstOrderMarkers, "add", adding)
+    bookings = [
+        *[booking("a", 1, 1, "01-02")] * 2,
+        booking("a", 1, None, "01-09"),
+        booking("guest", None, 1, "01-02"),
+        booking(None, 2, 1, "01-02"),
+        booking("undated", 3, 1, "01-02", booked_on=None),
+    ]
+    listings = [(1, "a"), (1, "a"), (None, "guest"), (2, None), (3, "undated")]
+    for _ in range(2):
+        markers = deliver(jobs.stream_first_order_markers, bookings=bookings, first_orders=listings)
+        assert_same_rows(markers, [(1, "Alpha", day("01-01"), 1), (1, None, day("01-08"), 1)])
+    assert set(counting) == {"false"}
+
+
 def test_corrections_move_sales_and_remove_emptied_weeks(deliver):
     def totals(*changes, **tables):
         rows = deliver(jobs.stream_corrected_sales, booking_changes=changes, **tables)
